@@ -1,0 +1,40 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BLOCK_ROWS = 1_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table with few rows per key; null keys equal each other.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come
+    straight from a shuffle, which a table just aggregated on the same keys would skip. Null-safe
+    keys always get a shuffle of their own, so the split stays possible. ``how`` is ``inner``,
+    ``left``, ``semi`` or ``anti``.
+    """
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """An inner join for keys that are frequent on both sides.
+
+    Such a key can be small as input and huge as output, which adaptive execution cannot see. Its
+    right rows are therefore salted into blocks, and each block meets the left rows on its own.
+    """
+    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
+    salt = F.pmod(F.xxhash64(*right.columns), F.col("_blocks"))
+    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
+    salted = lookup(right, blocks, keys).select(*right.columns, salt.alias("_block"))
+    copied = lookup(left, blocks, keys).select(*left.columns, every_salt.alias("_block"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return copied.repartition(tasks, *keys, "_block").join(salted, [*keys, "_block"]).drop("_block")
