@@ -60,4 +60,6 @@ def adjacency_of(arcs: DataFrame, n_arcs: int) -> Iterator[Adjacency]:
     most, fewest = (math.ceil(n_arcs / size) for size in PARTITION_ARCS)
     partitions = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
     with cached(arcs.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
+        # Spark only plans with the partitioning of a cache that is already filled.
+        laid_out.write.format("noop").mode("append").save()
         yield Adjacency(laid_out, hubs)

@@ -15,7 +15,7 @@ from letterweave.functions.dates import DAY, year_span
 from letterweave.functions.values import record, zero_if_null
 from letterweave.learning.contexts import context_key, one_row_per_letter
 from letterweave.operators.joins import lookup
-from letterweave.sources.scratch import Scratch
+from letterweave.sources.scratch import materialize
 
 # Life years from here on are placeholders for "unknown" or "still alive".
 PLACEHOLDER_YEAR = 3000
@@ -81,6 +81,18 @@ def _clue_of(clue: Clue) -> Column:
     )
 
 
+def _within_other_years(year: Column, letters: DataFrame) -> Column:
+    """Bring a year into the range of the ``known`` years of all letters but the row's own."""
+    # Years have four digits, which bounds this histogram.
+    histogram = letters.groupBy("known").count().dropna().collect()
+    years = sorted(known for known, count in histogram for _ in range(min(count, 2)))
+    if len(years) < 2:
+        return F.lit(None)
+    earliest = F.when(F.col("known") == years[0], years[1]).otherwise(years[0])
+    latest = F.when(F.col("known") == years[-1], years[-2]).otherwise(years[-1])
+    return F.least(F.greatest(year, earliest), latest)
+
+
 def estimate_letter_year(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per letter of cleaned edges: the year of its exact dates, if they agree, and a prediction."""
     year = F.when(F.col("date_type") == DAY, year_span(F.col("date_type"), F.col("date"))[0])
@@ -88,18 +100,16 @@ def estimate_letter_year(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     rows, primes = one_row_per_letter(edges, columns, year), _prime_years(nodes)
     for end in ("source", "target"):
         rows = lookup(rows, primes.toDF(end, f"{end}_prime"), [end], "left")
-    letters = Scratch(edges.sparkSession, "years").save(
-        rows, earliest=F.min("known"), latest=F.max("known")
-    )
+    letters = materialize(rows, "years")
 
-    clues = letters.rows.select("evt", "known", F.inline(F.array(*map(_clue_of, CLUES))))
+    clues = letters.select("evt", "known", F.inline(F.array(*map(_clue_of, CLUES))))
     # Clues overlap, so squaring the precision keeps many vague ones from outvoting a sharp one.
     weight = F.col("precision") * F.col("precision")
     blended = F.round(F.try_divide(F.sum(weight * F.col("estimate")), F.sum(weight)), 6)
-    earliest, latest = (F.lit(letters.metrics[name]) for name in ("earliest", "latest"))
-    predicted = F.when(blended.isNotNull(), F.least(F.greatest(F.round(blended), earliest), latest))
+    predicted = _within_other_years(F.round("blended"), letters).cast("int")
     return (
         _weigh_clues(clues.dropna(subset=["context", "anchor"]))
-        .groupBy("evt", F.col("known").alias("known_year"))
-        .agg(predicted.cast("int").alias("predicted_year"))
+        .groupBy("evt", "known")
+        .agg(blended.alias("blended"))
+        .select("evt", F.col("known").alias("known_year"), predicted.alias("predicted_year"))
     )

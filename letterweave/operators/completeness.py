@@ -19,6 +19,7 @@ from letterweave.operators.cleaning import add_short_labels
 from letterweave.operators.layers import LAYER, SHORT_LABEL
 from letterweave.operators.node_overlap import layer_sizes
 from letterweave.operators.ranking import number_layers
+from letterweave.operators.reshaping import roll_up
 
 EDGE_FIELDS = ("date", "language", "sending_place", "target_place")
 NODE_FIELDS = ("birthyear", "birthplace", "deathplace", "occupations", "gender", "links")
@@ -72,18 +73,17 @@ def completeness_by_fonds(edges: DataFrame, fields: Sequence[str] = EDGE_FIELDS)
     """Rows that have each field: per fonds, per archive and in all, as ``level`` tells."""
     both_ends = F.col("source").isNotNull() & F.col("target").isNotNull()
     counts = {
-        "n_rows": F.count("*"),
         "with_endpoints": F.count_if(both_ends),
         **{f"with_{name}": _count_present(edges, name) for name in fields},
     }
-    level = F.get(F.lit(["fonds", "layer", "all"]), F.grouping(LAYER) + F.grouping("fonds"))
-    return (
-        edges.groupBy(LAYER, "fonds")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .rollup(LAYER, "fonds")
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in counts))
-        .select("level", LAYER, "fonds", *counts)
+    totals = roll_up(
+        edges,
+        [LAYER, "fonds"],
+        measures=[count.alias(name) for name, count in counts.items()],
+        merged=[F.sum(name).alias(name) for name in counts],
     )
+    level = F.get(F.lit(["all", "layer", "fonds"]), F.col("depth"))
+    return totals.select(level.alias("level"), "*").drop("depth")
 
 
 def date_precision_profile(edges: DataFrame, layer: str = LAYER) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Stacking extracts whose columns and types differ."""
+"""Stacking, thinning out and totalling tables, whatever their columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,23 @@ def distinct_rows(table: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     if not keys:
         return table.distinct()
     return table.groupBy(*keys).agg(F.min(F.struct(*table.columns)).alias("_row")).select("_row.*")
+
+
+def roll_up(
+    table: DataFrame, keys: Sequence[str], measures: Sequence[Column], merged: Sequence[Column]
+) -> DataFrame:
+    """``n_rows`` and measures for each group of ``keys``, for each leading part of them and in all.
+
+    Rows are aggregated once, by ``measures``, and only those results are ``merged`` upwards.
+    ``depth`` is the number of keys that a row is grouped by. An empty table still has its total.
+    """
+    measures = [F.count("*").alias("n_rows"), *measures]
+    depth = len(keys) - sum(F.grouping(key) for key in keys)
+    return (
+        table.groupBy(*keys)
+        .agg(*measures)
+        .unionByName(table.limit(0).agg(*measures), allowMissingColumns=True)
+        .rollup(*keys)
+        .agg(depth.alias("depth"), F.sum("n_rows").alias("n_rows"), *merged)
+        .where((F.col("n_rows") > 0) | (F.col("depth") == 0))
+    )

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.functions.values import total, zero_if_null
+from letterweave.functions.values import zero_if_null
 from letterweave.operators.layers import LAYER, matrix_cells
 from letterweave.operators.network import by_endpoint
 from letterweave.operators.ranking import number_layers
+from letterweave.operators.reshaping import roll_up
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 COUNT_PRECISION = 14
@@ -40,13 +41,12 @@ def approx_source_counts(edges: DataFrame, precision: int = COUNT_PRECISION) ->
         "actors": F.hll_union(sketch(_hashed("source")), sketch(_hashed("target"))),
         "pairs": sketch(F.xxhash64("source", F.col("source").isNull(), "target")),
     }
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches)
-    return (
-        edges.groupBy(LAYER)
-        .agg(F.count("*").alias("n_rows"), *(s.alias(name) for name, s in sketches.items()))
-        .rollup(LAYER)
-        .agg(total("n_rows").alias("n_rows"), *estimates)
-    )
+    return roll_up(
+        edges,
+        [LAYER],
+        measures=[filled.alias(name) for name, filled in sketches.items()],
+        merged=[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketches],
+    ).drop("depth")
 
 
 def actor_sketches(edges: DataFrame, precision: int = OVERLAP_PRECISION) -> DataFrame:

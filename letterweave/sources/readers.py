@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from letterweave.sources import schemas
-from letterweave.sources.tables import read_table
+from letterweave.sources.tables import read_table, resolve_table
 
 Roles = Mapping[str, str]
 
@@ -26,10 +26,12 @@ def read_snapshot(
     """Read a snapshot under the library's column names, refusing one without a required column.
 
     ``roles`` names the stored column that plays each part, as in ``{"source": "sender"}``.
-    Declared columns that are not stored come as nulls, and further stored columns are kept.
+    Optional columns are converted to their declared type, or are null if they are not stored.
+    Further stored columns are kept.
     """
     roles = dict(roles or {})
-    stored = read_table(spark, path).schema
+    folder = resolve_table(spark, path)
+    stored = spark.read.parquet(folder).schema
     for role, name in roles.items():
         if role not in declared.names:
             raise schemas.SchemaError(f"{role} is none of the roles {', '.join(declared.names)}")
@@ -37,15 +39,13 @@ def read_snapshot(
             raise schemas.SchemaError(f"column {name} is missing")
 
     role_of = {name: role for role, name in roles.items()}
-    usable = [field for field in stored if field.name in role_of or field.name not in roles]
-    found = StructType([StructField(role_of.get(f.name, f.name), f.dataType) for f in usable])
-    schemas.require_columns(found, declared, required)
-
-    wanted = [*declared, *(field for field in found if field.name not in declared.names)]
-    present = [field for field in wanted if field.name in found.names]
-    on_disk = StructType([StructField(roles.get(f.name, f.name), f.dataType) for f in present])
-    snapshot = read_table(spark, path, on_disk).toDF(*(field.name for field in present))
-    return snapshot.to(StructType(wanted))
+    usable = StructType([f for f in stored if f.name in role_of or f.name not in roles])
+    renamed = StructType([StructField(role_of.get(f.name, f.name), f.dataType) for f in usable])
+    schemas.require_columns(renamed, declared, required)
+
+    further = [field for field in renamed if field.name not in declared.names]
+    snapshot = spark.read.schema(usable).parquet(folder).toDF(*renamed.names)
+    return snapshot.to(StructType([*declared, *further]))
 
 
 def read_edges(spark: SparkSession, path: str, roles: Roles | None = None) -> DataFrame:

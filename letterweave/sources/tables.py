@@ -74,6 +74,16 @@ def save_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFra
         return {name: write_parquet(table, f"{folder}/{name}") for name, table in tables.items()}
 
 
+def resolve_table(spark: SparkSession, path: str) -> str:
+    """Where the Parquet of ``path`` lies: in its current version, or right there if it has none."""
+    if not _version_names(spark, path):
+        return path
+    folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no run has finished writing {path}")
+    return folder
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType | None = None, name: str | None = None
 ) -> DataFrame:
@@ -81,9 +91,6 @@ def read_table(
 
     ``name`` picks one of several tables that were saved together.
     """
-    folder = current_version(spark, path)
-    if folder is None and _version_names(spark, path):
-        raise FileNotFoundError(f"no run has finished writing {path}")
-    folder = folder or path
+    folder = resolve_table(spark, path)
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(folder if name is None else f"{folder}/{name}")
