@@ -29,8 +29,9 @@ DAY_FIRST = r"(?d)^(\d{1,2})\.(\d{1,2})\.(\d{4})$"
 
 
 def stripped(text: Column) -> Column:
-    """Text without the Unicode white space around it."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Text without the Unicode white space around it. Most texts plainly have none."""
+    is_tight = text.between("!", "~") & text.substr(-1, 1).between("!", "~")
+    return F.when(is_tight, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def real_date(year_month_day: Column) -> Column:
@@ -45,9 +46,9 @@ def without_midnight(text: Column) -> Column:
 
 def year_month_day(text: Column) -> Column:
     """Text that has the shape of a full date, rearranged to ``yyyy-M-d``; otherwise null."""
-    return F.when(text.rlike(YEAR_FIRST), F.translate(text, "./\\", "---")).when(
-        text.rlike(DAY_FIRST), F.regexp_replace(text, DAY_FIRST, "$3-$2-$1")
-    )
+    hyphenated = F.replace(text, text.substr(5, 1), F.lit("-"))
+    reversed_ = F.regexp_replace(text, DAY_FIRST, "$3-$2-$1")
+    return F.when(text.rlike(YEAR_FIRST), hyphenated).when(text.rlike(DAY_FIRST), reversed_)
 
 
 def typed_date(text: Column, timeless: Column, iso_day: Column) -> Column:

@@ -30,6 +30,16 @@ def non_empty(values: Column) -> Column:
     return F.when(F.array_size(values) > 0, values)
 
 
+def join_list(values: Column) -> Column:
+    """An array as a joined list; null if it has no element."""
+    return F.array_join(non_empty(values), LIST_SEPARATOR)
+
+
+def count_of_distinct(values: Column | str) -> Column:
+    """The number of distinct elements of an array."""
+    return F.array_size(F.array_distinct(values)).cast("bigint")
+
+
 def sorted_set(value: Column | str) -> Column:
     """Aggregate: the distinct non-null values in ascending order."""
     return F.sort_array(F.collect_set(value))
@@ -37,7 +47,7 @@ def sorted_set(value: Column | str) -> Column:
 
 def concat_distinct(value: Column | str) -> Column:
     """Aggregate: the distinct values in ascending order as a joined list, null if none."""
-    return F.array_join(non_empty(sorted_set(value)), LIST_SEPARATOR)
+    return join_list(sorted_set(value))
 
 
 def pick_one(value: Column | str) -> Column:

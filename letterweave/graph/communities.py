@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import sorted_set
 from letterweave.graph.contraction import final_labels, name_groups, relabel
 from letterweave.graph.links import Network, both_ways, build_network, with_end_values
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import by_endpoint
 from letterweave.sources.scratch import Scratch
@@ -17,7 +16,8 @@ from letterweave.sources.scratch import Scratch
 def _picks(links: DataFrame, volumes: DataFrame, total_weight: int) -> DataFrame:
     """For each group ``src``, the neighbour ``dst`` with which it gains the most modularity."""
     by_chance = F.col("src_volume").cast("double") * F.col("dst_volume") / (2 * total_weight)
-    heavier = F.when(F.col("src_volume") > F.col("dst_volume"), F.col("src")).otherwise(F.col("dst"))
+    src_is_heavier = F.col("src_volume") > F.col("dst_volume")
+    heavier = F.when(src_is_heavier, F.col("src")).otherwise(F.col("dst"))
     worthwhile = (
         with_end_values(links, volumes, "src", "dst")
         .withColumns({"gain": F.col("weight") - by_chance, "heavier": heavier})
@@ -66,7 +66,8 @@ def label_communities(network: Network) -> DataFrame:
         moves = scratch.save(_moves(picks.rows, volumes.rows))
         passes.append(moves.rows.select("id", "label"))
         between = relabel(links, passes[-1]).where(F.col("src") != F.col("dst"))
-        contracted = scratch.save(between.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        joined = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+        contracted = scratch.save(joined)
         links, members = contracted.rows, moves.rows
         spent += [moves, contracted]
     labelled = scratch.save(final_labels(network.vertices, passes))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from letterweave.graph.contraction import final_labels, name_groups, relabel
 from letterweave.graph.links import Network, both_ways, build_network
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
+from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import Scratch
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.graph.links import undirected, with_end_values
-from letterweave.operators.joins import lookup
+from letterweave.sources.scratch import sized
 
 
 def relabel(links: DataFrame, moves: DataFrame) -> DataFrame:
@@ -49,4 +49,6 @@ def name_groups(labelled: DataFrame, name: str, details: DataFrame | None = None
     groups = labelled.groupBy("label").agg(
         F.min("node").alias(name), F.count("*").alias(f"{name}_size")
     )
-    return lookup(labelled, groups if details is None else groups.join(details, "label"), ["label"])
+    if details is not None:
+        groups = groups.join(details, "label")
+    return labelled.join(sized(groups), "label")

@@ -19,8 +19,8 @@ def hop_distances(edges: DataFrame, lists: DataFrame) -> DataFrame:
     network = build_network(edges, per_layer=True)
     scratch = Scratch(edges.sparkSession, "distances")
     members = lists.select("list_name", F.col("person").alias("node")).distinct()
-    starts = members.join(network.vertices, "node").select("list_name", "id", F.lit(0).alias("hops"))
-    levels = [scratch.save(starts, count=F.count("*"))]
+    starts = members.join(network.vertices, "node").select("list_name", "id")
+    levels = [scratch.save(starts.withColumn("hops", F.lit(0)), count=F.count("*"))]
     with adjacency_of(both_ways(network.links), 2 * network.n_links) as adjacency:
         while levels[-1].metrics["count"]:
             reached = adjacency.send(levels[-1].rows).select(

@@ -1,78 +1,64 @@
 """PageRank of actors by the flow of letters.
 
-The ranks solve ``x = 1 + damping * inflow(x)``. Scaling that solution to sum to 1 accounts for the
-jumps from actors who send nothing, so no step needs a global sum.
+The ranks solve ``rank = 1 + damping * inflow(rank)``. Scaling that solution to sum to 1 accounts
+for the jumps from actors who send nothing, so no step needs a global sum.
 """
 
 from __future__ import annotations
 
 import math
-from itertools import combinations_with_replacement
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from letterweave.functions.values import zero_if_null
 from letterweave.graph.adjacency import Adjacency, adjacency_of
 from letterweave.graph.links import Network, build_network
-from letterweave.operators.joins import lookup
+from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import Scratch
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
-STEPS_PER_CYCLE = 12
+# A cycle has just enough steps to shrink any error to this share; twelve at the default damping.
+CYCLE_CONTRACTION = 0.15
 
 
 def _transitions(network: Network, damping: float) -> DataFrame:
-    """Arcs with the ``share`` of rank that they carry, and a loop without share on each vertex."""
+    """The arcs with the ``share`` of their start's rank that they carry."""
     sent = network.links.groupBy("src").agg(F.sum("weight").alias("sent"))
     share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    loops = network.vertices.select("id", "id", F.lit(None))
-    return lookup(network.links, sent, ["src"]).select("src", "dst", share).union(loops)
+    return lookup(network.links, sent, ["src"]).select("src", "dst", share)
 
 
-def _cycle(adjacency: Adjacency, ranks: DataFrame) -> DataFrame:
-    """Take the steps of one cycle in one plan, keeping every iterate as ``x0``, ``x1`` and so on.
-
-    The earlier iterates travel along each vertex's loop, so no step reads its input twice.
-    """
-    state = ranks.select("id", F.col("rank").alias("x0"))
-    for step in range(1, STEPS_PER_CYCLE + 1):
-        kept = (F.expr(f"max(if(share is null, x{i}, null)) as x{i}") for i in range(step))
-        latest = F.expr(f"1 + coalesce(sum(share * x{step - 1}), 0) as x{step}")
-        state = adjacency.send(state).groupBy(F.col("dst").alias("id")).agg(*kept, latest)
-    return state
-
-
-def _change_products() -> dict[str, Column]:
-    """The inner products between the relative changes that a cycle's steps made."""
-    change = [f"((x{i + 1} - x{i}) / greatest(x{STEPS_PER_CYCLE}, 1))" for i in range(STEPS_PER_CYCLE)]
-    steps = combinations_with_replacement(range(STEPS_PER_CYCLE), 2)
-    return {f"{i}_{j}": F.expr(f"sum({change[i]} * {change[j]})") for i, j in steps}
-
-
-def _extrapolation(products: dict[str, float]) -> list[float]:
-    """The weights, summing to 1, of the mix of iterates that one more step would change least.
-
-    This is reduced rank extrapolation, which about halves the number of steps.
+def _flow(
+    adjacency: Adjacency, ranks: DataFrame, steps: int, jumps: DataFrame | None = None
+) -> DataFrame:
+    """Pass ``(id, rank)`` along the arcs several times in one plan, adding ``jumps`` each time."""
+    for _ in range(steps):
+        inflow = adjacency.send(ranks).select("dst", F.col("share") * F.col("rank"))
+        if jumps is not None:
+            inflow = inflow.union(jumps)
+        ranks = inflow.toDF("id", "rank").groupBy("id").agg(F.sum("rank").alias("rank"))
+    return ranks
+
+
+def _cycle(adjacency: Adjacency, state: DataFrame, steps: int, damping: float) -> DataFrame:
+    """Step from each vertex's ``guess`` to a better ``rank``, and extrapolate the next guess.
+
+    What the jumps add during a cycle is always the same and is kept as ``base``. Slow errors sit in
+    small circles that write only to each other and point the same way after every cycle, so the
+    guess overshoots, with momentum (Polyak, 1964). A cycle is long enough for that to converge on
+    any graph.
     """
-    steps = range(STEPS_PER_CYCLE)
-    gram = np.array([[products[f"{min(i, j)}_{max(i, j)}"] for j in steps] for i in steps])
-    ridge = (1e-13 * np.trace(gram) or 1.0) * np.eye(STEPS_PER_CYCLE)
-    weights = np.linalg.solve(gram + ridge, np.ones(STEPS_PER_CYCLE))
-    return (weights / weights.sum()).tolist()
-
-
-def _mix(weights: list[float]) -> tuple[Column, Column]:
-    """The rank one step after a mix of iterates, and an aggregate of how far that step moved."""
-    before, after = (
-        sum(weight * F.col(f"x{i + shift}") for i, weight in enumerate(weights)) for shift in (0, 1)
-    )
-    moved = F.abs(after - before)
-    return after, F.struct(
-        F.sum(moved).alias("moved"),
-        F.max(moved / F.greatest(after, F.lit(1))).alias("largest_share"),
-        F.sum(after).alias("mass"),
+    flowed = _flow(adjacency, state.select("id", F.col("guess").alias("rank")), steps)
+    root = math.sqrt(1 - damping**steps)
+    stride, momentum = (2 / (1 + root)) ** 2, ((1 - root) / (1 + root)) ** 2
+    rank, guess = F.col("base") + zero_if_null("rank"), F.col("guess")
+    ahead = guess + stride * (rank - guess) + momentum * (guess - F.col("last_guess"))
+    return (
+        state.drop("rank")
+        .join(flowed, "id", "left")
+        .withColumns({"rank": rank, "guess": ahead, "last_guess": guess})
     )
 
 
@@ -80,27 +66,28 @@ def actor_pagerank(
     edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Each node's ``score``. Scores sum to 1, and each has a relative error below ``tolerance``."""
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
     network = build_network(edges, directed=True)
     if not network.n_vertices:
         return network.vertices.select("node", F.lit(0.0).alias("score"))
 
-    # A step's relative change understates the error by at most the mean length of the walks that
-    # end at a vertex, which is bounded by this horizon.
-    horizon = math.log(network.n_vertices) / -math.log(damping) + 2 / (1 - damping)
-    last_only = [0.0] * (STEPS_PER_CYCLE - 1) + [1.0]
+    steps = math.ceil(math.log(CYCLE_CONTRACTION, damping))
+    # A rank's relative error is at most its relative change per step times the mean length of the
+    # walks that end at its vertex, which this horizon bounds.
+    horizon = math.log(network.n_vertices, 1 / damping) + 2 / (1 - damping)
+    change = F.max(F.abs(F.col("rank") - F.col("last_guess")) / F.greatest("rank", F.lit(1)))
+
     scratch = Scratch(edges.sparkSession, "pagerank")
-    ranks, spent = network.vertices.select("id", F.lit(1.0).alias("rank")), []
-    n_arcs = network.n_links + network.n_vertices
-    with adjacency_of(scratch.save(_transitions(network, damping)).rows, n_arcs) as adjacency:
-        while True:
-            iterates = scratch.save(_cycle(adjacency, ranks), **_change_products())
-            scratch.discard(*spent)
-            spent = [iterates]
-            # The plain iterate is a candidate too, so a cycle never does worse than plain steps.
-            mixes = [_mix(weights) for weights in (_extrapolation(iterates.metrics), last_only)]
-            figures = iterates.rows.agg(*(figure for _, figure in mixes)).first()
-            (rank, _), best = min(zip(mixes, figures), key=lambda option: option[1].moved)
-            ranks = iterates.rows.select("id", rank.alias("rank"))
-            if best.largest_share * horizon <= tolerance:
-                score = (F.col("rank") / best.mass).alias("score")
-                return network.vertices.join(ranks, "id").select("node", score)
+    jumps = network.vertices.select("id", F.lit(1.0).alias("rank"))
+    with adjacency_of(_transitions(network, damping), network.n_links) as adjacency:
+        first = _flow(adjacency, jumps, steps - 1, jumps)
+        start = {"base": F.col("rank"), "guess": F.col("rank"), "last_guess": F.lit(0.0)}
+        state, error = scratch.save(first.withColumns(start)), math.inf
+        while error > tolerance:
+            cycled = _cycle(adjacency, state.rows, steps, damping)
+            previous, state = state, scratch.save(cycled, change=change, mass=F.sum("rank"))
+            scratch.discard(previous)
+            error = state.metrics["change"] * horizon / steps
+    score = (F.col("rank") / state.metrics["mass"]).alias("score")
+    return network.vertices.join(state.rows, "id").select("node", score)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letterweave.graph.links import both_ways, build_network, degrees, with_end_values
-from letterweave.operators.joins import spread_join
+from letterweave.operators.shuffles import spread_join
 from letterweave.sources.scratch import Scratch
 
 MIN_NEIGHBOURS = 5

@@ -1,4 +1,4 @@
-"""The contexts through which letters inform each other: shared actors, fonds, place or archive.
+"""The contexts through which letters inform each other, such as a shared sender.
 
 A model sums what is known per context and, for each letter, takes that letter's own part out of the
 sums again. Every prediction is therefore made as if the letter's own value were unknown, and the
@@ -7,21 +7,43 @@ predictions for known letters measure the model's accuracy.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letterweave.operators.shuffles import gather
+
+# The columns on which the letters of each context agree.
+CONTEXTS = {
+    "pair": ("source", "target"),
+    "sender": ("source",),
+    "recipient": ("target",),
+    "all": (),
+}
+
 
-def context_key(kind: str, *columns: str) -> Column:
-    """A number for the context of this kind that a letter is in; null if a column is unknown."""
-    key = F.xxhash64(F.lit(kind), *columns)
+def _context_key(columns: Sequence[str]) -> Column:
+    key = F.xxhash64(F.lit(0), *columns)
     for name in columns:
         key = F.when(F.col(name).isNotNull(), key)
     return key
 
 
-def one_row_per_letter(edges: DataFrame, columns: set[str], known: Column) -> DataFrame:
-    """Each ``evt`` with one value of each column, and ``known`` if its rows agree on a value."""
-    return edges.groupBy("evt").agg(
+def letters_in_context(edges: DataFrame, known: Column) -> DataFrame:
+    """One row per ``evt``, with ``known`` if its rows agree on a value, and a key per context.
+
+    A key is null if one of its columns is unknown. A letter with several senders or recipients
+    belongs to the contexts of one of them.
+    """
+    return gather(
+        edges,
+        ["evt"],
         F.when(F.min(known) == F.max(known), F.min(known)).alias("known"),
-        *(F.min(name).alias(name) for name in sorted(columns)),
+        *(F.min(_context_key(columns)).alias(name) for name, columns in CONTEXTS.items()),
     )
+
+
+def actor_key(person: str) -> Column:
+    """The key of the context that one actor column makes."""
+    return _context_key([person])

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from letterweave.conventions import LIST_SEPARATOR, SENTINELS
 from letterweave.functions.dates import DAY, year_span
 from letterweave.functions.values import sorted_set, split_list
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
+from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import materialize
 
 FOLDS = 10
@@ -94,15 +94,15 @@ def score_duplicate_pairs(verdicts: DataFrame, edges: DataFrame, folds: int = FO
     A pair's fold comes from the contents of its two letters, so all verdicts on one pair, in
     either order, are held out together.
     """
-    judged = verdicts.select(F.explode(F.array("evt_a", "evt_b")).alias("evt")).distinct()
-    profiles = materialize(_profiles(lookup(edges, judged, ["evt"], "semi")), "profiles")
+    in_pairs = verdicts.select(F.explode(F.array("evt_a", "evt_b")).alias("evt")).distinct()
+    profiles = materialize(_profiles(lookup(edges, in_pairs, ["evt"], "semi")))
     paired = verdicts.join(profiles.toDF("evt_a", "a"), "evt_a").join(
         profiles.toDF("evt_b", "b"), "evt_b"
     )
     fold = F.pmod(F.xxhash64(F.sort_array(F.array(F.xxhash64("a"), F.xxhash64("b")))), F.lit(folds))
     compared = F.array(*_compare(F.col("a"), F.col("b")))
     pairs = materialize(
-        paired.select(*verdicts.columns, fold.alias("fold"), compared.alias("outcomes")), "pairs"
+        paired.select(*verdicts.columns, fold.alias("fold"), compared.alias("outcomes"))
     )
     outcomes = pairs.select("*", F.posexplode("outcomes").alias("comparison", "outcome"))
     log_odds = F.round(F.max("prior") + F.sum("weight"), 9)

@@ -1,4 +1,7 @@
-"""The language of a letter, from the languages of the letters around it."""
+"""The language of a letter, from the languages of the letters around it.
+
+Each context of a letter votes for its commonest language, with the share that it has there.
+"""
 
 from __future__ import annotations
 
@@ -6,67 +9,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.conventions import SENTINELS
-from letterweave.functions.values import record, split_list
-from letterweave.learning.contexts import context_key, one_row_per_letter
-from letterweave.operators.joins import lookup
-from letterweave.operators.layers import LAYER
-from letterweave.sources.scratch import materialize
+from letterweave.functions.values import record, split_list, zero_if_null
+from letterweave.learning.contexts import CONTEXTS, letters_in_context
+from letterweave.sources.scratch import materialize, sized
+
+# The narrower a context, the more say it has; it has half of that once one letter is known.
+SAY = {"pair": 16.0, "sender": 8.0, "recipient": 2.0, "all": 0.5}
 
-# The columns that make each context, and its say: the narrower a context, the more it counts.
-CONTEXTS = (
-    (("source", "target"), 16.0),
-    (("source",), 8.0),
-    (("target",), 2.0),
-    (("fonds",), 2.0),
-    ((LAYER,), 0.25),
-    ((), 0.25),
-)
-# A context has half its say once this many of its letters are known.
-HALF_SAY_LETTERS = 1.0
 
+def _usage(situations: DataFrame, context: str) -> DataFrame:
+    """Per context: its known ``letters``, the language that leads, and its ``successor``.
 
-def _votes(counts: Column, n_known: Column, own: Column, say: Column) -> Column:
-    """A context's say, shared out over its languages without counting the letter itself."""
-    others = n_known - own.isNotNull().cast("int")
+    The successor is the language that leads once a letter in the leading one is left out.
+    """
+    ranking = F.sort_array(F.collect_list(F.struct("n", "known")), asc=False)
+    leader = ranking[0]
+    successor = F.greatest(leader.withField("n", leader["n"] - 1), F.get(ranking, 1))
+    return (
+        situations.groupBy(context, "known")
+        .agg(F.sum("count").cast("double").alias("n"))
+        .groupBy(context)
+        .agg(F.sum("n").alias("letters"), leader.alias("leader"), successor.alias("successor"))
+    )
 
-    def vote(entry: Column) -> Column:
-        letters = entry["count"] - entry["known"].eqNullSafe(own).cast("int")
-        return record(language=entry["known"], vote=say * letters / (others + HALF_SAY_LETTERS))
 
-    return F.transform(counts, vote)
+def _add_vote(letters: DataFrame, situations: DataFrame, context: str) -> DataFrame:
+    """Replace a context's key by the language that it votes for, and add that vote's score."""
+    own = F.col("known")
+    choice = F.when(own == F.col("leader.known"), F.col("successor")).otherwise(F.col("leader"))
+    others = F.col("letters") - own.isNotNull().cast("double")
+    return (
+        letters.join(sized(_usage(situations, context)), context, "left")
+        .withColumns({"choice": choice, "per_letter": SAY[context] / (others + 1)})
+        .withColumns(
+            {
+                context: F.col("choice.known"),
+                f"{context}_score": zero_if_null(F.col("choice.n") * F.col("per_letter")),
+                "at_stake": F.col("at_stake") + zero_if_null(others * F.col("per_letter")),
+            }
+        )
+        .drop("letters", "leader", "successor")
+    )
+
+
+def _tally(context: str) -> Column:
+    """The language that a context votes for, with the scores of all votes for it."""
+    agreeing = (F.when(F.col(c) == F.col(context), F.col(f"{c}_score")) for c in CONTEXTS)
+    return record(score=sum(map(zero_if_null, agreeing)), language=context)
 
 
 def impute_letter_language(edges: DataFrame, sentinel: str = SENTINELS["language"]) -> DataFrame:
     """Per letter: its one known language, if any, and a prediction with its share of the votes."""
-    languages = F.array_except(split_list("language"), F.lit(["", sentinel]))
-    columns = {name for names, _ in CONTEXTS for name in names}
+    languages = F.array_remove(F.array_remove(split_list("language"), ""), sentinel)
     rows = edges.withColumn("language", F.explode_outer(languages))
-    letters = materialize(one_row_per_letter(rows, columns, F.col("language")), "languages")
+    letters = materialize(letters_in_context(rows, F.col("language")))
+    situations = materialize(letters.dropna(subset="known").groupBy(*CONTEXTS, "known").count())
 
-    contexts = (
-        record(context=context_key(",".join(names), *names), say=F.lit(say))
-        for names, say in CONTEXTS
-    )
-    members = letters.select("evt", "known", F.inline(F.array(*contexts))).dropna(subset="context")
-    usage = (
-        members.where(F.col("known").isNotNull())
-        .groupBy("context", "known")
-        .count()
-        .groupBy("context")
-        .agg(F.collect_list(F.struct("known", "count")).alias("counts"), F.sum("count").alias("n"))
-    )
-    votes = _votes(F.col("counts"), F.col("n"), F.col("known"), F.col("say"))
-    # Sums are rounded so that the order of addition cannot decide a tie.
-    scores = (
-        lookup(members, usage, ["context"], "left")
-        .select("evt", "known", F.inline_outer(votes))
-        .groupBy("evt", "known", "language")
-        .agg(F.round(F.sum("vote"), 9).alias("score"))
-    )
-    supported = F.max("score") > 0
-    return scores.groupBy("evt", F.col("known").alias("known_language")).agg(
-        F.when(supported, F.max(F.struct("score", "language"))["language"]).alias(
-            "predicted_language"
-        ),
-        F.when(supported, F.max("score") / F.sum("score")).alias("confidence"),
+    letters = letters.withColumn("at_stake", F.lit(0.0))
+    for context in CONTEXTS:
+        letters = _add_vote(letters, situations, context)
+    return letters.withColumn("best", F.greatest(*map(_tally, CONTEXTS))).select(
+        "evt",
+        F.col("known").alias("known_language"),
+        F.when(F.col("at_stake") > 0, F.col("best.language")).alias("predicted_language"),
+        F.try_divide("best.score", "at_stake").alias("confidence"),
     )

@@ -14,7 +14,7 @@ from letterweave import vocabulary as v
 from letterweave.functions import names
 from letterweave.functions.terms import leading_year
 from letterweave.functions.values import record, zero_if_null
-from letterweave.operators.joins import lookup
+from letterweave.operators.shuffles import lookup
 from letterweave.operators.triples import Attribute, attribute_values, statements
 from letterweave.sources.scratch import Scratch
 
@@ -106,7 +106,7 @@ def _match_keys(graph: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def _ballots(keys: DataFrame) -> DataFrame:
-    """Per key: its ``votes``, the number of ``actors`` voted for, and the ``leaders`` among them."""
+    """Per key: its ``votes``, the number of ``actors`` voted for, and their ``leaders``."""
     counts = keys.where(F.col("vote").isNotNull()).groupBy("key", "kind", "vote").count()
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("count"), "vote"))
     leaders = (
@@ -128,7 +128,8 @@ def _advice(keys: DataFrame, ballots: DataFrame) -> DataFrame:
     later votes, all but the first under each key, that repeat an earlier vote.
     """
     allies = keys.where(F.col("vote").isNotNull()).groupBy("key", "vote").count()
-    asked = lookup(keys.where("asks").join(ballots, ["key", "kind"]), allies, ["key", "vote"], "left")
+    questions = keys.where("asks").join(ballots, ["key", "kind"])
+    asked = lookup(questions, allies, ["key", "vote"], "left")
 
     def withdrawn(leader: Column) -> Column:
         own = leader["vote"].eqNullSafe(F.col("vote")).cast("int")
@@ -164,7 +165,7 @@ def _advice(keys: DataFrame, ballots: DataFrame) -> DataFrame:
 
 
 def match_actor_proxies(graph: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Per proxy: its known actor, and the actor that other proxies suggest, if one clearly leads."""
+    """Per proxy: its known actor, and the one that other proxies suggest, if any stands out."""
     scratch = Scratch(graph.sparkSession, "proxies")
     proxies = scratch.save(_proxies(graph)).rows
     named = scratch.save(_names(graph, proxies)).rows

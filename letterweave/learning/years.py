@@ -7,15 +7,15 @@ offset and its spread are learned from its dated letters, and the clues are aver
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, year_span
 from letterweave.functions.values import record, zero_if_null
-from letterweave.learning.contexts import context_key, one_row_per_letter
-from letterweave.operators.joins import lookup
-from letterweave.sources.scratch import materialize
+from letterweave.learning.contexts import CONTEXTS, actor_key, letters_in_context
+from letterweave.sources.scratch import materialize, sized
 
 # Life years from here on are placeholders for "unknown" or "still alive".
 PLACEHOLDER_YEAR = 3000
@@ -25,26 +25,32 @@ PRIOR_LETTERS = 3
 
 @dataclass(frozen=True)
 class Clue:
-    """Letters that agree on ``columns`` lie about ``spread`` years around a common offset."""
+    """A context's letters lie about ``spread`` years around a common offset from ``anchor``."""
 
-    columns: tuple[str, ...]
+    name: str
+    context: str
     spread: float
     anchor: str | None = None
 
+    def origin(self) -> Column:
+        return F.lit(0) if self.anchor is None else F.col(self.anchor)
+
+    def offset(self) -> Column:
+        return F.col("known").cast("double") - self.origin()
+
 
 CLUES = (
-    Clue(("source", "target"), 5),
-    Clue(("source",), 12),
-    Clue(("target",), 15),
-    Clue(("fonds",), 25),
-    Clue((), 15, anchor="source_prime"),
-    Clue((), 15, anchor="target_prime"),
-    Clue((), 30),
+    Clue("correspondence", "pair", 5),
+    Clue("letters_sent", "sender", 12),
+    Clue("letters_received", "recipient", 15),
+    Clue("senders_life", "all", 15, anchor="sender_prime"),
+    Clue("recipients_life", "all", 15, anchor="recipient_prime"),
+    Clue("period", "all", 30),
 )
 
 
 def _prime_years(nodes: DataFrame) -> DataFrame:
-    """Per ``person``, a year in the ``prime`` of life: the middle of its floruit, or about 45."""
+    """Per actor, a year in the prime of life: the middle of its floruit, or an age of about 45."""
     active = F.regexp_extract_all("floruit", F.lit(r"\d{4}"), 0).cast("array<int>")
     born, died = (
         F.when(F.col(name).between(1, PLACEHOLDER_YEAR - 1), F.col(name))
@@ -52,39 +58,42 @@ def _prime_years(nodes: DataFrame) -> DataFrame:
     )
     middle = (F.array_min(active) + F.array_max(active)) / 2
     prime = F.coalesce(middle, (born + died) / 2 + 10, born + 45, died - 25)
-    return nodes.groupBy("person").agg(F.avg(prime).cast("int").alias("prime")).dropna()
+    return nodes.groupBy(actor_key("person")).agg(F.avg(prime).cast("int")).toDF("actor", "prime")
 
 
-def _weigh_clues(clues: DataFrame) -> DataFrame:
-    """Add each clue's ``estimate`` and ``precision``, learned from the context's other letters."""
-    offset = (F.col("known") - F.col("anchor")).cast("double")
-    moments = {"n": offset.isNotNull().cast("int"), "sum": offset, "squares": offset * offset}
-    contexts = (
-        clues.where(F.col("known").isNotNull())
-        .groupBy("context")
-        .agg(*(F.sum(moment).alias(name) for name, moment in moments.items()))
-    )
-    n, offsets, squares = (F.col(name) - zero_if_null(own) for name, own in moments.items())
-    mean = F.try_divide(offsets, n)
-    assumed = PRIOR_LETTERS * F.col("spread") * F.col("spread")
-    variance = (squares - mean * offsets + assumed) / (n - 1 + PRIOR_LETTERS)
-    return lookup(clues, contexts, ["context"], "left").withColumns(
-        {"estimate": F.col("anchor") + mean, "precision": n / (n + 1) / variance}
-    )
+def _sums(clue: Clue) -> Column:
+    """Aggregate: what a context's dated letters say about their offset from the clue's anchor."""
+    offset = clue.offset()
+    squares = F.sum(offset * offset) + PRIOR_LETTERS * clue.spread**2
+    n = F.count(offset).cast("double")
+    return record(n=n, offsets=F.sum(offset), squares=squares).alias(clue.name)
 
 
-def _clue_of(clue: Clue) -> Column:
-    return record(
-        context=context_key(f"{clue.columns} {clue.anchor}", *clue.columns),
-        anchor=F.lit(0) if clue.anchor is None else clue.anchor,
-        spread=F.lit(float(clue.spread)),
+def _add_reading(letters: DataFrame, clue: Clue) -> DataFrame:
+    """Add the year that a clue suggests, judging by its other letters, to a weighted sum."""
+    sums, own, n, mean = (F.col(name) for name in (clue.name, "own", "n", "mean"))
+    others = sums["n"] - F.col("known").isNotNull().cast("double")
+    scatter = sums["squares"] - own * own - n * mean * mean
+    # Clues overlap, so squaring the precision keeps many vague ones from outvoting a sharp one.
+    weight = F.pow(n * (n + (PRIOR_LETTERS - 1)) / ((n + 1) * scatter), 2)
+    return (
+        letters.withColumns({"own": zero_if_null(clue.offset()), "n": others})
+        .withColumn("mean", F.try_divide(sums["offsets"] - own, n))
+        .withColumn("year", clue.origin() + mean)
+        .withColumn("weight", F.when(F.col("year").isNotNull(), weight))
+        .withColumns(
+            {
+                "years": F.col("years") + zero_if_null(F.col("weight") * F.col("year")),
+                "weights": F.col("weights") + zero_if_null("weight"),
+            }
+        )
     )
 
 
-def _within_other_years(year: Column, letters: DataFrame) -> Column:
+def _within_other_years(year: Column, dated: DataFrame) -> Column:
     """Bring a year into the range of the ``known`` years of all letters but the row's own."""
     # Years have four digits, which bounds this histogram.
-    histogram = letters.groupBy("known").count().dropna().collect()
+    histogram = dated.groupBy("known").count().collect()
     years = sorted(known for known, count in histogram for _ in range(min(count, 2)))
     if len(years) < 2:
         return F.lit(None)
@@ -96,20 +105,17 @@ def _within_other_years(year: Column, letters: DataFrame) -> Column:
 def estimate_letter_year(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per letter of cleaned edges: the year of its exact dates, if they agree, and a prediction."""
     year = F.when(F.col("date_type") == DAY, year_span(F.col("date_type"), F.col("date"))[0])
-    columns = {name for clue in CLUES for name in clue.columns}
-    rows, primes = one_row_per_letter(edges, columns, year), _prime_years(nodes)
-    for end in ("source", "target"):
-        rows = lookup(rows, primes.toDF(end, f"{end}_prime"), [end], "left")
-    letters = materialize(rows, "years")
-
-    clues = letters.select("evt", "known", F.inline(F.array(*map(_clue_of, CLUES))))
-    # Clues overlap, so squaring the precision keeps many vague ones from outvoting a sharp one.
-    weight = F.col("precision") * F.col("precision")
-    blended = F.round(F.try_divide(F.sum(weight * F.col("estimate")), F.sum(weight)), 6)
-    predicted = _within_other_years(F.round("blended"), letters).cast("int")
-    return (
-        _weigh_clues(clues.dropna(subset=["context", "anchor"]))
-        .groupBy("evt", "known")
-        .agg(blended.alias("blended"))
-        .select("evt", F.col("known").alias("known_year"), predicted.alias("predicted_year"))
+    letters, primes = letters_in_context(edges, year), sized(_prime_years(nodes))
+    for role in ("sender", "recipient"):
+        letters = letters.join(primes.toDF(role, f"{role}_prime"), role, "left")
+    letters = materialize(letters)
+    dated = letters.where(F.col("known").isNotNull())
+
+    letters = letters.withColumns({"years": F.lit(0.0), "weights": F.lit(0.0)})
+    for context in CONTEXTS:
+        sums = (_sums(clue) for clue in CLUES if clue.context == context)
+        letters = letters.join(sized(dated.groupBy(context).agg(*sums)), context, "left")
+    predicted = _within_other_years(F.rint(F.try_divide("years", "weights")), dated)
+    return reduce(_add_reading, CLUES, letters).select(
+        "evt", F.col("known").alias("known_year"), predicted.cast("int").alias("predicted_year")
     )

@@ -105,8 +105,7 @@ def greedy_source_order(edges: DataFrame) -> DataFrame:
     """
     both_known = F.col("source").isNotNull() & F.col("target").isNotNull()
     layer_sets = materialize(
-        layers_of_pairs(edges).groupBy("layers").agg(F.count_if(both_known).alias("pairs")),
-        "layer-sets",
+        layers_of_pairs(edges).groupBy("layers").agg(F.count_if(both_known).alias("pairs"))
     )
     order, proposed = None, []
     while proposed != order:

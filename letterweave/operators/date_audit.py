@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from letterweave.functions.dates import OTHER, writing_pattern, year_span
 from letterweave.functions.values import names_that_hold
 from letterweave.operators.cleaning import normalize_dates
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
+from letterweave.operators.shuffles import lookup
 
 
 def date_dictionary(edges: DataFrame, *per: str) -> DataFrame:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from letterweave.conventions import DEFAULT_CONVENTIONS, LIST_SEPARATOR, Conventions
 from letterweave.functions.dates import DAY, YEAR, year_span
-from letterweave.functions.values import pairs_among, record, sorted_set, split_list, total
-from letterweave.operators.joins import lookup
+from letterweave.functions.values import count_of_distinct, pairs_among, record, split_list, total
 from letterweave.operators.layers import LAYER, pair_layers
 from letterweave.operators.network import with_both_endpoints
+from letterweave.operators.shuffles import gather, lookup
 from letterweave.sources.scratch import materialize
 
 GROUP = ("date", "source", "target")
@@ -24,11 +24,16 @@ SIDE_BY_SIDE = ("evt", "sending_place", "target_place")
 COMPARED_FIELDS = ("sending_place", "target_place", "language")
 
 
-def _group_sizes(counted: DataFrame, layer: str) -> DataFrame:
-    """Rows and layers per group, from rows that carry their number of ``copies``."""
-    return counted.groupBy(*GROUP).agg(
-        F.sum("copies").alias("n_rows"), F.count_distinct(layer).alias("n_layers")
-    )
+def _suspects(rows: DataFrame, layer: str, within_layer: bool = False) -> DataFrame:
+    """The rows in groups of several layers, or with ``within_layer`` of several rows.
+
+    Few rows have a duplicate, so groups are told apart here by a hash alone. A collision can only
+    let more rows through, and callers group these rows exactly.
+    """
+    hashed = materialize(rows.withColumn("_group", F.xxhash64(*GROUP)))
+    several = F.count("*") > 1 if within_layer else F.min(layer) != F.max(layer)
+    groups = hashed.groupBy("_group").agg(several.alias("several")).where("several")
+    return lookup(hashed, groups, ["_group"], "semi").drop("_group")
 
 
 def duplicate_candidates(
@@ -36,38 +41,42 @@ def duplicate_candidates(
     date_type: str = DAY,
     compare: Sequence[str] = (),
     within_layer: bool = False,
-    aggregates: Sequence[Column] = (),
     layer: str = LAYER,
 ) -> DataFrame:
     """The groups of one date type that span several layers, or with ``within_layer`` several rows.
 
     The layer and each ``compare`` column give an array, named in the plural, with one element per
-    row; all arrays are in the same order. ``aggregates`` are evaluated over the group's rows.
-    Groups are chosen by counting first, so only the rows that are reported get gathered.
+    row; all arrays are in the same order. Only the rows that are reported get gathered.
     """
-    dated = edges.where(F.col("date_type") == date_type)
-    sizes = _group_sizes(dated.withColumn("copies", F.lit(1)), layer)
-    chosen = sizes.where(F.col("n_rows" if within_layer else "n_layers") > 1).select(*GROUP)
-    members = F.sort_array(F.collect_list(F.struct(layer, *compare)))
-    groups = (
-        lookup(dated, chosen, GROUP, "semi")
-        .groupBy(*GROUP)
-        .agg(F.count("*").alias("n_rows"), *aggregates, members.alias("_members"))
+    dated = edges.where(F.col("date_type") == date_type).select(*GROUP, layer, *compare)
+    members = F.sort_array(F.collect_list(F.struct(layer, *compare))).alias("members")
+    groups = gather(_suspects(dated, layer, within_layer), GROUP, members).select(
+        *GROUP,
+        F.array_size("members").cast("bigint").alias("n_rows"),
+        count_of_distinct(F.col("members")[layer]).alias(f"num_{layer}"),
+        *(F.col("members")[name].alias(f"{name}s") for name in (layer, *compare)),
     )
-    layers = F.col("_members")[layer]
-    return groups.select(
-        "*",
-        F.array_size(F.array_distinct(layers)).cast("bigint").alias(f"num_{layer}"),
-        *(F.col("_members")[name].alias(f"{name}s") for name in (layer, *compare)),
-    ).drop("_members")
+    return groups.where(F.col("n_rows" if within_layer else f"num_{layer}") > 1)
 
 
-def _layer_counts(edges: DataFrame, date_types: Sequence[str], layer: str) -> DataFrame:
-    return (
-        edges.where(F.col("date_type").isin(*date_types))
-        .groupBy("date_type", *GROUP, F.col(layer).alias("layer"))
+def _layer_counts(
+    edges: DataFrame, date_types: Sequence[str], layer: str, within_layer: bool = False
+) -> DataFrame:
+    """Each candidate group's ``date_type`` and ``layers``, a sorted array of struct<layer, n>."""
+    dated = edges.where(F.col("date_type").isin(*date_types)).select(
+        "date_type", *GROUP, F.col(layer).alias("layer")
+    )
+    counts = (
+        _suspects(dated, "layer", within_layer)
+        .groupBy(*dated.columns)
         .agg(F.count("*").alias("n"))
     )
+    layers = F.sort_array(F.collect_list(F.struct("layer", "n"))).alias("layers")
+    return (
+        gather(counts, ["date_type", *GROUP], layers)
+        .where(F.array_size("layers") >= (1 if within_layer else 2))
+        .select("date_type", "layers")
+    )
 
 
 def duplicate_source_pairs(
@@ -77,13 +86,7 @@ def duplicate_source_pairs(
     layer: str = LAYER,
 ) -> DataFrame:
     """The row pairs inside candidate groups per two layers, and their total per date type."""
-    groups = (
-        _layer_counts(edges, date_types, layer)
-        .groupBy("date_type", *GROUP)
-        .agg(F.sort_array(F.collect_list(F.struct("layer", "n"))).alias("layers"))
-        .where(F.array_size("layers") >= (1 if within_layer else 2))
-        .select("date_type", "layers")
-    )
+    groups = _layer_counts(edges, date_types, layer, within_layer)
     same_layer = F.col("a.layer") == F.col("b.layer")
     pairs = F.when(same_layer, pairs_among(F.col("a.n"))).otherwise(F.col("a.n") * F.col("b.n"))
     return (
@@ -99,11 +102,10 @@ def duplicate_pair_total(
     edges: DataFrame, date_types: Sequence[str] = (DAY, YEAR), layer: str = LAYER
 ) -> DataFrame:
     """Per date type, the groups that span several layers and the row pairs inside them."""
+    rows = F.aggregate("layers.n", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
     return (
         _layer_counts(edges, date_types, layer)
-        .groupBy("date_type", *GROUP)
-        .agg(F.sum("n").alias("n"), F.count("*").alias("n_layers"))
-        .where(F.col("n_layers") > 1)
+        .withColumn("n", rows)
         .groupBy("date_type")
         .agg(F.count("*").alias("n_groups"), F.sum(pairs_among(F.col("n"))).alias("total"))
     )
@@ -117,28 +119,16 @@ def duplicate_field_agreement(
     Only rows with both endpoints match. Rows are counted per layer twice, once for the whole group
     and once per value; products of the second kind are the matches that agree.
     """
-    variants = materialize(
-        with_both_endpoints(edges)
-        .where(F.col("date_type") == DAY)
-        .groupBy(*GROUP, LAYER, *fields)
-        .agg(F.count("*").alias("copies")),
-        "variants",
-    )
-    shared = _group_sizes(variants, LAYER).where(F.col("n_layers") > 1).select(*GROUP)
-    values = lookup(variants, shared, GROUP, "semi").unpivot(
-        [*GROUP, LAYER, "copies"], list(fields), "field", "value"
-    )
-    known = F.col("value").isNotNull()
-    tallies = (
-        values.withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(None), "value"))))
+    dated = with_both_endpoints(edges).where(F.col("date_type") == DAY)
+    counts = (
+        _suspects(dated.select(*GROUP, LAYER, *fields), LAYER)
+        .unpivot([*GROUP, LAYER], list(fields), "field", "value")
+        .withColumn("scope", F.explode(F.array_distinct(F.array(F.lit(None), "value"))))
         .groupBy(*GROUP, "field", "scope", LAYER)
-        .agg(
-            total(F.when(known, F.col("copies"))).alias("present"),
-            total(F.when(~known, F.col("copies"))).alias("missing"),
-        )
-        .groupBy(*GROUP, "field", "scope")
-        .agg(F.sort_array(F.collect_list(F.struct(LAYER, "present", "missing"))).alias("layers"))
+        .agg(F.count("value").alias("present"), F.count_if(F.isnull("value")).alias("missing"))
     )
+    layers = F.sort_array(F.collect_list(F.struct(LAYER, "present", "missing"))).alias("layers")
+    tallies = gather(counts, [*GROUP, "field", "scope"], layers)
 
     def matches(in_a: str, in_b: str, per_value: bool = False) -> Column:
         in_scope = F.col("scope").isNotNull() == per_value
@@ -168,31 +158,26 @@ def merge_duplicate_letters(
     Same-day groups with both endpoints are merged if they span several layers; all other rows
     merge only with rows of their own letter. The list elements of ``fields`` are pooled.
     """
-    rows = materialize(edges.select("evt", "date_type", *GROUP, LAYER, *fields), "letters")
-    matchable = (
-        F.col("date_type").eqNullSafe(DAY)
-        & F.col("source").isNotNull()
-        & F.col("target").isNotNull()
+    rows = materialize(edges.select("date_type", *GROUP, "evt", LAYER, *fields))
+    matchable = with_both_endpoints(rows).where(F.col("date_type") == DAY)
+    key = ["date_type", *GROUP]
+    shared = gather(matchable, key, (F.min(LAYER) != F.max(LAYER)).alias("shared")).where("shared")
+    keyed = lookup(rows, shared, key, "left").withColumn(
+        "own", F.when(F.col("shared").isNull(), F.col("evt"))
     )
-    layer_counts = rows.where(matchable).groupBy(*GROUP).agg(F.count_distinct(LAYER).alias("n"))
-    flagged = lookup(rows.where(matchable), layer_counts.where(F.col("n") > 1), GROUP, "left")
     sentinels = conventions.sentinels
     blanks = F.lit(["", *(sentinels[name] for name in fields if name in sentinels)])
 
     def pooled(name: str) -> Column:
-        elements = split_list(F.array_join(F.collect_set(name), LIST_SEPARATOR))
+        elements = split_list(F.array_join(F.col("rows")[name], LIST_SEPARATOR))
         return F.sort_array(F.array_except(elements, blanks)).alias(f"{name}s")
 
-    return (
-        flagged.unionByName(rows.where(~matchable), allowMissingColumns=True)
-        .groupBy(F.when(F.col("n").isNull(), F.col("evt")).alias("_own"), "date_type", *GROUP)
-        .agg(
-            sorted_set("evt").alias("evts"),
-            sorted_set(LAYER).alias("datasources"),
-            *map(pooled, fields),
-        )
-        .select(F.col("evts")[0].alias("evt"), "*")
-        .drop("_own")
+    distinct_rows = F.collect_set(F.struct("evt", LAYER, *fields)).alias("rows")
+    return gather(keyed, ["own", *key], distinct_rows).select(
+        F.array_min("rows.evt").alias("evt"),
+        *key,
+        *(F.sort_array(F.array_distinct(f"rows.{c}")).alias(f"{c}s") for c in ("evt", LAYER)),
+        *map(pooled, fields),
     )
 
 
@@ -210,8 +195,7 @@ def mixed_precision_duplicates(edges: DataFrame) -> DataFrame:
         .withColumns({"first_year": first, "last_year": last})
         .where(F.col("first_year") <= F.col("last_year"))
         .groupBy(F.when(F.col("date_type") != DAY, F.col("evt")).alias("evt"), *span)
-        .count(),
-        "spans",
+        .count()
     )
     vague = rows.where(F.col("evt").isNotNull()).drop("count")
     exact = rows.where(F.col("evt").isNull()).withColumn("year", F.col("first_year"))

@@ -11,21 +11,18 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import record, sorted_set, total
 from letterweave.operators.layers import LAYER, fill_matrix, pair_layers
 from letterweave.operators.network import multilayer_edges
+from letterweave.operators.shuffles import gather
 
 
 def layers_of_pairs(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     """Each distinct pair with the sorted ``layers`` that hold it."""
-    return edges.groupBy("source", "target").agg(sorted_set(layer).alias("layers"))
+    return gather(edges, ["source", "target"], sorted_set(layer).alias("layers"))
 
 
 def layer_weights_of_pairs(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     """Each distinct pair with its sorted ``holdings``, an array of ``struct<layer, weight>``."""
-    holding = record(layer=layer, weight="weight")
-    return (
-        multilayer_edges(edges, layer)
-        .groupBy("source", "target")
-        .agg(F.sort_array(F.collect_list(holding)).alias("holdings"))
-    )
+    holdings = F.sort_array(F.collect_list(record(layer=layer, weight="weight")))
+    return gather(multilayer_edges(edges, layer), ["source", "target"], holdings.alias("holdings"))
 
 
 def shared_pairs(edges: DataFrame, layer: str = LAYER) -> DataFrame:

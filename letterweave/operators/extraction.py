@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from letterweave import vocabulary as v
 from letterweave.conventions import ENGLISH
 from letterweave.functions.terms import leading_year, to_integer
-from letterweave.functions.values import canonical_name, concat_distinct, pick_one
-from letterweave.operators.joins import lookup
+from letterweave.functions.values import canonical_name, join_list, pick_one, sorted_set
 from letterweave.operators.layers import LAYER
 from letterweave.operators.ranking import number_layers
+from letterweave.operators.shuffles import gather
 from letterweave.operators.triples import (
     Attribute,
     attribute_values,
-    entities_of_type,
     labels_in_language,
     only_actors,
     statements,
@@ -26,6 +25,7 @@ from letterweave.operators.triples import (
     value_of,
 )
 from letterweave.sources import schemas
+from letterweave.sources.scratch import sized
 
 LETTER_ATTRIBUTES = (
     Attribute(v.METADATA, v.SENDING_DATE),
@@ -53,7 +53,27 @@ ACTOR_ATTRIBUTES = (
     Attribute(v.GENDER, v.LABEL, ENGLISH),
     Attribute(v.SAME_AS),
 )
-STORED_COLUMNS = ("out_degree", "in_degree", "num_correspondences", "floruit")
+# The node columns in which one of the candidates is picked, and those that keep all values.
+PICKED = {
+    "label": v.LABEL,
+    "type": v.TYPE,
+    "birthyear": v.BIRTH,
+    "deathyear": v.DEATH,
+    "birthplace": v.BORN_IN,
+    "deathplace": v.DIED_AT,
+    "gender": v.GENDER,
+}
+LISTED = {"occupations": v.OCCUPATION, "sources": v.SOURCE, "links": v.SAME_AS}
+COUNTED = {
+    "out_degree": v.OUT_DEGREE,
+    "in_degree": v.IN_DEGREE,
+    "num_correspondences": v.CORRESPONDENCES,
+}
+
+
+def _gathered(predicate: str) -> Column:
+    """The objects of one predicate in an entity's sorted array of ``facts``."""
+    return F.filter("facts", lambda fact: fact["p"] == predicate)["o"]
 
 
 def _every_combination(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -63,7 +83,8 @@ def _every_combination(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows
 
 
-def _archives_of(graph: DataFrame, entity_class: str) -> DataFrame:
+def _holdings(graph: DataFrame, entity_class: str) -> DataFrame:
+    """Each ``entity`` of a class with each ``archive`` that holds it, repeats included."""
     typed = graph.where(states_type(entity_class)).select(F.col("s").alias("entity"))
     return statements(graph, v.SOURCE, "entity", "archive").join(typed, "entity", "semi")
 
@@ -71,90 +92,74 @@ def _archives_of(graph: DataFrame, entity_class: str) -> DataFrame:
 def archive_names(graph: DataFrame) -> DataFrame:
     """Each ``archive`` with its English labels as ``datasource``, without the alias suffix."""
     labels = labels_in_language(graph, name="archive")
-    return labels.select("archive", canonical_name(F.col("label")).alias(LAYER))
+    return sized(labels.select("archive", canonical_name(F.col("label")).alias(LAYER)))
 
 
 def list_datasources(graph: DataFrame) -> DataFrame:
     """The archives that have a metadata record, with each of their English labels."""
-    archives = _archives_of(graph, v.RECORD).select(F.col("archive").alias(LAYER)).distinct()
+    archives = _holdings(graph, v.RECORD).select(F.col("archive").alias(LAYER)).distinct()
     return archives.join(labels_in_language(graph, name=LAYER), LAYER)
 
 
-def letters_per_source(graph: DataFrame) -> DataFrame:
-    """The distinct letters of each archive name."""
-    return (
-        _archives_of(graph, v.LETTER)
-        .join(archive_names(graph), "archive")
-        .groupBy(LAYER)
-        .agg(F.count_distinct("entity").alias("letters"))
-    )
+def letters_per_source(graph: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct letters under each of the ``archive_names``."""
+    held = _holdings(graph, v.LETTER).join(names, "archive")
+    return held.groupBy(LAYER).agg(F.count_distinct("entity").alias("letters"))
 
 
-def actors_per_source(graph: DataFrame) -> DataFrame:
-    """The distinct canonical actors that have a proxy under each archive name."""
+def actors_per_source(graph: DataFrame, names: DataFrame) -> DataFrame:
+    """The distinct canonical actors that have a proxy under each of the ``archive_names``."""
     archives = statements_of_proxies(graph, [v.SOURCE]).withColumnRenamed("o", "archive")
-    return (
-        only_actors(archives, graph)
-        .join(archive_names(graph), "archive")
-        .groupBy(LAYER)
-        .agg(F.count_distinct("person").alias("actors"))
-    )
+    known = only_actors(archives, graph).join(names, "archive")
+    return known.groupBy(LAYER).agg(F.count_distinct("person").alias("actors"))
 
 
 def source_totals(graph: DataFrame) -> DataFrame:
     """The archives that have both letters and actors, most letters first."""
-    totals = letters_per_source(graph).join(actors_per_source(graph), LAYER)
+    names = archive_names(graph)
+    totals = letters_per_source(graph, names).join(actors_per_source(graph, names), LAYER)
     return number_layers(totals, F.desc("letters"), LAYER)
 
 
-def resolve_proxies(letters: DataFrame, graph: DataFrame) -> DataFrame:
+def resolve_proxies(
+    letters: DataFrame, graph: DataFrame, subjects: DataFrame | None = None
+) -> DataFrame:
     """Add each letter's canonical ``source`` and ``target``, one row per combination.
 
     They are joined and not gathered, because a circular can have any number of recipients.
+    ``subjects`` may name a part of the graph that holds all statements about these letters.
     """
+    subjects = graph if subjects is None else subjects
     actors = statements(graph, v.PROXY_FOR, "proxy", "person").distinct()
     for name, role in (("source", v.AUTHOR), ("target", v.RECIPIENT)):
-        resolved = statements(graph, role, "evt", "proxy").join(actors, "proxy")
+        resolved = statements(subjects, role, "evt", "proxy").join(actors, "proxy")
         endpoints = resolved.select("evt", F.col("person").alias(name)).distinct()
         letters = letters.join(endpoints, "evt", "left")
     return letters
 
 
-def _flatten_letters(subjects: DataFrame, graph: DataFrame, archives: DataFrame) -> DataFrame:
-    """The edge rows of the letters among ``subjects`` that belong to one of ``archives``."""
-    held_by = (
-        subjects.where(F.col("p") == v.SOURCE)
-        .join(archives.withColumnRenamed(LAYER, "o"), "o")
-        .select("s", "p", "label")
-    )
-    facts = (
-        attribute_values(subjects, graph, LETTER_ATTRIBUTES)
-        .union(held_by)
-        .union(subjects.where(states_type(v.LETTER)).select("s", "p", "o"))
+def _flatten_letters(held: DataFrame, subjects: DataFrame, graph: DataFrame) -> DataFrame:
+    """The edge rows of each letter ``entity`` that is ``held`` under an archive's ``label``."""
+    archives = held.select("entity", F.lit(v.SOURCE), "label")
+    facts = attribute_values(subjects, graph, LETTER_ATTRIBUTES).union(archives)
+    several = {LAYER: v.SOURCE, "date": v.METADATA, "fonds": v.FONDS, "year": v.ESTIMATED_YEAR}
+    listed = {"sending_place": v.SENT_FROM, "target_place": v.SENT_TO, "language": v.LANGUAGE}
+    described = gather(facts, ["s"], sorted_set(F.struct("p", "o")).alias("facts")).select(
+        F.col("s").alias("evt"),
+        *(_gathered(predicate).alias(name) for name, predicate in several.items()),
+        *(join_list(_gathered(predicate)).alias(name) for name, predicate in listed.items()),
     )
-    described = (
-        facts.groupBy(F.col("s").alias("evt"))
-        .agg(
-            F.bool_or(F.col("p") == v.TYPE).alias("is_letter"),
-            F.collect_set(value_of(v.SOURCE)).alias(LAYER),
-            F.collect_set(value_of(v.METADATA)).alias("date"),
-            F.collect_set(value_of(v.FONDS)).alias("fonds"),
-            F.collect_set(value_of(v.ESTIMATED_YEAR)).alias("year"),
-            concat_distinct(value_of(v.SENT_FROM)).alias("sending_place"),
-            concat_distinct(value_of(v.SENT_TO)).alias("target_place"),
-            concat_distinct(value_of(v.LANGUAGE)).alias("language"),
-        )
-        .where(F.col("is_letter") & (F.array_size(LAYER) > 0))
-    )
-    rows = _every_combination(resolve_proxies(described, graph), (LAYER, "date", "fonds", "year"))
-    return rows.select(*schemas.EDGE_COLUMNS)
+    letters = _every_combination(described, several).where(F.col(LAYER).isNotNull())
+    return resolve_proxies(letters, graph, subjects).select(*schemas.EDGE_COLUMNS)
 
 
 def letters_of_source(graph: DataFrame, archive: str) -> DataFrame:
     """The edge table of the archive with this IRI."""
-    own = graph.where((F.col("p") == v.SOURCE) & (F.col("o") == archive)).select("s")
-    names = labels_in_language(graph, name=LAYER).where(F.col(LAYER) == archive)
-    return _flatten_letters(graph.join(own, "s", "semi"), graph, names)
+    is_wanted = F.col("archive") == archive
+    letters = sized(_holdings(graph, v.LETTER).where(is_wanted))
+    names = sized(labels_in_language(graph, name="archive").where(is_wanted))
+    subjects = graph.join(letters, F.col("s") == F.col("entity"), "semi")
+    return _flatten_letters(letters.join(names, "archive"), subjects, graph)
 
 
 def all_letters(graph: DataFrame) -> DataFrame:
@@ -163,66 +168,58 @@ def all_letters(graph: DataFrame) -> DataFrame:
     Several dates, archive names, fonds, years, senders or recipients multiply a letter's rows;
     its places and languages are joined into lists.
     """
-    return _flatten_letters(graph, graph, list_datasources(graph))
-
-
-def _from_proxies(graph: DataFrame, attributes: tuple[Attribute, ...]) -> DataFrame:
-    said = statements_of_proxies(graph, [attribute.predicate for attribute in attributes])
-    return attribute_values(said.withColumnRenamed("person", "s"), graph, attributes)
-
+    names = sized(list_datasources(graph)).withColumnRenamed(LAYER, "archive")
+    return _flatten_letters(_holdings(graph, v.LETTER).join(names, "archive"), graph, graph)
 
-def _per_actor(graph: DataFrame, facts: DataFrame, columns: Iterable[Column]) -> DataFrame:
-    people = facts.groupBy(F.col("s").alias("person")).agg(*columns)
-    return people.join(entities_of_type(graph, v.ACTOR, "person"), "person")
-
-
-def _biography_columns() -> list[Column]:
-    return [
-        pick_one(value_of(v.LABEL)).alias("label"),
-        pick_one(value_of(v.TYPE)).alias("type"),
-        pick_one(leading_year(value_of(v.BIRTH)).cast("bigint")).alias("birthyear"),
-        pick_one(leading_year(value_of(v.DEATH)).cast("bigint")).alias("deathyear"),
-        pick_one(value_of(v.BORN_IN)).alias("birthplace"),
-        pick_one(value_of(v.DIED_AT)).alias("deathplace"),
-        concat_distinct(value_of(v.OCCUPATION)).alias("occupations"),
-    ]
-
-
-def _attribute_columns() -> list[Column]:
-    return [
-        F.collect_set(value_of(v.OUT_DEGREE)).alias("out_degree"),
-        F.collect_set(value_of(v.IN_DEGREE)).alias("in_degree"),
-        F.collect_set(value_of(v.CORRESPONDENCES)).alias("num_correspondences"),
-        F.collect_set(value_of(v.FLORUIT)).alias("floruit"),
-        pick_one(value_of(v.GENDER)).alias("gender"),
-        concat_distinct(value_of(v.SOURCE)).alias("sources"),
-        concat_distinct(value_of(v.SAME_AS)).alias("links"),
-    ]
 
+def _describe_actors(
+    graph: DataFrame, of_proxies: Sequence[Attribute], own: Sequence[Attribute] = ()
+) -> DataFrame:
+    """The node columns of the actors that have any of these attributes, in one aggregation."""
+    said = statements_of_proxies(graph, [attribute.predicate for attribute in of_proxies])
+    facts = (
+        attribute_values(said.withColumnRenamed("person", "s"), graph, of_proxies)
+        .union(attribute_values(graph, graph, own))
+        .union(graph.where(states_type(v.ACTOR)).select("s", F.lit(None), F.lit(None)))
+        .withColumnRenamed("s", "person")
+    )
 
-def _with_stored_values(actors: DataFrame) -> DataFrame:
-    """One row per combination of stored values, for the actors that some archive knows."""
-    counts = {name: F.array_distinct(F.transform(name, to_integer)) for name in STORED_COLUMNS[:3]}
-    known = actors.where(F.col("sources").isNotNull()).withColumns(counts)
-    return _every_combination(known, STORED_COLUMNS)
+    def candidate(predicate: str) -> Column:
+        value = value_of(predicate)
+        return leading_year(value).cast("bigint") if predicate in (v.BIRTH, v.DEATH) else value
+
+    # Picked values are reduced as they come, so a hub's many proxies are never held together.
+    actors = gather(
+        facts,
+        ["person"],
+        (F.bool_or(F.isnull("p")) & (F.count("p") > 0)).alias("is_described_actor"),
+        sorted_set(F.when(~F.col("p").isin(*PICKED.values()), F.struct("p", "o"))).alias("facts"),
+        *(pick_one(candidate(predicate)).alias(name) for name, predicate in PICKED.items()),
+    ).where("is_described_actor")
+    lists = {name: join_list(_gathered(predicate)) for name, predicate in LISTED.items()}
+    stored = {
+        **{c: F.array_distinct(F.transform(_gathered(p), to_integer)) for c, p in COUNTED.items()},
+        "floruit": _gathered(v.FLORUIT),
+    }
+    return _every_combination(actors.withColumns(lists | stored), stored)
 
 
 def actor_biographies(graph: DataFrame) -> DataFrame:
     """For each actor with a proxy: one name, type, birth and death, and all its occupations."""
-    facts = _from_proxies(graph, (*BIOGRAPHY_ATTRIBUTES, Attribute(v.PROXY_FOR)))
-    return _per_actor(graph, facts, _biography_columns())
+    actors = _describe_actors(graph, [*BIOGRAPHY_ATTRIBUTES, Attribute(v.PROXY_FOR)])
+    return actors.select(*schemas.BIOGRAPHY_COLUMNS)
 
 
 def actor_attributes(graph: DataFrame) -> DataFrame:
-    """For each actor that an archive knows: its stored values, gender, archives and links."""
-    own = attribute_values(graph, graph, ACTOR_ATTRIBUTES)
-    facts = own.union(_from_proxies(graph, (ARCHIVE_NAME,)))
-    return _with_stored_values(_per_actor(graph, facts, _attribute_columns()))
+    """For each actor that an archive knows: its stored values, gender, archives and links.
+
+    Several values of a stored count or of the floruit multiply an actor's rows.
+    """
+    actors = _describe_actors(graph, [ARCHIVE_NAME], ACTOR_ATTRIBUTES)
+    return actors.where(F.col("sources").isNotNull()).select(*schemas.ATTRIBUTE_COLUMNS)
 
 
 def all_actors(graph: DataFrame) -> DataFrame:
-    """The node table: ``actor_biographies`` joined to ``actor_attributes``, in one aggregation."""
-    own = attribute_values(graph, graph, ACTOR_ATTRIBUTES)
-    facts = own.union(_from_proxies(graph, (*BIOGRAPHY_ATTRIBUTES, ARCHIVE_NAME)))
-    columns = _biography_columns() + _attribute_columns()
-    return _with_stored_values(_per_actor(graph, facts, columns))
+    """The node table: ``actor_biographies`` joined to ``actor_attributes``."""
+    actors = _describe_actors(graph, [*BIOGRAPHY_ATTRIBUTES, ARCHIVE_NAME], ACTOR_ATTRIBUTES)
+    return actors.where(F.col("sources").isNotNull()).select(*schemas.NODES.names)

@@ -13,6 +13,7 @@ from letterweave import vocabulary as v
 from letterweave.functions.terms import leading_year
 from letterweave.functions.values import names_that_hold, record, sorted_set
 from letterweave.operators.extraction import list_datasources
+from letterweave.operators.layers import LAYER
 from letterweave.operators.triples import (
     Attribute,
     attribute_values,
@@ -23,6 +24,7 @@ from letterweave.operators.triples import (
     states_type,
     value_of,
 )
+from letterweave.sources.scratch import sized
 
 BIOGRAPHICAL_PREDICATES = (v.BIRTH, v.DEATH, v.BORN_IN, v.DIED_AT, v.OCCUPATION)
 SINGLE_VALUED_FIELDS = {
@@ -65,9 +67,9 @@ def _facts(graph: DataFrame) -> DataFrame:
     )
 
     links = statements(graph, v.PROXY_FOR, "s", "o").distinct()
-    held = statements(graph, v.SOURCE, "s", "datasource")
-    in_extracted = held.join(list_datasources(graph), "datasource", "semi")
-    in_named = held.join(labels_in_language(graph, name="datasource"), "datasource", "semi")
+    held = statements(graph, v.SOURCE, "s", LAYER)
+    in_extracted = held.join(sized(list_datasources(graph)), LAYER, "semi")
+    in_named = held.join(sized(labels_in_language(graph, name=LAYER)), LAYER, "semi")
     roles = graph.where(F.col("p").isin(v.AUTHOR, v.RECIPIENT))
     letters = graph.where(states_type(v.LETTER))
     derived = {

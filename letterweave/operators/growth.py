@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from letterweave.functions.values import record, zero_if_null
 from letterweave.operators.edge_overlap import layer_weights_of_pairs
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import (
     HIGH_DEGREE,
@@ -24,6 +23,7 @@ from letterweave.operators.network import (
     by_endpoint,
     multilayer_edges,
 )
+from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "median": 0.5, "p75": 0.75}
@@ -90,15 +90,16 @@ def neighbourhood_growth(
 
     ``source_rank`` is the number of layers in which the actor has that role.
     """
+    # Counting a neighbour only in the first of its layers makes the layers add up.
+    is_first = F.row_number().over(Window.partitionBy("source", "target").orderBy(layer)) == 1
+    flagged = multilayer_edges(edges, layer).withColumn("is_first", is_first)
     circles = (
-        by_endpoint(layer_weights_of_pairs(edges, layer), "holdings")
-        .select("node", "type", F.posexplode("holdings").alias("place", "holding"))
-        .groupBy(F.col("node").alias("actor"), "type", F.col("holding.layer").alias("layer"))
+        by_endpoint(flagged, F.col(layer).alias("layer"), "weight", "is_first")
+        .groupBy(F.col("node").alias("actor"), "type", "layer")
         .agg(
             F.count("*").alias("neighbours"),
-            # Counting a neighbour only in the first of its layers makes the layers add up.
-            F.count_if(F.col("place") == 0).alias("first_seen"),
-            F.sum("holding.weight").alias("weight"),
+            F.count_if("is_first").alias("first_seen"),
+            F.sum("weight").alias("weight"),
         )
     )
     return (
@@ -120,7 +121,7 @@ def cumulative_growth(
     Neighbours that the same layers hold are counted together, and are new at the best rank among
     those layers.
     """
-    pairs = materialize(layer_weights_of_pairs(edges, layer), "pairs")
+    pairs = materialize(layer_weights_of_pairs(edges, layer))
     contacts = by_endpoint(pairs, "holdings").withColumnRenamed("node", "actor")
     circles = (
         contacts.select("actor", "type", F.inline("holdings"))

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.functions.values import sorted_set, total
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
 from letterweave.operators.ranking import number_rows
+from letterweave.operators.shuffles import lookup
 
 SENDER = "sender"
 RECEIVER = "receiver"

@@ -17,14 +17,13 @@ def number_rows(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``position``, from 1 and without gaps, to a table of any size.
 
     Each range of the sorted rows is numbered in its own task and then shifted by the sizes of the
-    ranges before it. The ranges are written first, because their bounds come from a sample and
+    ranges before it. The ranges are checkpointed, because their bounds come from a sample and
     would differ between two evaluations.
     """
     ranges = materialize(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}
-        ),
-        "ranking",
+        )
     )
     sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_index").alias("last"))
     end = F.sum("size").over(Window.orderBy("_range"))

@@ -10,17 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.functions.values import sorted_set
-from letterweave.operators.joins import lookup
-from letterweave.sources.schemas import EDGE_COLUMNS, FETCHED_EDGES
+from letterweave.operators.shuffles import lookup
+from letterweave.sources.schemas import EDGE_COLUMNS
 from letterweave.sources.scratch import materialize
 
 
 def current_versions(fetched: DataFrame) -> DataFrame:
-    """The distinct rows of each letter's latest version."""
+    """The distinct rows of each letter's latest version, with ``fetched_at`` last."""
     latest = fetched.groupBy("evt").agg(F.max("fetched_at").alias("fetched_at"))
-    return (
-        fetched.join(latest, ["evt", "fetched_at"], "semi").select(*FETCHED_EDGES.names).distinct()
-    )
+    columns = [name for name in fetched.columns if name not in ("feed_id", "fetched_at")]
+    current = fetched.join(latest, ["evt", "fetched_at"], "semi")
+    return current.select(*columns, "fetched_at").distinct()
+
+
+def never_fetched(snapshot: DataFrame) -> DataFrame:
+    """A snapshot in the form of a stored table, with a null ``fetched_at``."""
+    return snapshot.withColumn("fetched_at", F.lit(None).cast("timestamp_ltz"))
 
 
 def upsert_letters(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -29,10 +34,10 @@ def upsert_letters(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     Stored rows without ``fetched_at`` are older than any fetch. A stored version that is newer
     than the arrivals stays, so merging is repeatable and its order does not matter.
     """
-    stored, arrivals = stored.to(FETCHED_EDGES), arrivals.to(FETCHED_EDGES)
-    fetched = arrivals.select("evt")
-    rivals = stored.where(F.col("fetched_at").isNotNull()).join(fetched, "evt", "semi")
-    return stored.join(fetched, "evt", "anti").union(current_versions(arrivals.union(rivals)))
+    fetched = arrivals.select("evt").distinct()
+    rivals = lookup(stored.where(F.col("fetched_at").isNotNull()), fetched, ["evt"], "semi")
+    winners = current_versions(arrivals.unionByName(rivals, allowMissingColumns=True))
+    return lookup(stored, fetched, ["evt"], "anti").unionByName(winners, allowMissingColumns=True)
 
 
 def refresh_change_report(edges: DataFrame, feed: DataFrame) -> DataFrame:
@@ -41,11 +46,12 @@ def refresh_change_report(edges: DataFrame, feed: DataFrame) -> DataFrame:
     sides = F.bool_or(old).alias("old"), F.bool_or(new).alias("new")
 
     def side(rows: DataFrame, is_old: bool) -> DataFrame:
-        return rows.select(*EDGE_COLUMNS, F.lit(is_old).alias("old"), F.lit(not is_old).alias("new"))
+        flags = {"old": F.lit(is_old), "new": F.lit(not is_old)}
+        return rows.select(*EDGE_COLUMNS).withColumns(flags)
 
     before = side(edges.join(feed.select("evt"), "evt", "semi"), is_old=True)
     after = side(current_versions(feed), is_old=False)
-    rows = materialize(before.union(after).groupBy(*EDGE_COLUMNS).agg(*sides), "refresh")
+    rows = materialize(before.union(after).groupBy(*EDGE_COLUMNS).agg(*sides))
 
     status = (
         F.when(~F.bool_or(old), "new")

@@ -11,20 +11,18 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructT
 
 from letterweave.functions import terms
 from letterweave.functions.values import record
-from letterweave.sources.schemas import EDGE_COLUMNS, NODES, TEXT, schema_of
+from letterweave.sources.schemas import (
+    ATTRIBUTE_COLUMNS,
+    BIOGRAPHY_COLUMNS,
+    EDGE_COLUMNS,
+    NODES,
+    TEXT,
+    schema_of,
+)
 
 LETTERS_REQUEST = "letters"
 BIOGRAPHY_REQUEST = "actor_info"
 ATTRIBUTES_REQUEST = "actor_attributes"
-BIOGRAPHY_VARIABLES = (
-    "label",
-    "type",
-    "birthyear",
-    "deathyear",
-    "birthplace",
-    "deathplace",
-    "occupations",
-)
 
 NO_BODY = "no body"
 NOT_JSON = "not complete JSON"
@@ -128,9 +126,8 @@ def actor_rows(responses: DataFrame) -> DataFrame:
 def join_actor_rows(rows: DataFrame) -> DataFrame:
     """The node table from ``actor_rows``: each biography with each attribute row of its person."""
 
-    def side(request: str, variables: list[str]) -> DataFrame:
+    def side(request: str, variables: tuple[str, ...]) -> DataFrame:
         return rows.where(F.col("request") == request).select(*variables).distinct()
 
-    biographies = side(BIOGRAPHY_REQUEST, ["person", *BIOGRAPHY_VARIABLES])
-    attributes = side(ATTRIBUTES_REQUEST, [c for c in NODES.names if c not in BIOGRAPHY_VARIABLES])
-    return biographies.join(attributes, "person")
+    biographies = side(BIOGRAPHY_REQUEST, BIOGRAPHY_COLUMNS)
+    return biographies.join(side(ATTRIBUTES_REQUEST, ATTRIBUTE_COLUMNS), "person")

@@ -1,15 +1,24 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Grouping and joining on keys that are long IRIs, of which one may hold a third of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_ROWS = 1_000
 
 
+def gather(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by ``keys`` for aggregates that collect values or compare text.
+
+    Spark computes these by sorting, which is quick only if keys differ in their first bytes. IRIs
+    all begin alike, so a hash of the keys goes in front of them.
+    """
+    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a table with few rows per key; null keys equal each other.
 

@@ -15,9 +15,9 @@ from letterweave.functions.values import (
     total,
     zero_if_null,
 )
-from letterweave.operators.joins import lookup
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import SENDER, by_endpoint
+from letterweave.operators.shuffles import lookup
 
 EDGE_RULES = (
     "repeated_edge",
@@ -45,7 +45,7 @@ def edge_violations(edges: DataFrame, nodes: DataFrame, labels: DataFrame) -> Da
     listed = labels.select(F.col(LAYER).alias("_listed"))
     rows = rows.join(listed, canonical_name(F.col(LAYER)) == F.col("_listed"), "left")
 
-    all_known = source.eqNullSafe(F.col("_known_source")) & target.eqNullSafe(F.col("_known_target"))
+    all_known = F.equal_null(source, "_known_source") & F.equal_null(target, "_known_target")
     counts = {
         "repeated_edge": copies - 1,
         "missing_endpoint": F.when(source.isNull() | target.isNull(), copies),

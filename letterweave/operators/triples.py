@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from letterweave import vocabulary as v
 from letterweave.conventions import ENGLISH
 from letterweave.functions.terms import XSD_PREFIX, exact_day, repaired_day
-from letterweave.operators.joins import lookup
+from letterweave.operators.shuffles import lookup
+from letterweave.sources.scratch import sized
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ def abbreviate(graph: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
     def short(name: str) -> Column:
         term = F.col(name)
         rewritten = (
-            F.when(term.startswith(iri), F.concat(F.lit(prefix), F.substr(term, F.lit(len(iri) + 1))))
+            F.when(term.startswith(iri), F.overlay(term, F.lit(prefix), 1, len(iri)))
             for prefix, iri in longest_first
         )
         return F.coalesce(*rewritten, term)
@@ -96,7 +97,7 @@ def follow_path(
         return statements(source, step.predicate, *names).distinct()
 
     last = graph if language is None else graph.where(F.col("lang") == language)
-    reached = hop(last, steps[-1], "value").withColumn("walks", F.lit(1).cast("bigint"))
+    reached = sized(hop(last, steps[-1], "value")).withColumn("walks", F.lit(1).cast("bigint"))
     for step in reversed(steps[:-1]):
         reached = (
             hop(graph, step, "via")

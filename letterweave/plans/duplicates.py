@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, YEAR
+from letterweave.functions.values import count_of_distinct
 from letterweave.operators import duplicates
 from letterweave.plans.inputs import dated_edges
 from letterweave.sources.folders import new_work_folder
@@ -25,9 +25,10 @@ def duplicate_candidates_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_candidates_same_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find same-day candidates inside one archive too, and count their distinct letters."""
-    letters = F.array_size(F.collect_set("evt")).cast("bigint").alias("n_letters")
     edges = dated_edges(spark, data_dir)
-    return duplicates.duplicate_candidates(edges, DAY, within_layer=True, aggregates=[letters])
+    groups = duplicates.duplicate_candidates(edges, DAY, compare=["evt"], within_layer=True)
+    letters = count_of_distinct("evts").alias("n_letters")
+    return groups.select(*duplicates.GROUP, "n_rows", letters, "num_datasource", "datasources")
 
 
 def duplicate_source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

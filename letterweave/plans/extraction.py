@@ -24,12 +24,14 @@ def list_datasources(spark: SparkSession, data_dir: str, output: str | None = No
 
 def letters_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each archive's letters in the graph."""
-    return extraction.letters_per_source(DataFolder(spark, data_dir).graph())
+    graph = DataFolder(spark, data_dir).graph()
+    return extraction.letters_per_source(graph, extraction.archive_names(graph))
 
 
 def actors_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each archive's canonical actors in the graph."""
-    return extraction.actors_per_source(DataFolder(spark, data_dir).graph())
+    graph = DataFolder(spark, data_dir).graph()
+    return extraction.actors_per_source(graph, extraction.archive_names(graph))
 
 
 def source_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ def real_day(text: str) -> str:
 
 def parsed_day(text: str) -> str:
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {real_day(f'left({text}, 10)')} END"
+    day = f"left({text}, 10)"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {real_day(day)} END"
 
 
 def repaired_day(text: str) -> str:
@@ -146,7 +147,8 @@ CURRENT_VERSIONS = """(
     QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY evt))"""
 
 PARSED_RESPONSES = """(
-    SELECT * EXCLUDE (found), CASE WHEN json_type(found) = 'ARRAY' THEN found::JSON[] END AS bindings
+    SELECT * EXCLUDE (found),
+        CASE WHEN json_type(found) = 'ARRAY' THEN found::JSON[] END AS bindings
     FROM (
         SELECT *, CASE WHEN json_valid(body) THEN body -> '$.results.bindings' END AS found
         FROM result_docs))"""

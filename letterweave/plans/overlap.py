@@ -36,7 +36,7 @@ def overlap_matrix(spark: SparkSession, data_dir: str, wide: bool = False) -> Da
     edges = labelled_edges(spark, data_dir)
     weights = edge_overlap.shared_pairs(edges, SHORT_LABEL)
     matrix = edge_overlap.overlap_matrix(weights, layers.layer_order(edges))
-    return edge_overlap.widen_matrix(materialize(matrix, "matrix")) if wide else matrix
+    return edge_overlap.widen_matrix(materialize(matrix)) if wide else matrix
 
 
 def layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

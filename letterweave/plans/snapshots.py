@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from letterweave.operators import refresh, reshaping
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
-from letterweave.sources.schemas import FETCHED_EDGES
 from letterweave.sources.tables import save_table, save_table_once
 
 
@@ -46,7 +45,7 @@ def upsert_letter_feed(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the feed into the table at ``output``, which starts as a copy of the snapshot."""
     data = DataFolder(spark, data_dir)
     folder = output or new_work_folder(spark, "edges")
-    stored = save_table_once(data.edges().to(FETCHED_EDGES), folder)
+    stored = save_table_once(spark, folder, lambda: refresh.never_fetched(data.edges()))
     return save_table(refresh.upsert_letters(stored, data.feed()), folder)
 
 

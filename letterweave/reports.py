@@ -25,8 +25,7 @@ from letterweave.operators import (
     snapshot_audit,
 )
 from letterweave.operators.layers import SHORT_LABEL, layer_order
-from letterweave.sources import schemas
-from letterweave.sources.readers import Roles, read_edges, read_labels, read_nodes, read_snapshot
+from letterweave.sources.readers import Roles, read_edges, read_labels, read_nodes
 from letterweave.sources.tables import new_version, save_table_once, save_tables, write_parquet
 
 # Tables written at the same time, so that one table's small last stages leave no executors idle.
@@ -43,8 +42,9 @@ def summarize_graph(
 
     A snapshot that an earlier run finished there is reused, so a newer graph needs a new folder.
     """
-    edges = save_table_once(extraction.all_letters(graph), f"{output}/edges")
-    nodes = save_table_once(extraction.all_actors(graph), f"{output}/nodes")
+    spark = graph.sparkSession
+    edges = save_table_once(spark, f"{output}/edges", lambda: extraction.all_letters(graph))
+    nodes = save_table_once(spark, f"{output}/nodes", lambda: extraction.all_actors(graph))
     return completeness.snapshot_summary(
         cleaning.clean_edges(edges, labels, conventions),
         cleaning.clean_nodes(nodes, conventions),
@@ -55,12 +55,11 @@ def summarize_graph(
 def validate_snapshots(
     spark: SparkSession, edges_path: str, nodes_path: str, labels_path: str | None, output: str
 ) -> DataFrame:
-    """Check that the raw snapshots have all their columns and types, and count rule violations.
+    """Check that the raw snapshots have their required columns, and count rule violations.
 
     The offending rows are saved at ``output`` as the tables ``edges`` and ``nodes``.
     """
-    edges = read_snapshot(spark, edges_path, schemas.EDGES, schemas.EDGES.names)
-    nodes = read_snapshot(spark, nodes_path, schemas.NODES, schemas.NODES.names)
+    edges, nodes = read_edges(spark, edges_path), read_nodes(spark, nodes_path)
     violations = {
         "edges": snapshot_audit.edge_violations(edges, nodes, read_labels(spark, labels_path)),
         "nodes": snapshot_audit.node_violations(nodes, edges),

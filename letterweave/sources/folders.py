@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether a table is split into ``column=value`` folders."""
+    file_system, pattern = locate(spark, f"{path}/*=*")
+    return bool(file_system.globStatus(pattern))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, path)

@@ -8,9 +8,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from letterweave.sources import schemas
+from letterweave.sources import folders, schemas
 from letterweave.sources.tables import read_table, resolve_table
 
 Roles = Mapping[str, str]
@@ -31,21 +31,15 @@ def read_snapshot(
     """
     roles = dict(roles or {})
     folder = resolve_table(spark, path)
-    stored = spark.read.parquet(folder).schema
-    for role, name in roles.items():
-        if role not in declared.names:
-            raise schemas.SchemaError(f"{role} is none of the roles {', '.join(declared.names)}")
-        if name not in stored.names:
-            raise schemas.SchemaError(f"column {name} is missing")
+    stored = {field.name: field.dataType for field in spark.read.parquet(folder).schema}
+    schemas.check_columns(stored, declared, required, roles)
 
-    role_of = {name: role for role, name in roles.items()}
-    usable = StructType([f for f in stored if f.name in role_of or f.name not in roles])
-    renamed = StructType([StructField(role_of.get(f.name, f.name), f.dataType) for f in usable])
-    schemas.require_columns(renamed, declared, required)
-
-    further = [field for field in renamed if field.name not in declared.names]
-    snapshot = spark.read.schema(usable).parquet(folder).toDF(*renamed.names)
-    return snapshot.to(StructType([*declared, *further]))
+    names = [roles.get(field.name, field.name) for field in declared]
+    expected = {name: stored.get(name, field.dataType) for name, field in zip(names, declared)}
+    further = {name: stored[name] for name in stored if name not in (*names, *declared.names)}
+    snapshot = spark.read.schema(schemas.schema_of(**expected, **further)).parquet(folder)
+    renamed = snapshot.toDF(*declared.names, *further)
+    return renamed.to(StructType([*declared, *schemas.schema_of(**further)]))
 
 
 def read_edges(spark: SparkSession, path: str, roles: Roles | None = None) -> DataFrame:
@@ -61,13 +55,20 @@ def read_nodes(spark: SparkSession, path: str, roles: Roles | None = None) -> Da
 def read_labels(spark: SparkSession, path: str | None) -> DataFrame:
     """The archives' short labels, one row per long name; none without a path."""
     if path is None:
-        return spark.createDataFrame([], schemas.LABELS)
+        return spark.range(0).to(schemas.LABELS)
     return read_table(spark, path, schemas.LABELS)
 
 
 def read_graph(spark: SparkSession, *paths: str) -> DataFrame:
-    """The statements of one or more triple tables, repeats included."""
-    return reduce(DataFrame.union, (read_table(spark, path, schemas.TRIPLES) for path in paths))
+    """The statements of one or more triple tables, repeats included.
+
+    Every job selects by predicate, so a large table is best stored partitioned by ``p``.
+    """
+    tables = [resolve_table(spark, path) for path in paths]
+    reader = spark.read.schema(schemas.TRIPLES)
+    if not any(folders.is_partitioned(spark, table) for table in tables):
+        return reader.parquet(*tables)
+    return reduce(DataFrame.unionByName, map(reader.parquet, tables))
 
 
 def read_response_files(spark: SparkSession, path: str, request: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 
 from pyspark.sql.types import (
     BooleanType,
@@ -64,6 +64,8 @@ NODES = schema_of(
     links=TEXT,
 )
 REQUIRED_NODE_COLUMNS = ("person", "sources")
+BIOGRAPHY_COLUMNS = tuple(NODES.names[: NODES.names.index("out_degree")])
+ATTRIBUTE_COLUMNS = ("person", *NODES.names[len(BIOGRAPHY_COLUMNS) :])
 
 FEED = StructType([*schema_of(feed_id=INTEGER, fetched_at=INSTANT), *EDGES])
 FETCHED_EDGES = StructType([*EDGES, *schema_of(fetched_at=INSTANT)])
@@ -73,15 +75,28 @@ VERDICTS = schema_of(review_id=INTEGER, evt_a=TEXT, evt_b=TEXT, same_letter=Bool
 LABELS = schema_of(datasource=TEXT, short_label=TEXT)
 
 
-def require_columns(stored: StructType, declared: StructType, required: Iterable[str]) -> None:
-    """Raise ``SchemaError`` unless every required column is stored with its declared type."""
-    problems = []
-    for name in required:
-        wanted = declared[name].dataType
-        if name not in stored.names:
-            problems.append(f"column {name} is missing")
-        elif stored[name].dataType != wanted:
-            found = stored[name].dataType.simpleString()
-            problems.append(f"column {name} is {found}, not {wanted.simpleString()}")
+def check_columns(
+    stored: Mapping[str, DataType],
+    declared: StructType,
+    required: Collection[str],
+    roles: Mapping[str, str],
+) -> None:
+    """Raise ``SchemaError`` unless the required columns are stored with their declared types.
+
+    ``roles`` maps declared names to the stored columns that stand for them.
+    """
+    problems = [f"{role} is none of the roles" for role in roles if role not in declared.names]
+    taken = set()
+    for field in declared:
+        name = roles.get(field.name, field.name)
+        if name in taken:
+            problems.append(f"column {name} has two roles")
+        taken.add(name)
+        if name not in stored:
+            if field.name in required or field.name in roles:
+                problems.append(f"column {name} is missing")
+        elif field.name in required and stored[name] != field.dataType:
+            found, wanted = stored[name].simpleString(), field.dataType.simpleString()
+            problems.append(f"column {name} is {found}, not {wanted}")
     if problems:
         raise SchemaError("; ".join(problems))

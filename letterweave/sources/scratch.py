@@ -58,9 +58,22 @@ class Scratch:
         return f"{self._folder}/table-{number}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once, for a plan that reads them several times."""
-    return Scratch(rows.sparkSession, purpose).save(rows).rows
+def materialize(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows`` in the shared folder, for a plan that reads them several times."""
+    context = rows.sparkSession.sparkContext
+    folder = folders.shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Write a table that is probably small, so that Spark knows its size before planning a join.
+
+    It is then broadcast if it is small, and shuffled if not. Left to find that out at run time,
+    Spark would first shuffle the large side on the few keys, into as few tasks.
+    """
+    return Scratch(table.sparkSession, "lookup").save(table).rows
 
 
 @contextmanager

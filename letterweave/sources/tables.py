@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +22,8 @@ VERSION_NAME = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
 
 
 def _version_names(spark: SparkSession, path: str) -> list[str]:
+    if folders.is_file(spark, path):
+        return []
     return list(filter(VERSION_NAME.fullmatch, folders.children(spark, f"{path}/versions")))
 
 
@@ -60,11 +62,11 @@ def save_table(table: DataFrame, path: str | None, partition_by: Sequence[str] =
         return write_parquet(table, folder, partition_by)
 
 
-def save_table_once(table: DataFrame, path: str) -> DataFrame:
-    """Read the table that an earlier run finished at ``path``, or else save this one there."""
-    if current_version(table.sparkSession, path) is None:
-        return save_table(table, path)
-    return read_table(table.sparkSession, path, table.schema)
+def save_table_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Read the table that an earlier run finished at ``path``, or else build and save it."""
+    if current_version(spark, path) is None:
+        return save_table(build(), path)
+    return read_table(spark, path)
 
 
 def save_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY
 from letterweave.operators.duplicates import GROUP
-from letterweave.operators.joins import lookup, spread_join
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import by_endpoint, with_both_endpoints
+from letterweave.operators.shuffles import lookup, spread_join
 from letterweave.sources.schemas import TEXT, schema_of
 from letterweave.sources.scratch import materialize
 from letterweave.sources.tables import save_table_once
@@ -34,8 +34,7 @@ def _matches(arrived: DataFrame, known: DataFrame) -> DataFrame:
         arrived.withColumn("is_new", F.lit(True))
         .unionByName(related.withColumn("is_new", F.lit(False)))
         .groupBy(*arrived.columns)
-        .agg(F.bool_or("is_new").alias("is_new")),
-        "matches",
+        .agg(F.bool_or("is_new").alias("is_new"))
     )
     partners = entries.select(*GROUP, F.col(LAYER).alias("layer"), F.col("evt").alias("partner"))
     seekers = (
@@ -59,12 +58,13 @@ def alert_duplicate_candidates(feed: DataFrame, snapshot: DataFrame, path: str)
     one of them from the feed. The snapshot is read on the first run only.
     """
     output = BatchOutput(feed.sparkSession, path)
-    start = save_table_once(_entries(snapshot), f"{path}/snapshot")
+    start = save_table_once(output.spark, f"{path}/snapshot", lambda: _entries(snapshot))
 
     def match(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+        arrived = materialize(batch.distinct())
         known = start.union(output.read("entries", start.schema))
-        fresh = _matches(batch, known).join(output.read("alerts", ALERTS), ALERTS.names, "anti")
-        return {"entries": batch, "alerts": fresh}
+        fresh = _matches(arrived, known).join(output.read("alerts", ALERTS), ALERTS.names, "anti")
+        return {"entries": arrived, "alerts": fresh}
 
     output.run(_entries(feed), match)
     return output.read("alerts", ALERTS)
@@ -77,8 +77,8 @@ def report_multi_layer_nodes(feed: DataFrame, snapshot: DataFrame, path: str) ->
     Both inputs have merged aliases, and the snapshot is read on the first run only.
     """
     output = BatchOutput(feed.sparkSession, path)
-    memberships = by_endpoint(snapshot, LAYER).select("node", LAYER).distinct()
-    start = save_table_once(memberships, f"{path}/snapshot")
+    memberships = by_endpoint(snapshot, LAYER).select("node", LAYER)
+    start = save_table_once(output.spark, f"{path}/snapshot", memberships.distinct)
     sightings = (
         by_endpoint(feed, LAYER, "fetched_at")
         .groupBy("node", LAYER)

@@ -34,7 +34,7 @@ def decoded_rows(responses: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
 
 
 def daily_counts(rows: DataFrame) -> DataFrame:
-    """The documents, unusable documents and bindings of ``decoded_rows`` per UTC day and request."""
+    """The documents, unusable ones and bindings of ``decoded_rows`` per UTC day and request."""
     # A partition folder cannot tell the empty string from null, and a request is never null.
     request = F.coalesce("request", F.lit("")).alias("request")
     return rows.groupBy(utc_day("fetched_at").alias("fetch_day"), request).agg(

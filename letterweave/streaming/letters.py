@@ -4,37 +4,48 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterweave.functions.dates import utc_day
 from letterweave.operators.completeness import EDGE_FIELDS
 from letterweave.operators.layers import LAYER
-from letterweave.operators.refresh import current_versions
+from letterweave.operators.refresh import current_versions, upsert_letters
 from letterweave.sources.schemas import FETCHED_EDGES
 from letterweave.streaming.runtime import BatchOutput
 
 REWRITE_EVERY = 16
 
 
-def keep_latest_letters(feed: DataFrame, path: str, rewrite_every: int = REWRITE_EVERY) -> DataFrame:
+def read_latest_letters(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``keep_latest_letters`` stores: its last whole copy and the changes since."""
+    whole, changes = [], []
+    for tables in BatchOutput(spark, path).finished():
+        if "table" in tables:
+            whole.append(tables["table"])
+            break
+        changes.append(tables["changes"])
+    reader = spark.read.schema(FETCHED_EDGES)
+    stored = reader.parquet(*whole)
+    return upsert_letters(stored, reader.parquet(*changes)) if changes else stored
+
+
+def keep_latest_letters(
+    feed: DataFrame, path: str, rewrite_every: int = REWRITE_EVERY
+) -> DataFrame:
     """Upsert the new rows of a feed stream into the table at ``path``, and return that table.
 
     Most batches save only their own latest versions, which readers merge with the table, so a batch
     costs what it brings. Every ``rewrite_every`` batches the merged table is saved whole.
     """
-    output = BatchOutput(feed.sparkSession, path)
-
-    def stored() -> DataFrame:
-        return output.read("changes", FETCHED_EDGES, replaced_by="table")
 
     def upsert(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         if number % rewrite_every:
             return {"changes": current_versions(batch)}
-        return {"table": current_versions(batch.to(FETCHED_EDGES).union(stored()))}
+        return {"table": upsert_letters(read_latest_letters(batch.sparkSession, path), batch)}
 
-    output.run(feed, upsert)
-    return current_versions(stored())
+    BatchOutput(feed.sparkSession, path).run(feed, upsert)
+    return read_latest_letters(feed.sparkSession, path)
 
 
 def keep_daily_completeness(

@@ -6,8 +6,9 @@ No job here uses a watermark, because fetches arrive weeks late and none may be
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -84,18 +85,16 @@ class BatchOutput:
     def keep_current(self, aggregate: DataFrame) -> DataFrame:
         """Run a streaming aggregate with few groups, and return its latest whole result."""
         self.run(aggregate, lambda result, _: {"result": result}, "complete")
-        return self.read("result", aggregate.schema, replaced_by="result")
+        latest = (tables["result"] for tables in islice(self.finished(), 1))
+        return self.spark.read.schema(aggregate.schema).parquet(*latest)
 
-    def read(self, table: str, schema: StructType, replaced_by: str | None = None) -> DataFrame:
-        """The rows that all finished batches added to ``table``.
-
-        A batch that saved the table ``replaced_by`` stands for itself and all batches before it.
-        """
-        parts = []
+    def finished(self) -> Iterator[dict[str, str]]:
+        """The folders of each finished batch's tables by name, newest batch first."""
         for batch in reversed(folders.children(self.spark, f"{self.path}/batches")):
             version = current_version(self.spark, f"{self.path}/batches/{batch}")
-            saved = folders.children(self.spark, version) if version else []
-            parts += [f"{version}/{name}" for name in saved if name in (table, replaced_by)]
-            if replaced_by in saved:
-                break
-        return self.spark.read.schema(schema).parquet(*parts)
+            if version is not None:
+                yield {name: f"{version}/{name}" for name in folders.children(self.spark, version)}
+
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """The rows that all finished batches added to a table."""
+        return self.spark.read.schema(schema).parquet(*(saved[table] for saved in self.finished()))

@@ -16,17 +16,17 @@ from tests.builders import response_body, statement, term
 NO_LANGUAGE, NO_PLACE = SENTINELS["language"], SENTINELS["sending_place"]
 
 # The last two of each sort one way by code point and the other way in UTF-16.
-LAYERS = ["A", "A (Word files)", "B", "b", "C, 'c'", "", "Å", "￮", "\U0001f600"]
-ACTORS = ["p1", "p1", "p1", "p2", "p2", "P2", "p3", "", " ", "￮", "\U0001f600"]
+LAYERS = ["A", "A (Word files)", "B", "b", "C, 'c'", "", "Å", "\uffee", "\U0001f600"]
+ACTORS = ["p1", "p1", "p1", "p2", "p2", "P2", "p3", "", " ", "\uffee", "\U0001f600"]
 DATES = [
-    *["1850-03-07", "7.3.1850", " 1850/3/7 ", "1850-03-07 00:00:00", "1852-02-29", "1.1.0850"],
+    *["1850-03-07", "7.3.1850", " 1850/3/7\u00a0", "1850-03-07 00:00:00", "1852-02-29", "1.1.0850"],
     *["1850", "[1850]", "1850-00-00", "0.0.1850", "0000", "1850-55", "1850-03", "0000-1851"],
     *["1849 – 1852", "s.a.", "ca. 1850", "noin 18??", "", "\t", None],
 ]
 PLACES = ["Ax", "By", "Ax;By", f"By;{NO_PLACE}", NO_PLACE, "", ";", " Ax", None]
 LANGUAGES = ["l1", "l1", "l2", "l1;l2", f"l1;{NO_LANGUAGE}", NO_LANGUAGE, "", None]
 LINKS = [f"http://{site}.example/{n}" for site in ("alumni", "biography", "wiki") for n in range(9)]
-NUMBERS = ["1", "+1", "01", "-2", "3.0", "", " 4", "5\n", "n/a", "٣", "9223372036854775808"]
+NUMBERS = ["1", "+1", "01", "-2", "3.0", "", " 4", "5\n", "n/a", "\u0663", "9223372036854775808"]
 DATE_TIMES = [
     *["1850-03-07T12:00:00", "1851-02-31T00:00:00", "1850-03-07T12:00:00Z", "1850-03-07T24:00:00"],
     *["1850-00-00T00:00:00", "0000-01-01T00:00:00", "1582-10-10T00:00:00", "1850-03-07", "18??"],
@@ -107,7 +107,7 @@ def _graph(rng: random.Random) -> list[dict]:
     archives = ["http://kg.example/sources/s01", *some("archive", 6)]
     letters, records, proxies = some("letter", 60), some("record", 12), some("proxy", 40)
     actors, spans, things = some("actor", 22), some("_:span", 16), some("thing", 8)
-    texts = ["Ax", "ax", "By", "", NO_PLACE, "Name, A.", "A Name", "￮", "\U0001f600"]
+    texts = ["Ax", "ax", "By", "", NO_PLACE, "Name, A.", "A Name", "\uffee", "\U0001f600"]
     dates = [date for date in DATES if date is not None]
     shapes = [
         (letters, {v.TYPE: [v.LETTER], v.SOURCE: archives, v.METADATA: records, v.FONDS: texts}),
@@ -125,8 +125,8 @@ def _graph(rng: random.Random) -> list[dict]:
         for subject in subjects:
             for predicate, objects in objects_of.items():
                 for value in rng.choices(objects, k=rng.choice([0, 1, 1, 1, 2, 3])):
-                    datatype = rng.choice(["xsd:dateTime", "xsd:date"]) if subject in spans else None
-                    rows.append(statement(subject, predicate, value, datatype=datatype))
+                    kind = rng.choice(["xsd:dateTime", "xsd:date"]) if subject in spans else None
+                    rows.append(statement(subject, predicate, value, datatype=kind))
     for subject in (*archives, *things, *proxies):
         for name in rng.choices(LAYERS[:4] if subject in archives else texts, k=rng.randint(1, 3)):
             rows.append(statement(subject, v.LABEL, name, rng.choice(["en", "en", "en-GB", None])))
@@ -156,8 +156,9 @@ def _responses(rng: random.Random) -> list[dict]:
         return bound | ({"person": term(rng.choice(ACTORS))} if rng.random() < 0.9 else {})
 
     good = [response_body(*(binding() for _ in range(rng.randrange(6)))) for _ in range(50)]
-    broken = [None, "", "<html>", "null", good[1][:-1], good[1] + "}", good[1] + " x", f"[{good[1]}]"]
-    broken += ['{"error": "busy"}', '{"results": {"bindings": {}}}', "{'results': {'bindings': []}}"]
+    broken = [None, "", "<html>", "null", good[1][:-1], good[1] + "}", good[1] + " x"]
+    broken += [f"[{good[1]}]", '{"error": "busy"}', '{"results": {"bindings": {}}}']
+    broken += ["{'results': {'bindings': []}}"]
     return [
         {
             "doc_id": number,

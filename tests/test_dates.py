@@ -16,7 +16,7 @@ from tests.compare import assert_matches_sql, assert_rows
 CASES = {
     "s.a.": (OTHER, "s.a."),
     "": (OTHER, ""),
-    "  1850\t\n": (YEAR, "1850"),
+    "\u00a0 1850\t\n": (YEAR, "1850"),
     "[1850]": (YEAR, "1850"),
     "7.3.[1850]": (YEAR, "1850"),
     "1849 [1850]": (YEAR, "1849"),
@@ -24,7 +24,7 @@ CASES = {
     "1850, s. a.": (YEAR, "1850"),
     "1850,s.a. (copy)": (YEAR, "1850"),
     "1850 - 1855": (YEAR_RANGE, "1850-1855"),
-    "1850 – 1855": (YEAR_RANGE, "1850-1855"),
+    "1850\u00a0–\u00a01855": (YEAR_RANGE, "1850-1855"),
     "1850, 1852, 1860": (YEAR_RANGE, "1850-1852"),
     "0000-1870": (YEAR_RANGE, "0-1870"),
     "1850-55": (YEAR_RANGE, "1850-1855"),
@@ -47,7 +47,7 @@ CASES = {
     "07-03-1850": (OTHER, "07-03-1850"),
     "1850 00:00:00": (OTHER, "1850"),
     "1850ä1855": (OTHER, "1850ä1855"),
-    "١٨٥٠": (OTHER, "١٨٥٠"),
+    "\u0661\u0668\u0665\u0660": (OTHER, "\u0661\u0668\u0665\u0660"),
     None: (None, None),
 }
 
@@ -80,9 +80,14 @@ def test_year_spans(spark):
 
 @given(st.lists(st.dates(), min_size=30, max_size=30))
 def test_every_way_of_writing_a_day_gives_one_form(spark, days):
-    styles = ("{y}-{m:02}-{d:02}", "{y}.{m}.{d}", "{y}/{m}/{d} 00:00:00", " {d}.{m}.{y} ")
+    styles = (
+        "{y:04}-{m:02}-{d:02}",
+        "{y:04}.{m}.{d}",
+        "{y:04}/{m}/{d} 00:00:00",
+        " {d}.{m}.{y:04} ",
+    )
     expected = [
-        (style.format(y=f"{day.year:04}", m=day.month, d=day.day), DAY, f"{day:%d-%m}-{day.year:04}")
+        (style.format(y=day.year, m=day.month, d=day.day), DAY, f"{day:%d-%m}-{day.year:04}")
         for day in days
         for style in styles
     ]
@@ -93,8 +98,8 @@ def test_every_way_of_writing_a_day_gives_one_form(spark, days):
 def test_scrambled_dates_match_the_sql(spark, tmp_path):
     rng = random.Random(1)
     numbers = ["1850", "1850", "0000", "1852", "[1849]", "2", "02", "29", "31", "0", "55", "185012"]
-    marks = [*"-./\\ ,–_ä\n\r  ", " - ", ", ", " 00:00:00", ""]
-    tails = ["", "", "", " 00:00:00", ", s.a.", ",s. a.", ", sxa\r", "?", "　"]
+    marks = [*"-./\\ ,–_ä\n\r\u00a0\u2028", " - ", ", ", " 00:00:00", ""]
+    tails = ["", "", "", " 00:00:00", ", s.a.", ",s. a.", ", sxa\r", "?", "\u3000"]
     texts = [
         rng.choice(numbers)
         + "".join(rng.choice(marks) + rng.choice(numbers) for _ in range(rng.randrange(3)))

@@ -136,7 +136,7 @@ def test_actors_without_links_rank_equally_and_broker_nothing(spark):
 
 def test_betweenness(edges, sharded_hubs):
     exact = brute_force.betweenness(GRAPH)
-    estimates = {row.node: row.betweenness for row in betweenness.broker_betweenness(edges).collect()}
+    estimates = dict(betweenness.broker_betweenness(edges).drop("n_layers").collect())
     assert estimates.keys() == exact.keys()
     for node, value in exact.items():
         five_errors = 5 * (value * (1 - value) / betweenness.PAIRS) ** 0.5
@@ -146,7 +146,8 @@ def test_betweenness(edges, sharded_hubs):
 def test_two_step_reach(spark, medium_data, sharded_hubs):
     letters = read_rows(medium_data, "letter_edges") + LETTERS
     graph = brute_force.neighbours_of(letters)
-    layers = [brute_force.neighbours_of(letters, name) for name in {r["datasource"] for r in letters}]
+    names = {row["datasource"] for row in letters}
+    layers = [brute_force.neighbours_of(letters, name) for name in names]
     rows = reach.approx_two_hop_growth(table(spark, "letter_edges", letters)).collect()
     assert {row.node: row.neighbours for row in rows} == {n: len(near) for n, near in graph.items()}
     for row in rows:
@@ -173,7 +174,7 @@ def test_similar_pairs_are_all_found(spark, monkeypatch, most_sorted):
 
 def test_planted_communities_are_recovered(spark):
     circles = {name: [f"{name}{i}" for i in range(6)] for name in "abc"}
-    links = [(*pair, name) for name, members in circles.items() for pair in combinations(members, 2)]
+    links = [(*pair, name) for name in circles for pair in combinations(circles[name], 2)]
     links = links * 3 + [("a0", "b0", "a"), ("b1", "c1", "c"), ("alone", None, "c")]
     found = communities.correspondence_communities(
         table(spark, "letter_edges", letters_between(links))

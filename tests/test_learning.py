@@ -95,7 +95,8 @@ def pair_scores(spark, medium_data):
 def test_true_duplicates_outscore_false_ones(pair_scores, medium_data):
     held = {row["evt"] for row in read_rows(medium_data, "letter_edges")}
     verdicts = read_rows(medium_data, "duplicate_reviews")
-    assert pair_scores.keys() == {r["review_id"] for r in verdicts if {r["evt_a"], r["evt_b"]} <= held}
+    scorable = {row["review_id"] for row in verdicts if {row["evt_a"], row["evt_b"]} <= held}
+    assert pair_scores.keys() == scorable
     assert all(0 < row.probability < 1 for row in pair_scores.values())
     same, different = (
         [row.probability for row in pair_scores.values() if row.same_letter is verdict]

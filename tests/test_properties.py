@@ -37,7 +37,7 @@ def test_pairs_between_layers_add_up_to_the_pairs_inside_groups(spark, letters):
     summed = Counter()
     for row in duplicates.duplicate_source_pairs(edges).collect():
         summed[row.date_type] += row.pairs
-    assert summed == {r.date_type: r.total for r in duplicates.duplicate_pair_total(edges).collect()}
+    assert summed == dict(duplicates.duplicate_pair_total(edges).drop("n_groups").collect())
 
 
 @given(LETTERS)

@@ -19,7 +19,8 @@ from tests.compare import assert_matches_sql, assert_rows, sql_of
 
 def test_every_table_of_the_report_equals_its_job(spark, odd_data, tmp_path, capsys):
     data, edges, output = DataFolder(spark, odd_data), str(tmp_path / "edges"), tmp_path / "report"
-    data.edges().withColumnsRenamed({"source": "sender", "datasource": "shelf"}).write.parquet(edges)
+    renamed = data.edges().withColumnsRenamed({"source": "sender", "datasource": "shelf"})
+    renamed.write.parquet(edges)
     roles = ["--edge-role", "source=sender", "--edge-role", "datasource=shelf"]
     inputs = [edges, data.path("actor_nodes"), "--labels", data.path("source_labels")]
     cli.main(["report", *inputs, *roles, "--output", str(output)])
@@ -37,7 +38,8 @@ def test_every_table_of_the_report_equals_its_job(spark, odd_data, tmp_path, cap
 
     matrix = read_table(spark, str(output), name="shared_letters_matrix").where("weight > 0")
     cells = [(*sorted(row[:2]), row.weight) for row in matrix.collect()]
-    assert_rows(read_table(spark, str(output), name="shared_letters").drop("pairwise_weight"), cells)
+    weights = read_table(spark, str(output), name="shared_letters")
+    assert_rows(weights.drop("pairwise_weight"), cells)
 
 
 def test_a_restarted_summary_reuses_the_finished_snapshots(spark, odd_data, tmp_path):

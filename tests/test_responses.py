@@ -40,7 +40,8 @@ def documents(*bodies: str | None, request: str = "letters") -> list[dict]:
 def test_terms_are_decoded_by_datatype(spark):
     body = response_body(*({"x": term(text, datatype)} for datatype, text, _ in TERMS))
     decoded = responses.decode_terms(table(spark, "result_docs", documents(body)))
-    filled = [[v for v in row[4:] if v is not None] for row in decoded.orderBy("position").collect()]
+    rows = decoded.orderBy("position").collect()
+    filled = [[value for value in row[4:] if value is not None] for row in rows]
     assert filled == [[] if value is None else [value] for _, _, value in TERMS]
 
 
@@ -63,10 +64,10 @@ def test_unusable_responses_are_set_aside_with_a_reason(spark, tmp_path, load, r
     # All bodies but the first are corrupted on purpose.
     whole = response_body()
     bodies = [whole, None, whole[:-1], whole + whole, '{"error": "busy"}']
-    data = write_data_folder(tmp_path / "data", result_docs=documents(*bodies, request=request_name))
-    load(spark, data, str(tmp_path / "out"))
+    saved, output = documents(*bodies, request=request_name), str(tmp_path / "output")
+    load(spark, write_data_folder(tmp_path / "data", result_docs=saved), output)
     reasons = [responses.NO_BODY, responses.NOT_JSON, responses.NOT_JSON, responses.NO_BINDINGS]
-    assert_rows(read_table(spark, str(tmp_path / "out"), name="rejected"), list(enumerate(reasons, 1)))
+    assert_rows(read_table(spark, output, name="rejected"), list(enumerate(reasons, 1)))
 
 
 def test_responses_saved_as_files_can_be_loaded(spark, tmp_path):

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, YEAR
 from letterweave.operators import duplicates
-from letterweave.operators.joins import lookup, spread_join
 from letterweave.operators.ranking import number_rows
+from letterweave.operators.shuffles import lookup, spread_join
 from letterweave.plans import completeness, extraction, network
 from tests.compare import assert_rows
 
@@ -52,7 +52,7 @@ def test_rows_are_numbered_across_partitions_through_a_large_tie(spark, as_if_la
     order = sorted(rows.collect(), key=lambda row: (-row.score, row.id))
     numbered = number_rows(rows, F.desc("score"), "id")
     assert_rows(numbered, [(*row, place) for place, row in enumerate(order, 1)])
-    assert len(numbered.inputFiles()) > 8
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 8
 
 
 def test_pairs_in_a_huge_group_are_counted_without_being_listed(spark):
@@ -68,9 +68,10 @@ def test_pairs_in_a_huge_group_are_counted_without_being_listed(spark):
         (F.col("id") % half).cast("string").alias("language"),
     )
     everything, inside = half * (2 * half - 1), half * (half - 1) // 2
+    pairs = {"XX": inside, "XY": half**2, "YY": inside}
     assert_rows(
         duplicates.duplicate_source_pairs(edges).drop("date_type"),
-        [("X", "X", inside, everything), ("X", "Y", half**2, everything), ("Y", "Y", inside, everything)],
+        [(*layers, count, everything) for layers, count in pairs.items()],
     )
     assert_rows(
         duplicates.duplicate_field_agreement(edges, ["language"]),
@@ -97,5 +98,6 @@ def test_scans_read_only_the_columns_in_use(spark, small_data, configure, job, s
 def test_every_scan_of_the_graph_has_its_predicates_pushed_down(spark, small_data, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
     for job in (extraction.letters_of_source, extraction.actor_attributes):
-        pushed = re.findall(r"PushedFilters: \[(.*)\], ReadSchema", plan_of(job(spark, small_data)))
+        plan = plan_of(job(spark, small_data))
+        pushed = re.findall(r"triples\.parquet.*PushedFilters: \[(.*)\], ReadSchema", plan)
         assert pushed and all(re.search(r"(EqualTo|In)\(p,", filters) for filters in pushed)

@@ -46,11 +46,11 @@ def test_a_failed_run_leaves_all_earlier_tables_current(spark, path):
 
 def test_an_unfinished_table_is_redone_and_a_finished_one_reused(spark, path):
     with pytest.raises(PySparkException):
-        save_table_once(failing(spark), path)
+        save_table_once(spark, path, lambda: failing(spark))
     with pytest.raises(FileNotFoundError):
         read_table(spark, path)
-    assert_rows(save_table_once(spark.range(1), path), [(0,)])
-    assert_rows(save_table_once(failing(spark), path), [(0,)])
+    assert_rows(save_table_once(spark, path, lambda: spark.range(1)), [(0,)])
+    assert_rows(save_table_once(spark, path, lambda: failing(spark)), [(0,)])
 
 
 def test_saving_leaves_other_files_in_the_folder_alone(spark, tmp_path):
@@ -86,6 +86,7 @@ def test_optional_columns_of_another_type_are_converted(spark, path):
         (read_nodes, "1 person, 'X' sources", None, "person is int, not string"),
         (read_nodes, "'a' person, 'X' sources", {"label": "name"}, "name is missing"),
         (read_nodes, "'a' person, 'X' sources", {"actor": "person"}, "none of the roles"),
+        (read_nodes, "'a' person, 'X' sources", {"label": "person"}, "person has two roles"),
     ],
 )
 def test_a_snapshot_without_its_columns_is_refused(spark, path, read, columns, roles, complaint):

@@ -83,9 +83,8 @@ def test_ingest_stores_typed_bindings_and_sets_broken_responses_aside(spark, tmp
     output = str(tmp_path / "output")
     data = write_data_folder(tmp_path / "data", result_docs=documents)
     day = odd_collection.MIDNIGHT.date()
-    assert_rows(
-        streams.stream_result_ingest(spark, data, output), [(day, "a/b", 2, 1, 2), (day, "c", 1, 0, 2)]
-    )
+    counts = streams.stream_result_ingest(spark, data, output)
+    assert_rows(counts, [(day, "a/b", 2, 1, 2), (day, "c", 1, 0, 2)])
     first, second = ingest.stored_bindings(spark, output, "a/b").orderBy("position").collect()
     assert first.terms["n"].int_value == 7
     assert second.terms["d"].date_value == datetime.date(1850, 3, 7)

@@ -113,14 +113,15 @@ def test_shared_letters(edges):
 
 def test_wide_matrix_of_shared_pairs(edges):
     edges = edges.replace("Y", "Y. `y`", [LAYER])
-    matrix = edge_overlap.overlap_matrix(edge_overlap.shared_pairs(edges), layer_order(edges, LAYER))
-    wide = edge_overlap.widen_matrix(matrix)
+    weights, order = edge_overlap.shared_pairs(edges), layer_order(edges, LAYER)
+    wide = edge_overlap.widen_matrix(edge_overlap.overlap_matrix(weights, order))
     assert wide.columns == ["row_position", "row_label", "X", "Y. `y`", "Z"]
     assert wide.collect() == [(1, "X", 3, None, None), (2, "Y. `y`", 1, 2, None), (3, "Z", 1, 1, 2)]
 
 
 def test_layer_sizes_and_jaccard(nodes):
-    assert_rows(node_overlap.layer_sizes(nodes), [("W", 1, 1), ("X", 4, 1), ("Y", 3, 0), ("Z", 4, 0)])
+    sizes = [("W", 1, 1), ("X", 4, 1), ("Y", 3, 0), ("Z", 4, 0)]
+    assert_rows(node_overlap.layer_sizes(nodes), sizes)
     assert_rows(
         node_overlap.layer_jaccard(nodes).select("layer_a", "layer_b", "weight", "similarity"),
         [("X", "Y", 2, 0.4), ("X", "Z", 3, 0.6), ("Y", "Z", 3, 0.75)],
