@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from letterweave.conventions import LIST_SEPARATOR, SENTINELS
+from letterweave.conventions import SENTINELS
 from letterweave.functions.dates import DAY, year_span
-from letterweave.functions.values import sorted_set, split_list
+from letterweave.functions.values import split_list
 from letterweave.operators.layers import LAYER
 from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import materialize
@@ -25,32 +25,35 @@ SMOOTHING = 4.0
 
 
 def _profiles(edges: DataFrame) -> DataFrame:
-    """Each ``evt`` with a ``profile`` of the values that its rows have."""
+    """Each ``evt`` with a ``profile`` of fixed size, however many rows the letter has.
+
+    A field is represented by the lowest and the highest hash of its values, as in MinHash.
+    """
     first, last = year_span(F.col("date_type"), F.col("date"))
     blanks = F.lit(["", *SENTINELS.values()])
-
-    def elements(name: str) -> Column:
-        return F.array_except(split_list(F.array_join(sorted_set(name), LIST_SEPARATOR)), blanks)
-
+    values = {
+        "days": F.array(F.when(F.col("date_type") == DAY, F.col("date"))),
+        **{name: F.array(name) for name in PLAIN_FIELDS},
+        **{name: F.array_except(split_list(name), blanks) for name in LIST_FIELDS},
+    }
+    hashes = {
+        name: F.transform(array, lambda value: F.when(value.isNotNull(), F.xxhash64(value)))
+        for name, array in values.items()
+    }
     profile = F.struct(
-        sorted_set(F.when(F.col("date_type") == DAY, F.col("date"))).alias("days"),
         F.min(first).alias("first"),
         F.max(F.greatest(first, last)).alias("last"),
-        *(sorted_set(name).alias(name) for name in PLAIN_FIELDS),
-        *(elements(name).alias(name) for name in LIST_FIELDS),
+        *(F.array(F.min(F.array_min(c)), F.max(F.array_max(c))).alias(c) for c in values),
     )
-    return edges.groupBy("evt").agg(profile.alias("profile"))
+    return edges.withColumns(hashes).groupBy("evt").agg(profile.alias("profile"))
 
 
 def _compare(a: Column, b: Column) -> list[Column]:
     """The outcome of each comparison between two profiles, the same in either order."""
 
     def agreement(name: str) -> Column:
-        return (
-            F.when(F.arrays_overlap(a[name], b[name]), "agree")
-            .when((F.array_size(a[name]) > 0) & (F.array_size(b[name]) > 0), "differ")
-            .otherwise("unknown")
-        )
+        agrees = F.arrays_overlap(a[name], b[name])
+        return F.when(agrees, "agree").when(~agrees, "differ").otherwise("unknown")
 
     widest = F.greatest(a["last"] - a["first"], b["last"] - b["first"])
     dating = (

@@ -14,7 +14,7 @@ from letterweave import vocabulary as v
 from letterweave.functions import names
 from letterweave.functions.terms import leading_year
 from letterweave.functions.values import record, zero_if_null
-from letterweave.operators.shuffles import lookup
+from letterweave.operators.shuffles import gather, lookup
 from letterweave.operators.triples import Attribute, attribute_values, statements
 from letterweave.sources.scratch import Scratch
 
@@ -45,11 +45,14 @@ def _proxies(graph: DataFrame) -> DataFrame:
 
 
 def _names(graph: DataFrame, proxies: DataFrame) -> DataFrame:
-    labels = statements(graph, v.LABEL, "proxy", "label").distinct().join(proxies, "proxy")
+    """The forms of each proxy's longest name."""
+    longest = F.max(F.struct(F.length("label"), "label"))["label"]
+    labels = statements(graph, v.LABEL, "proxy", "label")
     words = F.col("words")
     return (
-        labels.withColumn("words", F.explode(F.array(names.name_words(F.col("label")))))
+        gather(labels, ["proxy"], names.name_words(longest).alias("words"))
         .where(F.array_size(words) > 0)
+        .join(proxies, "proxy")
         .select(
             "proxy",
             "known_person",
@@ -75,7 +78,7 @@ def _facts(graph: DataFrame, named: DataFrame) -> DataFrame:
         .select("self", F.lit("correspondent"), F.coalesce("short", "full"))
     )
     alone = named.select("proxy", F.lit("alone").alias("fact"), F.lit("").alias("value"))
-    return alone.union(life).union(correspondents).where(F.col("value").isNotNull())
+    return alone.union(life).union(correspondents).dropna().distinct()
 
 
 def _match_keys(graph: DataFrame, named: DataFrame) -> DataFrame:
@@ -93,15 +96,13 @@ def _match_keys(graph: DataFrame, named: DataFrame) -> DataFrame:
         named.join(_facts(graph, named), "proxy")
         .select("*", F.inline(forms))
         .where(F.col("name").isNotNull() & (F.col("votes") | F.col("asks")))
-        .groupBy(
+        .select(
             F.xxhash64("form", "fact", "name", "value").alias("key"),
             F.concat_ws(", ", "form", "fact").alias("kind"),
             "proxy",
-            "known_person",
+            F.when(F.col("votes"), F.col("known_person")).alias("vote"),
+            "asks",
         )
-        .agg(F.bool_or("votes").alias("votes"), F.bool_or("asks").alias("asks"))
-        .withColumn("vote", F.when(F.col("votes"), F.col("known_person")))
-        .select("key", "kind", "proxy", "vote", "asks")
     )
 
 

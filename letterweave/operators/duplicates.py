@@ -46,15 +46,22 @@ def duplicate_candidates(
     """The groups of one date type that span several layers, or with ``within_layer`` several rows.
 
     The layer and each ``compare`` column give an array, named in the plural, with one element per
-    row; all arrays are in the same order. Only the rows that are reported get gathered.
+    row; all arrays are in the same order. Only the rows that are reported get gathered, and copies
+    of a row travel as a count.
     """
     dated = edges.where(F.col("date_type") == date_type).select(*GROUP, layer, *compare)
-    members = F.sort_array(F.collect_list(F.struct(layer, *compare))).alias("members")
-    groups = gather(_suspects(dated, layer, within_layer), GROUP, members).select(
+    variants = _suspects(dated, layer, within_layer).groupBy(*dated.columns).count()
+    members = F.sort_array(F.collect_list(F.struct(layer, *compare, "count"))).alias("members")
+
+    def per_row(name: str) -> Column:
+        copies = F.transform("members", lambda m: F.array_repeat(m[name], m["count"].cast("int")))
+        return F.flatten(copies).alias(f"{name}s")
+
+    groups = gather(variants, GROUP, F.sum("count").alias("n_rows"), members).select(
         *GROUP,
-        F.array_size("members").cast("bigint").alias("n_rows"),
+        "n_rows",
         count_of_distinct(F.col("members")[layer]).alias(f"num_{layer}"),
-        *(F.col("members")[name].alias(f"{name}s") for name in (layer, *compare)),
+        *map(per_row, (layer, *compare)),
     )
     return groups.where(F.col("n_rows" if within_layer else f"num_{layer}") > 1)
 

@@ -126,8 +126,12 @@ def degree_distribution(
 def high_degree_nodes(edges: DataFrame, high_degree: int = HIGH_DEGREE) -> DataFrame:
     """All nodes with a weighted degree of at least ``high_degree``, numbered from the busiest."""
     degrees = by_endpoint(edges).groupBy("node").agg(F.count("*").alias("weighted_degree"))
-    busy = degrees.where(F.col("weighted_degree") >= high_degree)
-    return number_rows(busy, F.desc("weighted_degree"), "node")
+    return rank_by_degree(degrees.where(F.col("weighted_degree") >= high_degree))
+
+
+def rank_by_degree(degrees: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``weighted_degree`` and its ``position`` from the busiest."""
+    return number_rows(degrees.select("node", "weighted_degree"), F.desc("weighted_degree"), "node")
 
 
 def edges_of_nodes(edges: DataFrame, lists: DataFrame) -> DataFrame:

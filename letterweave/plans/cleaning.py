@@ -51,10 +51,13 @@ def merge_source_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.merge_aliases(DataFolder(spark, data_dir).edges())
 
 
-def short_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each archive's display name to the edges."""
+def short_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Add each archive's display name to the edges; with ``strict``, fail if one has none."""
     data = DataFolder(spark, data_dir)
-    return cleaning.add_short_labels(data.edges(), data.labels())
+    edges, labels = data.edges(), data.labels()
+    if strict:
+        cleaning.require_labels(edges, labels)
+    return cleaning.add_short_labels(edges, labels)
 
 
 def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,14 @@ from letterweave import reports
 from letterweave.conventions import AUTHORITIES
 from letterweave.operators import cleaning, completeness
 from letterweave.operators.layers import SHORT_LABEL
-from letterweave.plans.inputs import cleaned_nodes, labelled_edges, layered_edges
+from letterweave.plans.inputs import cleaned_nodes, labelled_edges, layered_edges, listed_nodes
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many letters and actors each archive contributes."""
-    edges, nodes = layered_edges(spark, data_dir), cleaned_nodes(spark, data_dir)
+    edges, nodes = layered_edges(spark, data_dir), listed_nodes(spark, data_dir)
     return completeness.source_summary(edges, nodes, DataFolder(spark, data_dir).labels())
 
 

@@ -24,5 +24,11 @@ def dated_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.normalize_dates(layered_edges(spark, data_dir))
 
 
+def listed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes with their lists split into arrays."""
+    return cleaning.split_lists(DataFolder(spark, data_dir).nodes())
+
+
 def cleaned_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes after all cleaning steps."""
     return cleaning.clean_nodes(DataFolder(spark, data_dir).nodes())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from letterweave.operators import contribution, edge_overlap, layers, node_overlap
 from letterweave.operators.layers import SHORT_LABEL
-from letterweave.plans.inputs import cleaned_nodes, labelled_edges, layered_edges
+from letterweave.plans.inputs import labelled_edges, layered_edges, listed_nodes
 from letterweave.sources.readers import DataFolder
 from letterweave.sources.scratch import materialize
 
@@ -41,34 +41,34 @@ def overlap_matrix(spark: SparkSession, data_dir: str, wide: bool = False) -> Da
 
 def layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the actors that list each archive, and those that list no other."""
-    return node_overlap.layer_sizes(cleaned_nodes(spark, data_dir))
+    return node_overlap.layer_sizes(listed_nodes(spark, data_dir))
 
 
 def exclusive_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for each archive with letters what share of its actors no other archive knows."""
-    nodes = cleaned_nodes(spark, data_dir)
+    nodes = listed_nodes(spark, data_dir)
     return node_overlap.exclusive_nodes(nodes, layered_edges(spark, data_dir))
 
 
 def shared_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the actors that each two archives have in common."""
-    return node_overlap.shared_nodes(cleaned_nodes(spark, data_dir))
+    return node_overlap.shared_nodes(listed_nodes(spark, data_dir))
 
 
 def layer_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the Jaccard similarity and distance of the archives that share actors."""
-    return node_overlap.layer_jaccard(cleaned_nodes(spark, data_dir))
+    return node_overlap.layer_jaccard(listed_nodes(spark, data_dir))
 
 
 def layer_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of each archive's actors each other archive also knows."""
-    return node_overlap.layer_containment(cleaned_nodes(spark, data_dir))
+    return node_overlap.layer_containment(listed_nodes(spark, data_dir))
 
 
 def layer_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the chord-diagram matrix of actors shared between archives."""
     labels = DataFolder(spark, data_dir).labels()
-    return node_overlap.layer_flow_matrix(cleaned_nodes(spark, data_dir), labels)
+    return node_overlap.layer_flow_matrix(listed_nodes(spark, data_dir), labels)
 
 
 def source_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from letterweave.graph import communities, components, cores, distances, pagerank, similarity
-from letterweave.plans.inputs import cleaned_nodes, layered_edges
+from letterweave.plans.inputs import layered_edges, listed_nodes
 from letterweave.sources.readers import DataFolder
 
 
@@ -21,7 +21,7 @@ def connectivity_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_as_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find actors that were never merged although shared authority links join them."""
-    return components.same_as_clusters(cleaned_nodes(spark, data_dir))
+    return components.same_as_clusters(listed_nodes(spark, data_dir))
 
 
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:

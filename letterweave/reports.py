@@ -118,6 +118,7 @@ def _analyses(cleaned: Tables, labels: DataFrame, conventions: Conventions) -> R
         "growth_both_roles": lambda: growth.neighbourhood_growth(edges, growth.MULTI_LAYER),
         "node_degrees": lambda: network.node_degrees(edges),
         "degree_distribution": lambda: network.degree_distribution(edges),
+        "multi_layer_nodes": lambda: network.multi_layer_nodes(edges),
         "multi_layer_summary": lambda: network.multi_layer_summary(edges),
         "duplicate_candidates_day": lambda: duplicates.duplicate_candidates(
             edges, DAY, duplicates.SIDE_BY_SIDE
@@ -147,6 +148,7 @@ def _digests(tables: Tables) -> Recipes:
     busy_growth = tables["growth_both_roles"].join(busy, F.col("actor") == F.col("node"), "semi")
     return {
         "headline": lambda: _headline(tables),
+        "high_degree_nodes": lambda: network.rank_by_degree(busy),
         "growth_quantiles": lambda: growth.growth_quantiles(busy_growth),
         "actors_by_layer_count": lambda: growth.count_by_rank(tables["growth_both_roles"]),
         "exclusive_nodes": lambda: node_overlap.exclusive_nodes(

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from letterweave.functions.dates import utc_day
 from letterweave.functions.terms import XSD_PREFIX, typed_term
 from letterweave.operators.responses import load_bindings
-from letterweave.streaming.runtime import BatchOutput, run_available
+from letterweave.sources.schemas import INTEGER, TEXT, schema_of
+from letterweave.streaming.runtime import BatchOutput, read_stream, run_available
 
 BINDING = "binding"
 EMPTY = "empty"
 REJECTED = "rejected"
 
+DAILY_COUNTS = schema_of(
+    fetch_day=DateType(), request=TEXT, documents=INTEGER, bad_documents=INTEGER, bindings=INTEGER
+)
+
 
 def decoded_rows(responses: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
     """One row per binding, with its typed ``terms``, and one per empty or unusable response."""
@@ -33,15 +39,18 @@ def decoded_rows(responses: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
     )
 
 
-def daily_counts(rows: DataFrame) -> DataFrame:
-    """The documents, unusable ones and bindings of ``decoded_rows`` per UTC day and request."""
-    # A partition folder cannot tell the empty string from null, and a request is never null.
-    request = F.coalesce("request", F.lit("")).alias("request")
-    return rows.groupBy(utc_day("fetched_at").alias("fetch_day"), request).agg(
-        F.count_if(F.coalesce("position", F.lit(1)) == 1).alias("documents"),
-        F.count("reason").alias("bad_documents"),
-        F.count("position").alias("bindings"),
+def _add_to_counts(counts: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add ``decoded_rows`` to the documents, unusable ones and bindings per UTC day and request."""
+    added = rows.select(
+        utc_day("fetched_at"),
+        # A partition folder cannot tell the empty string from null, and a request is never null.
+        F.coalesce("request", F.lit("")),
+        (F.coalesce("position", F.lit(1)) == 1).cast("bigint"),
+        (F.col("outcome") == REJECTED).cast("bigint"),
+        (F.col("outcome") == BINDING).cast("bigint"),
     )
+    sums = (F.sum(name).alias(name) for name in ("documents", "bad_documents", "bindings"))
+    return counts.union(added).groupBy("fetch_day", "request").agg(*sums)
 
 
 def ingest_responses(responses: DataFrame, path: str, xsd: str = XSD_PREFIX) -> DataFrame:
@@ -54,8 +63,13 @@ def ingest_responses(responses: DataFrame, path: str, xsd: str = XSD_PREFIX) ->
     rows = decoded_rows(responses, xsd)
     writer = rows.writeStream.format("parquet").partitionBy("outcome", "request")
     run_available(spark, writer.option("path", store), f"{path}/checkpoint")
-    counts = daily_counts(spark.readStream.schema(rows.schema).parquet(store))
-    return BatchOutput(spark, f"{path}/counts").keep_current(counts)
+
+    output = BatchOutput(spark, f"{path}/counts")
+    output.run(
+        read_stream(spark, store, rows.schema),
+        lambda batch, _: {"counts": _add_to_counts(output.latest("counts", DAILY_COUNTS), batch)},
+    )
+    return output.latest("counts", DAILY_COUNTS)
 
 
 def stored_bindings(spark: SparkSession, path: str, request: str) -> DataFrame:

@@ -69,4 +69,6 @@ def keep_daily_completeness(
             *((F.count_if(name) / F.count("*")).alias(f"{name}_share") for name in fields),
         )
     )
-    return BatchOutput(feed.sparkSession, path).keep_current(shares)
+    output = BatchOutput(feed.sparkSession, path)
+    output.run(shares, lambda result, _: {"shares": result}, "complete")
+    return output.latest("shares", shares.schema)

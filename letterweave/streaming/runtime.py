@@ -82,12 +82,6 @@ class BatchOutput:
         writer = stream.writeStream.outputMode(mode).foreachBatch(save)
         run_available(self.spark, writer, f"{self.path}/checkpoint")
 
-    def keep_current(self, aggregate: DataFrame) -> DataFrame:
-        """Run a streaming aggregate with few groups, and return its latest whole result."""
-        self.run(aggregate, lambda result, _: {"result": result}, "complete")
-        latest = (tables["result"] for tables in islice(self.finished(), 1))
-        return self.spark.read.schema(aggregate.schema).parquet(*latest)
-
     def finished(self) -> Iterator[dict[str, str]]:
         """The folders of each finished batch's tables by name, newest batch first."""
         for batch in reversed(folders.children(self.spark, f"{self.path}/batches")):
@@ -98,3 +92,8 @@ class BatchOutput:
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The rows that all finished batches added to a table."""
         return self.spark.read.schema(schema).parquet(*(saved[table] for saved in self.finished()))
+
+    def latest(self, table: str, schema: StructType) -> DataFrame:
+        """A table as the last finished batch saved it; empty before the first batch."""
+        last = islice(self.finished(), 1)
+        return self.spark.read.schema(schema).parquet(*(saved[table] for saved in last))
