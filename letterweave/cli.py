@@ -6,8 +6,10 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
+from difflib import get_close_matches
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from letterweave import reports
@@ -34,6 +36,14 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _job(name: str) -> Job:
+    known = jobs()
+    if name not in known:
+        hint = " or ".join(get_close_matches(name, known)) or "one that `letterweave jobs` lists"
+        raise argparse.ArgumentTypeError(f"there is no job {name}; try {hint}")
+    return known[name]
+
+
 def _conventions(path: str) -> Conventions:
     try:
         return Conventions(**json.loads(Path(path).read_text(encoding="utf-8")))
@@ -57,8 +67,7 @@ def _job_options(job: Job, assignments: Sequence[tuple[str, str]]) -> dict[str,
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    job = jobs()[args.job]
-    options = _job_options(job, args.option)
+    job, options = args.job, _job_options(args.job, args.option)
     if "output" in inspect.signature(job).parameters:
         return job(spark, args.data_dir, output=args.output, **options)
     return save_table(job(spark, args.data_dir, **options), args.output)
@@ -71,7 +80,7 @@ def _source_totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _summarize_graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     graph, labels = read_graph(spark, *args.graph), read_labels(spark, args.labels)
-    summary = reports.summarize_graph(graph, labels, args.output, args.conventions)
+    summary = reports.summarize_graph(graph, labels, args.output, args.rebuild, args.conventions)
     return summary.orderBy("letters", ascending=False)
 
 
@@ -110,12 +119,13 @@ def _parser() -> argparse.ArgumentParser:
 
     repeatable = {"action": "append", "type": _assignment, "default": []}
     run = command("run", _run, "run one job on a data folder", must_save=False)
-    run.add_argument("job", choices=jobs(), metavar="job")
+    run.add_argument("job", type=_job)
     run.add_argument("data_dir", help="folder of <table>.parquet inputs")
     run.add_argument("--option", metavar="NAME=VALUE", help="a job's parameter", **repeatable)
 
     totals = command("source-totals", _source_totals, "count letters and actors per archive", False)
     summary = command("summarize-graph", _summarize_graph, "extract and summarize snapshots", True)
+    summary.add_argument("--rebuild", action="store_true", help="do not reuse finished snapshots")
     for sub in (totals, summary):
         sub.add_argument("graph", nargs="+", help="Parquet tables of statements")
 
@@ -150,7 +160,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(args.master)
     try:
         args.action(spark, args).show(args.rows, truncate=False)
-    except (UsageError, SchemaError, UnlabelledLayerError) as error:
+    except (UsageError, SchemaError, UnlabelledLayerError, FileNotFoundError) as error:
         parser.exit(1, f"letterweave: {error}\n")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.exit(1, f"letterweave: {error.getMessageParameters()['path']} does not exist\n")
     if args.output is not None:
         print(f"Saved in {current_version(spark, args.output) or args.output}")

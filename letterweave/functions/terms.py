@@ -22,6 +22,8 @@ DATE_TIME = DATE + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 # The last day that every month has.
 REPAIR_DAY = "28"
 
+VALUE_FIELDS = ("text_value", "int_value", "float_value", "date_value", "list_value")
+
 
 def to_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
@@ -90,7 +92,7 @@ def term_as_string(term: Column, xsd: str = XSD_PREFIX) -> Column:
 
 
 def typed_term(term: Column, xsd: str = XSD_PREFIX) -> Column:
-    """A struct of a term's datatype and five value fields, of which at most one is filled."""
+    """A struct of a term's datatype and the ``VALUE_FIELDS``, of which at most one is filled."""
     datatype, value = term["datatype"], term["value"]
     integer, decimal, date, date_time, string = (
         datatype.eqNullSafe(xsd + name)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.functions.values import sorted_set
+from letterweave.functions.values import sorted_set, total
 from letterweave.graph.contraction import final_labels, name_groups, relabel
 from letterweave.graph.links import Network, both_ways, build_network, with_end_values
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import by_endpoint
 from letterweave.sources.scratch import Scratch
 
+MIN_MODULARITY_GAIN = 0.001
+
 
 def _picks(links: DataFrame, volumes: DataFrame, total_weight: int) -> DataFrame:
     """For each group ``src``, the neighbour ``dst`` with which it gains the most modularity."""
@@ -28,7 +30,7 @@ def _picks(links: DataFrame, volumes: DataFrame, total_weight: int) -> DataFrame
         both_ways(worthwhile, "gain", "lot", "heavier")
         .groupBy("src")
         .agg(F.max(F.struct("gain", "lot", "dst", "heavier")).alias("best"))
-        .select("src", "best.dst", "best.heavier")
+        .select("src", "best.dst", "best.heavier", "best.gain")
     )
 
 
@@ -50,7 +52,7 @@ def label_communities(network: Network) -> DataFrame:
     """The vertices with the ``label`` of their community.
 
     Starting from single actors, all groups choose a partner at once and the graph is contracted,
-    until no two neighbouring groups exchange more letters than chance would give them.
+    until all their choices together would hardly raise modularity.
     """
     scratch = Scratch(network.links.sparkSession, "communities")
     links = network.links
@@ -59,9 +61,9 @@ def label_communities(network: Network) -> DataFrame:
     while network.n_links:
         summed = members.groupBy(F.col("label").alias("id")).agg(F.sum("volume").alias("volume"))
         volumes = scratch.save(summed)
-        picks = scratch.save(_picks(links, volumes.rows, network.total_weight), count=F.count("*"))
+        picks = scratch.save(_picks(links, volumes.rows, network.total_weight), gain=total("gain"))
         spent += [volumes, picks]
-        if not picks.metrics["count"]:
+        if picks.metrics["gain"] / network.total_weight < MIN_MODULARITY_GAIN:
             break
         moves = scratch.save(_moves(picks.rows, volumes.rows))
         passes.append(moves.rows.select("id", "label"))

@@ -9,7 +9,7 @@ from letterweave.graph.contraction import final_labels, name_groups, relabel
 from letterweave.graph.links import Network, both_ways, build_network
 from letterweave.operators.layers import LAYER
 from letterweave.operators.shuffles import lookup
-from letterweave.sources.scratch import Scratch
+from letterweave.sources.scratch import Scratch, materialize, sized
 
 
 def _moves(pointers: DataFrame) -> DataFrame:
@@ -91,5 +91,16 @@ def same_as_clusters(nodes: DataFrame) -> DataFrame:
         .where(F.col("target") != F.col("last"))
     )
     ties = lookup(held, shared, ["link"]).where(F.col("source") != F.col("target"))
-    saved = Scratch(nodes.sparkSession, "same-as").save(ties.select("source", "target"))
-    return connected_components(saved.rows).toDF("person", "cluster_id", "cluster_size")
+    clusters = connected_components(materialize(ties.select("source", "target")))
+    return clusters.toDF("person", "cluster_id", "cluster_size")
+
+
+def merge_same_actors(edges: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The edges with each endpoint that is a ``person`` of a cluster replaced by ``cluster_id``."""
+    renamed = clusters.where(F.col("person") != F.col("cluster_id"))
+    replacements = sized(renamed.select("person", "cluster_id"))
+    merged = edges
+    for end in ("source", "target"):
+        merged = merged.join(replacements.toDF(end, "_merged"), end, "left")
+        merged = merged.withColumn(end, F.coalesce("_merged", end)).drop("_merged")
+    return merged.select(*edges.columns)

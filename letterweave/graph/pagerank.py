@@ -19,8 +19,8 @@ from letterweave.sources.scratch import Scratch
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
-# A cycle has just enough steps to shrink any error to this share; twelve at the default damping.
-CYCLE_CONTRACTION = 0.15
+# A cycle has just enough steps to shrink any error to this share; eight at the default damping.
+CYCLE_CONTRACTION = 0.3
 
 
 def _transitions(network: Network, damping: float) -> DataFrame:
@@ -34,11 +34,11 @@ def _flow(
     adjacency: Adjacency, ranks: DataFrame, steps: int, jumps: DataFrame | None = None
 ) -> DataFrame:
     """Pass ``(id, rank)`` along the arcs several times in one plan, adding ``jumps`` each time."""
+    message = F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("rank")
+    received = F.sum("rank").alias("rank")
     for _ in range(steps):
-        inflow = adjacency.send(ranks).select("dst", F.col("share") * F.col("rank"))
-        if jumps is not None:
-            inflow = inflow.union(jumps)
-        ranks = inflow.toDF("id", "rank").groupBy("id").agg(F.sum("rank").alias("rank"))
+        inflow = adjacency.send(ranks).select(*message)
+        ranks = (inflow if jumps is None else inflow.union(jumps)).groupBy("id").agg(received)
     return ranks
 
 
@@ -73,10 +73,10 @@ def actor_pagerank(
         return network.vertices.select("node", F.lit(0.0).alias("score"))
 
     steps = math.ceil(math.log(CYCLE_CONTRACTION, damping))
-    # A rank's relative error is at most its relative change per step times the mean length of the
-    # walks that end at its vertex, which this horizon bounds.
-    horizon = math.log(network.n_vertices, 1 / damping) + 2 / (1 - damping)
-    change = F.max(F.abs(F.col("rank") - F.col("last_guess")) / F.greatest("rank", F.lit(1)))
+    # A cycle passes on at most the share 1 - base / rank of a relative change, so all changes yet
+    # to come add up to no more than this multiple of the last one.
+    change = F.max(F.abs(F.col("rank") - F.col("last_guess")) / F.greatest("rank", "base"))
+    error_bound = change * F.max(F.col("rank") / F.col("base"))
 
     scratch = Scratch(edges.sparkSession, "pagerank")
     jumps = network.vertices.select("id", F.lit(1.0).alias("rank"))
@@ -86,8 +86,8 @@ def actor_pagerank(
         state, error = scratch.save(first.withColumns(start)), math.inf
         while error > tolerance:
             cycled = _cycle(adjacency, state.rows, steps, damping)
-            previous, state = state, scratch.save(cycled, change=change, mass=F.sum("rank"))
+            previous, state = state, scratch.save(cycled, error=error_bound, mass=F.sum("rank"))
             scratch.discard(previous)
-            error = state.metrics["change"] * horizon / steps
+            error = state.metrics["error"]
     score = (F.col("rank") / state.metrics["mass"]).alias("score")
     return network.vertices.join(state.rows, "id").select("node", score)

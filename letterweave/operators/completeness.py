@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from letterweave.functions.dates import DAY, MISSING
+from letterweave.functions.dates import DAY, MISSING, year_span
 from letterweave.functions.values import record, total, zero_if_null
 from letterweave.operators.cleaning import add_short_labels
 from letterweave.operators.layers import LAYER, SHORT_LABEL
@@ -100,6 +100,27 @@ def date_precision_profile(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     )
 
 
+def temporal_coverage(edges: DataFrame, layer: str = LAYER) -> DataFrame:
+    """Per layer and year, the rows that ``certainly`` and that ``possibly`` date from it.
+
+    ``expected`` spreads each range evenly over its years, so that it adds up to the rows that name
+    a year. Rows are counted per span before any span is spread out; reversed ranges are left out.
+    """
+    first, last = year_span(F.col("date_type"), F.col("date"))
+    spans = edges.groupBy(layer, first.alias("first"), last.alias("last")).count()
+    width = F.col("last") - F.col("first") + 1
+    return (
+        spans.where(width > 0)
+        .withColumn("year", F.explode(F.sequence("first", "last")))
+        .groupBy(layer, "year")
+        .agg(
+            total(F.when(width == 1, F.col("count"))).alias("certainly"),
+            F.sum("count").alias("possibly"),
+            F.sum(F.col("count") / width).alias("expected"),
+        )
+    )
+
+
 def node_completeness_by_degree(
     nodes: DataFrame,
     fields: Sequence[str] | None = None,

@@ -18,7 +18,7 @@ from letterweave.operators.triples import (
     Attribute,
     attribute_values,
     labels_in_language,
-    only_actors,
+    of_type,
     statements,
     statements_of_proxies,
     states_type,
@@ -85,8 +85,7 @@ def _every_combination(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def _holdings(graph: DataFrame, entity_class: str) -> DataFrame:
     """Each ``entity`` of a class with each ``archive`` that holds it, repeats included."""
-    typed = graph.where(states_type(entity_class)).select(F.col("s").alias("entity"))
-    return statements(graph, v.SOURCE, "entity", "archive").join(typed, "entity", "semi")
+    return of_type(statements(graph, v.SOURCE, "entity", "archive"), "entity", entity_class, graph)
 
 
 def archive_names(graph: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def letters_per_source(graph: DataFrame, names: DataFrame) -> DataFrame:
 def actors_per_source(graph: DataFrame, names: DataFrame) -> DataFrame:
     """The distinct canonical actors that have a proxy under each of the ``archive_names``."""
     archives = statements_of_proxies(graph, [v.SOURCE]).withColumnRenamed("o", "archive")
-    known = only_actors(archives, graph).join(names, "archive")
+    known = of_type(archives, "person", v.ACTOR, graph).join(names, "archive")
     return known.groupBy(LAYER).agg(F.count_distinct("person").alias("actors"))
 
 
@@ -156,14 +155,14 @@ def _flatten_letters(held: DataFrame, subjects: DataFrame, graph: DataFrame) ->
 def letters_of_source(graph: DataFrame, archive: str) -> DataFrame:
     """The edge table of the archive with this IRI."""
     is_wanted = F.col("archive") == archive
-    letters = sized(_holdings(graph, v.LETTER).where(is_wanted))
+    letters = sized(_holdings(graph, v.LETTER).where(is_wanted).distinct())
     names = sized(labels_in_language(graph, name="archive").where(is_wanted))
     subjects = graph.join(letters, F.col("s") == F.col("entity"), "semi")
     return _flatten_letters(letters.join(names, "archive"), subjects, graph)
 
 
 def all_letters(graph: DataFrame) -> DataFrame:
-    """The edge table of all archives that have a metadata record, in a single plan.
+    """The edge table of all archives that have a metadata record.
 
     Several dates, archive names, fonds, years, senders or recipients multiply a letter's rows;
     its places and languages are joined into lists.

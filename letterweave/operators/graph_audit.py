@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from enum import IntFlag, auto
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from letterweave.functions.terms import leading_year
 from letterweave.functions.values import names_that_hold, record, sorted_set
 from letterweave.operators.extraction import list_datasources
 from letterweave.operators.layers import LAYER
+from letterweave.operators.shuffles import gather
 from letterweave.operators.triples import (
     Attribute,
     attribute_values,
     entities_of_type,
     labels_in_language,
+    of_type,
     statements,
     statements_of_proxies,
     states_type,
@@ -61,7 +64,7 @@ def _facts(graph: DataFrame) -> DataFrame:
         Fact.HAS_RECIPIENT: F.col("p") == v.RECIPIENT,
         Fact.RESOLVES: F.col("p") == v.PROXY_FOR,
     }
-    direct = graph.where(reduce(lambda a, b: a | b, stated.values())).select(
+    direct = graph.where(reduce(or_, stated.values())).select(
         F.col("s").alias("entity"),
         F.coalesce(*(F.when(holds, int(fact)) for fact, holds in stated.items())).alias("fact"),
     )
@@ -71,13 +74,12 @@ def _facts(graph: DataFrame) -> DataFrame:
     in_extracted = held.join(sized(list_datasources(graph)), LAYER, "semi")
     in_named = held.join(sized(labels_in_language(graph, name=LAYER)), LAYER, "semi")
     roles = graph.where(F.col("p").isin(v.AUTHOR, v.RECIPIENT))
-    letters = graph.where(states_type(v.LETTER))
     derived = {
         Fact.IN_EXTRACTED_ARCHIVE: in_extracted.select("s"),
-        Fact.NAMED_IN_LETTER: roles.join(letters, "s", "semi").select("o"),
+        Fact.NAMED_IN_LETTER: of_type(roles, "s", v.LETTER, graph).select("o"),
         Fact.RESOLVES_TWICE: links.groupBy("s").count().where(F.col("count") > 1).select("s"),
         Fact.HAS_PROXY: links.select("o"),
-        Fact.HAS_NAMED_ARCHIVE: links.join(in_named, "s", "semi").select("o"),
+        Fact.HAS_NAMED_ARCHIVE: links.join(in_named, "s").select("o"),
     }
     marked = (rows.withColumn("fact", F.lit(int(fact))) for fact, rows in derived.items())
     everything = reduce(DataFrame.union, marked, direct)
@@ -158,15 +160,11 @@ def actor_enrichment_by_source(
 ) -> DataFrame:
     """Per archive and predicate, its actors that have it in its own and in anyone's proxies."""
     flags = [f"has_{i}" for i in range(len(predicates))]
-    proxies = (
-        graph.where(F.col("p").isin(v.SOURCE, *predicates))
-        .select(F.col("s").alias("proxy"), "p", "o")
-        .join(statements(graph, v.PROXY_FOR, "proxy", "person").distinct(), "proxy")
-        .groupBy("person", "proxy")
-        .agg(
-            F.collect_set(value_of(v.SOURCE)).alias("archives"),
-            *(F.bool_or(F.col("p") == p).alias(flag) for p, flag in zip(predicates, flags)),
-        )
+    proxies = gather(
+        statements_of_proxies(graph, [v.SOURCE, *predicates]),
+        ["person", "proxy"],
+        F.collect_set(value_of(v.SOURCE)).alias("archives"),
+        *(F.bool_or(F.col("p") == p).alias(flag) for p, flag in zip(predicates, flags)),
     )
     of_actor = Window.partitionBy("person")
     memberships = (

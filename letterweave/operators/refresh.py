@@ -49,7 +49,8 @@ def refresh_change_report(edges: DataFrame, feed: DataFrame) -> DataFrame:
         flags = {"old": F.lit(is_old), "new": F.lit(not is_old)}
         return rows.select(*EDGE_COLUMNS).withColumns(flags)
 
-    before = side(edges.join(feed.select("evt"), "evt", "semi"), is_old=True)
+    versions = feed.groupBy("evt").agg(F.count_distinct("fetched_at").alias("versions"))
+    before = side(lookup(edges, versions, ["evt"], "semi"), is_old=True)
     after = side(current_versions(feed), is_old=False)
     rows = materialize(before.union(after).groupBy(*EDGE_COLUMNS).agg(*sides))
 
@@ -68,7 +69,6 @@ def refresh_change_report(edges: DataFrame, feed: DataFrame) -> DataFrame:
         .groupBy("evt")
         .agg(sorted_set("column").alias("changed"))
     )
-    versions = feed.groupBy("evt").agg(F.count_distinct("fetched_at").alias("versions"))
     changed_columns = F.coalesce("changed", F.array()).alias("changed_columns")
     return (
         statuses.join(versions, "evt")

@@ -5,6 +5,9 @@ A response is usable if its body is complete JSON with an array ``results.bindin
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
@@ -99,14 +102,29 @@ def variables_table(bindings: DataFrame, variables: StructType) -> DataFrame:
     return bindings.select("*", *columns).drop("binding")
 
 
-def decode_terms(responses: DataFrame, xsd: str = terms.XSD_PREFIX) -> DataFrame:
-    """One row per bound variable, with its value in the column for its datatype."""
+def _typed_terms(responses: DataFrame, xsd: str) -> DataFrame:
+    """One row per bound ``variable``, with its ``term`` and that term ``typed``."""
     return (
         accepted(load_bindings(responses))
-        .select("doc_id", "position", F.explode("binding").alias("variable", "term"))
+        .select("doc_id", "request", "position", F.explode("binding").alias("variable", "term"))
         .where(F.col("term").isNotNull())
-        .withColumn("term", terms.typed_term(F.col("term"), xsd))
-        .select("doc_id", "position", "variable", "term.*")
+        .withColumn("typed", terms.typed_term(F.col("term"), xsd))
+    )
+
+
+def decode_terms(responses: DataFrame, xsd: str = terms.XSD_PREFIX) -> DataFrame:
+    """One row per bound variable, with its value in the column for its datatype."""
+    return _typed_terms(responses, xsd).select("doc_id", "position", "variable", "typed.*")
+
+
+def malformed_terms(responses: DataFrame, xsd: str = terms.XSD_PREFIX) -> DataFrame:
+    """Each ``value`` that decoding turns into null, with how often and where it first occurs."""
+    is_lost = reduce(and_, (F.col("typed")[name].isNull() for name in terms.VALUE_FIELDS))
+    return (
+        _typed_terms(responses, xsd)
+        .where(is_lost)
+        .groupBy("request", "variable", "term.datatype", "term.value")
+        .agg(F.count("*").alias("occurrences"), F.min("doc_id").alias("first_doc_id"))
     )
 
 

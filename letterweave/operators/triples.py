@@ -70,6 +70,11 @@ def entities_of_type(graph: DataFrame, entity_class: str, name: str = "entity")
     return graph.where(states_type(entity_class)).select(F.col("s").alias(name)).distinct()
 
 
+def of_type(rows: DataFrame, column: str, entity_class: str, graph: DataFrame) -> DataFrame:
+    """The rows whose ``column`` holds an entity of one class."""
+    return lookup(rows, entities_of_type(graph, entity_class, column), [column], "semi")
+
+
 def labels_in_language(
     graph: DataFrame, language: str = ENGLISH, name: str = "entity"
 ) -> DataFrame:
@@ -167,12 +172,7 @@ def statements_of_proxies(graph: DataFrame, predicates: Sequence[str]) -> DataFr
     """The proxies' statements with these predicates, as ``(person, proxy, p, o)``."""
     links = statements(graph, v.PROXY_FOR, "proxy", "person").distinct()
     said = graph.where(F.col("p").isin(*predicates)).select(F.col("s").alias("proxy"), "p", "o")
-    return said.join(links, "proxy").select("person", "proxy", "p", "o")
-
-
-def only_actors(rows: DataFrame, graph: DataFrame) -> DataFrame:
-    """The rows whose ``person`` has the class of canonical actors."""
-    return lookup(rows, entities_of_type(graph, v.ACTOR, "person"), ["person"])
+    return lookup(said, links, ["proxy"]).select("person", "proxy", "p", "o")
 
 
 def repair_datetimes(graph: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:

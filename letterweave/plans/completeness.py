@@ -8,7 +8,13 @@ from letterweave import reports
 from letterweave.conventions import AUTHORITIES
 from letterweave.operators import cleaning, completeness
 from letterweave.operators.layers import SHORT_LABEL
-from letterweave.plans.inputs import cleaned_nodes, labelled_edges, layered_edges, listed_nodes
+from letterweave.plans.inputs import (
+    cleaned_nodes,
+    dated_edges,
+    labelled_edges,
+    layered_edges,
+    listed_nodes,
+)
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
 
@@ -35,6 +41,11 @@ def date_precision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.date_precision_profile(edges, SHORT_LABEL)
 
 
+def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which years each archive covers, and how much of that rests on vague dates."""
+    return completeness.temporal_coverage(dated_edges(spark, data_dir))
+
+
 def node_completeness_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how complete the metadata is of all actors and of ever busier persons."""
     return completeness.node_completeness_by_degree(

@@ -2,7 +2,7 @@
 
 from letterweave.plans.cleaning_sql import CLEAN_ACTOR_NODES
 from letterweave.plans.duplicates_sql import DUPLICATE_PAIR_TOTAL
-from letterweave.plans.inputs_sql import LABELLED_EDGES, LAYERED_EDGES, dated
+from letterweave.plans.inputs_sql import LABELLED_EDGES, LAYERED_EDGES, SPANNED_EDGES, dated
 from letterweave.plans.network_sql import MULTI_LAYER_SUMMARY
 from letterweave.plans.overlap_sql import SHARED_LETTERS_TOTAL
 
@@ -40,6 +40,16 @@ SELECT short_sources, coalesce(date_type, 'MISSING') AS date_type, count(*) AS n
 FROM {dated(LABELLED_EDGES)} GROUP BY short_sources, date_type
 """
 
+TEMPORAL_COVERAGE = f"""
+SELECT datasource, year::INT AS year, count(*) FILTER (width = 1) AS certainly,
+    count(*) AS possibly, fsum(1 / width) AS expected
+FROM (
+    SELECT datasource, last_year - first_year + 1 AS width,
+        unnest(generate_series(first_year, last_year)) AS year
+    FROM {SPANNED_EDGES})
+GROUP BY ALL
+"""
+
 NODE_COMPLETENESS_BY_DEGREE = f"""
 SELECT min_degree, field, n_nodes, present / nullif(n_nodes, 0) AS share
 FROM (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from letterweave.functions.dates import DAY, YEAR
+from letterweave.functions.dates import DAY, YEAR, YEAR_RANGE
 from letterweave.functions.values import count_of_distinct
 from letterweave.operators import duplicates
 from letterweave.plans.inputs import dated_edges
@@ -12,6 +12,14 @@ from letterweave.sources.folders import new_work_folder
 from letterweave.sources.tables import save_table
 
 
+def duplicate_candidates(
+    spark: SparkSession, data_dir: str, date_type: str = YEAR_RANGE, within_layer: bool = False
+) -> DataFrame:
+    """Find duplicate candidates at any date precision; by default among ranges of years."""
+    edges = dated_edges(spark, data_dir)
+    return duplicates.duplicate_candidates(edges, date_type, within_layer=within_layer)
+
+
 def duplicate_candidates_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find letters of several archives with one sender, recipient and day, and their places."""
     edges = dated_edges(spark, data_dir)

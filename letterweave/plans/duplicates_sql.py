@@ -12,6 +12,17 @@ def _pooled(column: str) -> str:
     ]) AS {column}s"""
 
 
+def _candidates(date_type: str) -> str:
+    return f"""
+    SELECT date, source, target, count(*) AS n_rows, count(DISTINCT datasource) AS num_datasource,
+        list_sort(list(datasource)) AS datasources
+    FROM {DATED_EDGES} WHERE date_type = '{date_type}'
+    GROUP BY ALL HAVING num_datasource > 1
+    """
+
+
+DUPLICATE_CANDIDATES = _candidates("YYYY-YYYY")
+
 DUPLICATE_CANDIDATES_DAY = f"""
 SELECT date, source, target, count(*) AS n_rows, count(DISTINCT datasource) AS num_datasource,
     list(datasource {_ROW_ORDER}) AS datasources, list(evt {_ROW_ORDER}) AS evts,
@@ -21,12 +32,7 @@ FROM {DATED_EDGES} WHERE date_type = 'YYYY.MM.DD'
 GROUP BY ALL HAVING num_datasource > 1
 """
 
-DUPLICATE_CANDIDATES_YEAR = f"""
-SELECT date, source, target, count(*) AS n_rows, count(DISTINCT datasource) AS num_datasource,
-    list_sort(list(datasource)) AS datasources
-FROM {DATED_EDGES} WHERE date_type = 'YYYY'
-GROUP BY ALL HAVING num_datasource > 1
-"""
+DUPLICATE_CANDIDATES_YEAR = _candidates("YYYY")
 
 DUPLICATE_CANDIDATES_SAME_SOURCE = f"""
 SELECT date, source, target, count(*) AS n_rows, count(DISTINCT evt) AS n_letters,

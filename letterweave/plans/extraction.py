@@ -70,9 +70,9 @@ def all_actors(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 
 def graph_to_source_summary(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, rebuild: bool = False
 ) -> DataFrame:
     """Go from the graph through saved and cleaned snapshots to a summary per archive."""
     data = DataFolder(spark, data_dir)
     folder = output or new_work_folder(spark, "snapshots")
-    return reports.summarize_graph(data.graph(), data.labels(), folder)
+    return reports.summarize_graph(data.graph(), data.labels(), folder, rebuild)

@@ -36,6 +36,11 @@ def decode_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.decode_terms(DataFolder(spark, data_dir).responses())
 
 
+def malformed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values in the responses that do not fit their datatype and so decode to null."""
+    return responses.malformed_terms(DataFolder(spark, data_dir).responses())
+
+
 def load_letter_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stack the archives' letter responses into one all-string table, saved as ``letters``."""
     with cached(responses.letter_rows(DataFolder(spark, data_dir).responses())) as rows:

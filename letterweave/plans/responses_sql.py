@@ -64,8 +64,8 @@ SELECT doc_id, position, {_texts("person")}, {_any_date(_value("born"))} AS born
 FROM {_BINDINGS} WHERE request = 'life_spans'
 """
 
-DECODE_TERMS = f"""
-SELECT doc_id, position, variable, datatype,
+_TYPED_TERMS = f"""
+SELECT request, v AS value, doc_id, position, variable, datatype,
     CASE
         WHEN datatype IS NULL THEN replace(v, chr(1), '?')
         WHEN datatype NOT IN
@@ -85,6 +85,13 @@ FROM (
 WHERE json_type(term) = 'OBJECT'
 """
 
+DECODE_TERMS = f"SELECT * EXCLUDE (request, value) FROM ({_TYPED_TERMS})"
+
+MALFORMED_TERMS = f"""
+SELECT request, variable, datatype, value, count(*) AS occurrences, min(doc_id) AS first_doc_id
+FROM ({_TYPED_TERMS}) WHERE COLUMNS('_value$') IS NULL GROUP BY ALL
+"""
+
 LOAD_LETTER_RESULTS = f"""
 SELECT doc_id, position,
     {_strings("evt", "date", "datasource", "fonds", "year", "source", "target")},

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from letterweave.graph import communities, components, cores, distances, pagerank, similarity
 from letterweave.plans.inputs import layered_edges, listed_nodes
 from letterweave.sources.readers import DataFolder
+from letterweave.sources.tables import save_table
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +25,12 @@ def same_as_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.same_as_clusters(listed_nodes(spark, data_dir))
 
 
+def merge_same_actors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rewrite the edge snapshot so that actors joined by authority links become one."""
+    edges, clusters = DataFolder(spark, data_dir).edges(), same_as_clusters(spark, data_dir)
+    return save_table(components.merge_same_actors(edges, clusters), output)
+
+
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many correspondence steps each actor is from each researcher's list."""
     lists = DataFolder(spark, data_dir).actor_lists()

@@ -48,6 +48,15 @@ SELECT node AS person, component AS cluster_id,
 FROM {_components(_AUTHORITY_ARCS)}
 """
 
+MERGE_SAME_ACTORS = f"""
+WITH clusters AS MATERIALIZED ({SAME_AS_CLUSTERS})
+SELECT e.* REPLACE (
+    coalesce(a.cluster_id, source) AS source, coalesce(b.cluster_id, target) AS target)
+FROM letter_edges e
+LEFT JOIN clusters a ON a.person = source
+LEFT JOIN clusters b ON b.person = target
+"""
+
 HOP_DISTANCES = f"""
 WITH RECURSIVE arcs AS MATERIALIZED {_SCOPED_ARCS},
 search(list_name, scope, node, hops) USING KEY (list_name, scope, node) AS (

@@ -26,7 +26,13 @@ from letterweave.operators import (
 )
 from letterweave.operators.layers import SHORT_LABEL, layer_order
 from letterweave.sources.readers import Roles, read_edges, read_labels, read_nodes
-from letterweave.sources.tables import new_version, save_table_once, save_tables, write_parquet
+from letterweave.sources.tables import (
+    new_version,
+    save_table,
+    save_table_once,
+    save_tables,
+    write_parquet,
+)
 
 # Tables written at the same time, so that one table's small last stages leave no executors idle.
 CONCURRENT_TABLES = 6
@@ -36,15 +42,24 @@ Recipes = Mapping[str, Callable[[], DataFrame]]
 
 
 def summarize_graph(
-    graph: DataFrame, labels: DataFrame, output: str, conventions: Conventions = DEFAULT_CONVENTIONS
+    graph: DataFrame,
+    labels: DataFrame,
+    output: str,
+    rebuild: bool = False,
+    conventions: Conventions = DEFAULT_CONVENTIONS,
 ) -> DataFrame:
     """Save the graph's snapshots as ``<output>/edges`` and ``<output>/nodes``, and summarize them.
 
-    A snapshot that an earlier run finished there is reused, so a newer graph needs a new folder.
+    A snapshot that an earlier run finished there is reused; pass ``rebuild`` for a newer graph.
     """
-    spark = graph.sparkSession
-    edges = save_table_once(spark, f"{output}/edges", lambda: extraction.all_letters(graph))
-    nodes = save_table_once(spark, f"{output}/nodes", lambda: extraction.all_actors(graph))
+
+    def snapshot(name: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if rebuild:
+            return save_table(extract(graph), f"{output}/{name}")
+        return save_table_once(graph.sparkSession, f"{output}/{name}", lambda: extract(graph))
+
+    edges = snapshot("edges", extraction.all_letters)
+    nodes = snapshot("nodes", extraction.all_actors)
     return completeness.snapshot_summary(
         cleaning.clean_edges(edges, labels, conventions),
         cleaning.clean_nodes(nodes, conventions),

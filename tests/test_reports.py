@@ -46,8 +46,10 @@ def test_a_restarted_summary_reuses_the_finished_snapshots(spark, odd_data, tmp_
     data = DataFolder(spark, odd_data)
     graph = [data.path("triples"), data.path("vocab_triples")]
     cli.main(["summarize-graph", *graph, "--output", str(tmp_path)])
-    again = reports.summarize_graph(table(spark, "triples"), data.labels(), str(tmp_path))
+    empty = table(spark, "triples")
+    again = reports.summarize_graph(empty, data.labels(), str(tmp_path))
     assert_matches_sql(again, sql_of(jobs()["graph_to_source_summary"]), odd_data)
+    assert_rows(reports.summarize_graph(empty, data.labels(), str(tmp_path), rebuild=True), [])
 
 
 def test_validation_saves_the_offending_rows(spark, odd_data, tmp_path):
@@ -92,6 +94,8 @@ def test_jobs_are_listed_with_their_purposes(capsys):
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
+        ("run source_sumary {data}", "try source_summary"),
+        ("run source_summary {tmp}", "letter_edges.parquet does not exist"),
         ("run source_summary {data} --option depth=3", "no option depth"),
         ("run clean_letter_edges {data} --option strict=yes", "a value like false"),
         ("run clean_letter_edges {data} --option strict=true", "without a short label"),

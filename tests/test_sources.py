@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from letterweave.sources import folders, schemas
-from letterweave.sources.readers import read_edges, read_nodes
+from letterweave.sources.readers import DataFolder, read_edges, read_graph, read_nodes
 from letterweave.sources.schemas import SchemaError
 from letterweave.sources.scratch import Scratch
 from letterweave.sources.tables import read_table, save_table, save_table_once, save_tables
@@ -66,6 +66,13 @@ def test_a_partitioned_table_comes_back_as_it_was(spark, path):
     assert_rows(saved, rows)
 
 
+def test_a_graph_partitioned_by_predicate_is_read_with_a_plain_one(spark, odd_data, path):
+    data = DataFolder(spark, odd_data)
+    save_table(data.triples(), path, partition_by=["p"])
+    graph = read_graph(spark, path, data.path("vocab_triples"))
+    assert_rows(graph.select(*schemas.TRIPLES.names), data.graph())
+
+
 def test_column_roles_rename_a_snapshot_and_further_columns_stay(spark, path):
     stored(spark, path, "'e' id, 'a' `from.id`, 'b' target, 'X' source, 3 pages")
     edges = read_edges(spark, path, {"evt": "id", "source": "from.id", "datasource": "source"})
