@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from difflib import get_close_matches
 from pathlib import Path
@@ -108,6 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--rows", type=int, default=PRINTED_ROWS, help="rows to print")
+    parser.add_argument("--verbose", action="store_true", help="log every table that is written")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that `run` accepts")
 
@@ -157,6 +159,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("letterweave").setLevel(logging.INFO if args.verbose else logging.WARNING)
     spark = build_session(args.master)
     try:
         args.action(spark, args).show(args.rows, truncate=False)

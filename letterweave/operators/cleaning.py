@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ from letterweave.functions import dates
 from letterweave.functions.values import canonical_name, non_empty, split_list
 from letterweave.operators.layers import LAYER, SHORT_LABEL
 
+log = logging.getLogger(__name__)
+
 LIST_COLUMNS = ("occupations", "links", "sources")
 COUNT_COLUMNS = ("out_degree", "in_degree", "num_correspondences")
 NAMES_IN_MESSAGE = 10
@@ -56,12 +59,15 @@ def unlabelled_layers(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges.groupBy(LAYER).agg(F.count("*").alias("n_rows")).join(labels, LAYER, "anti")
 
 
-def require_labels(edges: DataFrame, labels: DataFrame) -> None:
-    """Raise ``UnlabelledLayerError`` if an archive of ``edges`` has no short label."""
-    examples = unlabelled_layers(edges, labels).orderBy(LAYER).take(NAMES_IN_MESSAGE)
-    if examples:
-        names = ", ".join(repr(row[LAYER]) for row in examples)
-        raise UnlabelledLayerError(f"archives without a short label include {names}")
+def report_unlabelled(unlabelled: DataFrame, strict: bool = False) -> None:
+    """Warn about any ``unlabelled_layers``, or with ``strict`` raise ``UnlabelledLayerError``."""
+    examples = [row[LAYER] for row in unlabelled.orderBy(LAYER).take(NAMES_IN_MESSAGE)]
+    if not examples:
+        return
+    message = f"archives without a short label include {', '.join(map(repr, examples))}"
+    if strict:
+        raise UnlabelledLayerError(message)
+    log.warning(message)
 
 
 def normalize_dates(rows: DataFrame, label_missing: bool = False) -> DataFrame:

@@ -17,6 +17,7 @@ from letterweave.functions.dates import DAY, MISSING, year_span
 from letterweave.functions.values import record, total, zero_if_null
 from letterweave.operators.cleaning import add_short_labels
 from letterweave.operators.layers import LAYER, SHORT_LABEL
+from letterweave.operators.network import has_both_endpoints
 from letterweave.operators.node_overlap import layer_sizes
 from letterweave.operators.ranking import number_layers
 from letterweave.operators.reshaping import roll_up
@@ -71,9 +72,8 @@ def edge_completeness(
 
 def completeness_by_fonds(edges: DataFrame, fields: Sequence[str] = EDGE_FIELDS) -> DataFrame:
     """Rows that have each field: per fonds, per archive and in all, as ``level`` tells."""
-    both_ends = F.col("source").isNotNull() & F.col("target").isNotNull()
     counts = {
-        "with_endpoints": F.count_if(both_ends),
+        "with_endpoints": F.count_if(has_both_endpoints()),
         **{f"with_{name}": _count_present(edges, name) for name in fields},
     }
     totals = roll_up(

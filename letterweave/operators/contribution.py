@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import total
 from letterweave.operators.edge_overlap import layers_of_pairs
 from letterweave.operators.layers import LAYER
-from letterweave.operators.network import SENDER, by_endpoint
+from letterweave.operators.network import SENDER, by_endpoint, has_both_endpoints
 from letterweave.sources.scratch import materialize
 
 
@@ -103,10 +103,8 @@ def greedy_source_order(edges: DataFrame) -> DataFrame:
     matrix from which a whole proposed order can be checked and its first mistake corrected, so a
     few passes usually settle all the steps.
     """
-    both_known = F.col("source").isNotNull() & F.col("target").isNotNull()
-    layer_sets = materialize(
-        layers_of_pairs(edges).groupBy("layers").agg(F.count_if(both_known).alias("pairs"))
-    )
+    known_pairs = F.count_if(has_both_endpoints()).alias("pairs")
+    layer_sets = materialize(layers_of_pairs(edges).groupBy("layers").agg(known_pairs))
     order, proposed = None, []
     while proposed != order:
         order = proposed

@@ -15,9 +15,9 @@ from letterweave.conventions import DEFAULT_CONVENTIONS, LIST_SEPARATOR, Convent
 from letterweave.functions.dates import DAY, YEAR, year_span
 from letterweave.functions.values import count_of_distinct, pairs_among, record, split_list, total
 from letterweave.operators.layers import LAYER, pair_layers
-from letterweave.operators.network import with_both_endpoints
+from letterweave.operators.network import has_both_endpoints
 from letterweave.operators.shuffles import gather, lookup
-from letterweave.sources.scratch import materialize
+from letterweave.sources.scratch import materialize, sized
 
 GROUP = ("date", "source", "target")
 SIDE_BY_SIDE = ("evt", "sending_place", "target_place")
@@ -126,7 +126,7 @@ def duplicate_field_agreement(
     Only rows with both endpoints match. Rows are counted per layer twice, once for the whole group
     and once per value; products of the second kind are the matches that agree.
     """
-    dated = with_both_endpoints(edges).where(F.col("date_type") == DAY)
+    dated = edges.where(has_both_endpoints() & (F.col("date_type") == DAY))
     counts = (
         _suspects(dated.select(*GROUP, LAYER, *fields), LAYER)
         .unpivot([*GROUP, LAYER], list(fields), "field", "value")
@@ -155,6 +155,27 @@ def duplicate_field_agreement(
     )
 
 
+def _letter_groups(rows: DataFrame, member: Column) -> DataFrame:
+    """The date type, date and endpoints of each merged letter, with its distinct ``members``.
+
+    Most rows merge with nothing. A hash sets those apart, and only the rest are grouped.
+    """
+    key = ["date_type", *GROUP]
+    matchable = F.col("date_type").eqNullSafe(DAY) & has_both_endpoints()
+    hashed = materialize(
+        rows.withColumn("_key", F.xxhash64(F.when(~matchable, F.col("evt")), *GROUP))
+    )
+    crowded = sized(hashed.groupBy("_key").count().where(F.col("count") > 1).select("_key"))
+    alone, together = (hashed.join(crowded, "_key", how) for how in ("anti", "semi"))
+
+    spans_layers = (F.min(LAYER) != F.max(LAYER)).alias("shared")
+    shared = gather(together.where(matchable), key, spans_layers).where("shared")
+    own_letter = F.when(F.col("shared").isNull(), F.col("evt"))
+    keyed = lookup(together, shared, key, "left").withColumn("own", own_letter)
+    merged = gather(keyed, ["own", *key], F.collect_set(member).alias("members"))
+    return merged.drop("own").union(alone.select(*key, F.array(member)))
+
+
 def merge_duplicate_letters(
     edges: DataFrame,
     fields: Sequence[str] = COMPARED_FIELDS,
@@ -165,25 +186,19 @@ def merge_duplicate_letters(
     Same-day groups with both endpoints are merged if they span several layers; all other rows
     merge only with rows of their own letter. The list elements of ``fields`` are pooled.
     """
-    rows = materialize(edges.select("date_type", *GROUP, "evt", LAYER, *fields))
-    matchable = with_both_endpoints(rows).where(F.col("date_type") == DAY)
-    key = ["date_type", *GROUP]
-    shared = gather(matchable, key, (F.min(LAYER) != F.max(LAYER)).alias("shared")).where("shared")
-    keyed = lookup(rows, shared, key, "left").withColumn(
-        "own", F.when(F.col("shared").isNull(), F.col("evt"))
-    )
     sentinels = conventions.sentinels
-    blanks = F.lit(["", *(sentinels[name] for name in fields if name in sentinels)])
+    blanks = ["", *sorted({sentinels[name] for name in fields if name in sentinels})]
 
     def pooled(name: str) -> Column:
-        elements = split_list(F.array_join(F.col("rows")[name], LIST_SEPARATOR))
-        return F.sort_array(F.array_except(elements, blanks)).alias(f"{name}s")
-
-    distinct_rows = F.collect_set(F.struct("evt", LAYER, *fields)).alias("rows")
-    return gather(keyed, ["own", *key], distinct_rows).select(
-        F.array_min("rows.evt").alias("evt"),
-        *key,
-        *(F.sort_array(F.array_distinct(f"rows.{c}")).alias(f"{c}s") for c in ("evt", LAYER)),
+        elements = split_list(F.array_join(F.col("members")[name], LIST_SEPARATOR))
+        return F.sort_array(F.array_except(elements, F.lit(blanks))).alias(f"{name}s")
+
+    rows = edges.select("date_type", *GROUP, "evt", LAYER, *fields)
+    return _letter_groups(rows, F.struct("evt", LAYER, *fields)).select(
+        F.array_min("members.evt").alias("evt"),
+        "date_type",
+        *GROUP,
+        *(F.sort_array(F.array_distinct(f"members.{c}")).alias(f"{c}s") for c in ("evt", LAYER)),
         *map(pooled, fields),
     )
 
@@ -198,7 +213,7 @@ def mixed_precision_duplicates(edges: DataFrame) -> DataFrame:
     first, last = year_span(F.col("date_type"), F.col("date"))
     span = (LAYER, "source", "target", "first_year", "last_year")
     rows = materialize(
-        with_both_endpoints(edges)
+        edges.where(has_both_endpoints())
         .withColumns({"first_year": first, "last_year": last})
         .where(F.col("first_year") <= F.col("last_year"))
         .groupBy(F.when(F.col("date_type") != DAY, F.col("evt")).alias("evt"), *span)

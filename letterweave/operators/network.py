@@ -26,9 +26,9 @@ def by_endpoint(edges: DataFrame, *columns: Column | str, keep_unknown: bool = F
     return seen if keep_unknown else seen.where(F.col("node").isNotNull())
 
 
-def with_both_endpoints(edges: DataFrame) -> DataFrame:
-    """The rows whose sender and recipient are both known."""
-    return edges.where(F.col("source").isNotNull() & F.col("target").isNotNull())
+def has_both_endpoints() -> Column:
+    """Whether a row's sender and recipient are both known."""
+    return F.col("source").isNotNull() & F.col("target").isNotNull()
 
 
 def multilayer_edges(edges: DataFrame, layer: str = LAYER) -> DataFrame:

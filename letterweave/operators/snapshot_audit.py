@@ -18,6 +18,7 @@ from letterweave.functions.values import (
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import SENDER, by_endpoint
 from letterweave.operators.shuffles import lookup
+from letterweave.sources.scratch import sized
 
 EDGE_RULES = (
     "repeated_edge",
@@ -38,19 +39,19 @@ def edge_violations(edges: DataFrame, nodes: DataFrame, labels: DataFrame) -> Da
     """Each distinct raw edge row with a ``rule`` that it breaks, and how many of its copies do."""
     source, target, copies = F.col("source"), F.col("target"), F.col("_copies")
     rows = edges.groupBy(*edges.columns).agg(F.count("*").alias("_copies"))
-    people = nodes.select("person").distinct()
+    actors = by_endpoint(edges).select(F.col("node").alias("person")).distinct()
+    strangers = sized(actors.join(nodes.select("person").distinct(), "person", "anti"))
     for end in ("source", "target"):
-        known = people.select(F.col("person").alias(end), F.col("person").alias(f"_known_{end}"))
-        rows = lookup(rows, known, [end], "left")
+        unknown = strangers.select(F.col("person").alias(end), F.lit(True).alias(f"_no_{end}"))
+        rows = lookup(rows, unknown, [end], "left")
     listed = labels.select(F.col(LAYER).alias("_listed"))
     rows = rows.join(listed, canonical_name(F.col(LAYER)) == F.col("_listed"), "left")
 
-    all_known = F.equal_null(source, "_known_source") & F.equal_null(target, "_known_target")
     counts = {
         "repeated_edge": copies - 1,
         "missing_endpoint": F.when(source.isNull() | target.isNull(), copies),
         "self_loop": F.when(source == target, copies),
-        "unknown_endpoint": F.when(~all_known, copies),
+        "unknown_endpoint": F.when(F.col("_no_source") | F.col("_no_target"), copies),
         "unlisted_layer": F.when(F.col("_listed").isNull(), copies),
     }
     return _offenders(rows, edges.columns, counts)

@@ -9,6 +9,7 @@ from letterweave.conventions import DEFAULT_CONVENTIONS, Conventions
 from letterweave.operators import cleaning, date_audit
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
+from letterweave.sources.scratch import materialize
 from letterweave.sources.tables import save_table, save_tables
 
 
@@ -21,17 +22,15 @@ def clean_letter_edges(
 ) -> DataFrame:
     """Clean the edge snapshot and save it as ``edges``, beside a table ``unlabelled_layers``.
 
-    With ``strict``, an archive without a short label fails the job before anything is written.
+    With ``strict``, an archive without a short label fails the job before any output is written.
     """
     data = DataFolder(spark, data_dir)
     edges, labels = data.edges(), data.labels()
     layered = cleaning.merge_aliases(edges, conventions=conventions)
-    if strict:
-        cleaning.require_labels(layered, labels)
-    tables = {
-        "edges": cleaning.clean_edges(edges, labels, conventions),
-        "unlabelled_layers": cleaning.unlabelled_layers(layered, labels),
-    }
+    unlabelled = materialize(cleaning.unlabelled_layers(layered, labels))
+    cleaning.report_unlabelled(unlabelled, strict)
+    cleaned = cleaning.clean_edges(edges, labels, conventions)
+    tables = {"edges": cleaned, "unlabelled_layers": unlabelled}
     return save_tables(tables, output or new_work_folder(spark, "clean-edges"))["edges"]
 
 
@@ -56,7 +55,7 @@ def short_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> Da
     data = DataFolder(spark, data_dir)
     edges, labels = data.edges(), data.labels()
     if strict:
-        cleaning.require_labels(edges, labels)
+        cleaning.report_unlabelled(cleaning.unlabelled_layers(edges, labels), strict)
     return cleaning.add_short_labels(edges, labels)
 
 

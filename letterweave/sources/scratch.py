@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from letterweave.sources import folders
 from letterweave.sources.tables import write_parquet
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -36,12 +39,13 @@ class Scratch:
 
     def save(self, rows: DataFrame, **metrics: Column) -> Saved:
         """Write ``rows`` and evaluate the aggregate ``metrics`` in the same pass."""
-        number = next(self._numbers)
-        if not metrics:
-            return Saved(write_parquet(rows, self._path(number)), {}, number)
-        observation = Observation()
-        observed = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
-        return Saved(write_parquet(observed, self._path(number)), observation.get, number)
+        number, observation = next(self._numbers), Observation()
+        if metrics:
+            rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
+        written = write_parquet(rows, self._path(number))
+        measured = observation.get if metrics else {}
+        log.info("wrote %s %s", self._path(number), measured)
+        return Saved(written, measured, number)
 
     def union(self, tables: Sequence[Saved]) -> DataFrame:
         """Tables of one schema as a single scan, however many there are."""

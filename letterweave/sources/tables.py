@@ -7,6 +7,7 @@ overwritten, so this also holds on object stores and while a table is being read
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from letterweave.sources import folders
 
+log = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
 
@@ -42,6 +45,7 @@ def new_version(spark: SparkSession, path: str) -> Iterator[str]:
     folder = f"{path}/versions/{max(taken, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
     folders.touch(spark, f"{folder}/{COMPLETE_MARKER}")
+    log.info("completed %s", folder)
 
 
 def write_parquet(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,6 +70,7 @@ def save_table_once(spark: SparkSession, path: str, build: Callable[[], DataFram
     """Read the table that an earlier run finished at ``path``, or else build and save it."""
     if current_version(spark, path) is None:
         return save_table(build(), path)
+    log.info("reusing %s", path)
     return read_table(spark, path)
 
 

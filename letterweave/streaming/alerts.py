@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from letterweave.functions.dates import DAY
 from letterweave.operators.duplicates import GROUP
 from letterweave.operators.layers import LAYER
-from letterweave.operators.network import by_endpoint, with_both_endpoints
+from letterweave.operators.network import by_endpoint, has_both_endpoints
 from letterweave.operators.shuffles import lookup, spread_join
 from letterweave.sources.schemas import TEXT, schema_of
 from letterweave.sources.scratch import materialize
@@ -20,7 +20,8 @@ ALERTS = schema_of(date=TEXT, source=TEXT, target=TEXT, evt_a=TEXT, evt_b=TEXT)
 
 def _entries(rows: DataFrame) -> DataFrame:
     """What a letter is matched on."""
-    return with_both_endpoints(rows).where(F.col("date_type") == DAY).select(*GROUP, LAYER, "evt")
+    matchable = has_both_endpoints() & (F.col("date_type") == DAY)
+    return rows.where(matchable).select(*GROUP, LAYER, "evt")
 
 
 def _matches(arrived: DataFrame, known: DataFrame) -> DataFrame:

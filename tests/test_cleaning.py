@@ -19,7 +19,7 @@ OWN_CONVENTIONS = Conventions(
 )
 
 
-def test_unlabelled_layers_are_reported_and_in_strict_mode_refused(spark, tmp_path):
+def test_unlabelled_layers_are_reported_and_in_strict_mode_refused(spark, tmp_path, caplog):
     data = write_data_folder(
         tmp_path / "data",
         letter_edges=[letter("1", "a", "b", "X (Word files)"), letter("2", "a", "b", "Y")],
@@ -31,6 +31,7 @@ def test_unlabelled_layers_are_reported_and_in_strict_mode_refused(spark, tmp_pa
     assert not output.exists()
     assert_rows(clean_letter_edges(spark, data, str(output))[["short_sources"]], [("x",), (None,)])
     assert_rows(read_table(spark, str(output), name="unlabelled_layers"), [("Y", 1)])
+    assert "without a short label include 'Y'" in caplog.text
 
 
 def test_a_collection_can_have_its_own_conventions(spark):
