@@ -22,6 +22,7 @@ from letterweave.operators.network import (
     SENDER,
     by_endpoint,
     multilayer_edges,
+    role_weights,
 )
 from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import materialize
@@ -160,11 +161,7 @@ def actors_by_layer_count(
     edges: DataFrame, cohort: Cohort = EVERYBODY, layer: str = LAYER
 ) -> DataFrame:
     """The number of actors per role and number of layers in which they have that role."""
-    circles = (
-        by_endpoint(edges, F.col(layer).alias("layer"))
-        .groupBy(F.col("node").alias("actor"), "type", "layer")
-        .agg(F.count("*").alias("weight"))
-    )
+    circles = role_weights(edges, layer).withColumnRenamed("node", "actor")
     roles = _select(circles, cohort).groupBy("actor", "type")
     return count_by_rank(roles.agg(F.count("*").alias("source_rank")))
 

@@ -1,6 +1,8 @@
 """The multilayer network of actors and its degrees.
 
-Null is not a node, but a letter with one unknown endpoint counts for the known one.
+Null is not a node, but a letter with one unknown endpoint counts for the known one. Analyses that
+need only endpoints and layers also accept the result of ``multilayer_edges`` as their edges, so
+several of them can share that first aggregation.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import sorted_set, total
 from letterweave.operators.layers import LAYER
 from letterweave.operators.ranking import number_rows
-from letterweave.operators.shuffles import lookup
+from letterweave.operators.shuffles import gather, lookup
 
 SENDER = "sender"
 RECEIVER = "receiver"
@@ -31,40 +33,44 @@ def has_both_endpoints() -> Column:
     return F.col("source").isNotNull() & F.col("target").isNotNull()
 
 
+def _rows_behind(edges: DataFrame) -> Column:
+    """How many letter rows each row stands for: one, unless they are already collapsed."""
+    is_collapsed = "weight" in edges.columns and "evt" not in edges.columns
+    return (F.col("weight") if is_collapsed else F.lit(1)).alias("weight")
+
+
 def multilayer_edges(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     """One directed edge per sender, recipient and layer, weighted by its number of rows."""
-    return edges.groupBy("source", "target", layer).agg(F.count("*").alias("weight"))
+    rows = edges.select("source", "target", layer, _rows_behind(edges))
+    return rows.groupBy("source", "target", layer).agg(F.sum("weight").alias("weight"))
+
+
+def role_weights(edges: DataFrame, layer: str = LAYER) -> DataFrame:
+    """The rows, as ``weight``, of each ``node`` per ``type`` of role and ``layer``."""
+    ends = by_endpoint(edges, F.col(layer).alias("layer"), _rows_behind(edges))
+    return ends.groupBy("node", "type", "layer").agg(F.sum("weight").alias("weight"))
+
+
+def _weighted_degrees() -> list[Column]:
+    sent = F.col("type") == SENDER
+    return [
+        total(F.when(sent, F.col("weight"))).alias("weighted_out"),
+        total(F.when(~sent, F.col("weight"))).alias("weighted_in"),
+        F.sum("weight").alias("weighted_degree"),
+    ]
 
 
 def node_profiles(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     """Each node's sorted ``layers``, their number and its weighted degrees."""
-    per_layer = (
-        by_endpoint(edges, layer)
-        .groupBy("node", layer)
-        .agg(F.count_if(F.col("type") == SENDER).alias("sent"), F.count("*").alias("rows"))
-    )
-    return per_layer.groupBy("node").agg(
-        sorted_set(layer).alias("layers"),
-        F.count("*").alias("n_layers"),
-        F.sum("sent").alias("weighted_out"),
-        (F.sum("rows") - F.sum("sent")).alias("weighted_in"),
-        F.sum("rows").alias("weighted_degree"),
-    )
+    layers = sorted_set("layer").alias("layers")
+    profiles = gather(role_weights(edges, layer), ["node"], layers, *_weighted_degrees())
+    return profiles.withColumn("n_layers", F.array_size("layers").cast("bigint"))
 
 
 def node_degrees(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     """Each node's weighted degrees, which count rows, and its ``degree``, which counts edges."""
-    sent = F.col("type") == SENDER
-    return (
-        by_endpoint(multilayer_edges(edges, layer), "weight")
-        .groupBy("node")
-        .agg(
-            total(F.when(sent, F.col("weight"))).alias("weighted_out"),
-            total(F.when(~sent, F.col("weight"))).alias("weighted_in"),
-            F.sum("weight").alias("weighted_degree"),
-            F.count("*").alias("degree"),
-        )
-    )
+    ends = by_endpoint(multilayer_edges(edges, layer), "weight")
+    return ends.groupBy("node").agg(*_weighted_degrees(), F.count("*").alias("degree"))
 
 
 def multi_layer_nodes(edges: DataFrame, layer: str = LAYER) -> DataFrame:
@@ -125,7 +131,7 @@ def degree_distribution(
 
 def high_degree_nodes(edges: DataFrame, high_degree: int = HIGH_DEGREE) -> DataFrame:
     """All nodes with a weighted degree of at least ``high_degree``, numbered from the busiest."""
-    degrees = by_endpoint(edges).groupBy("node").agg(F.count("*").alias("weighted_degree"))
+    degrees = by_endpoint(edges, _rows_behind(edges)).groupBy("node").agg(*_weighted_degrees())
     return rank_by_degree(degrees.where(F.col("weighted_degree") >= high_degree))
 
 

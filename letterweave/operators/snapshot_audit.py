@@ -35,12 +35,22 @@ def _offenders(rows: DataFrame, columns: Sequence[str], counts: Mapping[str, Col
     return rows.select(F.inline(F.array(*entries)), *columns).where(F.col("violations") > 0)
 
 
+def _unknown_actors(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``person`` that is an endpoint but has no node row."""
+    return (
+        nodes.select("person", F.lit(True).alias("has_row"))
+        .union(by_endpoint(edges).select("node", F.lit(False)))
+        .groupBy("person")
+        .agg(F.bool_or("has_row").alias("has_row"))
+        .where(~F.col("has_row"))
+    )
+
+
 def edge_violations(edges: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Each distinct raw edge row with a ``rule`` that it breaks, and how many of its copies do."""
     source, target, copies = F.col("source"), F.col("target"), F.col("_copies")
     rows = edges.groupBy(*edges.columns).agg(F.count("*").alias("_copies"))
-    actors = by_endpoint(edges).select(F.col("node").alias("person")).distinct()
-    strangers = sized(actors.join(nodes.select("person").distinct(), "person", "anti"))
+    strangers = sized(_unknown_actors(edges, nodes))
     for end in ("source", "target"):
         unknown = strangers.select(F.col("person").alias(end), F.lit(True).alias(f"_no_{end}"))
         rows = lookup(rows, unknown, [end], "left")

@@ -24,7 +24,7 @@ from letterweave.operators import (
     node_overlap,
     snapshot_audit,
 )
-from letterweave.operators.layers import SHORT_LABEL, layer_order
+from letterweave.operators.layers import LAYER, SHORT_LABEL, layer_order
 from letterweave.sources.readers import Roles, read_edges, read_labels, read_nodes
 from letterweave.sources.tables import (
     new_version,
@@ -109,6 +109,8 @@ def quality_report(
     }
     with new_version(spark, output) as folder:
         tables = _write_all(spark, cleaned, folder)
+        collapse = partial(network.multilayer_edges, tables["edges"])
+        tables |= _write_all(spark, {"multilayer_edges": collapse}, folder)
         tables |= _write_all(spark, _analyses(tables, labels, conventions), folder)
         tables |= _write_all(spark, _digests(tables), folder)
     return tables["headline"]
@@ -123,25 +125,26 @@ def _write_all(spark: SparkSession, recipes: Recipes, folder: str) -> dict[str,
     return {name: finished.result() for name, finished in writes.items()}
 
 
-def _analyses(cleaned: Tables, labels: DataFrame, conventions: Conventions) -> Recipes:
-    """The tables that are computed from the cleaned snapshots."""
-    edges, nodes = cleaned["edges"], cleaned["nodes"]
-    labelled = edges.withColumn(SHORT_LABEL, F.coalesce(SHORT_LABEL, "datasource"))
+def _analyses(tables: Tables, labels: DataFrame, conventions: Conventions) -> Recipes:
+    """The tables that are computed from the cleaned snapshots and the collapsed edges."""
+    edges, nodes, links = tables["edges"], tables["nodes"], tables["multilayer_edges"]
+    labelled = edges.withColumn(SHORT_LABEL, F.coalesce(SHORT_LABEL, LAYER))
+    labelled_links = cleaning.add_short_labels(links, labels, or_own_name=True)
     node_fields = (*completeness.NODE_FIELDS, *conventions.authorities)
     return {
-        "cumulative_growth": lambda: growth.cumulative_growth(edges, growth.MULTI_LAYER),
-        "growth_both_roles": lambda: growth.neighbourhood_growth(edges, growth.MULTI_LAYER),
-        "node_degrees": lambda: network.node_degrees(edges),
-        "degree_distribution": lambda: network.degree_distribution(edges),
-        "multi_layer_nodes": lambda: network.multi_layer_nodes(edges),
-        "multi_layer_summary": lambda: network.multi_layer_summary(edges),
+        "cumulative_growth": lambda: growth.cumulative_growth(links, growth.MULTI_LAYER),
+        "growth_both_roles": lambda: growth.neighbourhood_growth(links, growth.MULTI_LAYER),
+        "node_degrees": lambda: network.node_degrees(links),
+        "degree_distribution": lambda: network.degree_distribution(links),
+        "multi_layer_nodes": lambda: network.multi_layer_nodes(links),
+        "multi_layer_summary": lambda: network.multi_layer_summary(links),
         "duplicate_candidates_day": lambda: duplicates.duplicate_candidates(
             edges, DAY, duplicates.SIDE_BY_SIDE
         ),
         "duplicate_candidates_year": lambda: duplicates.duplicate_candidates(edges, YEAR),
         "duplicate_source_pairs": lambda: duplicates.duplicate_source_pairs(edges),
         "layer_order": lambda: layer_order(labelled),
-        "shared_pairs": lambda: edge_overlap.shared_pairs(labelled, SHORT_LABEL),
+        "shared_pairs": lambda: edge_overlap.shared_pairs(labelled_links, SHORT_LABEL),
         "shared_letters": lambda: edge_overlap.shared_letters(labelled, SHORT_LABEL),
         "layer_flow_matrix": lambda: node_overlap.layer_flow_matrix(nodes, labels),
         "source_summary": lambda: completeness.source_summary(edges, nodes, labels),

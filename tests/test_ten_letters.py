@@ -170,3 +170,11 @@ def test_any_column_can_be_the_layer(edges):
         duplicates.duplicate_candidates,
     ):
         assert_rows(analysis(renamed, layer="shelf"), analysis(edges))
+
+
+def test_collapsed_edges_stand_for_their_rows_but_a_letters_own_weight_does_not(edges):
+    collapsed, weighed = network.multilayer_edges(edges), edges.withColumn("weight", F.lit(20))
+    for analysis in (network.node_degrees, network.node_profiles):
+        expected = analysis(edges).collect()
+        assert_rows(analysis(collapsed), expected)
+        assert_rows(analysis(weighed), expected)
