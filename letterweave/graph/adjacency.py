@@ -14,7 +14,9 @@ from letterweave.sources.scratch import Scratch, cached
 
 SHARD_ARCS = 500_000
 MAX_HUBS = 100_000
-PARTITION_ARCS = (100_000, 4_000_000)
+MIN_PARTITION_ARCS = 30_000
+# With fewer arcs, broadcasting a value for every vertex is quicker than a partitioned join.
+SMALL_GRAPH_ARCS = 250_000
 
 
 def _with_shard_counts(rows: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -27,14 +29,21 @@ class Adjacency:
 
     arcs: DataFrame
     hubs: DataFrame | None
+    n_arcs: int
 
-    def send(self, state: DataFrame) -> DataFrame:
-        """Join rows keyed by ``id`` to the arcs that leave it. Only ``state`` is shuffled."""
-        if self.hubs is None:
-            return self.arcs.join(state, "id")
-        every_shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1))
-        copies = _with_shard_counts(state, self.hubs).withColumn("shard", every_shard)
-        return self.arcs.join(copies, ["id", "shard"]).drop("shard", "shards")
+    def send(self, state: DataFrame, dense: bool = False) -> DataFrame:
+        """Join rows keyed by ``id`` to the arcs that leave it. Only ``state`` is shuffled.
+
+        A ``dense`` state covers most vertices, and so is not worth broadcasting.
+        """
+        keys = ["id"]
+        if self.hubs is not None:
+            keys.append("shard")
+            every_shard = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("shards") - 1))
+            state = _with_shard_counts(state, self.hubs).withColumn("shard", every_shard)
+        if dense and self.n_arcs > SMALL_GRAPH_ARCS:
+            state = state.hint("merge")
+        return self.arcs.join(state, keys)
 
 
 @contextmanager
@@ -57,9 +66,10 @@ def adjacency_of(arcs: DataFrame, n_arcs: int) -> Iterator[Adjacency]:
         salt = F.pmod("dst", "shards")
         arcs = _with_shard_counts(arcs, hubs).withColumn("shard", salt).drop("shards")
 
-    most, fewest = (math.ceil(n_arcs / size) for size in PARTITION_ARCS)
-    partitions = max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+    # With the session's number of partitions, a state that was just aggregated is already in place.
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(most, 1 + n_arcs // MIN_PARTITION_ARCS)
     with cached(arcs.repartition(partitions, *keys).sortWithinPartitions(*keys)) as laid_out:
         # Spark only plans with the partitioning of a cache that is already filled.
         laid_out.write.format("noop").mode("append").save()
-        yield Adjacency(laid_out, hubs)
+        yield Adjacency(laid_out, hubs, n_arcs)

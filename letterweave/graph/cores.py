@@ -35,7 +35,7 @@ def _h_index(heard: DataFrame) -> DataFrame:
 
 
 def _heard_by_all(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    return adjacency.send(state).select(F.col("dst").alias("id"), "core")
+    return adjacency.send(state, dense=True).select(F.col("dst").alias("id"), "core")
 
 
 def _heard_by_affected(adjacency: Adjacency, state: DataFrame) -> DataFrame:

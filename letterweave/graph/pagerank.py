@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from letterweave.functions.values import zero_if_null
 from letterweave.graph.adjacency import Adjacency, adjacency_of
-from letterweave.graph.links import Network, build_network
-from letterweave.operators.shuffles import lookup
-from letterweave.sources.scratch import Scratch
+from letterweave.graph.links import Network, build_network, with_end_values
+from letterweave.sources.scratch import Scratch, sized
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -24,20 +23,28 @@ CYCLE_CONTRACTION = 0.3
 
 
 def _transitions(network: Network, damping: float) -> DataFrame:
-    """The arcs with the ``share`` of their start's rank that they carry."""
-    sent = network.links.groupBy("src").agg(F.sum("weight").alias("sent"))
-    share = (damping * F.col("weight") / F.col("sent")).alias("share")
-    return lookup(network.links, sent, ["src"]).select("src", "dst", share)
+    """The arcs, with the ``share`` of rank that they carry and whether it flows ``onward``."""
+    sent = network.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("sent"))
+    return with_end_values(network.links, sized(sent), "src", "dst").select(
+        "src",
+        "dst",
+        (damping * F.col("weight") / F.col("src_sent")).alias("share"),
+        F.col("dst_sent").isNotNull().alias("onward"),
+    )
 
 
 def _flow(
     adjacency: Adjacency, ranks: DataFrame, steps: int, jumps: DataFrame | None = None
 ) -> DataFrame:
-    """Pass ``(id, rank)`` along the arcs several times in one plan, adding ``jumps`` each time."""
+    """Pass ``(id, rank)`` along the arcs several times in one plan, adding ``jumps`` each time.
+
+    What reaches an actor who sends nothing matters only in the last step.
+    """
     message = F.col("dst").alias("id"), (F.col("share") * F.col("rank")).alias("rank")
     received = F.sum("rank").alias("rank")
-    for _ in range(steps):
-        inflow = adjacency.send(ranks).select(*message)
+    for steps_left in reversed(range(steps)):
+        arcs = adjacency.send(ranks, dense=True)
+        inflow = (arcs.where("onward") if steps_left else arcs).select(*message)
         ranks = (inflow if jumps is None else inflow.union(jumps)).groupBy("id").agg(received)
     return ranks
 

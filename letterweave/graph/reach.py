@@ -28,7 +28,7 @@ def approx_two_hop_growth(edges: DataFrame, precision: int = PRECISION) -> DataF
     others = F.hll_sketch_estimate(F.hll_union_agg("circle")) - 1
     with adjacency_of(arcs, 2 * network.n_links) as adjacency:
         reached = scratch.save(
-            adjacency.send(circles)
+            adjacency.send(circles, dense=True)
             .groupBy(F.col("dst").alias("id"))
             .agg(F.count("*").alias("degree"), F.greatest(others, F.count("*")).alias("reach"))
         )

@@ -49,8 +49,9 @@ def edges(spark):
 
 @pytest.fixture
 def sharded_hubs(monkeypatch):
-    """Treat every vertex with more than a few arcs as a hub."""
+    """Treat the graph as a large one, and every vertex with more than a few arcs as a hub."""
     monkeypatch.setattr(adjacency, "SHARD_ARCS", 5)
+    monkeypatch.setattr(adjacency, "SMALL_GRAPH_ARCS", 0)
 
 
 def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
