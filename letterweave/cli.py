@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--rows", type=int, default=PRINTED_ROWS, help="rows to print")
-    parser.add_argument("--verbose", action="store_true", help="log every table that is written")
+    parser.add_argument("--verbose", action="store_true", help="log each step as it finishes")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs that `run` accepts")
 
