@@ -24,6 +24,10 @@ SIDE_BY_SIDE = ("evt", "sending_place", "target_place")
 COMPARED_FIELDS = ("sending_place", "target_place", "language")
 
 
+def _plural(name: str) -> str:
+    return name if name.endswith("s") else f"{name}s"
+
+
 def _suspects(rows: DataFrame, layer: str, within_layer: bool = False) -> DataFrame:
     """The rows in groups of several layers, or with ``within_layer`` of several rows.
 
@@ -55,7 +59,7 @@ def duplicate_candidates(
 
     def per_row(name: str) -> Column:
         copies = F.transform("members", lambda m: F.array_repeat(m[name], m["count"].cast("int")))
-        return F.flatten(copies).alias(f"{name}s")
+        return F.flatten(copies).alias(_plural(name))
 
     groups = gather(variants, GROUP, F.sum("count").alias("n_rows"), members).select(
         *GROUP,
@@ -191,7 +195,7 @@ def merge_duplicate_letters(
 
     def pooled(name: str) -> Column:
         elements = split_list(F.array_join(F.col("members")[name], LIST_SEPARATOR))
-        return F.sort_array(F.array_except(elements, F.lit(blanks))).alias(f"{name}s")
+        return F.sort_array(F.array_except(elements, F.lit(blanks))).alias(_plural(name))
 
     rows = edges.select("date_type", *GROUP, "evt", LAYER, *fields)
     return _letter_groups(rows, F.struct("evt", LAYER, *fields)).select(

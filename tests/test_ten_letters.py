@@ -92,6 +92,11 @@ def test_duplicate_candidates(edges):
     )
 
 
+def test_compared_columns_are_named_in_the_plural(edges):
+    compared = duplicates.duplicate_candidates(edges, compare=["evt", "fonds"])
+    assert compared.columns[-3:] == ["datasources", "evts", "fonds"]
+
+
 def test_duplicate_pairs(edges):
     assert_rows(
         duplicates.duplicate_source_pairs(edges, [DAY]),
