@@ -7,7 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from letterweave.sources.scratch import Saved
+
 BLOCK_ROWS = 1_000
+SALT_ROWS = 200_000
+MAX_HOT_KEYS = 100_000
 
 
 def gather(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -32,6 +36,43 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: Saved,
+    keys: Sequence[str],
+    frequency: str | None = None,
+    spread: Sequence[str] | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """``lookup`` in a written table, safe under hot keys without adaptive execution.
+
+    A small table is broadcast. Otherwise the rows of a frequent key are salted by a hash of their
+    ``spread`` columns, so that a task gets about ``SALT_ROWS`` of them. The table's column
+    ``frequency`` tells how many rows a key has; without it, they are counted. Only the
+    ``MAX_HOT_KEYS`` most frequent keys are broadcast; no other can hold a large share of the rows.
+    """
+    if table.is_small:
+        return lookup(rows, table.for_join(), keys, how)
+    key = F.xxhash64(*keys).alias("_key")
+    counted, weight = (rows, F.lit(1)) if frequency is None else (table.rows, F.col(frequency))
+    hot = F.broadcast(
+        counted.groupBy(key)
+        .agg(F.ceil(F.sum(weight) / SALT_ROWS).alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_key")
+        .limit(MAX_HOT_KEYS)
+    )
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(hot, F.xxhash64(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+
+    salted = with_salt(rows, F.pmod(F.xxhash64(*(spread or rows.columns)), salts))
+    copied = with_salt(table.rows, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_partitioned(spark: SparkSession, path: str) -> bool:
     """Whether a table is split into ``column=value`` folders."""
     file_system, pattern = locate(spark, f"{path}/*=*")

@@ -7,15 +7,21 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from letterweave.sources import folders
 from letterweave.sources.tables import write_parquet
 
 log = logging.getLogger(__name__)
 
+BROADCAST_ROWS = 500_000
+BROADCAST_FILE_BYTES = 16 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -23,7 +29,29 @@ class Saved:
 
     rows: DataFrame
     metrics: dict[str, Any]
-    number: int
+    path: str
+
+    @property
+    def count(self) -> int:
+        return self.metrics["count"]
+
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether its measured rows and bytes permit a broadcast, unless the session bans those."""
+        spark = self.rows.sparkSession
+        return (
+            not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+            and self.count <= BROADCAST_ROWS
+            and folders.size(spark, self.path) <= BROADCAST_FILE_BYTES
+        )
+
+    def reshaped(self, rows: DataFrame) -> Saved:
+        """Stand in for ``rows``, which derive from this table and are no more and no wider."""
+        return Saved(rows, self.metrics, self.path)
+
+    def for_join(self) -> DataFrame:
+        """The rows, to be broadcast while they are small and shuffled beyond that."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 class Scratch:
@@ -36,30 +64,59 @@ class Scratch:
         self._spark = spark
         self._folder = folders.new_work_folder(spark, purpose)
         self._numbers = itertools.count()
+        self._written: set[str] = set()
 
     def save(self, rows: DataFrame, **metrics: Column) -> Saved:
-        """Write ``rows`` and evaluate the aggregate ``metrics`` in the same pass."""
-        number, observation = next(self._numbers), Observation()
-        if metrics:
-            rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
-        written = write_parquet(rows, self._path(number))
-        measured = observation.get if metrics else {}
-        log.info("wrote %s %s", self._path(number), measured)
-        return Saved(written, measured, number)
+        """Write and count ``rows``, and evaluate the aggregate ``metrics`` in the same pass.
+
+        The written table replaces the shuffle files that led to it, so Spark may free them at once.
+        """
+        path, observation = f"{self._folder}/table-{next(self._numbers)}", Observation()
+        metrics = {"count": F.count("*"), **metrics}
+        rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
+        with setting(self._spark, SHUFFLE_CLEANUP, "true"):
+            written = write_parquet(rows, path)
+        self._written.add(path)
+        log.info("wrote %s %s", path, observation.get)
+        return Saved(written, observation.get, path)
 
     def union(self, tables: Sequence[Saved]) -> DataFrame:
         """Tables of one schema as a single scan, however many there are."""
         reader = self._spark.read.schema(tables[0].rows.schema)
-        return reader.parquet(*(self._path(table.number) for table in tables))
+        return reader.parquet(*(table.path for table in tables))
 
     def discard(self, *tables: Saved) -> None:
         """Remove tables that ``save`` wrote and that nothing reads any more."""
-        for table in tables:
-            file_system, location = folders.locate(self._spark, self._path(table.number))
+        self._remove({table.path for table in tables})
+
+    def keep_only(self, *tables: Saved) -> None:
+        """Remove all other tables that ``save`` wrote."""
+        self._remove(self._written - {table.path for table in tables})
+
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write the computation's result and remove the tables that led to it."""
+        saved = self.save(result)
+        self.keep_only(saved)
+        return saved.rows
+
+    def _remove(self, paths: set[str]) -> None:
+        for path in paths & self._written:
+            file_system, location = folders.locate(self._spark, path)
             file_system.delete(location, True)
+            self._written.remove(path)
+
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/table-{number}"
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting a value for the length of the block, unless the user has set it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
