@@ -120,8 +120,8 @@ def broker_betweenness(edges: DataFrame, pairs: int = PAIRS) -> DataFrame:
         return profiles.withColumn("betweenness", F.lit(0.0))
 
     scratch = Scratch(edges.sparkSession, "betweenness")
-    degree = scratch.save(degrees(network.links)).rows
-    starts = _random_pairs(network, pairs).join(degree, "id", "left").withColumns(
+    degree = scratch.save(degrees(network.links))
+    starts = _random_pairs(network, pairs).join(degree.rows, "id", "left").withColumns(
         {
             "paths": F.lit(1.0),
             "depth": F.lit(0),

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.functions.values import sorted_set, total
-from letterweave.graph.contraction import final_labels, name_groups, relabel
-from letterweave.graph.links import Network, both_ways, build_network, with_end_values
+from letterweave.functions.values import sorted_set
+from letterweave.graph.contraction import final_labels, name_groups
+from letterweave.graph.links import Network, both_ways, build_network, undirected, with_end_values
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import by_endpoint
-from letterweave.sources.scratch import Scratch
+from letterweave.sources.scratch import Saved, Scratch
 
-MIN_MODULARITY_GAIN = 0.001
 
-
-def _picks(links: DataFrame, volumes: DataFrame, total_weight: int) -> DataFrame:
+def _picks(links: DataFrame, volumes: Saved, total_weight: int) -> DataFrame:
     """For each group ``src``, the neighbour ``dst`` with which it gains the most modularity."""
     by_chance = F.col("src_volume").cast("double") * F.col("dst_volume") / (2 * total_weight)
     src_is_heavier = F.col("src_volume") > F.col("dst_volume")
@@ -35,7 +33,7 @@ def _picks(links: DataFrame, volumes: DataFrame, total_weight: int) -> DataFrame
 
 
 def _moves(picks: DataFrame, volumes: DataFrame) -> DataFrame:
-    """Each group's ``label`` and ``volume``: it joins its pick unless it is picked itself.
+    """Each picking group's ``label`` and ``volume``: it joins its pick unless it is picked itself.
 
     Of two groups that pick each other, the heavier one's pick is void. Merges are thus stars
     around a group that stays, and chains of picks cannot glue distant groups together.
@@ -43,38 +41,41 @@ def _moves(picks: DataFrame, volumes: DataFrame) -> DataFrame:
     answered = picks.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "heavier")
     standing = picks.join(answered.where(F.col("src") == F.col("heavier")), ["src", "dst"], "anti")
     movers = standing.join(standing.select(F.col("dst").alias("src")).distinct(), "src", "anti")
-    return volumes.join(movers.withColumnRenamed("src", "id"), "id", "left").select(
+    unfinished = volumes.join(picks.withColumnRenamed("src", "id"), "id", "semi")
+    return unfinished.join(movers.withColumnRenamed("src", "id"), "id", "left").select(
         "id", F.coalesce("dst", "id").alias("label"), "volume"
     )
 
 
+def _contract(links: DataFrame, moves: Saved) -> DataFrame:
+    """The summed links between the merged groups. Groups without a move are left out."""
+    moved = with_end_values(links, moves, "src", "dst").select("src_label", "dst_label", "weight")
+    between = moved.toDF("src", "dst", "weight").where(F.col("src") != F.col("dst"))
+    return undirected(between).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
 def label_communities(network: Network) -> DataFrame:
     """The vertices with the ``label`` of their community.
 
     Starting from single actors, all groups choose a partner at once and the graph is contracted,
-    until all their choices together would hardly raise modularity.
+    until no merge raises modularity. Gains add up, so a group that gains with no neighbour cannot
+    gain with any union of them either; it is finished and leaves the graph.
     """
     scratch = Scratch(network.links.sparkSession, "communities")
     links = network.links
     members = both_ways(links, "weight").toDF("label", "id", "volume")
-    passes, spent = [], []
+    passes = []
     while network.n_links:
         summed = members.groupBy(F.col("label").alias("id")).agg(F.sum("volume").alias("volume"))
         volumes = scratch.save(summed)
-        picks = scratch.save(_picks(links, volumes.rows, network.total_weight), gain=total("gain"))
-        spent += [volumes, picks]
-        if picks.metrics["gain"] / network.total_weight < MIN_MODULARITY_GAIN:
+        picks = scratch.save(_picks(links, volumes, network.total_weight))
+        if not picks.count:
             break
-        moves = scratch.save(_moves(picks.rows, volumes.rows))
-        passes.append(moves.rows.select("id", "label"))
-        between = relabel(links, passes[-1]).where(F.col("src") != F.col("dst"))
-        joined = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        contracted = scratch.save(joined)
-        links, members = contracted.rows, moves.rows
-        spent += [moves, contracted]
-    labelled = scratch.save(final_labels(network.vertices, passes))
-    scratch.discard(*spent)
-    return labelled.rows
+        passes.append(scratch.save(_moves(picks.rows, volumes.rows)))
+        contracted = scratch.save(_contract(links, passes[-1]))
+        scratch.keep_only(contracted, *passes)
+        links, members = contracted.rows, passes[-1].rows
+    return scratch.finish(final_labels(network.vertices, passes))
 
 
 def correspondence_communities(edges: DataFrame) -> DataFrame:

@@ -8,45 +8,50 @@ from pyspark.sql import functions as F
 from letterweave.graph.contraction import final_labels, name_groups, relabel
 from letterweave.graph.links import Network, both_ways, build_network
 from letterweave.operators.layers import LAYER
-from letterweave.operators.shuffles import lookup
-from letterweave.sources.scratch import Scratch, materialize, sized
+from letterweave.operators.shuffles import lookup, salted_lookup
+from letterweave.sources.scratch import Saved, Scratch, materialize, sized
 
 
-def _moves(pointers: DataFrame) -> DataFrame:
+def _moves(pointers: Saved) -> DataFrame:
     """Label each vertex with the smaller of the vertices three and four pointers ahead of it.
 
     Pointers to the best neighbour always end in two vertices that point at each other, and nearly
-    always within three steps, so whole trees get one label.
+    always within three steps, so whole trees get one label. Walks grow at their start, so no more
+    of them meet in a join than a vertex has neighbours.
     """
-    walk = pointers
+    walks = pointers.rows.select("id", "degree", "id", "ahead")
     for _ in range(3):
-        walk = walk.join(pointers.toDF("ahead", "next"), "ahead").select(
-            "id", F.col("ahead").alias("behind"), F.col("next").alias("ahead")
-        )
-    return walk.select("id", F.least("behind", "ahead").alias("label"))
+        rest = pointers.reshaped(walks.toDF("ahead", "followers", "last_but_one", "last"))
+        longer = salted_lookup(pointers.rows, rest, ["ahead"], "followers", spread=["id"])
+        walks = longer.select("id", "degree", "last_but_one", "last")
+    return walks.select("id", "degree", F.least("last_but_one", "last").alias("label"))
 
 
-def label_components(network: Network) -> DataFrame:
-    """The vertices with a ``label`` that is equal exactly within a connected component.
+def component_labels(vertices: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
+    """The vertices (id, ...) with a ``label`` that is equal exactly within a connected component.
 
     In each pass every vertex points at its first neighbour in a fresh pseudo-random order, and the
-    trees that form are merged. The graph shrinks by a constant factor whatever its diameter.
+    trees that form are merged. The graph shrinks by a constant factor whatever its diameter. The
+    result reads tables in ``scratch``.
     """
-    scratch = Scratch(network.links.sparkSession, "components")
-    links, remaining = network.links.select("src", "dst"), network.n_links
-    passes, spent = [], []
-    while remaining:
+    is_link = F.col("src") != F.col("dst")
+    links, passes, spent = links.select("src", "dst").where(is_link), [], []
+    while True:
         best = F.min_by("dst", F.xxhash64(F.lit(len(passes)), "dst")).alias("ahead")
-        pointers = scratch.save(both_ways(links).groupBy(F.col("src").alias("id")).agg(best))
-        moves = scratch.save(_moves(pointers.rows))
-        between = relabel(links, moves.rows).where(F.col("src") != F.col("dst")).distinct()
-        contracted = scratch.save(between, count=F.count("*"))
-        links, remaining = contracted.rows, contracted.metrics["count"]
-        passes.append(moves.rows)
-        spent += [pointers, moves, contracted]
-    labelled = scratch.save(final_labels(network.vertices, passes))
-    scratch.discard(*spent)
-    return labelled.rows
+        around = both_ways(links).groupBy(F.col("src").alias("id"))
+        pointers = scratch.save(around.agg(best, F.count("*").alias("degree")))
+        passes.append(scratch.save(_moves(pointers)))
+        contracted = scratch.save(relabel(links, passes[-1]).where(is_link).distinct())
+        scratch.discard(pointers, *spent)
+        if not contracted.count:
+            return final_labels(vertices, passes)
+        links, spent = contracted.rows, [contracted]
+
+
+def label_components(network: Network) -> DataFrame:
+    """The network's vertices with the ``label`` of their connected component."""
+    scratch = Scratch(network.links.sparkSession, "components")
+    return scratch.finish(component_labels(network.vertices, network.links, scratch))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,22 +12,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.graph.links import undirected, with_end_values
-from letterweave.sources.scratch import sized
+from letterweave.operators.shuffles import salted_lookup
+from letterweave.sources.scratch import Saved, Scratch
 
 
-def relabel(links: DataFrame, moves: DataFrame) -> DataFrame:
+def relabel(links: DataFrame, moves: Saved) -> DataFrame:
     """The undirected links between merged vertices, repeats and self-loops included."""
     ends = {end: F.coalesce(f"{end}_label", end) for end in ("src", "dst")}
     moved = with_end_values(links, moves, *ends).withColumns(ends)
     return undirected(moved).select(*links.columns)
 
 
-def _then(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("label", "next"), "label", "left")
-    return followed.withColumn("label", F.coalesce("next", "label")).select(*earlier.columns)
+def _then(earlier: Saved, later: Saved) -> Saved:
+    onward = later.reshaped(later.rows.select("id", "label").toDF("label", "next"))
+    followed = salted_lookup(earlier.rows, onward, ["label"], spread=["id"], how="left")
+    return earlier.reshaped(followed.select("id", F.coalesce("next", "label").alias("label")))
 
 
-def final_labels(vertices: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+def final_labels(vertices: DataFrame, passes: Sequence[Saved]) -> DataFrame:
     """Add each vertex's ``label`` after all passes of moves.
 
     Each pass must list every vertex that a later pass moves. They are composed from the last and
@@ -38,17 +40,19 @@ def final_labels(vertices: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
     moves = passes[-1]
     for earlier in reversed(passes[:-1]):
         moves = _then(earlier, moves)
-    return vertices.join(moves, "id", "left").withColumn("label", F.coalesce("label", "id"))
+    moved = vertices.join(moves.for_join().select("id", "label"), "id", "left")
+    return moved.withColumn("label", F.coalesce("label", "id"))
 
 
 def name_groups(labelled: DataFrame, name: str, details: DataFrame | None = None) -> DataFrame:
     """Add each vertex's group under ``name``, as its first node, and ``<name>_size``.
 
-    ``details`` has further columns to add, in one row per ``label``.
+    ``details`` has further columns to add, in one row per ``label``. A giant group is salted.
     """
     groups = labelled.groupBy("label").agg(
         F.min("node").alias(name), F.count("*").alias(f"{name}_size")
     )
     if details is not None:
         groups = groups.join(details, "label")
-    return labelled.join(sized(groups), "label")
+    saved = Scratch(labelled.sparkSession, "groups").save(groups)
+    return salted_lookup(labelled, saved, ["label"], f"{name}_size", spread=["id"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import total
 from letterweave.operators.layers import LAYER
 from letterweave.operators.network import by_endpoint
+from letterweave.operators.shuffles import salted_lookup
 from letterweave.sources.scratch import Saved, Scratch
 
 
@@ -50,7 +51,6 @@ def _number_vertices(
     while True:
         vertices = scratch.save(
             names.withColumn("id", vertex_id("node")).withColumn("collides", is_shared),
-            count=F.count("*"),
             collisions=F.collect_set(F.when(F.col("collides"), F.col("id"))),
         )
         if not vertices.metrics["collisions"]:
@@ -83,14 +83,13 @@ def build_network(
         rows = undirected(rows).where(F.col("src") != F.col("dst"))
     links = scratch.save(
         rows.groupBy("src", "dst").agg(F.count("*").alias("weight")),
-        count=F.count("*"),
         weight=total("weight"),
     )
     return Network(
         vertices=vertices.rows.select("id", "scope", "node"),
         links=links.rows,
-        n_vertices=vertices.metrics["count"],
-        n_links=links.metrics["count"],
+        n_vertices=vertices.count,
+        n_links=links.count,
         total_weight=links.metrics["weight"],
     )
 
@@ -110,9 +109,14 @@ def degrees(links: DataFrame) -> DataFrame:
     return both_ways(links).groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
 
 
-def with_end_values(links: DataFrame, values: DataFrame, *ends: str) -> DataFrame:
-    """Add the columns of a written per-``id`` table for each end, prefixed with the end's name."""
+def with_end_values(links: DataFrame, values: Saved, *ends: str) -> DataFrame:
+    """Add the columns of a written per-``id`` table for each end, prefixed with the end's name.
+
+    The links of a hub are salted.
+    """
+    columns = values.rows.columns
     for end in ends:
-        names = (end if name == "id" else f"{end}_{name}" for name in values.columns)
-        links = links.join(values.toDF(*names), end, "left")
+        renamed = values.rows.toDF(*(end if name == "id" else f"{end}_{name}" for name in columns))
+        degree = f"{end}_degree" if "degree" in columns else None
+        links = salted_lookup(links, values.reshaped(renamed), [end], degree, how="left")
     return links

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import zero_if_null
 from letterweave.graph.adjacency import Adjacency, adjacency_of
 from letterweave.graph.links import Network, build_network, with_end_values
-from letterweave.sources.scratch import Scratch, sized
+from letterweave.sources.scratch import Scratch
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -25,7 +25,8 @@ CYCLE_CONTRACTION = 0.3
 def _transitions(network: Network, damping: float) -> DataFrame:
     """The arcs, with the ``share`` of rank that they carry and whether it flows ``onward``."""
     sent = network.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("sent"))
-    return with_end_values(network.links, sized(sent), "src", "dst").select(
+    totals = Scratch(sent.sparkSession, "senders").save(sent)
+    return with_end_values(network.links, totals, "src", "dst").select(
         "src",
         "dst",
         (damping * F.col("weight") / F.col("src_sent")).alias("share"),

@@ -63,7 +63,7 @@ def similar_actor_pairs(
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     network = build_network(edges)
     scratch = Scratch(edges.sparkSession, "similarity")
-    degree = scratch.save(degrees(network.links)).rows
+    degree = scratch.save(degrees(network.links))
     arcs = both_ways(network.links)
     eligible = with_end_values(arcs, degree, "src").where(F.col("src_degree") >= min_neighbours)
     rarest = scratch.save(_rarest_neighbours(with_end_values(eligible, degree, "dst"), threshold))
@@ -77,7 +77,8 @@ def similar_actor_pairs(
         .agg(F.count("*").alias("shared"))
         .where(_reaches(F.col("shared"), threshold, either))
     )
-    return with_end_values(similar, network.vertices.select("id", "node"), "a", "b").select(
+    names = scratch.save(network.vertices.select("id", "node"))
+    return with_end_values(similar, names, "a", "b").select(
         F.least("a_node", "b_node").alias("node_a"),
         F.greatest("a_node", "b_node").alias("node_b"),
         "shared",
