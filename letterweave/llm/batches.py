@@ -56,6 +56,23 @@ def strings(texts: pa.Array) -> list[str]:
     return texts.fill_null("").to_pylist()
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct runs between ASCII white space as bytes, and each occurrence's word and text."""
+    split = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = pc.list_flatten(split).dictionary_encode()
+    codes = words.indices.to_numpy()
+    is_word = (pc.binary_length(words.dictionary).to_numpy() > 0)[codes]
+    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return spellings, codes[is_word], pc.list_parent_indices(split).to_numpy()[is_word]
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after another."""
+    joined = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    joined += np.arange(len(joined))
+    return joined
+
+
 def list_array(values: np.ndarray, lengths: np.ndarray | list[int]) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.llm.batches import flattened, list_array, sliced_udf, strings
+from letterweave.llm.batches import flattened, list_array, ranges, sliced_udf, strings
 from letterweave.llm.vocabulary import Memo, Vocabulary, pre_tokenizer, to_symbols
 
 
@@ -120,9 +120,7 @@ class OffsetTable:
         ids = np.clip(ids, -1, len(self._lengths) - 1)
         lengths = self._lengths[ids]
         starts = np.concatenate([[0], np.cumsum(lengths)])
-        sources = np.repeat(self._offsets[ids] - starts[:-1], lengths)
-        sources += np.arange(starts[-1])
-        raw = self._buffer[sources].tobytes()
+        raw = self._buffer[ranges(self._offsets[ids], lengths)].tobytes()
         texts = [raw[a:b].decode(errors="replace") for a, b in pairwise(starts[bounds])]
         return pa.array(texts, pa.string())
 

@@ -1,52 +1,66 @@
 """Two Kneser-Ney models of byte n-grams, ordinary and toxic, that share their back-off counts.
 
-A class keeps its own discounted count of an n-gram only if the classes clearly differ in how many
-documents use it. All other counts, and the discounts, go into one interpolated Kneser-Ney model to
-which both classes back off. A rare expression is therefore equally likely in both, instead of
-counting for whichever class happened to see it. Bytes rather than words let a known insult speak
+A class keeps its own discounted count of an n-gram only if toxic documents clearly use it more.
+All other counts, and the discounts, go into one interpolated Kneser-Ney model to which both classes
+back off. A rare expression is therefore equally likely in both, instead of counting for whichever
+class happened to see it. The models spell each word byte by byte, which lets a known insult speak
 for its unseen inflections, in any script.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 
-from letterweave.llm.batches import strings
+from letterweave.llm.batches import ranges, split_words, strings
 
-ORDER = 5
+# An n-gram is packed into one 64-bit integer, with zeros before the start of its word.
+ORDER = 8
 DISCOUNT = 0.75
 # The G statistic from which classes differ; chance reaches it for one n-gram in 15,000.
 SIGNIFICANCE = 16.0
+MIN_LIFT = 5.0
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
+_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 1)], np.uint64).view(np.int64)
+
 
+def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    packed = np.sort((first << 32) | second)
+    packed = packed[np.diff(packed, prepend=-1) > 0]
+    return packed >> 32, packed & 0xFFFFFFFF
 
-@dataclass(frozen=True)
-class Ngrams:
-    """The ``distinct`` n-grams of some texts, and for each occurrence its ``code`` and ``text``."""
 
-    distinct: np.ndarray
-    code: np.ndarray
-    text: np.ndarray
+class SpeltTexts:
+    """Texts as lower-case words, and each distinct word as ``ngrams``: one per byte and its end."""
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> Ngrams:
-        """One n-gram, packed in an integer, ends at each byte of the lower-case words and gaps."""
-        words = (t.lower().encode().translate(_BLANK_PUNCTUATION).split() for t in strings(texts))
-        plain = [b" ".join([*each, b""]) for each in words]
-        padding = b" " * (ORDER - 1)
-        joined = bytes(8 - ORDER) + padding + padding.join(plain) + b" "
-        windows = np.ndarray(len(joined) - 7, ">i8", joined, strides=1)
-        text = np.repeat(np.arange(len(plain)), list(map(len, plain)))
-        packed = windows[np.arange(len(text)) + text * len(padding)].astype(np.int64)
-        coded = pa.array(packed & _low_bytes(ORDER)).dictionary_encode()
-        return cls(coded.dictionary.to_numpy(), coded.indices.to_numpy(), text)
+    def __init__(self, texts: pa.Array) -> None:
+        plain = [text.lower().encode().translate(_BLANK_PUNCTUATION) for text in strings(texts)]
+        spellings, self._word, self._text = split_words(pa.array(plain, pa.string()))
+        self._n_texts = len(texts)
+        self._lengths = np.fromiter(map(len, spellings), np.int64) + 1
+        place = ranges(np.zeros_like(self._lengths), self._lengths)
+        joined = bytes(ORDER - 1) + b" ".join(spellings) + b" "
+        windows = np.ndarray(len(place), ">i8", joined, strides=1).astype(np.int64)
+        within_word = windows & _LOW_BYTES[np.minimum(place + 1, ORDER)]
+        self.ngrams, self._ngram = np.unique(within_word, return_inverse=True)
 
+    def occurrences(self) -> np.ndarray:
+        """How often each n-gram occurs."""
+        of_words = np.bincount(self._word, minlength=len(self._lengths))
+        return np.bincount(self._ngram, np.repeat(of_words, self._lengths)).astype(np.int64)
 
-def _low_bytes(count: int) -> int:
-    return (1 << 8 * count) - 1
+    def documents(self) -> np.ndarray:
+        """In how many texts each n-gram occurs."""
+        text, word = _distinct_pairs(self._text, self._word)
+        starts, lengths = (np.cumsum(self._lengths) - self._lengths)[word], self._lengths[word]
+        _, ngram = _distinct_pairs(np.repeat(text, lengths), self._ngram[ranges(starts, lengths)])
+        return np.bincount(ngram, minlength=len(self.ngrams))
+
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the sum of the n-grams' values over all their occurrences."""
+        word = np.repeat(np.arange(len(self._lengths)), self._lengths)
+        of_words = np.bincount(word, values[self._ngram])
+        return np.bincount(self._text, of_words[self._word], self._n_texts)
 
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
@@ -71,38 +85,43 @@ class Level:
         return own + _find(self._contexts, self._left, ngrams >> 8, 1.0) * backoff
 
 
-def _classes_differ(documents: np.ndarray) -> np.ndarray:
+def _marks_toxicity(documents: np.ndarray) -> np.ndarray:
+    """Whether an n-gram is ``MIN_LIFT`` times as common in toxic documents, and not by chance."""
     expected = np.outer(documents.sum(axis=1), documents.sum(axis=0) / max(documents.sum(), 1))
-    ratio = np.divide(documents, expected, out=np.ones(documents.shape), where=documents > 0)
-    return 2 * (documents * np.log(ratio)).sum(axis=1) >= SIGNIFICANCE
+    ratio = np.divide(documents, expected, out=np.zeros(documents.shape), where=documents > 0)
+    statistic = 2 * (documents * np.log(np.where(documents > 0, ratio, 1))).sum(axis=1)
+    return (statistic >= SIGNIFICANCE) & (ratio[:, 1] >= MIN_LIFT * ratio[:, 0])
 
 
 class ClassModels:
     """Built from sorted n-grams with their ``occurrences`` and ``documents``, a column per class."""
 
     def __init__(self, ngrams: np.ndarray, occurrences: np.ndarray, documents: np.ndarray) -> None:
-        kept = np.maximum(occurrences - DISCOUNT, 0) * _classes_differ(documents)[:, None]
+        kept = np.maximum(occurrences - DISCOUNT, 0) * _marks_toxicity(documents)[:, None]
         self._classes = [Level(ngrams, *columns) for columns in zip(occurrences.T, kept.T)]
         self._shared: list[Level] = []
         counts = (occurrences - kept).sum(axis=1)
         for order in range(ORDER, 0, -1):
             self._shared.insert(0, Level(ngrams, counts, np.maximum(counts - DISCOUNT, 0)))
             # A shorter n-gram counts the different bytes that precede it.
-            ngrams, counts = np.unique(ngrams[counts > 0] & _low_bytes(order - 1), return_counts=True)
+            shorter = ngrams[counts > 0] & _LOW_BYTES[order - 1]
+            ngrams, counts = np.unique(shorter, return_counts=True)
+
+    def _backoff(self, ngrams: np.ndarray, order: int = ORDER) -> np.ndarray:
+        if not order:
+            return np.full(len(ngrams), 1 / 256)
+        shorter, index = np.unique(ngrams & _LOW_BYTES[order - 1], return_inverse=True)
+        return self._shared[order - 1].interpolate(ngrams, self._backoff(shorter, order - 1)[index])
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """Per class, the probability of each n-gram's last byte after the bytes before it."""
-        shared = np.full(len(ngrams), 1 / 256)
-        for order, level in enumerate(self._shared, 1):
-            shared = level.interpolate(ngrams & _low_bytes(order), shared)
+        shared = self._backoff(ngrams)
         return np.array([level.interpolate(ngrams, shared) for level in self._classes])
 
     def log_likelihoods(self, texts: pa.Array) -> pa.Array:
         """Each text's ``ordinary`` and ``toxic`` log-likelihood per byte; null without words."""
-        found = Ngrams.of(texts)
-        lengths = np.bincount(found.text, minlength=len(texts))
-        means = [
-            np.bincount(found.text, logs[found.code], len(texts)) / np.maximum(lengths, 1)
-            for logs in np.log(self.probabilities(found.distinct))
-        ]
+        spelt = SpeltTexts(texts)
+        lengths = spelt.totals(np.ones(len(spelt.ngrams)))
+        sums = map(spelt.totals, np.log(self.probabilities(spelt.ngrams)))
+        means = [total / np.maximum(lengths, 1) for total in sums]
         return pa.StructArray.from_arrays(means, ["ordinary", "toxic"], mask=pa.array(lengths == 0))

@@ -10,25 +10,15 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 
-from letterweave.llm.batches import list_array, sliced_udf
+from letterweave.llm.batches import list_array, sliced_udf, split_words
 
 # An odd constant with well-mixed bits: 2**64 divided by the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in order, and the index of the text that it stands in."""
-    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
-    words = pc.list_flatten(split).dictionary_encode()
-    spellings = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
-    codes = words.indices.to_numpy()
-    is_word = (pc.binary_length(words.dictionary).to_numpy() > 0)[codes]
-    return hashes[codes[is_word]], pc.list_parent_indices(split).to_numpy()[is_word]
-
-
 def _shingle_sets(texts: pa.Array, width: int) -> pa.Array:
-    hashes, owners = _word_hashes(texts)
+    spellings, words, owners = split_words(pc.ascii_lower(texts))
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[words]
     n_words = np.bincount(owners, minlength=len(texts))
     # Zeros after each text complete the one shingle of a text that has too few words.
     padded = np.zeros(len(hashes) + (len(texts) + 1) * width, np.uint64)

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from letterweave.llm.batches import sliced_udf, slices
 from letterweave.llm.fitting import minimise
-from letterweave.llm.kneser_ney import ClassModels, Ngrams
+from letterweave.llm.kneser_ney import ClassModels, SpeltTexts
 from letterweave.llm.shingles import shingle_set
+from letterweave.sources.schemas import INTEGER, schema_of
 from letterweave.sources.scratch import Scratch
 
 THRESHOLD = 0.7
-MAX_NGRAMS = 1_000_000
+MAX_NGRAMS = 500_000
 FOLDS = 3
 # Training texts lie in one cell per fold and class.
 CELLS = 2 * FOLDS
@@ -25,6 +26,7 @@ FAMILY_SHINGLE_WORDS = 5
 # Log-likelihood ratios are calibrated in hundredths of a nat per byte.
 RATIO_SCALE = 100
 RIDGE = 0.01
+COUNTS = schema_of(ngram=INTEGER, cell=INTEGER, occurrences=INTEGER, documents=INTEGER)
 
 
 @dataclass(frozen=True)
@@ -64,17 +66,10 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for cell in range(CELLS):
             for texts in slices(batch["text"].filter(batch["cell"].to_numpy() == cell)):
-                found = Ngrams.of(texts)
-                uses = np.sort((found.text << 32) | found.code)
-                first_uses = uses[np.diff(uses, prepend=-1) > 0]
-                yield pa.record_batch(
-                    {
-                        "ngram": found.distinct,
-                        "cell": np.full(len(found.distinct), cell),
-                        "occurrences": np.bincount(found.code),
-                        "documents": np.bincount(first_uses & 0xFFFFFFFF),
-                    }
-                )
+                spelt = SpeltTexts(texts)
+                cells, documents = np.full(len(spelt.ngrams), cell), spelt.documents()
+                columns = [spelt.ngrams, cells, spelt.occurrences(), documents]
+                yield pa.record_batch(columns, COUNTS.names).filter(documents > 0)
 
 
 def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> pa.Table:
@@ -87,7 +82,7 @@ def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> pa.T
         for name in ("occurrences", "documents")
         for cell in range(CELLS)
     ]
-    parts = examples.mapInArrow(_count_ngrams, "ngram long, cell long, occurrences long, documents long")
+    parts = examples.mapInArrow(_count_ngrams, COUNTS)
     magnitude = F.floor(F.log2(F.sum("documents"))).alias("magnitude")
     counts = scratch.save(parts.groupBy("ngram").agg(magnitude, *sums))
     remaining, cut = counts.count, -1

@@ -8,7 +8,7 @@ from letterweave.sources.tables import read_table
 from tests.compare import assert_matches_sql, sql_of
 
 
-@pytest.mark.parametrize("job", filter(sql_of, jobs.JOBS))
+@pytest.mark.parametrize("job", list(filter(sql_of, jobs.JOBS)))
 def test_job_matches_its_sql(spark, corpus, job):
     assert_matches_sql(job(spark, corpus), sql_of(job), corpus)
 
