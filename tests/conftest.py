@@ -18,6 +18,9 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Tests run thousands of tiny queries, for which the optimising compiler never pays back.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -31,7 +34,7 @@ def spark():
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.buffer.pageSize": "2m",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
