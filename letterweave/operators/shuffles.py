@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from letterweave.sources.scratch import Saved
 
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 500
 SALT_ROWS = 200_000
 MAX_HOT_KEYS = 100_000
 
@@ -36,6 +36,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _hottest(counts: DataFrame, parts: Column) -> DataFrame:
+    """Broadcast the ``MAX_HOT_KEYS`` keys with the most ``parts``; no other can hold a large share."""
+    return F.broadcast(counts.where(parts > 1).orderBy(parts.desc(), "_key").limit(MAX_HOT_KEYS))
+
+
+def _marked(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    return rows.join(hot, F.xxhash64(*keys) == F.col("_key"), "left").drop("_key")
+
+
+def _one_salt(count: str, spread: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*spread), F.coalesce(count, F.lit(1)))
+
+
+def _every_salt(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(count, F.lit(1)) - 1))
+
+
 def salted_lookup(
     rows: DataFrame,
     table: Saved,
@@ -48,43 +65,38 @@ def salted_lookup(
 
     A small table is broadcast. Otherwise the rows of a frequent key are salted by a hash of their
     ``spread`` columns, so that a task gets about ``SALT_ROWS`` of them. The table's column
-    ``frequency`` tells how many rows a key has; without it, they are counted. Only the
-    ``MAX_HOT_KEYS`` most frequent keys are broadcast; no other can hold a large share of the rows.
+    ``frequency`` tells how many rows a key has; without it, they are counted.
     """
     if table.is_small:
         return lookup(rows, table.for_join(), keys, how)
-    key = F.xxhash64(*keys).alias("_key")
     counted, weight = (rows, F.lit(1)) if frequency is None else (table.rows, F.col(frequency))
-    hot = F.broadcast(
-        counted.groupBy(key)
-        .agg(F.ceil(F.sum(weight) / SALT_ROWS).alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(MAX_HOT_KEYS)
-    )
-    salts = F.coalesce("_salts", F.lit(1))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, F.xxhash64(*keys) == F.col("_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
-
-    salted = with_salt(rows, F.pmod(F.xxhash64(*(spread or rows.columns)), salts))
-    copied = with_salt(table.rows, F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    salts = F.ceil(F.sum(weight) / SALT_ROWS).alias("_salt")
+    hot = _hottest(counted.groupBy(F.xxhash64(*keys).alias("_key")).agg(salts), F.col("_salt"))
+    salted = _marked(rows, keys, hot).withColumn("_salt", _one_salt("_salt", spread or rows.columns))
+    copied = _marked(table.rows, keys, hot).withColumn("_salt", _every_salt("_salt"))
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """An inner join for keys that are frequent on both sides.
+    """An inner join for keys that are frequent on either side or on both.
 
     Such a key can be small as input and huge as output, which adaptive execution cannot see. Its
-    right rows are therefore salted into blocks, and each block meets the left rows on its own.
+    rows are therefore salted into blocks, and each left block meets each right block on its own.
     """
-    blocks = right.groupBy(*keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks"))
-    salt = F.pmod(F.xxhash64(*right.columns), F.col("_blocks"))
-    every_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
-    salted = lookup(right, blocks, keys).select(*right.columns, salt.alias("_block"))
-    copied = lookup(left, blocks, keys).select(*left.columns, every_salt.alias("_block"))
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return copied.repartition(tasks, *keys, "_block").join(salted, [*keys, "_block"]).drop("_block")
+    key, sides = F.xxhash64(*keys).alias("_key"), ("_left", "_right")
+    both = left.select(key, F.lit("_left").alias("side")).union(right.select(key, F.lit("_right")))
+    blocks = (
+        F.least(F.ceil(F.count_if(F.col("side") == side) / block_rows), F.lit(tasks)).alias(side)
+        for side in sides
+    )
+    hot = _hottest(both.groupBy("_key").agg(*blocks), F.col("_left") * F.col("_right"))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        salted = _marked(rows, keys, hot).withColumn(own, _one_salt(own, rows.columns))
+        return salted.withColumn(other, _every_salt(other))
+
+    tiles = tiled(left, "_left", "_right").repartition(tasks, *keys, *sides)
+    return tiles.join(tiled(right, "_right", "_left"), [*keys, *sides]).drop(*sides)
