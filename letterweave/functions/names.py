@@ -40,6 +40,20 @@ def short_name(words: Column) -> Column:
     return F.when(F.array_size(words) > 1, F.concat_ws(" ", initial, surname))
 
 
+def spelling_keys(words: Column) -> Column:
+    """The name as it is, and with each one letter of its surname left out.
+
+    Names whose surnames differ by one added, dropped or changed letter have a key in common.
+    """
+    surname = F.try_element_at(words, F.lit(-1))
+    given = full_name(F.slice(words, 1, F.array_size(words) - 1))
+
+    def without(place: Column) -> Column:
+        return F.concat_ws(" ", given, F.overlay(surname, F.lit(""), place, 1))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(surname) + 1), without))
+
+
 def is_abbreviated(words: Column) -> Column:
     """Whether the first name is only an initial."""
     return (F.array_size(words) > 1) & (F.length(F.get(words, 0)) == 1)

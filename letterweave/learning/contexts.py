@@ -7,43 +7,41 @@ predictions for known letters measure the model's accuracy.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.operators.shuffles import gather
+from letterweave.functions.values import record
+from letterweave.operators.layers import LAYER
+from letterweave.operators.shuffles import gather, lookup
 
 # The columns on which the letters of each context agree.
 CONTEXTS = {
     "pair": ("source", "target"),
     "sender": ("source",),
     "recipient": ("target",),
+    "fonds": (LAYER, "fonds"),
+    "archive": (LAYER,),
+    "place": ("sending_place",),
     "all": (),
 }
 
 
-def _context_key(columns: Sequence[str]) -> Column:
+def context_key(*columns: str) -> Column:
+    """A hash of the columns, or null if one of them is unknown."""
     key = F.xxhash64(F.lit(0), *columns)
     for name in columns:
         key = F.when(F.col(name).isNotNull(), key)
     return key
 
 
-def letters_in_context(edges: DataFrame, known: Column) -> DataFrame:
-    """One row per ``evt``, with ``known`` if its rows agree on a value, and a key per context.
+def memberships(edges: DataFrame, known: Column, contexts: Iterable[str]) -> DataFrame:
+    """Each distinct ``evt``, ``context`` and ``key``, with ``known`` if the letter's rows agree.
 
-    A key is null if one of its columns is unknown. A letter with several senders or recipients
-    belongs to the contexts of one of them.
+    A letter with several senders or recipients belongs to the contexts of all of them.
     """
-    return gather(
-        edges,
-        ["evt"],
-        F.when(F.min(known) == F.max(known), F.min(known)).alias("known"),
-        *(F.min(_context_key(columns)).alias(name) for name, columns in CONTEXTS.items()),
-    )
-
-
-def actor_key(person: str) -> Column:
-    """The key of the context that one actor column makes."""
-    return _context_key([person])
+    agreed = F.when(F.min(known) == F.max(known), F.min(known))
+    keys = (record(context=F.lit(name), key=context_key(*CONTEXTS[name])) for name in contexts)
+    members = edges.select("evt", F.inline(F.array(*keys))).dropna(subset="key").distinct()
+    return lookup(members, gather(edges, ["evt"], agreed.alias("known")), ["evt"])

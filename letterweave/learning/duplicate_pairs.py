@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from letterweave.conventions import SENTINELS
 from letterweave.functions.dates import DAY, year_span
-from letterweave.functions.values import split_list
+from letterweave.functions.values import sorted_set, split_list
 from letterweave.operators.layers import LAYER
-from letterweave.operators.shuffles import lookup
-from letterweave.sources.scratch import materialize
+from letterweave.operators.shuffles import lookup, spread_join
+from letterweave.sources.scratch import Scratch
 
 FOLDS = 10
 PLAIN_FIELDS = ("source", "target", "fonds", "year", LAYER)
@@ -24,36 +24,51 @@ LIST_FIELDS = ("sending_place", "target_place", "language")
 SMOOTHING = 4.0
 
 
-def _profiles(edges: DataFrame) -> DataFrame:
-    """Each ``evt`` with a ``profile`` of fixed size, however many rows the letter has.
-
-    A field is represented by the lowest and the highest hash of its values, as in MinHash.
-    """
-    first, last = year_span(F.col("date_type"), F.col("date"))
+def _values(edges: DataFrame) -> DataFrame:
+    """Each distinct ``evt``, ``field`` and ``value``."""
     blanks = F.lit(["", *SENTINELS.values()])
     values = {
         "days": F.array(F.when(F.col("date_type") == DAY, F.col("date"))),
         **{name: F.array(name) for name in PLAIN_FIELDS},
         **{name: F.array_except(split_list(name), blanks) for name in LIST_FIELDS},
     }
-    hashes = {
-        name: F.transform(array, lambda value: F.when(value.isNotNull(), F.xxhash64(value)))
-        for name, array in values.items()
-    }
-    profile = F.struct(
-        F.min(first).alias("first"),
-        F.max(F.greatest(first, last)).alias("last"),
-        *(F.array(F.min(F.array_min(c)), F.max(F.array_max(c))).alias(c) for c in values),
+    lists = edges.withColumns(values).unpivot("evt", list(values), "field", "value")
+    return lists.withColumn("value", F.explode("value")).dropna().distinct()
+
+
+def _profiles(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Each ``evt`` with a ``profile``: its span of years, its filled fields and their digest."""
+    first, last = year_span(F.col("date_type"), F.col("date"))
+    spans = edges.groupBy("evt").agg(
+        F.min(first).alias("first"), F.max(F.greatest(first, last)).alias("last")
+    )
+    contents = values.groupBy("evt").agg(
+        sorted_set("field").alias("fields"),
+        F.count("*").alias("size"),
+        F.bit_xor(F.xxhash64("field", "value")).alias("digest"),
     )
-    return edges.withColumns(hashes).groupBy("evt").agg(profile.alias("profile"))
+    joined = spans.join(contents, "evt", "left")
+    return joined.select("evt", F.struct(*joined.columns[1:]).alias("profile"))
+
+
+def _agreeing_fields(paired: DataFrame, values: DataFrame) -> DataFrame:
+    """Per pair, the fields with a common value. The smaller letter's are sought in the larger."""
+    a_is_smaller = F.col("a.size") <= F.col("b.size")
+    ends = F.when(a_is_smaller, F.array("evt_a", "evt_b")).otherwise(F.array("evt_b", "evt_a"))
+    pairs = paired.select("evt_a", "evt_b", ends[0].alias("evt"), ends[1].alias("larger"))
+    sought = spread_join(pairs.distinct(), values, ["evt"])
+    held = values.toDF("larger", "field", "value")
+    common = lookup(sought, held, held.columns, "semi")
+    return common.groupBy("evt_a", "evt_b").agg(F.collect_set("field").alias("agreeing"))
 
 
 def _compare(a: Column, b: Column) -> list[Column]:
     """The outcome of each comparison between two profiles, the same in either order."""
 
     def agreement(name: str) -> Column:
-        agrees = F.arrays_overlap(a[name], b[name])
-        return F.when(agrees, "agree").when(~agrees, "differ").otherwise("unknown")
+        both_filled = F.array_contains(a["fields"], name) & F.array_contains(b["fields"], name)
+        agrees = F.array_contains("agreeing", name)
+        return F.when(agrees, "agree").when(both_filled, "differ").otherwise("unknown")
 
     widest = F.greatest(a["last"] - a["first"], b["last"] - b["first"])
     dating = (
@@ -98,13 +113,16 @@ def score_duplicate_pairs(verdicts: DataFrame, edges: DataFrame, folds: int = FO
     either order, are held out together.
     """
     in_pairs = verdicts.select(F.explode(F.array("evt_a", "evt_b")).alias("evt")).distinct()
-    profiles = materialize(_profiles(lookup(edges, in_pairs, ["evt"], "semi")))
-    paired = verdicts.join(profiles.toDF("evt_a", "a"), "evt_a").join(
-        profiles.toDF("evt_b", "b"), "evt_b"
-    )
+    scratch = Scratch(edges.sparkSession, "pairs")
+    rows = scratch.save(lookup(edges, in_pairs, ["evt"], "semi")).rows
+    values = scratch.save(_values(rows)).rows
+    profiles = scratch.save(_profiles(rows, values)).rows
+    paired = verdicts.join(profiles.toDF("evt_a", "a"), "evt_a")
+    paired = paired.join(profiles.toDF("evt_b", "b"), "evt_b")
+    paired = paired.join(_agreeing_fields(paired, values), ["evt_a", "evt_b"], "left")
     fold = F.pmod(F.xxhash64(F.sort_array(F.array(F.xxhash64("a"), F.xxhash64("b")))), F.lit(folds))
     compared = F.array(*_compare(F.col("a"), F.col("b")))
-    pairs = materialize(
+    pairs = scratch.finish(
         paired.select(*verdicts.columns, fold.alias("fold"), compared.alias("outcomes"))
     )
     outcomes = pairs.select("*", F.posexplode("outcomes").alias("comparison", "outcome"))

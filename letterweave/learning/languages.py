@@ -1,76 +1,93 @@
-"""The language of a letter, from the languages of the letters around it.
+"""The language of a letter, from its correspondents, fonds, archive and place of sending.
 
-Each context of a letter votes for its commonest language, with the share that it has there.
+Each context of a letter votes for its commonest language, with the share that it has there. How
+much say a kind of context has is learned from how often two letters in one such context agree.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letterweave.conventions import SENTINELS
 from letterweave.functions.values import record, split_list, zero_if_null
-from letterweave.learning.contexts import CONTEXTS, letters_in_context
-from letterweave.sources.scratch import materialize, sized
+from letterweave.learning.contexts import CONTEXTS, memberships
+from letterweave.operators.shuffles import salted_lookup
+from letterweave.sources.scratch import Scratch
 
-# The narrower a context, the more say it has; it has half of that once one letter is known.
-SAY = {"pair": 16.0, "sender": 8.0, "recipient": 2.0, "all": 0.5}
+
+def _agreement(letters: Column, equal_pairs: Column) -> Column:
+    """Of a context's letters: how many have another to be ``compared`` with, and would ``agree``."""
+    return record(
+        compared=zero_if_null(F.when(letters > 1, letters)),
+        agree=zero_if_null(F.when(letters > 1, equal_pairs / (letters - 1))),
+    )
 
 
-def _usage(situations: DataFrame, context: str) -> DataFrame:
-    """Per context: its known ``letters``, the language that leads, and its ``successor``.
+def _votes(members: DataFrame) -> DataFrame:
+    """What each context tells a letter of each ``known`` language, once that letter is left out.
 
-    The successor is the language that leads once a letter in the leading one is left out.
+    That is the leading ``language`` with its ``share``, and the context's agreement ``with_own``
+    and ``without_own`` letter. A context has half its ``stake`` once one other letter is known.
     """
-    ranking = F.sort_array(F.collect_list(F.struct("n", "known")), asc=False)
-    leader = ranking[0]
-    successor = F.greatest(leader.withField("n", leader["n"] - 1), F.get(ranking, 1))
-    return (
-        situations.groupBy(context, "known")
-        .agg(F.sum("count").cast("double").alias("n"))
-        .groupBy(context)
-        .agg(F.sum("n").alias("letters"), leader.alias("leader"), successor.alias("successor"))
+    everyone = Window.partitionBy("context", "key")
+    ranked = everyone.orderBy(F.desc("entry"))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own, n = F.col("known").isNotNull().cast("double"), F.col("entry.n")
+    leader, runner_up = (F.nth_value("entry", place).over(whole) for place in (1, 2))
+    successor = F.greatest(leader.withField("n", leader["n"] - 1), runner_up)
+    choice = F.when(F.col("known") == leader["language"], successor).otherwise(leader)
+    letters, equal_pairs = F.sum(n).over(whole), F.sum(n * (n - 1)).over(whole)
+    others = letters - own
+    counts = members.groupBy("context", "key", "known").count()
+    return counts.withColumn("entry", record(n=F.col("count") * own, language="known")).select(
+        *counts.columns,
+        F.when(others > 0, choice["language"]).alias("language"),
+        (choice["n"] / (others + 1)).alias("share"),
+        (others / (others + 1)).alias("stake"),
+        _agreement(letters, equal_pairs).alias("with_own"),
+        _agreement(others, equal_pairs - 2 * (n - 1) * own).alias("without_own"),
+        (F.row_number().over(ranked) == 1).alias("is_leader"),
     )
 
 
-def _add_vote(letters: DataFrame, situations: DataFrame, context: str) -> DataFrame:
-    """Replace a context's key by the language that it votes for, and add that vote's score."""
-    own = F.col("known")
-    choice = F.when(own == F.col("leader.known"), F.col("successor")).otherwise(F.col("leader"))
-    others = F.col("letters") - own.isNotNull().cast("double")
+def _weighted(ballots: DataFrame, votes: DataFrame) -> DataFrame:
+    """Per letter, kind of context and language: the mean share and stake, times the kind's say."""
+    measures = ("compared", "agree")
+    kinds = votes.where("is_leader").groupBy("context")
+    kinds = kinds.agg(*(F.sum(F.col("with_own")[name]).alias(name) for name in measures))
+    summed = ballots.groupBy("evt", "known", "context", "language").agg(
+        *(F.sum(name).alias(name) for name in ("share", "stake")),
+        *(F.sum(F.col("with_own")[m] - F.col("without_own")[m]).alias(f"own_{m}") for m in measures),
+        F.count("*").alias("keys"),
+    )
+    of_kind = Window.partitionBy("evt", "context")
+    compared, agree = (F.col(name) - F.sum(f"own_{name}").over(of_kind) for name in measures)
+    # Contexts overlap, so squaring the odds keeps many vague ones from outvoting a sharp one.
+    say = ((agree + 1) / (compared - agree + 1)) ** 2 / F.sum("keys").over(of_kind)
     return (
-        letters.join(sized(_usage(situations, context)), context, "left")
-        .withColumns({"choice": choice, "per_letter": SAY[context] / (others + 1)})
-        .withColumns(
-            {
-                context: F.col("choice.known"),
-                f"{context}_score": zero_if_null(F.col("choice.n") * F.col("per_letter")),
-                "at_stake": F.col("at_stake") + zero_if_null(others * F.col("per_letter")),
-            }
-        )
-        .drop("letters", "leader", "successor")
+        summed.join(F.broadcast(kinds), "context")
+        .repartition("evt")
+        .withColumns({"share": say * F.col("share"), "stake": say * F.col("stake")})
     )
 
 
-def _tally(context: str) -> Column:
-    """The language that a context votes for, with the scores of all votes for it."""
-    agreeing = (F.when(F.col(c) == F.col(context), F.col(f"{c}_score")) for c in CONTEXTS)
-    return record(score=sum(map(zero_if_null, agreeing)), language=context)
-
-
 def impute_letter_language(edges: DataFrame, sentinel: str = SENTINELS["language"]) -> DataFrame:
     """Per letter: its one known language, if any, and a prediction with its share of the votes."""
+    scratch = Scratch(edges.sparkSession, "languages")
     languages = F.array_remove(F.array_remove(split_list("language"), ""), sentinel)
     rows = edges.withColumn("language", F.explode_outer(languages))
-    letters = materialize(letters_in_context(rows, F.col("language")))
-    situations = materialize(letters.dropna(subset="known").groupBy(*CONTEXTS, "known").count())
-
-    letters = letters.withColumn("at_stake", F.lit(0.0))
-    for context in CONTEXTS:
-        letters = _add_vote(letters, situations, context)
-    return letters.withColumn("best", F.greatest(*map(_tally, CONTEXTS))).select(
-        "evt",
-        F.col("known").alias("known_language"),
-        F.when(F.col("at_stake") > 0, F.col("best.language")).alias("predicted_language"),
-        F.try_divide("best.score", "at_stake").alias("confidence"),
+    members = scratch.save(memberships(rows, F.col("language"), CONTEXTS)).rows
+    votes = scratch.save(_votes(members))
+    ballots = salted_lookup(members, votes, ["context", "key", "known"], "count", spread=["evt"])
+    best = F.max(F.struct(F.round("share", 9).alias("share"), "language"))
+    return scratch.finish(
+        _weighted(ballots, votes.rows)
+        .groupBy("evt", "known", "language")
+        .agg(F.sum("share").alias("share"), F.sum("stake").alias("stake"))
+        .groupBy("evt", F.col("known").alias("known_language"))
+        .agg(
+            best["language"].alias("predicted_language"),
+            F.try_divide(F.max("share"), F.sum("stake")).alias("confidence"),
+        )
     )

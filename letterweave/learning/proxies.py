@@ -14,7 +14,7 @@ from letterweave import vocabulary as v
 from letterweave.functions import names
 from letterweave.functions.terms import leading_year
 from letterweave.functions.values import record, zero_if_null
-from letterweave.operators.shuffles import gather, lookup
+from letterweave.operators.shuffles import lookup, spread_join
 from letterweave.operators.triples import Attribute, attribute_values, statements
 from letterweave.sources.scratch import Scratch
 
@@ -27,6 +27,10 @@ LIFE_FACTS = (
 )
 # After one vote is withdrawn, the best two actors of a key are always among its best three.
 LEADERS = 3
+CORRESPONDENT = "correspondent"
+RESPELT = "one letter apart"
+# Links say little about names one letter apart, since most votes under such a key are equal names.
+RESPELT_TRUST = 0.7
 
 
 def _proxies(graph: DataFrame) -> DataFrame:
@@ -45,12 +49,12 @@ def _proxies(graph: DataFrame) -> DataFrame:
 
 
 def _names(graph: DataFrame, proxies: DataFrame) -> DataFrame:
-    """The forms of each proxy's longest name."""
-    longest = F.max(F.struct(F.length("label"), "label"))["label"]
-    labels = statements(graph, v.LABEL, "proxy", "label")
+    """The forms of every name of each proxy."""
     words = F.col("words")
     return (
-        gather(labels, ["proxy"], names.name_words(longest).alias("words"))
+        statements(graph, v.LABEL, "proxy", "label")
+        .select("proxy", F.explode(F.array(names.name_words(F.col("label")))).alias("words"))
+        .distinct()
         .where(F.array_size(words) > 0)
         .join(proxies, "proxy")
         .select(
@@ -59,6 +63,7 @@ def _names(graph: DataFrame, proxies: DataFrame) -> DataFrame:
             names.full_name(words).alias("full"),
             names.short_name(words).alias("short"),
             names.is_abbreviated(words).alias("abbreviated"),
+            names.spelling_keys(words).alias("spellings"),
         )
     )
 
@@ -70,12 +75,12 @@ def _facts(graph: DataFrame, named: DataFrame) -> DataFrame:
         "s", "p", F.when(is_year, leading_year(F.col("o"))).otherwise(F.col("o"))
     )
     authors = statements(graph, v.AUTHOR, "evt", "a").distinct()
-    exchanges = authors.join(statements(graph, v.RECIPIENT, "evt", "b"), "evt")
+    exchanges = spread_join(authors, statements(graph, v.RECIPIENT, "evt", "b"), ["evt"])
     correspondents = (
         exchanges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("self", "proxy"))
         .distinct()
         .join(named, "proxy")
-        .select("self", F.lit("correspondent"), F.coalesce("short", "full"))
+        .select("self", F.lit(CORRESPONDENT), F.coalesce("short", "full"))
     )
     alone = named.select("proxy", F.lit("alone").alias("fact"), F.lit("").alias("value"))
     return alone.union(life).union(correspondents).dropna().distinct()
@@ -84,7 +89,8 @@ def _facts(graph: DataFrame, named: DataFrame) -> DataFrame:
 def _match_keys(graph: DataFrame, named: DataFrame) -> DataFrame:
     """Each proxy's keys, with its ``vote`` under the key and whether it ``asks`` the key's advice.
 
-    Two full names must be equal to match; initials count only where one side has no more.
+    Full names match if they are equal or one letter apart; initials count only where one side has
+    no more. However many of its names lead to a key, a proxy has one vote there.
     """
     short, always = F.col("abbreviated"), F.lit(True)
     forms = F.array(
@@ -92,6 +98,11 @@ def _match_keys(graph: DataFrame, named: DataFrame) -> DataFrame:
         record(form=F.lit("from initial"), name="short", votes=always, asks=short),
         record(form=F.lit("to initial"), name="short", votes=short, asks=~short),
     )
+    respelt = F.transform(
+        "spellings", lambda key: record(form=F.lit(RESPELT), name=key, votes=~short, asks=~short)
+    )
+    # A proxy can have very many correspondents, so those are not combined with every spelling.
+    forms = F.when(F.col("fact") == CORRESPONDENT, forms).otherwise(F.concat(forms, respelt))
     return (
         named.join(_facts(graph, named), "proxy")
         .select("*", F.inline(forms))
@@ -103,6 +114,8 @@ def _match_keys(graph: DataFrame, named: DataFrame) -> DataFrame:
             F.when(F.col("votes"), F.col("known_person")).alias("vote"),
             "asks",
         )
+        .groupBy("key", "kind", "proxy")
+        .agg(F.max("vote").alias("vote"), F.bool_or("asks").alias("asks"))
     )
 
 
@@ -156,11 +169,12 @@ def _advice(keys: DataFrame, ballots: DataFrame) -> DataFrame:
         F.col(name) - F.sum(f"own_{name}").over(Window.partitionBy("proxy", "kind"))
         for name in ("repeats", "later")
     )
+    trust = F.when(F.col("kind").startswith(RESPELT), RESPELT_TRUST).otherwise(1.0)
     # There is one kind per name form and fact, whatever the size of the graph.
     return (
         margins.join(F.broadcast(kinds), "kind")
         .repartition("proxy")
-        .withColumn("strength", F.col("margin") * (repeats + 1) / (later + 2))
+        .withColumn("strength", trust * F.col("margin") * (repeats + 1) / (later + 2))
         .where(F.col("person").isNotNull())
     )
 
@@ -184,4 +198,5 @@ def match_actor_proxies(graph: DataFrame, min_confidence: float = MIN_CONFIDENCE
         .withColumn("leads", at_least_as_good == 1)
         .where(F.col("leads") & (F.col("confidence") >= min_confidence))
     )
-    return proxies.join(matches.select("proxy", "predicted_person", "confidence"), "proxy", "left")
+    proposed = matches.select("proxy", "predicted_person", "confidence")
+    return scratch.finish(proxies.join(proposed, "proxy", "left"))

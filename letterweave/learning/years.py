@@ -6,47 +6,22 @@ offset and its spread are learned from its dated letters, and the clues are aver
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, year_span
-from letterweave.functions.values import record, zero_if_null
-from letterweave.learning.contexts import CONTEXTS, actor_key, letters_in_context
-from letterweave.sources.scratch import materialize, sized
+from letterweave.functions.values import zero_if_null
+from letterweave.learning.contexts import context_key, memberships
+from letterweave.operators.shuffles import salted_lookup
+from letterweave.sources.scratch import Saved, Scratch
 
 # Life years from here on are placeholders for "unknown" or "still alive".
 PLACEHOLDER_YEAR = 3000
 # How many letters' worth of evidence a clue's assumed spread counts for.
 PRIOR_LETTERS = 3
-
-
-@dataclass(frozen=True)
-class Clue:
-    """A context's letters lie about ``spread`` years around a common offset from ``anchor``."""
-
-    name: str
-    context: str
-    spread: float
-    anchor: str | None = None
-
-    def origin(self) -> Column:
-        return F.lit(0) if self.anchor is None else F.col(self.anchor)
-
-    def offset(self) -> Column:
-        return F.col("known").cast("double") - self.origin()
-
-
-CLUES = (
-    Clue("correspondence", "pair", 5),
-    Clue("letters_sent", "sender", 12),
-    Clue("letters_received", "recipient", 15),
-    Clue("senders_life", "all", 15, anchor="sender_prime"),
-    Clue("recipients_life", "all", 15, anchor="recipient_prime"),
-    Clue("period", "all", 30),
-)
+# The years by which the letters of a context are assumed to scatter, until they show otherwise.
+SPREADS = {"pair": 5, "sender": 12, "recipient": 15, "all": 30}
+LIFE_SPREAD = 15
 
 
 def _prime_years(nodes: DataFrame) -> DataFrame:
@@ -58,35 +33,44 @@ def _prime_years(nodes: DataFrame) -> DataFrame:
     )
     middle = (F.array_min(active) + F.array_max(active)) / 2
     prime = F.coalesce(middle, (born + died) / 2 + 10, born + 45, died - 25)
-    return nodes.groupBy(actor_key("person")).agg(F.avg(prime).cast("int")).toDF("actor", "prime")
+    actors = nodes.groupBy(context_key("person")).agg(F.avg(prime).cast("int"))
+    return actors.toDF("key", "prime").dropna()
+
 
+def _clues(members: DataFrame, primes: Saved) -> DataFrame:
+    """Each letter's contexts with an ``anchor`` of 0, and a clue from the lives in each role.
 
-def _sums(clue: Clue) -> Column:
-    """Aggregate: what a context's dated letters say about their offset from the clue's anchor."""
-    offset = clue.offset()
-    squares = F.sum(offset * offset) + PRIOR_LETTERS * clue.spread**2
-    n = F.count(offset).cast("double")
-    return record(n=n, offsets=F.sum(offset), squares=squares).alias(clue.name)
+    That clue is anchored at the mean prime year of the letter's senders, or of its recipients.
+    """
+    actors = members.where(F.col("context").isin("sender", "recipient"))
+    lives = (
+        salted_lookup(actors, primes, ["key"], spread=["evt"])
+        .groupBy("evt", "known", F.concat("context", F.lit("'s life")).alias("context"))
+        .agg(F.avg("prime").cast("int").alias("anchor"))
+    )
+    return members.withColumn("anchor", F.lit(0)).unionByName(lives.withColumn("key", F.lit(0)))
 
 
-def _add_reading(letters: DataFrame, clue: Clue) -> DataFrame:
-    """Add the year that a clue suggests, judging by its other letters, to a weighted sum."""
-    sums, own, n, mean = (F.col(name) for name in (clue.name, "own", "n", "mean"))
-    others = sums["n"] - F.col("known").isNotNull().cast("double")
-    scatter = sums["squares"] - own * own - n * mean * mean
+def _readings(clues: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the ``year`` that each clue suggests, judging by its other letters, and its ``weight``."""
+    offset = F.col("known").cast("double") - F.col("anchor")
+    sums = clues.groupBy("context", "key").agg(
+        F.count("*").alias("letters"),
+        F.count(offset).cast("double").alias("dated"),
+        F.sum(offset).alias("offsets"),
+        F.sum(offset * offset).alias("squares"),
+    )
+    assumed = (F.when(F.col("context") == name, years) for name, years in SPREADS.items())
+    spread = F.coalesce(*assumed, F.lit(LIFE_SPREAD))
+    own, n, mean = zero_if_null(offset), F.col("n"), F.col("mean")
+    scatter = F.col("squares") - own * own - n * mean * mean + PRIOR_LETTERS * spread * spread
     # Clues overlap, so squaring the precision keeps many vague ones from outvoting a sharp one.
     weight = F.pow(n * (n + (PRIOR_LETTERS - 1)) / ((n + 1) * scatter), 2)
     return (
-        letters.withColumns({"own": zero_if_null(clue.offset()), "n": others})
-        .withColumn("mean", F.try_divide(sums["offsets"] - own, n))
-        .withColumn("year", clue.origin() + mean)
-        .withColumn("weight", F.when(F.col("year").isNotNull(), weight))
-        .withColumns(
-            {
-                "years": F.col("years") + zero_if_null(F.col("weight") * F.col("year")),
-                "weights": F.col("weights") + zero_if_null("weight"),
-            }
-        )
+        salted_lookup(clues, scratch.save(sums), ["context", "key"], "letters", spread=["evt"])
+        .withColumn("n", F.col("dated") - F.col("known").isNotNull().cast("double"))
+        .withColumn("mean", F.try_divide(F.col("offsets") - own, n))
+        .withColumns({"year": F.col("anchor") + mean, "weight": weight})
     )
 
 
@@ -105,17 +89,17 @@ def _within_other_years(year: Column, dated: DataFrame) -> Column:
 def estimate_letter_year(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per letter of cleaned edges: the year of its exact dates, if they agree, and a prediction."""
     year = F.when(F.col("date_type") == DAY, year_span(F.col("date_type"), F.col("date"))[0])
-    letters, primes = letters_in_context(edges, year), sized(_prime_years(nodes))
-    for role in ("sender", "recipient"):
-        letters = letters.join(primes.toDF(role, f"{role}_prime"), role, "left")
-    letters = materialize(letters)
-    dated = letters.where(F.col("known").isNotNull())
-
-    letters = letters.withColumns({"years": F.lit(0.0), "weights": F.lit(0.0)})
-    for context in CONTEXTS:
-        sums = (_sums(clue) for clue in CLUES if clue.context == context)
-        letters = letters.join(sized(dated.groupBy(context).agg(*sums)), context, "left")
-    predicted = _within_other_years(F.rint(F.try_divide("years", "weights")), dated)
-    return reduce(_add_reading, CLUES, letters).select(
-        "evt", F.col("known").alias("known_year"), predicted.cast("int").alias("predicted_year")
+    scratch = Scratch(edges.sparkSession, "years")
+    members = scratch.save(memberships(edges, year, SPREADS)).rows
+    readings = _readings(_clues(members, scratch.save(_prime_years(nodes))), scratch)
+    # The clues of one kind are averaged, so that many recipients have no more say than one sender.
+    kinds = readings.groupBy("evt", "known", "context").agg(
+        F.avg(F.col("weight") * F.col("year")).alias("years"), F.avg("weight").alias("weight")
+    )
+    estimate = F.rint(F.try_divide(F.sum("years"), F.sum("weight")))
+    letters = kinds.groupBy("evt", "known").agg(estimate.alias("year"))
+    dated = members.where((F.col("context") == "all") & F.col("known").isNotNull())
+    predicted = _within_other_years(F.col("year"), dated).cast("int")
+    return scratch.finish(
+        letters.select("evt", F.col("known").alias("known_year"), predicted.alias("predicted_year"))
     )

@@ -16,7 +16,7 @@ def score_duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_letter_language(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each letter's language from its correspondents, fonds and archive."""
+    """Predict each letter's language from its correspondents, fonds, archive and place."""
     return languages.impute_letter_language(layered_edges(spark, data_dir))
 
 

@@ -15,7 +15,9 @@ from letterweave.learning import duplicate_pairs, languages, proxies, years
 from letterweave.operators.cleaning import normalize_dates
 from letterweave.plans import predictions
 from letterweave.plans.inputs import dated_edges
+from letterweave.sources.schemas import VERDICTS
 from tests.builders import letter, read_rows, statement, table
+from tests.compare import assert_rows
 
 
 def by_key(rows) -> dict:
@@ -55,6 +57,35 @@ def test_a_letters_own_language_does_not_sway_its_prediction(spark):
     assert told["stranger"].predicted_language == "fi"
 
 
+def test_a_fonds_tells_the_language_of_strangers(spark):
+    rows = [letter(f"s{n}", f"a{n}", f"b{n}", "X", fonds="F", language="sv") for n in range(20)]
+    rows += [letter(f"f{n}", f"c{n}", f"d{n}", "X", fonds="G", language="fi") for n in range(80)]
+    predicted = languages.impute_letter_language(table(spark, "letter_edges", rows)).collect()
+    assert all(row.predicted_language == row.known_language for row in predicted)
+
+
+def test_every_co_author_informs_a_prediction(spark):
+    rows = [letter(f"s{n}", "a", f"r{n}", language="sv", date="1.1.1810") for n in range(20)]
+    rows += [letter(f"f{n}", "b", f"q{n}", language="fi", date="1.1.1880") for n in range(80)]
+    rows += [letter(f"joint{n}", sender, None) for n in range(20) for sender in ("a", f"new{n}")]
+    edges, nodes = normalize_dates(table(spark, "letter_edges", rows)), table(spark, "actor_nodes")
+    spoken = languages.impute_letter_language(edges).where("evt LIKE 'joint%'")
+    dated = years.estimate_letter_year(edges, nodes).where("evt LIKE 'joint%'")
+    assert_rows(spoken.select("predicted_language"), [("sv",)] * 20)
+    assert_rows(dated.select("predicted_year"), [(1810,)] * 20)
+
+
+def test_a_circular_agrees_with_the_copy_to_each_of_its_recipients(spark):
+    rows = [letter(evt, "a", f"r{n}") for n in range(5) for evt in ("circular", f"copy{n}")]
+    rows += [letter(f"{side}{n}", "a", f"t{n}") for n in range(60) for side in "xy"]
+    pairs = [("circular", f"copy{n}", None) for n in range(5)]
+    pairs += [(f"x{n}", f"y{n + shift}", not shift) for n in range(59) for shift in (0, 1)]
+    verdicts = [dict(zip(VERDICTS.names, (n, *pair))) for n, pair in enumerate(pairs)]
+    edges = normalize_dates(table(spark, "letter_edges", rows))
+    scores = duplicate_pairs.score_duplicate_pairs(table(spark, "duplicate_reviews", verdicts), edges)
+    assert scores.where("evt_a = 'circular' AND probability > 0.9").count() == 5
+
+
 def test_years_beat_the_median(spark, medium_data):
     rows = by_key(predictions.estimate_letter_year(spark, medium_data))
     assert rows.keys() == {row["evt"] for row in read_rows(medium_data, "letter_edges")}
@@ -137,10 +168,13 @@ def test_name_variants_match_and_a_proxys_own_link_is_ignored(spark):
         "namesake": ("Kvistén, Åke", "younger", 1860),
         "respelled": (unicodedata.normalize("NFD", "Åke Cwistén"), "younger", 1860),
         "initial": ("Kvistén, Å.", None, 1800),
+        "misspelt": ("Kvisthén, Åke", None, 1800),
+        "twice named": ("Kvistén, Åke", None, 1860),
         "stranger": ("Kvistén, Berta", None, None),
         "own": ("Kvistén, Åke", None, 1860),
     }
     graph = [statement("letter", v.RECIPIENT, "nameless")]
+    graph += [statement("twice named", v.LABEL, "The Younger Master of the Northern Mill")]
     for proxy, (name, actor, born) in records.items():
         graph += [statement(f"from {proxy}", v.AUTHOR, proxy), statement(proxy, v.LABEL, name)]
         graph += [statement(proxy, v.PROXY_FOR, actor)] if actor else []
@@ -155,4 +189,5 @@ def test_name_variants_match_and_a_proxys_own_link_is_ignored(spark):
     assert mislinked["own"][1:3] == ("elder", "younger")
     assert mislinked["own"][2:] == pytest.approx(linked["own"][2:])
     expected = {"initial": "elder", "respelled": "younger", "stranger": None, "nameless": None}
+    expected |= {"misspelt": "elder", "twice named": "younger"}
     assert {proxy: linked[proxy].predicted_person for proxy in expected} == expected
