@@ -59,8 +59,8 @@ def adjacency_of(arcs: DataFrame, n_arcs: int) -> Iterator[Adjacency]:
     keys, hubs = ["id"], None
     if n_arcs > shard_arcs:
         shards = arcs.groupBy("id").agg(F.ceil(F.count("*") / shard_arcs).alias("shards"))
-        found = Scratch(spark, "hubs").save(shards.where(F.col("shards") > 1), count=F.count("*"))
-        hubs = found.rows if found.metrics["count"] else None
+        found = Scratch(spark, "hubs").save(shards.where(F.col("shards") > 1))
+        hubs = found.rows if found.count else None
     if hubs is not None:
         keys.append("shard")
         salt = F.pmod("dst", "shards")

@@ -1,4 +1,4 @@
-"""Betweenness, estimated from one random shortest path for each of many random pairs of actors.
+"""Betweenness, estimated from the shortest paths between many random pairs of actors.
 
 The number of pairs sets the precision and does not depend on the size of the network. See Borassi
 and Natale, "KADABRA is an adaptive algorithm for betweenness via random approximation" (2016).
@@ -6,17 +6,27 @@ and Natale, "KADABRA is an adaptive algorithm for betweenness via random approxi
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letterweave.functions.values import zero_if_null
+from letterweave.graph import hub_routes
 from letterweave.graph.adjacency import Adjacency, adjacency_of
 from letterweave.graph.links import Network, both_ways, build_network, degrees, with_end_values
 from letterweave.operators.network import node_profiles
+from letterweave.operators.ranking import number_rows
 from letterweave.sources.scratch import Scratch
 
-# With 4,096 pairs, the standard error of every estimate is below 0.008.
-PAIRS = 4_096
+# An estimate may miss a value b by ABSOLUTE_ERROR + RELATIVE_ERROR * b. With PAIRS pairs, that is
+# at least STANDARD_ERRORS times the standard error sqrt(b * (1 - b) / PAIRS), for every b.
+ABSOLUTE_ERROR = 0.02
+RELATIVE_ERROR = 0.1
+STANDARD_ERRORS = 6
+PAIRS = math.ceil(STANDARD_ERRORS**2 / (4 * ABSOLUTE_ERROR * (ABSOLUTE_ERROR + RELATIVE_ERROR)))
+MIN_HUB_DEGREE = 64
+MAX_HUBS = 256
 # The costlier of a pair's two searches waits, unless its next step follows at most this many arcs.
 CHEAP_STEP = 32
 
@@ -28,16 +38,13 @@ def _lottery(weight: Column, *ticket: str) -> Column:
 
 
 def _random_pairs(network: Network, pairs: int) -> DataFrame:
-    """The two different vertices, as ``side`` 0 and 1, of each ``pair``.
-
-    Ids are hashes, so the smallest of them are a uniform sample to draw from.
-    """
-    size = min(network.n_vertices, 8 * pairs)
-    pool = network.vertices.select("id").orderBy("id").limit(size)
-    seats = pool.withColumn("seat", F.row_number().over(Window.orderBy("id")) - 1)
+    """Two different vertices, as ``side`` 0 and 1, for each ``pair``, drawn from all vertices."""
+    size = network.n_vertices
+    numbered = number_rows(network.vertices.select("id"), "id")
+    seats = numbered.select("id", (F.col("position") - 1).alias("seat"))
     first = F.pmod(F.xxhash64("pair", F.lit(0)), F.lit(size))
     second = (first + 1 + F.pmod(F.xxhash64("pair", F.lit(1)), F.lit(size - 1))) % size
-    drawn = pool.sparkSession.range(pairs).toDF("pair")
+    drawn = seats.sparkSession.range(pairs).toDF("pair")
     return (
         drawn.select("pair", F.posexplode(F.array(first, second)).alias("side", "seat"))
         .join(seats, "seat")
@@ -45,25 +52,40 @@ def _random_pairs(network: Network, pairs: int) -> DataFrame:
     )
 
 
+def _hubs(network: Network, degree: DataFrame, pairs: int) -> DataFrame:
+    """The vertices for which one search of the whole graph costs less than their part in the pairs'.
+
+    About ``pairs * degree / vertices`` searches start beside a vertex, and each would list all its
+    neighbours. Any choice of hubs gives the same expected result.
+    """
+    break_even = math.sqrt(2 * network.n_links * network.n_vertices / pairs)
+    busy = degree.where(F.col("degree") >= max(break_even, MIN_HUB_DEGREE))
+    return busy.orderBy(F.desc("degree"), "id").limit(MAX_HUBS).select("id")
+
+
 def _advance(adjacency: Adjacency, state: DataFrame) -> DataFrame:
     """One step of the searches from both ends of every pair that has neither met nor run dry.
 
     ``state`` has the last two levels of each search, of ``age`` 0 and 1. A row holds the number of
     shortest ``paths`` from the search's end to ``id``, and the ``route`` of a random one of them.
+    Searches enter neither hubs nor leaves, and give up at ``limit``, the pair's distance by a hub.
     """
     frontier = F.col("age") == 0
     costs = [F.sum(F.when(frontier & (F.col("side") == side), F.col("degree"))) for side in (0, 1)]
+    depths = [F.max(F.when(F.col("side") == side, F.col("depth"))) for side in (0, 1)]
+    is_beaten = depths[0] + depths[1] >= F.max("limit")
     unfinished = (
         state.groupBy("pair")
-        .agg(F.array(*costs).alias("costs"), F.bool_or("met").alias("done"))
+        .agg(F.array(*costs).alias("costs"), (F.bool_or("met") | is_beaten).alias("done"))
         .where(~F.col("done") & (F.col("costs")[0] > 0) & (F.col("costs")[1] > 0))
     )
     moves = F.col("costs")[F.col("side")] <= F.greatest(F.array_min("costs"), F.lit(CHEAP_STEP))
     # At most one row per sampled pair is broadcast.
     live = state.join(F.broadcast(unfinished), "pair")
-    columns = ("pair", "side", "id", "depth", "degree", "paths", "route", "age", "draw")
+    columns = ("pair", "limit", "side", "id", "depth", "degree", "paths", "route", "age", "draw")
     kept = live.withColumns({"age": F.col("age") + moves.cast("int"), "draw": F.lit(-1.0)})
-    arrivals = adjacency.send(live.where(frontier & moves)).withColumns(
+    onward = adjacency.send(live.where(frontier & moves)).where(F.col("dst_degree") > 1)
+    arrivals = onward.withColumns(
         {
             "draw": _lottery(F.col("paths"), "pair", "side", "id", "dst"),
             "id": F.col("dst"),
@@ -77,71 +99,97 @@ def _advance(adjacency: Adjacency, state: DataFrame) -> DataFrame:
     return (
         kept.select(*columns)
         .union(arrivals.select(*columns))
-        .groupBy("id", "pair", "side")
+        .groupBy("id", "pair", "side", "limit")
         .agg(
             F.coalesce(seen_paths, F.sum("paths")).alias("paths"),
             F.min_by(F.struct("depth", "degree", "route", "age"), "draw").alias("winner"),
         )
-        .select("pair", "side", "id", "paths", "winner.*")
+        .select("pair", "limit", "side", "id", "paths", "winner.*")
         .where(F.col("age") <= 1)
         .withColumn("met", F.count("*").over(Window.partitionBy("id", "pair")) == 2)
     )
 
 
-def _passages(meetings: DataFrame) -> DataFrame:
-    """Per ``id``, the pairs whose chosen shortest path has it ``inside``."""
+def _search_around_hubs(adjacency: Adjacency, starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows in which the two searches of a pair meet. Of past steps, only those are kept."""
+    columns = {"paths": F.lit(1.0), "depth": F.lit(0), "route": F.array("id"), "age": F.lit(0)}
+    state = scratch.save(starts.withColumns({**columns, "met": F.lit(False)}))
+    meetings = []
+    while state.count:
+        previous, state = state, scratch.save(_advance(adjacency, state.rows))
+        meetings.append(scratch.save(state.rows.where("met")))
+        scratch.discard(previous)
+    return scratch.union(meetings)
+
+
+def _routes_around_hubs(meetings: DataFrame) -> DataFrame:
+    """Per ``pair``: the ``length`` and number of ``paths``, and the ``inner`` vertices of one."""
     halves = meetings.groupBy("pair", "id").agg(
         F.sum("depth").alias("length"),
         F.min_by("depth", "side").alias("split"),
         F.product("paths").alias("paths"),
         F.collect_list("route").alias("routes"),
     )
-    # Every shortest path crosses a given split exactly once, so the draw stays within one split.
-    order = F.struct("length", "split", _lottery(F.col("paths"), "pair", "id"))
-    ends = F.transform("routes", lambda route: route[0])
+    # Every shortest path crosses a given split exactly once, so only one split is counted.
+    place = F.row_number().over(Window.partitionBy("pair").orderBy("length", "split"))
+    drawn = F.min_by("routes", _lottery(F.col("paths"), "pair", "id"))
+    inner = F.array_except(F.flatten("routes"), F.transform("routes", lambda route: route[0]))
     return (
-        halves.groupBy("pair")
-        .agg(F.min_by("routes", order).alias("routes"))
-        .select(F.explode(F.array_except(F.flatten("routes"), ends)).alias("id"))
-        .groupBy("id")
-        .agg(F.count("*").alias("inside"))
+        halves.groupBy("pair", "length", "split")
+        .agg(F.sum("paths").alias("paths"), drawn.alias("routes"))
+        .withColumn("place", place)
+        .where(F.col("place") == 1)
+        .select("pair", "length", "paths", inner.alias("inner"))
+    )
+
+
+def _shortest(routes: DataFrame) -> DataFrame:
+    """The routes of each pair's least length, with their ``share`` of its shortest paths."""
+    of_pair = Window.partitionBy("pair")
+    return (
+        routes.withColumn("distance", F.min("length").over(of_pair))
+        .where(F.col("length") == F.col("distance"))
+        .withColumn("share", F.col("paths") / F.sum("paths").over(of_pair))
     )
 
 
 def broker_betweenness(edges: DataFrame, pairs: int = PAIRS) -> DataFrame:
     """Each node's layers, and the estimated share of shortest paths between others that cross it.
 
-    Each pair is searched from both ends, always on the cheaper side, so the searches usually meet
-    at a hub without ever listing its neighbours.
+    Paths through hubs come from one search per hub. Only the paths that avoid all hubs are searched
+    pair by pair, from both ends, so no pair ever lists the neighbours of a hub.
     """
     profiles = node_profiles(edges).select("node", "n_layers")
     network = build_network(edges)
+    scratch = network.scratch
     if network.n_links < 2:
-        return profiles.withColumn("betweenness", F.lit(0.0))
+        return scratch.finish(profiles.withColumn("betweenness", F.lit(0.0)))
 
-    scratch = Scratch(edges.sparkSession, "betweenness")
-    degree = scratch.save(degrees(network.links))
-    starts = _random_pairs(network, pairs).join(degree.rows, "id", "left").withColumns(
-        {
-            "paths": F.lit(1.0),
-            "depth": F.lit(0),
-            "route": F.array("id"),
-            "age": F.lit(0),
-            "met": F.lit(False),
-        }
-    )
-    states = [scratch.save(starts, count=F.count("*"))]
-    arcs = with_end_values(both_ways(network.links), degree, "dst")
+    degree = degrees(network.links)
+    hubs = scratch.save(_hubs(network, degree, pairs)).for_join()
+    ordinary = scratch.save(degree.join(hubs, "id", "anti"))
+    ends = scratch.save(_random_pairs(network, pairs)).rows
+    arcs = with_end_values(both_ways(network.links), ordinary, "dst")
     with adjacency_of(arcs, 2 * network.n_links) as adjacency:
-        while states[-1].metrics["count"]:
-            states.append(scratch.save(_advance(adjacency, states[-1].rows), count=F.count("*")))
+        levels = hub_routes.search_from_hubs(adjacency, hubs, scratch)
+        by_hub = scratch.save(hub_routes.routes_by_hub(ends, scratch.union(levels))).rows
+        limits = by_hub.groupBy("pair").agg(F.min("length").cast("bigint").alias("limit"))
+        starts = ends.join(limits, "pair", "left").fillna(network.n_vertices, ["limit"])
+        meetings = _search_around_hubs(adjacency, starts.join(ordinary.rows, "id", "left"), scratch)
+        routes = by_hub.unionByName(_routes_around_hubs(meetings), allowMissingColumns=True)
+        routes = scratch.save(_shortest(routes)).rows
+        credits = routes.select(F.explode("inner").alias("id"), F.col("share").alias("inside")).union(
+            hub_routes.credit_inner_vertices(adjacency, levels, routes.dropna(subset="hub"), scratch)
+        )
 
-    as_end = states[0].rows.groupBy("id").agg(F.count("*").alias("as_end"))
-    share = F.col("inside") / (pairs - zero_if_null("as_end"))
+    as_end = ends.groupBy("id").agg(F.count("*").alias("as_end"))
+    share = F.round(F.col("inside") / (pairs - zero_if_null("as_end")), 12)
     brokers = (
-        _passages(scratch.union(states).where("met"))
+        credits.groupBy("id")
+        .agg(F.sum("inside").alias("inside"))
+        .where(F.col("inside") > 0)
         .join(as_end, "id", "left")
         .join(network.vertices, "id")
         .select("node", share.alias("betweenness"))
     )
-    return profiles.join(brokers, "node", "left").fillna(0.0, ["betweenness"])
+    return scratch.finish(profiles.join(brokers, "node", "left").fillna(0.0, ["betweenness"]))

@@ -55,7 +55,7 @@ def _contract(links: DataFrame, moves: Saved) -> DataFrame:
 
 
 def label_communities(network: Network) -> DataFrame:
-    """The vertices with the ``label`` of their community.
+    """The vertices with the ``label`` of their community. The network is used up.
 
     Starting from single actors, all groups choose a partner at once and the graph is contracted,
     until no merge raises modularity. Gains add up, so a group that gains with no neighbour cannot
@@ -75,7 +75,9 @@ def label_communities(network: Network) -> DataFrame:
         contracted = scratch.save(_contract(links, passes[-1]))
         scratch.keep_only(contracted, *passes)
         links, members = contracted.rows, passes[-1].rows
-    return scratch.finish(final_labels(network.vertices, passes))
+    labelled = scratch.finish(final_labels(network.vertices, passes))
+    network.scratch.keep_only()
+    return labelled
 
 
 def correspondence_communities(edges: DataFrame) -> DataFrame:

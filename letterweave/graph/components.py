@@ -49,8 +49,8 @@ def component_labels(vertices: DataFrame, links: DataFrame, scratch: Scratch) ->
 
 
 def label_components(network: Network) -> DataFrame:
-    """The network's vertices with the ``label`` of their connected component."""
-    scratch = Scratch(network.links.sparkSession, "components")
+    """The network's vertices with the ``label`` of their component. The network is used up."""
+    scratch = network.scratch
     return scratch.finish(component_labels(network.vertices, network.links, scratch))
 
 

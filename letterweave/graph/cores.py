@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import zero_if_null
 from letterweave.graph.adjacency import Adjacency, adjacency_of
 from letterweave.graph.links import both_ways, build_network, degrees
-from letterweave.sources.scratch import Scratch
+from letterweave.sources.scratch import Saved
 
 # Above this share of changed vertices, recomputing all is cheaper than finding the affected ones.
 FULL_SWEEP_SHARE = 0.001
+# Up to this share of the vertices, revised estimates are written apart from the table of all.
+PATCH_SHARE = 0.1
 
 
 def _h_index(heard: DataFrame) -> DataFrame:
@@ -51,23 +53,40 @@ def _heard_by_affected(adjacency: Adjacency, state: DataFrame) -> DataFrame:
     return adjacency.send(affected).join(estimates, "dst").withColumnRenamed("dst_core", "core")
 
 
+def _patched(base: Saved, patch: Saved | None) -> DataFrame:
+    """The current estimates. Only a vertex of the patch can have fallen in the last step."""
+    if patch is None:
+        return base.rows.withColumn("is_patched", F.lit(False))
+    unchanged = base.rows.join(patch.for_join(), "id", "anti")
+    unchanged = unchanged.withColumns({"before": F.col("core"), "is_patched": F.lit(False)})
+    return unchanged.unionByName(patch.rows.withColumn("is_patched", F.lit(True)))
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """Each node's number of ``neighbours`` and its ``core`` number in the combined network."""
     network = build_network(edges)
-    scratch = Scratch(edges.sparkSession, "cores")
-    state = scratch.save(degrees(network.links).withColumn("core", F.col("degree")))
-    changed = network.n_vertices
+    scratch, changed = network.scratch, network.n_vertices
+    base, patch = scratch.save(degrees(network.links).withColumn("core", F.col("degree"))), None
+    fell = F.col("core") < F.col("before")
     with adjacency_of(both_ways(network.links), 2 * network.n_links) as adjacency:
         while changed:
+            state, spent = _patched(base, patch), [patch] if patch else []
             widespread = changed > FULL_SWEEP_SHARE * network.n_vertices
-            heard = (_heard_by_all if widespread else _heard_by_affected)(adjacency, state.rows)
-            revised = state.rows.join(_h_index(heard), "id", "left").withColumns(
-                {"before": F.col("core"), "core": F.coalesce("revised", "core")}
+            heard = (_heard_by_all if widespread else _heard_by_affected)(adjacency, state)
+            revised = (
+                state.join(_h_index(heard), "id", "left")
+                .withColumns({"before": F.col("core"), "core": F.coalesce("revised", "core")})
+                .drop("revised")
             )
-            fell = F.count_if(F.col("core") < F.col("before"))
-            previous, state = state, scratch.save(revised.drop("revised"), changed=fell)
-            scratch.discard(previous)
-            changed = state.metrics["changed"]
-    return network.vertices.join(state.rows, "id", "left").select(
+            if changed + (patch.count if patch else 0) > PATCH_SHARE * network.n_vertices:
+                spent.append(base)
+                base, patch = scratch.save(revised, changed=F.count_if(fell)), None
+            else:
+                touched = revised.where(fell | F.col("is_patched"))
+                patch = scratch.save(touched, changed=F.count_if(fell))
+            scratch.discard(*spent)
+            changed = (patch or base).metrics["changed"]
+    cores = network.vertices.join(_patched(base, patch), "id", "left").select(
         "node", zero_if_null("degree").alias("neighbours"), zero_if_null("core").alias("core")
     )
+    return scratch.finish(cores)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from letterweave.graph.adjacency import adjacency_of
 from letterweave.graph.links import both_ways, build_network
-from letterweave.sources.scratch import Scratch
 
 
 def hop_distances(edges: DataFrame, lists: DataFrame) -> DataFrame:
@@ -17,12 +16,12 @@ def hop_distances(edges: DataFrame, lists: DataFrame) -> DataFrame:
     into the last two levels, so the work of a step does not grow with what was visited before.
     """
     network = build_network(edges, per_layer=True)
-    scratch = Scratch(edges.sparkSession, "distances")
+    scratch = network.scratch
     members = lists.select("list_name", F.col("person").alias("node")).distinct()
     starts = members.join(network.vertices, "node").select("list_name", "id")
-    levels = [scratch.save(starts.withColumn("hops", F.lit(0)), count=F.count("*"))]
+    levels = [scratch.save(starts.withColumn("hops", F.lit(0)))]
     with adjacency_of(both_ways(network.links), 2 * network.n_links) as adjacency:
-        while levels[-1].metrics["count"]:
+        while levels[-1].count:
             reached = adjacency.send(levels[-1].rows).select(
                 "list_name", "dst", F.col("hops") + 1, F.lit(True)
             )
@@ -34,10 +33,10 @@ def hop_distances(edges: DataFrame, lists: DataFrame) -> DataFrame:
                 .agg(F.min("hops").alias("hops"), F.bool_and("is_new").alias("is_new"))
                 .where("is_new")
             )
-            levels.append(scratch.save(level.drop("is_new"), count=F.count("*")))
+            levels.append(scratch.save(level.drop("is_new")))
 
     within_layer = F.when(F.col("scope").isNotNull(), F.col("hops"))
-    return (
+    return scratch.finish(
         scratch.union(levels)
         .join(network.vertices, "id")
         .groupBy("list_name", "node")

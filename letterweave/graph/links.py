@@ -20,6 +20,7 @@ class Network:
     """Written ``vertices`` (id, scope, node) and ``links`` (src, dst, weight).
 
     Every known endpoint is a vertex, with or without links. A link's weight is its number of rows.
+    The tables lie in ``scratch``, whose ``finish`` removes them.
     """
 
     vertices: DataFrame
@@ -27,6 +28,7 @@ class Network:
     n_vertices: int
     n_links: int
     total_weight: int
+    scratch: Scratch
 
 
 def _number_vertices(
@@ -63,26 +65,29 @@ def build_network(
     edges: DataFrame,
     directed: bool = False,
     per_layer: bool = False,
+    with_layers: bool = False,
     digest: Callable[..., Column] = F.xxhash64,
 ) -> Network:
     """The network of an edge table, whose vertices all have a null ``scope``.
 
     Undirected links are stored once and have no self-loops. With ``per_layer``, each layer's own
     network lies beside the combined one, on separate vertices whose ``scope`` is that layer, so
-    one run of an algorithm covers them all.
+    one run of an algorithm covers them all. ``with_layers`` lists the ``layers`` of each link.
     """
     scratch = Scratch(edges.sparkSession, "network")
     combined = F.lit(None).cast("string")
     scope = F.explode(F.array(combined, LAYER)) if per_layer else combined
-    scoped = edges.select("source", "target", scope.alias("scope"))
+    carried = [LAYER] if with_layers else []
+    scoped = edges.select("source", "target", scope.alias("scope"), *carried)
     vertices, vertex_id = _number_vertices(scoped, scratch, digest)
 
-    src, dst = vertex_id("source"), vertex_id("target")
-    rows = scoped.dropna(subset=["source", "target"]).select(src.alias("src"), dst.alias("dst"))
+    src, dst = vertex_id("source").alias("src"), vertex_id("target").alias("dst")
+    rows = scoped.dropna(subset=["source", "target"]).select(src, dst, *carried)
+    layers = (F.collect_set(name).alias("layers") for name in carried)
     if not directed:
         rows = undirected(rows).where(F.col("src") != F.col("dst"))
     links = scratch.save(
-        rows.groupBy("src", "dst").agg(F.count("*").alias("weight")),
+        rows.groupBy("src", "dst").agg(F.count("*").alias("weight"), *layers),
         weight=total("weight"),
     )
     return Network(
@@ -91,6 +96,7 @@ def build_network(
         n_vertices=vertices.count,
         n_links=links.count,
         total_weight=links.metrics["weight"],
+        scratch=scratch,
     )
 
 

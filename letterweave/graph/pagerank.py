@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import zero_if_null
 from letterweave.graph.adjacency import Adjacency, adjacency_of
 from letterweave.graph.links import Network, build_network, with_end_values
-from letterweave.sources.scratch import Scratch
 
 DAMPING = 0.85
 TOLERANCE = 1e-3
@@ -25,7 +24,7 @@ CYCLE_CONTRACTION = 0.3
 def _transitions(network: Network, damping: float) -> DataFrame:
     """The arcs, with the ``share`` of rank that they carry and whether it flows ``onward``."""
     sent = network.links.groupBy(F.col("src").alias("id")).agg(F.sum("weight").alias("sent"))
-    totals = Scratch(sent.sparkSession, "senders").save(sent)
+    totals = network.scratch.save(sent)
     return with_end_values(network.links, totals, "src", "dst").select(
         "src",
         "dst",
@@ -86,7 +85,7 @@ def actor_pagerank(
     change = F.max(F.abs(F.col("rank") - F.col("last_guess")) / F.greatest("rank", "base"))
     error_bound = change * F.max(F.col("rank") / F.col("base"))
 
-    scratch = Scratch(edges.sparkSession, "pagerank")
+    scratch = network.scratch
     jumps = network.vertices.select("id", F.lit(1.0).alias("rank"))
     with adjacency_of(_transitions(network, damping), network.n_links) as adjacency:
         first = _flow(adjacency, jumps, steps - 1, jumps)
@@ -98,4 +97,4 @@ def actor_pagerank(
             scratch.discard(previous)
             error = state.metrics["error"]
     score = (F.col("rank") / state.metrics["mass"]).alias("score")
-    return network.vertices.join(state.rows, "id").select("node", score)
+    return scratch.finish(network.vertices.join(state.rows, "id").select("node", score))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from letterweave.functions.values import zero_if_null
 from letterweave.graph.adjacency import adjacency_of
 from letterweave.graph.links import both_ways, build_network
-from letterweave.sources.scratch import Scratch
 
 # 2**11 registers take at most 2 kB and have a standard error of 2.3%; small sets are near exact.
 PRECISION = 11
@@ -17,7 +16,7 @@ PRECISION = 11
 def approx_two_hop_growth(edges: DataFrame, precision: int = PRECISION) -> DataFrame:
     """Each node's neighbours, and the nodes within two links in all layers and in its best one."""
     network = build_network(edges, per_layer=True)
-    scratch = Scratch(edges.sparkSession, "reach")
+    scratch = network.scratch
     arcs = both_ways(network.links)
     circles = (
         arcs.select(F.col("src").alias("id"), F.explode(F.array("src", "dst")).alias("member"))
@@ -38,7 +37,7 @@ def approx_two_hop_growth(edges: DataFrame, precision: int = PRECISION) -> DataF
         "reach": F.when(combined, F.col("reach")),
         "single_layer_reach": F.when(~combined, F.col("reach")),
     }
-    return (
+    return scratch.finish(
         network.vertices.join(reached.rows, "id", "left")
         .groupBy("node")
         .agg(*(zero_if_null(F.max(value)).alias(name) for name, value in measures.items()))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from letterweave.graph.links import both_ways, build_network, degrees, with_end_values
 from letterweave.operators.shuffles import spread_join
-from letterweave.sources.scratch import Scratch
 
 MIN_NEIGHBOURS = 5
 MIN_SIMILARITY = 0.6
@@ -62,7 +61,7 @@ def similar_actor_pairs(
     """All pairs of nodes whose neighbours have at least this Jaccard ``similarity``."""
     threshold = Fraction(min_similarity).limit_denominator(10_000)
     network = build_network(edges)
-    scratch = Scratch(edges.sparkSession, "similarity")
+    scratch = network.scratch
     degree = scratch.save(degrees(network.links))
     arcs = both_ways(network.links)
     eligible = with_end_values(arcs, degree, "src").where(F.col("src_degree") >= min_neighbours)
@@ -70,17 +69,17 @@ def similar_actor_pairs(
 
     either = F.col("degrees") - F.col("shared")
     similar = (
-        _candidates(rarest.rows, threshold)
-        .join(arcs.toDF("a", "neighbour"), "a")
+        spread_join(_candidates(rarest.rows, threshold), arcs.toDF("a", "neighbour"), ["a"])
         .join(arcs.toDF("b", "neighbour"), ["b", "neighbour"])
         .groupBy("a", "b", "degrees")
         .agg(F.count("*").alias("shared"))
         .where(_reaches(F.col("shared"), threshold, either))
     )
     names = scratch.save(network.vertices.select("id", "node"))
-    return with_end_values(similar, names, "a", "b").select(
+    named = with_end_values(similar, names, "a", "b").select(
         F.least("a_node", "b_node").alias("node_a"),
         F.greatest("a_node", "b_node").alias("node_b"),
         "shared",
         (F.col("shared") / either).alias("similarity"),
     )
+    return scratch.finish(named)

@@ -20,6 +20,8 @@ from letterweave.graph import (
     similarity,
 )
 from letterweave.graph.links import both_ways, build_network
+from letterweave.sources import folders
+from letterweave.sources.scratch import Scratch
 from tests import brute_force
 from tests.builders import letters_between, read_rows, table
 from tests.compare import assert_rows
@@ -54,6 +56,25 @@ def sharded_hubs(monkeypatch):
     monkeypatch.setattr(adjacency, "SMALL_GRAPH_ARCS", 0)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every intermediate table that the test's jobs write."""
+    tables, save = [], Scratch.save
+
+    def recorded(*arguments, **metrics):
+        tables.append(save(*arguments, **metrics))
+        return tables[-1]
+
+    monkeypatch.setattr(Scratch, "save", recorded)
+    return tables
+
+
+def test_components_around_a_salted_hub(edges, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("letterweave.operators.shuffles.SALT_ROWS", 5)
+    assert_rows(components.connected_components(edges), brute_force.components(GRAPH))
+
+
 def test_a_long_chain_is_one_component_after_few_passes(spark, monkeypatch):
     passes = []
     moves = components._moves
@@ -109,11 +130,15 @@ def test_hop_distances(spark, edges, sharded_hubs):
     assert_rows(distances.hop_distances(edges, lists), expected)
 
 
-@pytest.mark.parametrize("full_sweep_share", [0.0, 0.99])
-def test_core_numbers(edges, sharded_hubs, monkeypatch, full_sweep_share):
-    monkeypatch.setattr(cores, "FULL_SWEEP_SHARE", full_sweep_share)
+@pytest.mark.parametrize("share", [0.0, 0.99])
+def test_core_numbers(edges, sharded_hubs, monkeypatch, written, share):
+    monkeypatch.setattr(cores, "FULL_SWEEP_SHARE", share)
+    monkeypatch.setattr(cores, "PATCH_SHARE", share)
     expected = [(node, len(GRAPH[node]), core) for node, core in brute_force.cores(GRAPH).items()]
     assert_rows(cores.core_numbers(edges), expected)
+    steps = [saved.count for saved in written if "changed" in saved.metrics]
+    assert (steps[-1] < steps[0]) == (share > 0)
+    assert sum(folders.exists(edges.sparkSession, saved.path) for saved in written) == 1
 
 
 def test_pagerank(edges, sharded_hubs):
@@ -135,7 +160,9 @@ def test_actors_without_links_rank_equally_and_broker_nothing(spark):
     assert_rows(cores.core_numbers(edges), [("a", 0, 0), ("b", 0, 0)])
 
 
-def test_betweenness(edges, sharded_hubs):
+@pytest.mark.parametrize("hub_degree", [6, 1_000])
+def test_betweenness(edges, sharded_hubs, monkeypatch, hub_degree):
+    monkeypatch.setattr(betweenness, "MIN_HUB_DEGREE", hub_degree)
     exact = brute_force.betweenness(GRAPH)
     estimates = dict(betweenness.broker_betweenness(edges).drop("n_layers").collect())
     assert estimates.keys() == exact.keys()
@@ -144,6 +171,22 @@ def test_betweenness(edges, sharded_hubs):
         assert abs(estimates[node] - value) <= (five_errors + 0.001 if value else 0), node
 
 
+def test_betweenness_between_two_hubs_writes_links_plus_pairs(spark, written):
+    links = [(hub, f"{hub}{i}") for hub in "AB" for i in range(150)]
+    links += [(f"{hub}{i}", f"{hub}{i + 1}") for hub in "AB" for i in range(0, 150, 2)]
+    letters = letters_between(links + [(hub, f"bridge{i}") for hub in "AB" for i in range(4)])
+    estimates = betweenness.broker_betweenness(table(spark, "letter_edges", letters)).collect()
+    exact = brute_force.betweenness(brute_force.neighbours_of(letters))
+    assert all(abs(row.betweenness - exact[row.node]) <= 0.02 + exact[row.node] / 10 for row in estimates)
+    assert max(saved.count for saved in written) <= 4 * (len(letters) + betweenness.PAIRS)
+
+
+def test_pairs_are_drawn_from_all_vertices(edges):
+    network = build_network(edges)
+    ids = sorted(row.id for row in network.vertices.collect())
+    assert max(row.id for row in betweenness._random_pairs(network, 5).collect()) > ids[len(ids) // 2]
+
+
 def test_two_step_reach(spark, medium_data, sharded_hubs):
     letters = read_rows(medium_data, "letter_edges") + LETTERS
     graph = brute_force.neighbours_of(letters)
@@ -189,6 +232,13 @@ def test_planted_communities_are_recovered(spark):
     assert_rows(found, [*rows, ("alone", "alone", 1, ["c"], 1, "c", 1.0)])
 
 
+def test_cliques_stay_whole_beside_a_heavy_correspondence(spark):
+    cliques = [(f"{name}{a}", f"{name}{b}") for name in "abc" for a, b in combinations(range(6), 2)]
+    letters = letters_between(cliques + [("x", "y")] * 100_000)
+    found = communities.correspondence_communities(table(spark, "letter_edges", letters))
+    assert {row.community for row in found.collect()} == {"a0", "b0", "c0", "x"}
+
+
 def test_communities_of_the_sample_collection_are_dense(spark, medium_data):
     letters = read_rows(medium_data, "letter_edges")
     found = communities.correspondence_communities(table(spark, "letter_edges", letters))
