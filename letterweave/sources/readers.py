@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letterweave.sources import folders, schemas
-from letterweave.sources.tables import read_table, resolve_table
+from letterweave.sources.tables import read_parquet, read_table, resolve_table
 
 Roles = Mapping[str, str]
 
@@ -31,13 +31,13 @@ def read_snapshot(
     """
     roles = dict(roles or {})
     folder = resolve_table(spark, path)
-    stored = {field.name: field.dataType for field in spark.read.parquet(folder).schema}
+    stored = {field.name: field.dataType for field in read_parquet(spark, None, folder).schema}
     schemas.check_columns(stored, declared, required, roles)
 
     names = [roles.get(field.name, field.name) for field in declared]
     expected = {name: stored.get(name, field.dataType) for name, field in zip(names, declared)}
     further = {name: stored[name] for name in stored if name not in (*names, *declared.names)}
-    snapshot = spark.read.schema(schemas.schema_of(**expected, **further)).parquet(folder)
+    snapshot = read_parquet(spark, schemas.schema_of(**expected, **further), folder)
     renamed = snapshot.toDF(*declared.names, *further)
     return renamed.to(StructType([*declared, *schemas.schema_of(**further)]))
 
@@ -65,10 +65,10 @@ def read_graph(spark: SparkSession, *paths: str) -> DataFrame:
     Every job selects by predicate, so a large table is best stored partitioned by ``p``.
     """
     tables = [resolve_table(spark, path) for path in paths]
-    reader = spark.read.schema(schemas.TRIPLES)
+    read = partial(read_parquet, spark, schemas.TRIPLES)
     if not any(folders.is_partitioned(spark, table) for table in tables):
-        return reader.parquet(*tables)
-    return reduce(DataFrame.unionByName, map(reader.parquet, tables))
+        return read(*tables)
+    return reduce(DataFrame.unionByName, map(read, tables))
 
 
 def read_response_files(spark: SparkSession, path: str, request: str) -> DataFrame:
@@ -81,6 +81,16 @@ def read_response_files(spark: SparkSession, path: str, request: str) -> DataFra
     )
 
 
+def read_responses(
+    spark: SparkSession, tables: Sequence[str], loose: Sequence[tuple[str, str]]
+) -> DataFrame:
+    """``doc_id``, as text, ``request`` and ``body`` of tables and of (request, folder of files)."""
+    parts = [read_table(spark, path, schemas.RESPONSES) for path in tables]
+    parts += [read_response_files(spark, path, request) for request, path in loose]
+    columns = F.col("doc_id").cast("string"), "request", "body"
+    return reduce(DataFrame.union, (part.select(*columns) for part in parts))
+
+
 @dataclass(frozen=True)
 class DataFolder:
     """A folder that holds a collection's tables as ``<table>.parquet`` files or folders."""

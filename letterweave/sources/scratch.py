@@ -66,7 +66,7 @@ class Scratch:
         self._numbers = itertools.count()
         self._written: set[str] = set()
 
-    def save(self, rows: DataFrame, **metrics: Column) -> Saved:
+    def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: Column) -> Saved:
         """Write and count ``rows``, and evaluate the aggregate ``metrics`` in the same pass.
 
         The written table replaces the shuffle files that led to it, so Spark may free them at once.
@@ -75,7 +75,7 @@ class Scratch:
         metrics = {"count": F.count("*"), **metrics}
         rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
         with setting(self._spark, SHUFFLE_CLEANUP, "true"):
-            written = write_parquet(rows, path)
+            written = write_parquet(rows, path, partition_by)
         self._written.add(path)
         log.info("wrote %s %s", path, observation.get)
         return Saved(written, observation.get, path)

@@ -2,18 +2,23 @@
 
 Every run writes Parquet into a new numbered folder under ``<path>/versions`` and marks it
 complete as its last step. Readers take the newest complete version. Nothing is renamed or
-overwritten, so this also holds on object stores and while a table is being read.
+overwritten, so this also holds on object stores and while a table is being read. A version can
+carry a fingerprint of its inputs, and a rerun on the same inputs then adds no further version.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from letterweave.sources import folders
@@ -22,6 +27,13 @@ log = logging.getLogger(__name__)
 
 COMPLETE_MARKER = "_COMPLETE"
 VERSION_NAME = re.compile(r"[0-9]{8}-[0-9a-f]{8}")
+INPUTS_MARKER = "_INPUTS-"
+# A folder's name cannot hold every value, so tables are partitioned on copies of their columns.
+FOLDER_SUFFIX = "__folder"
+# Tables written at the same time, so that one table's small last stages leave no executors idle.
+CONCURRENT_TABLES = 6
+
+Recipes = Mapping[str, Callable[[], DataFrame]]
 
 
 def _version_names(spark: SparkSession, path: str) -> list[str]:
@@ -38,21 +50,59 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def fingerprint(*tables: DataFrame, settings: object = None) -> str:
+    """A digest of the tables' rows in any order, from one scan without a shuffle of the rows."""
+    row = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    sums = [tuple(table.agg(F.count("*"), F.sum(row)).first()) for table in tables]
+    return hashlib.sha256(repr((sums, settings)).encode()).hexdigest()[:32]
+
+
+def is_finished(spark: SparkSession, path: str, inputs: str | None = None) -> bool:
+    """Whether ``path`` has a current version, and one made from the fingerprint ``inputs``."""
+    folder = current_version(spark, path)
+    if folder is None or inputs is None:
+        return folder is not None
+    return folders.exists(spark, f"{folder}/{INPUTS_MARKER}{inputs}")
+
+
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+def new_version(spark: SparkSession, path: str, inputs: str | None = None) -> Iterator[str]:
     """Give a folder to write into, which becomes the current version if the block succeeds."""
     taken = [int(name.split("-")[0]) for name in _version_names(spark, path)]
     folder = f"{path}/versions/{max(taken, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
+    if inputs is not None:
+        folders.touch(spark, f"{folder}/{INPUTS_MARKER}{inputs}")
     folders.touch(spark, f"{folder}/{COMPLETE_MARKER}")
     log.info("completed %s", folder)
 
 
+def read_parquet(spark: SparkSession, schema: StructType | None, *paths: str) -> DataFrame:
+    """Read Parquet without the columns that only name its folders."""
+    stored = (spark.read if schema is None else spark.read.schema(schema)).parquet(*paths)
+    copies = [name for name in stored.columns if name.endswith(FOLDER_SUFFIX)]
+    return stored.drop(*copies) if copies else stored
+
+
 def write_parquet(table: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a table into a folder that does not exist yet, and read it back."""
-    table.write.partitionBy(*partition_by).parquet(folder)
-    stored = table.sparkSession.read.schema(table.schema).parquet(folder)
-    return stored.select(*table.columns) if partition_by else stored
+    """Write a table into a folder that does not exist yet, and read it back.
+
+    A filter on a ``partition_by`` column skips the other values' files by their statistics.
+    """
+    copies = {f"{name}{FOLDER_SUFFIX}": F.col(name) for name in partition_by}
+    table.withColumns(copies).write.partitionBy(*copies).parquet(folder)
+    return read_parquet(table.sparkSession, table.schema, folder)
+
+
+def write_concurrently(spark: SparkSession, recipes: Recipes, folder: str) -> dict[str, DataFrame]:
+    """Build and write independent tables side by side, each into the subfolder of its name."""
+
+    def write(name: str) -> DataFrame:
+        return write_parquet(recipes[name](), f"{folder}/{name}")
+
+    with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
+        writes = {n: pool.submit(inheritable_thread_target(spark)(write), n) for n in recipes}
+    return {name: finished.result() for name, finished in writes.items()}
 
 
 def save_table(table: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -66,12 +116,19 @@ def save_table(table: DataFrame, path: str | None, partition_by: Sequence[str] =
         return write_parquet(table, folder, partition_by)
 
 
-def save_table_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the table that an earlier run finished at ``path``, or else build and save it."""
-    if current_version(spark, path) is None:
-        return save_table(build(), path)
-    log.info("reusing %s", path)
-    return read_table(spark, path)
+def save_table_once(
+    spark: SparkSession,
+    path: str,
+    build: Callable[[], DataFrame],
+    inputs: str | None = None,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Read the table that an earlier run finished from the same ``inputs``, or build and save it."""
+    if not rebuild and is_finished(spark, path, inputs):
+        log.info("reusing %s", path)
+        return read_table(spark, path)
+    with new_version(spark, path, inputs) as folder:
+        return write_parquet(build(), folder)
 
 
 def save_tables(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
@@ -99,5 +156,4 @@ def read_table(
     ``name`` picks one of several tables that were saved together.
     """
     folder = resolve_table(spark, path)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(folder if name is None else f"{folder}/{name}")
+    return read_parquet(spark, schema, folder if name is None else f"{folder}/{name}")

@@ -60,10 +60,10 @@ def test_saving_leaves_other_files_in_the_folder_alone(spark, tmp_path):
 
 
 def test_a_partitioned_table_comes_back_as_it_was(spark, path):
-    rows = spark.sql("SELECT * FROM VALUES ('007', 1), ('a/b', 2) AS t(layer, n)")
-    saved = save_table(rows, path, partition_by=["layer"])
-    assert saved.dtypes == rows.dtypes
-    assert_rows(saved, rows)
+    rows = spark.sql("VALUES ('007', 1), ('a/b', 2), ('', 3), (NULL, 4) AS t(layer, n)")
+    for saved in (save_table(rows, path, partition_by=["layer"]), read_table(spark, path)):
+        assert saved.dtypes == rows.dtypes
+        assert_rows(saved, rows)
 
 
 def test_a_graph_partitioned_by_predicate_is_read_with_a_plain_one(spark, odd_data, path):
@@ -108,7 +108,7 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_discarded_singly(spark)
     assert file.is_relative_to(urlparse(folders.shared_folder(spark)).path)
     scratch.discard(spent)
     assert not file.exists()
-    assert (kept.metrics, kept.rows.count()) == ({"total": 3}, 3)
+    assert (kept.metrics, kept.rows.count()) == ({"count": 3, "total": 3}, 3)
 
 
 def test_a_cluster_must_name_its_shared_folder():
