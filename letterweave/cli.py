@@ -13,17 +13,27 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from letterweave import reports
+from letterweave import imports, reports, studies
 from letterweave.conventions import DEFAULT_CONVENTIONS, Conventions
 from letterweave.operators import extraction
 from letterweave.operators.cleaning import UnlabelledLayerError
+from letterweave.operators.triples import abbreviate
 from letterweave.plans.catalog import Job, jobs
 from letterweave.session import build_session
-from letterweave.sources.readers import read_graph, read_labels
-from letterweave.sources.schemas import SchemaError
-from letterweave.sources.tables import current_version, save_table
+from letterweave.sources.readers import (
+    read_edges,
+    read_graph,
+    read_labels,
+    read_nodes,
+    read_responses,
+)
+from letterweave.sources.schemas import ACTOR_LISTS, SchemaError
+from letterweave.sources.tables import current_version, read_table, save_table
+from letterweave.vocabulary import STANDARD_NAMESPACES
 
 PRINTED_ROWS = 100
+# Spark's errors for things that a user named wrongly, with the parameter that holds the name.
+MISSING_THINGS = {"PATH_NOT_FOUND": "path", "UNRESOLVED_COLUMN": "objectName"}
 
 
 class UsageError(ValueError):
@@ -55,7 +65,8 @@ def _conventions(path: str) -> Conventions:
 def _job_options(job: Job, assignments: Sequence[tuple[str, str]]) -> dict[str, object]:
     """A job's keyword arguments. Text is taken as it is, and other values are read as JSON."""
     parameters = inspect.signature(job).parameters.values()
-    defaults = {p.name: p.default for p in parameters if isinstance(p.default, (str, int, float))}
+    plain = (str, int, float, tuple, dict)
+    defaults = {p.name: p.default for p in parameters if isinstance(p.default, plain)}
     options = {}
     for name, text in assignments:
         if name not in defaults:
@@ -63,7 +74,8 @@ def _job_options(job: Job, assignments: Sequence[tuple[str, str]]) -> dict[str,
         try:
             options[name] = text if isinstance(defaults[name], str) else json.loads(text)
         except ValueError as error:
-            raise UsageError(f"{name} needs a value like {json.dumps(defaults[name])}") from error
+            example = json.dumps(defaults[name], default=lambda _: "...")
+            raise UsageError(f"{name} needs a value like {example}") from error
     return options
 
 
@@ -74,13 +86,49 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return save_table(job(spark, args.data_dir, **options), args.output)
 
 
+def _graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    graph = read_graph(spark, *args.graph)
+    return abbreviate(graph, STANDARD_NAMESPACES | dict(args.namespace)) if args.namespace else graph
+
+
+def _import_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return imports.import_graph_dump(spark, args.dump, dict(args.namespace), args.output)
+
+
+def _summarize_responses(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if not args.tables and not args.files:
+        raise UsageError("name a table of responses, or give --files")
+    documents = read_responses(spark, args.tables, args.files)
+    labels = read_labels(spark, args.labels)
+    summary = imports.summarize_responses(documents, labels, args.output, args.conventions)
+    return summary.orderBy("letters", ascending=False)
+
+
+def _list_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    edges, lists = read_edges(spark, args.edges), read_table(spark, args.lists, ACTOR_LISTS)
+    return studies.actor_list_report(edges, lists, args.output, args.conventions)
+
+
+def _layer_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    chosen = {
+        "edge_fields": args.edge_fields,
+        "node_fields": args.node_fields,
+        "thresholds": args.thresholds,
+        "filters": dict(args.filter),
+        "aggregates": args.aggregate,
+    }
+    diagnosis = studies.Diagnosis(args.layer, **{name: v for name, v in chosen.items() if v})
+    edges, nodes = read_edges(spark, args.edges), read_nodes(spark, args.nodes)
+    return studies.custom_layer_report(edges, nodes, args.output, diagnosis, args.conventions)
+
+
 def _source_totals(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    totals = extraction.source_totals(read_graph(spark, *args.graph))
+    totals = extraction.source_totals(_graph(spark, args))
     return save_table(totals, args.output).orderBy("position")
 
 
 def _summarize_graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    graph, labels = read_graph(spark, *args.graph), read_labels(spark, args.labels)
+    graph, labels = _graph(spark, args), read_labels(spark, args.labels)
     summary = reports.summarize_graph(graph, labels, args.output, args.rebuild, args.conventions)
     return summary.orderBy("letters", ascending=False)
 
@@ -131,17 +179,38 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (totals, summary):
         sub.add_argument("graph", nargs="+", help="Parquet tables of statements")
 
+    dump = command("import-dump", _import_dump, "load N-Triples files into a data folder", True)
+    dump.add_argument("dump", nargs="+", help="N-Triples files, or folders of them")
+    for sub in (totals, summary, dump):
+        sub.add_argument("--namespace", metavar="PREFIX:=IRI", help="IRIs to shorten", **repeatable)
+
+    saved = command("summarize-responses", _summarize_responses, "load saved responses", True)
+    saved.add_argument("tables", nargs="*", help="Parquet tables of responses")
+    saved.add_argument("--files", metavar="REQUEST=FOLDER", help="loose JSON files", **repeatable)
+
+    lists = command("list-report", _list_report, "measure the actors on researchers' lists", True)
+    lists.add_argument("edges", help="edge snapshot")
+    lists.add_argument("lists", help="table of list_name and person")
+
+    layers = command("layer-report", _layer_report, "diagnose the layers of any column", True)
+    layers.add_argument("--layer", required=True, help="the column of the edges that is the layer")
+    layers.add_argument("--edge-fields", nargs="+", metavar="COLUMN", help="columns to measure")
+    layers.add_argument("--node-fields", nargs="+", metavar="COLUMN", help="columns to measure")
+    layers.add_argument("--thresholds", nargs="+", type=int, help="least degrees of the cohorts")
+    layers.add_argument("--filter", metavar="COLUMN=VALUE", help="of the cohorts", **repeatable)
+    layers.add_argument("--aggregate", action="append", metavar="SQL", help="of duplicate groups")
+
     validate = command("validate", _validate, "check two snapshots against each other", True)
     report = command("report", _report, "run the whole diagnosis on two snapshots", True)
-    for sub in (validate, report):
+    for sub in (validate, report, layers):
         sub.add_argument("edges", help="edge snapshot")
         sub.add_argument("nodes", help="node snapshot")
     for flag in ("--edge-role", "--node-role"):
         report.add_argument(flag, metavar="ROLE=COLUMN", help="such as source=sender", **repeatable)
 
-    for sub in (summary, validate, report):
+    for sub in (summary, saved, validate, report):
         sub.add_argument("--labels", help="table of the archives' short labels")
-    for sub in (summary, report):
+    for sub in (summary, saved, report, lists, layers):
         sub.add_argument(
             "--conventions",
             type=_conventions,
@@ -167,8 +236,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (UsageError, SchemaError, UnlabelledLayerError, FileNotFoundError) as error:
         parser.exit(1, f"letterweave: {error}\n")
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
+        missing = MISSING_THINGS.get((error.getCondition() or "").split(".")[0])
+        if missing is None:
             raise
-        parser.exit(1, f"letterweave: {error.getMessageParameters()['path']} does not exist\n")
+        parser.exit(1, f"letterweave: {error.getMessageParameters()[missing]} does not exist\n")
     if args.output is not None:
         print(f"Saved in {current_version(spark, args.output) or args.output}")

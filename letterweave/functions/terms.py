@@ -8,10 +8,11 @@ from pyspark.sql.types import DataType
 
 from letterweave.functions.dates import real_date
 from letterweave.functions.values import record, split_list
+from letterweave.vocabulary import STANDARD_NAMESPACES
 
 # The two ways in which a datatype's name can begin.
 XSD_PREFIX = "xsd:"
-XSD_NAMESPACE = "http://www.w3.org/2001/XMLSchema#"
+XSD_NAMESPACE = STANDARD_NAMESPACES[XSD_PREFIX]
 
 # Lexical forms of the datatypes.
 INTEGER = r"\A[+-]?\d+\z"
@@ -25,6 +26,11 @@ REPAIR_DAY = "28"
 VALUE_FIELDS = ("text_value", "int_value", "float_value", "date_value", "list_value")
 
 
+def is_xsd(datatype: Column, name: str) -> Column:
+    """Whether a datatype is this one, as a prefixed name or as a full IRI; false for null."""
+    return datatype.eqNullSafe(XSD_PREFIX + name) | datatype.eqNullSafe(XSD_NAMESPACE + name)
+
+
 def to_integer(text: Column) -> Column:
     return F.when(text.rlike(INTEGER), text.try_cast("bigint"))
 
@@ -85,18 +91,17 @@ def term_as(term: Column, declared: DataType) -> Column:
     return readers[kind](term["value"])
 
 
-def term_as_string(term: Column, xsd: str = XSD_PREFIX) -> Column:
+def term_as_string(term: Column) -> Column:
     """A term's text, with integers in plain decimal so that archives agree on their form."""
     integer = to_integer(term["value"]).cast("string")
-    return F.when(term["datatype"] == f"{xsd}integer", integer).otherwise(term_text(term))
+    return F.when(is_xsd(term["datatype"], "integer"), integer).otherwise(term_text(term))
 
 
-def typed_term(term: Column, xsd: str = XSD_PREFIX) -> Column:
+def typed_term(term: Column) -> Column:
     """A struct of a term's datatype and the ``VALUE_FIELDS``, of which at most one is filled."""
     datatype, value = term["datatype"], term["value"]
     integer, decimal, date, date_time, string = (
-        datatype.eqNullSafe(xsd + name)
-        for name in ("integer", "decimal", "date", "dateTime", "string")
+        is_xsd(datatype, name) for name in ("integer", "decimal", "date", "dateTime", "string")
     )
     return record(
         datatype=datatype,

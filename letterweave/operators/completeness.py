@@ -49,25 +49,32 @@ def source_summary(edges: DataFrame, nodes: DataFrame, labels: DataFrame) -> Dat
     return number_layers(_with_actors(letters, nodes, labels), F.desc("letters"), LAYER)
 
 
-def snapshot_summary(edges: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each archive's edge rows, letters, rows dated to the day and actors."""
+def snapshot_summary(
+    edges: DataFrame, nodes: DataFrame, labels: DataFrame, *further: Column
+) -> DataFrame:
+    """Each archive's edge rows, letters, rows dated to the day, ``further`` measures and actors."""
     counts = edges.groupBy(LAYER).agg(
         F.count("*").alias("edge_rows"),
         F.count_distinct("evt").alias("letters"),
         F.count_if(F.col("date_type") == DAY).alias("day_dated_rows"),
+        *further,
     )
     return _with_actors(counts, nodes, labels)
 
 
-def edge_completeness(
-    edges: DataFrame, fields: Sequence[str] = EDGE_FIELDS, layer: str = LAYER
-) -> DataFrame:
-    """Per layer, the share of rows that have each field; largest layer first."""
-    shares = edges.groupBy(layer).agg(
+def field_shares(edges: DataFrame, fields: Sequence[str], layer: str) -> DataFrame:
+    """Per layer, its rows and the share of them that have each field."""
+    return edges.groupBy(layer).agg(
         F.count("*").alias("n_rows"),
         *((_count_present(edges, name) / F.count("*")).alias(f"{name}_share") for name in fields),
     )
-    return number_layers(shares, F.desc("n_rows"), layer)
+
+
+def edge_completeness(
+    edges: DataFrame, fields: Sequence[str] = EDGE_FIELDS, layer: str = LAYER
+) -> DataFrame:
+    """The ``field_shares``, numbered from the largest layer."""
+    return number_layers(field_shares(edges, fields, layer), F.desc("n_rows"), layer)
 
 
 def completeness_by_fonds(edges: DataFrame, fields: Sequence[str] = EDGE_FIELDS) -> DataFrame:

@@ -35,7 +35,8 @@ def _suspects(rows: DataFrame, layer: str, within_layer: bool = False) -> DataFr
     let more rows through, and callers group these rows exactly.
     """
     hashed = materialize(rows.withColumn("_group", F.xxhash64(*GROUP)))
-    several = F.count("*") > 1 if within_layer else F.min(layer) != F.max(layer)
+    spans_layers = (F.min(layer) != F.max(layer)) | F.count(layer).between(1, F.count("*") - 1)
+    several = F.count("*") > 1 if within_layer else spans_layers
     groups = hashed.groupBy("_group").agg(several.alias("several")).where("several")
     return lookup(hashed, groups, ["_group"], "semi").drop("_group")
 
@@ -46,15 +47,18 @@ def duplicate_candidates(
     compare: Sequence[str] = (),
     within_layer: bool = False,
     layer: str = LAYER,
+    aggregates: Sequence[Column | str] = (),
 ) -> DataFrame:
     """The groups of one date type that span several layers, or with ``within_layer`` several rows.
 
     The layer and each ``compare`` column give an array, named in the plural, with one element per
     row; all arrays are in the same order. Only the rows that are reported get gathered, and copies
-    of a row travel as a count.
+    of a row travel as a count. ``aggregates`` are further named measures of each group's rows, as
+    columns or in SQL.
     """
-    dated = edges.where(F.col("date_type") == date_type).select(*GROUP, layer, *compare)
-    variants = _suspects(dated, layer, within_layer).groupBy(*dated.columns).count()
+    dated, shown = edges.where(F.col("date_type") == date_type), [*GROUP, layer, *compare]
+    suspects = _suspects(dated if aggregates else dated.select(*shown), layer, within_layer)
+    variants = suspects.groupBy(*shown).count()
     members = F.sort_array(F.collect_list(F.struct(layer, *compare, "count"))).alias("members")
 
     def per_row(name: str) -> Column:
@@ -67,7 +71,11 @@ def duplicate_candidates(
         count_of_distinct(F.col("members")[layer]).alias(f"num_{layer}"),
         *map(per_row, (layer, *compare)),
     )
-    return groups.where(F.col("n_rows" if within_layer else f"num_{layer}") > 1)
+    groups = groups.where(F.col("n_rows" if within_layer else f"num_{layer}") > 1)
+    if not aggregates:
+        return groups
+    measures = (F.expr(each) if isinstance(each, str) else each for each in aggregates)
+    return lookup(groups, suspects.groupBy(*GROUP).agg(*measures), GROUP)
 
 
 def _layer_counts(

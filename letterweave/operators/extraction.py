@@ -13,12 +13,13 @@ from letterweave.functions.terms import leading_year, to_integer
 from letterweave.functions.values import canonical_name, join_list, pick_one, sorted_set
 from letterweave.operators.layers import LAYER
 from letterweave.operators.ranking import number_layers
-from letterweave.operators.shuffles import gather
+from letterweave.operators.shuffles import gather, lookup
 from letterweave.operators.triples import (
     Attribute,
     attribute_values,
     labels_in_language,
     of_type,
+    predicates_of,
     statements,
     statements_of_proxies,
     states_type,
@@ -53,6 +54,10 @@ ACTOR_ATTRIBUTES = (
     Attribute(v.GENDER, v.LABEL, ENGLISH),
     Attribute(v.SAME_AS),
 )
+# All that the edge table and the node table are made from.
+_LINKS = {v.TYPE, v.SOURCE, v.PROXY_FOR}
+LETTER_PREDICATES = _LINKS | {v.AUTHOR, v.RECIPIENT} | predicates_of(*LETTER_ATTRIBUTES)
+ACTOR_PREDICATES = _LINKS | predicates_of(*BIOGRAPHY_ATTRIBUTES, *ACTOR_ATTRIBUTES)
 # The node columns in which one of the candidates is picked, and those that keep all values.
 PICKED = {
     "label": v.LABEL,
@@ -130,10 +135,16 @@ def resolve_proxies(
     """
     subjects = graph if subjects is None else subjects
     actors = statements(graph, v.PROXY_FOR, "proxy", "person").distinct()
-    for name, role in (("source", v.AUTHOR), ("target", v.RECIPIENT)):
-        resolved = statements(subjects, role, "evt", "proxy").join(actors, "proxy")
-        endpoints = resolved.select("evt", F.col("person").alias(name)).distinct()
-        letters = letters.join(endpoints, "evt", "left")
+    named = subjects.where(F.col("p").isin(v.AUTHOR, v.RECIPIENT)).select("s", "p", "o")
+    # Gathering the roles keeps the two sides' plans equal, so Spark runs the proxy join only once.
+    parties = (
+        lookup(named.toDF("evt", "p", "proxy"), actors, ["proxy"])
+        .groupBy("evt", "person")
+        .agg(F.bit_or(F.when(F.col("p") == v.AUTHOR, 1).otherwise(2)).alias("roles"))
+    )
+    for bit, name in enumerate(("source", "target")):
+        endpoints = parties.where(F.getbit("roles", F.lit(bit)) == 1).select("evt", "person")
+        letters = letters.join(endpoints.toDF("evt", name), "evt", "left")
     return letters
 
 

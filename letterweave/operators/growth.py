@@ -21,6 +21,7 @@ from letterweave.operators.network import (
     RECEIVER,
     SENDER,
     by_endpoint,
+    edges_touching,
     multilayer_edges,
     role_weights,
 )
@@ -93,7 +94,8 @@ def neighbourhood_growth(
     """
     # Counting a neighbour only in the first of its layers makes the layers add up.
     is_first = F.row_number().over(Window.partitionBy("source", "target").orderBy(layer)) == 1
-    flagged = multilayer_edges(edges, layer).withColumn("is_first", is_first)
+    links = multilayer_edges(edges_touching(edges, cohort.members), layer)
+    flagged = links.withColumn("is_first", is_first)
     circles = (
         by_endpoint(flagged, F.col(layer).alias("layer"), "weight", "is_first")
         .groupBy(F.col("node").alias("actor"), "type", "layer")
@@ -122,7 +124,7 @@ def cumulative_growth(
     Neighbours that the same layers hold are counted together, and are new at the best rank among
     those layers.
     """
-    pairs = materialize(layer_weights_of_pairs(edges, layer))
+    pairs = materialize(layer_weights_of_pairs(edges_touching(edges, cohort.members), layer))
     contacts = by_endpoint(pairs, "holdings").withColumnRenamed("node", "actor")
     circles = (
         contacts.select("actor", "type", F.inline("holdings"))
@@ -161,22 +163,23 @@ def actors_by_layer_count(
     edges: DataFrame, cohort: Cohort = EVERYBODY, layer: str = LAYER
 ) -> DataFrame:
     """The number of actors per role and number of layers in which they have that role."""
-    circles = role_weights(edges, layer).withColumnRenamed("node", "actor")
-    roles = _select(circles, cohort).groupBy("actor", "type")
+    circles = role_weights(edges_touching(edges, cohort.members), layer)
+    roles = _select(circles.withColumnRenamed("node", "actor"), cohort).groupBy("actor", "type")
     return count_by_rank(roles.agg(F.count("*").alias("source_rank")))
 
 
-def count_by_rank(growth: DataFrame) -> DataFrame:
-    """The number of actors in a growth table per ``source_rank`` and role."""
-    return growth.groupBy("source_rank", "type").agg(F.count("*").alias("actors"))
+def count_by_rank(growth: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """The number of actors in a growth table per ``source_rank``, role and columns ``per``."""
+    return growth.groupBy(*per, "source_rank", "type").agg(F.count("*").alias("actors"))
 
 
-def growth_quantiles(growth: DataFrame) -> DataFrame:
+def growth_quantiles(growth: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Exact quartiles of ``neighbourhood_growth`` per role and number of layers above one.
 
-    They are read from a histogram of the ratios, so no task holds a group's actors.
+    They are read from a histogram of the ratios, so no task holds a group's actors. ``per`` names
+    further columns to group by.
     """
-    group = ("source_rank", "type")
+    group = (*per, "source_rank", "type")
     in_group = Window.partitionBy(*group)
     histogram = (
         growth.where(F.col("source_rank") > 1)

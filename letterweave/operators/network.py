@@ -67,10 +67,14 @@ def node_profiles(edges: DataFrame, layer: str = LAYER) -> DataFrame:
     return profiles.withColumn("n_layers", F.array_size("layers").cast("bigint"))
 
 
-def node_degrees(edges: DataFrame, layer: str = LAYER) -> DataFrame:
-    """Each node's weighted degrees, which count rows, and its ``degree``, which counts edges."""
-    ends = by_endpoint(multilayer_edges(edges, layer), "weight")
-    return ends.groupBy("node").agg(*_weighted_degrees(), F.count("*").alias("degree"))
+def node_degrees(edges: DataFrame, layer: str = LAYER, nodes: DataFrame | None = None) -> DataFrame:
+    """Each node's weighted degrees, which count rows, and its ``degree``, which counts edges.
+
+    ``nodes`` has a column ``node`` and limits who is listed.
+    """
+    ends = by_endpoint(multilayer_edges(edges_touching(edges, nodes), layer), "weight")
+    degrees = ends.groupBy("node").agg(*_weighted_degrees(), F.count("*").alias("degree"))
+    return degrees if nodes is None else degrees.join(nodes, "node", "semi")
 
 
 def multi_layer_nodes(edges: DataFrame, layer: str = LAYER) -> DataFrame:
@@ -118,7 +122,7 @@ def degree_distribution(
     whole network.
     """
     degrees = (
-        by_endpoint(multilayer_edges(edges, layer), layer)
+        by_endpoint(multilayer_edges(edges_touching(edges, nodes), layer), layer)
         .groupBy("node")
         .agg(F.count("*").alias("degree"), F.count_distinct(layer).alias("n_layers"))
     )
@@ -140,6 +144,16 @@ def rank_by_degree(degrees: DataFrame) -> DataFrame:
     return number_rows(degrees.select("node", "weighted_degree"), F.desc("weighted_degree"), "node")
 
 
+def edges_touching(edges: DataFrame, nodes: DataFrame | None) -> DataFrame:
+    """The rows with an endpoint in the column ``node`` of ``nodes``; all rows for None."""
+    if nodes is None:
+        return edges
+    listed, marked = nodes.select("node", F.lit(True)).distinct(), edges
+    for end in ("source", "target"):
+        marked = lookup(marked, listed.toDF(end, f"_{end}_listed"), [end], "left")
+    return marked.where(F.col("_source_listed") | F.col("_target_listed")).select(*edges.columns)
+
+
 def edges_of_nodes(edges: DataFrame, lists: DataFrame) -> DataFrame:
     """For each ``list_name``, the rows that a ``person`` on it sent or received, by ``type``."""
     members = lists.select("list_name", F.col("person").alias("node")).distinct()

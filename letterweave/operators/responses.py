@@ -10,7 +10,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from letterweave.functions import terms
 from letterweave.functions.values import record
@@ -31,37 +31,58 @@ NO_BODY = "no body"
 NOT_JSON = "not complete JSON"
 NO_BINDINGS = "no array results.bindings"
 
-BINDING = MapType(TEXT, schema_of(value=TEXT, datatype=TEXT))
+TERM = schema_of(value=TEXT, datatype=TEXT)
+BINDING = MapType(TEXT, TERM)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse(binding: DataType) -> Column:
-    """The body as ``document``, in an envelope whose ``complete`` follows it.
+def _document(binding: DataType) -> StructType:
+    return schema_of(results=schema_of(bindings=ArrayType(binding)), seal=TEXT)
 
-    Spark stops reading after the first JSON value, so only the envelope reveals trailing text.
+
+def _sealed(element: DataType) -> Column:
+    """The body parsed as the first element of an array whose second holds the body's own digest.
+
+    Spark stops reading after the first JSON value, so only such an envelope reveals trailing text.
+    No body can close it early, because none can contain its own digest.
     """
-    document = schema_of(results=schema_of(bindings=ArrayType(binding)))
-    enveloped = F.concat(F.lit('{"document":'), F.col("body"), F.lit(',"complete":true}'))
-    return F.from_json(enveloped, schema_of(document=document, complete=BooleanType()), STRICT_JSON)
+    envelope = F.concat(F.lit("["), "body", F.lit(',{"seal":"'), "_seal", F.lit('"}]'))
+    return F.from_json(envelope, ArrayType(element), STRICT_JSON)
+
+
+def _term_by_term() -> Column:
+    """The bindings of a complete body, in which whatever has another shape is null by itself."""
+
+    def term(_: Column, text: Column) -> Column:
+        return F.when(text.startswith("{"), F.from_json(text, TERM))
+
+    def binding(text: Column) -> Column:
+        return F.transform_values(F.from_json(text, MapType(TEXT, TEXT)), term)
+
+    return F.transform(F.from_json("body", _document(TEXT))["results"]["bindings"], binding)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by its ``bindings``, or by the ``reason`` why it is unusable."""
-    typed = F.col("document.results.bindings")
-    # One element of another shape voids the typed array; only such documents are read again.
-    one_by_one = F.transform(
-        _parse(TEXT)["document"]["results"]["bindings"], lambda text: F.from_json(text, BINDING)
-    )
+    """Replace ``body`` by its ``bindings``, or by the ``reason`` why it is unusable.
+
+    One value of another shape voids the typed reading; only such documents are read again.
+    """
+    is_intact = (F.array_size("_typed") == 2) & (F.get("_typed", 1)["seal"] == F.col("_seal"))
+    typed = F.when(is_intact, F.get("_typed", 0)["results"]["bindings"])
+    is_complete = (F.array_size("_plain") == 2) & F.get("_plain", 1).contains(F.col("_seal"))
     reason = (
-        F.when(F.col("body").isNull(), NO_BODY)
-        .when(F.col("complete").isNull(), NOT_JSON)
-        .when(F.col("bindings").isNull(), NO_BINDINGS)
+        F.when(F.col("bindings").isNotNull(), F.lit(None))
+        .when(F.col("body").isNull(), NO_BODY)
+        .when(is_complete, NO_BINDINGS)
+        .otherwise(NOT_JSON)
     )
     others = [name for name in responses.columns if name != "body"]
     # The one-element generators keep Spark from parsing once per field and per filter.
     return (
-        responses.select("*", F.inline(F.array(_parse(BINDING))))
-        .withColumn("bindings", F.when(F.col("complete"), F.coalesce(typed, one_by_one)))
+        responses.withColumn("_seal", F.md5("body"))
+        .withColumn("_typed", F.explode(F.array(_sealed(_document(BINDING)))))
+        .withColumn("_plain", F.explode(F.array(F.when(typed.isNull(), _sealed(TEXT)))))
+        .withColumn("bindings", F.coalesce(typed, F.when(is_complete, _term_by_term())))
         .select(*others, F.inline(F.array(record(reason=reason, bindings="bindings"))))
     )
 
@@ -102,36 +123,36 @@ def variables_table(bindings: DataFrame, variables: StructType) -> DataFrame:
     return bindings.select("*", *columns).drop("binding")
 
 
-def _typed_terms(responses: DataFrame, xsd: str) -> DataFrame:
+def _typed_terms(responses: DataFrame) -> DataFrame:
     """One row per bound ``variable``, with its ``term`` and that term ``typed``."""
     return (
         accepted(load_bindings(responses))
         .select("doc_id", "request", "position", F.explode("binding").alias("variable", "term"))
         .where(F.col("term").isNotNull())
-        .withColumn("typed", terms.typed_term(F.col("term"), xsd))
+        .withColumn("typed", terms.typed_term(F.col("term")))
     )
 
 
-def decode_terms(responses: DataFrame, xsd: str = terms.XSD_PREFIX) -> DataFrame:
+def decode_terms(responses: DataFrame) -> DataFrame:
     """One row per bound variable, with its value in the column for its datatype."""
-    return _typed_terms(responses, xsd).select("doc_id", "position", "variable", "typed.*")
+    return _typed_terms(responses).select("doc_id", "position", "variable", "typed.*")
 
 
-def malformed_terms(responses: DataFrame, xsd: str = terms.XSD_PREFIX) -> DataFrame:
+def malformed_terms(responses: DataFrame) -> DataFrame:
     """Each ``value`` that decoding turns into null, with how often and where it first occurs."""
     is_lost = reduce(and_, (F.col("typed")[name].isNull() for name in terms.VALUE_FIELDS))
     return (
-        _typed_terms(responses, xsd)
+        _typed_terms(responses)
         .where(is_lost)
         .groupBy("request", "variable", "term.datatype", "term.value")
         .agg(F.count("*").alias("occurrences"), F.min("doc_id").alias("first_doc_id"))
     )
 
 
-def letter_rows(responses: DataFrame, xsd: str = terms.XSD_PREFIX) -> DataFrame:
+def letter_rows(responses: DataFrame) -> DataFrame:
     """The rows of ``load_bindings`` for the letter responses, with the edge columns as strings."""
     bindings = load_bindings(responses.where(F.col("request") == LETTERS_REQUEST))
-    columns = (terms.term_as_string(F.col("binding")[c], xsd).alias(c) for c in EDGE_COLUMNS)
+    columns = (terms.term_as_string(F.col("binding")[c]).alias(c) for c in EDGE_COLUMNS)
     return bindings.select("doc_id", "reason", "position", *columns)
 
 

@@ -5,7 +5,9 @@ A graph may repeat statements; no result here depends on how often.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +15,12 @@ from pyspark.sql import functions as F
 
 from letterweave import vocabulary as v
 from letterweave.conventions import ENGLISH
-from letterweave.functions.terms import XSD_PREFIX, exact_day, repaired_day
+from letterweave.functions.terms import exact_day, is_xsd, repaired_day
 from letterweave.operators.shuffles import lookup
-from letterweave.sources.scratch import sized
+from letterweave.sources.scratch import Scratch, sized
+from letterweave.sources.tables import FOLDER_SUFFIX
+
+PREDICATE_FOLDER = re.compile(f"/p(?:{FOLDER_SUFFIX})?=")
 
 
 @dataclass(frozen=True)
@@ -25,6 +30,11 @@ class Step:
     predicate: str
     inverse: bool = False
 
+    @classmethod
+    def of(cls, step: Step | str) -> Step:
+        """A step as it is, or from a predicate's name, which ``^`` before it makes inverse."""
+        return cls(step.removeprefix("^"), step.startswith("^")) if isinstance(step, str) else step
+
 
 @dataclass(frozen=True)
 class Attribute:
@@ -54,6 +64,29 @@ def abbreviate(graph: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
     return graph.withColumns({"o": iri_object, **{c: short(c) for c in ("s", "p", "datatype")}})
 
 
+@contextmanager
+def sliced(graph: DataFrame, predicates: Collection[str]) -> Iterator[DataFrame]:
+    """The graph's statements of these predicates, stored by predicate for the length of the block.
+
+    A plan that picks many predicates then reads the dump once, and each slice as often as it needs
+    it. A graph that is already stored by predicate is used as it is.
+    """
+    if any(map(PREDICATE_FOLDER.search, graph.inputFiles())):
+        yield graph
+        return
+    scratch = Scratch(graph.sparkSession, "slices")
+    wanted = graph.where(F.col("p").isin(*sorted(predicates))).select("s", "p", "o", "lang")
+    try:
+        yield scratch.save(wanted, partition_by=["p"]).rows
+    finally:
+        scratch.keep_only()
+
+
+def predicates_of(*attributes: Attribute) -> set[str]:
+    """The predicates that these attributes read."""
+    return {step for each in attributes for step in (each.predicate, each.then) if step}
+
+
 def statements(graph: DataFrame, predicate: str, subject: str, value: str) -> DataFrame:
     """The subjects and objects of one predicate under the given names, repeats included."""
     return graph.where(F.col("p") == predicate).select(
@@ -175,7 +208,7 @@ def statements_of_proxies(graph: DataFrame, predicates: Sequence[str]) -> DataFr
     return lookup(said, links, ["proxy"]).select("person", "proxy", "p", "o")
 
 
-def repair_datetimes(graph: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
+def repair_datetimes(graph: DataFrame) -> DataFrame:
     """Each distinct dateTime statement with its date, and whether it parsed or was repaired."""
     exact = F.col("exact")
     status = (
@@ -184,7 +217,7 @@ def repair_datetimes(graph: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
         .otherwise("failed")
     )
     return (
-        graph.where(F.col("datatype") == f"{xsd}dateTime")
+        graph.where(is_xsd(F.col("datatype"), "dateTime"))
         .select("s", "p", "o")
         .distinct()
         .withColumn("exact", exact_day(F.col("o")))

@@ -23,6 +23,7 @@ from letterweave.plans import (
     statements,
     streams,
     structure,
+    studies,
 )
 
 Job = Callable[..., DataFrame]
@@ -39,6 +40,7 @@ MODULES = (
     overlap,
     network,
     growth,
+    studies,
     structure,
     estimates,
     predictions,

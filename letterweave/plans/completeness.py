@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from letterweave import reports
@@ -25,9 +27,14 @@ def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.source_summary(edges, nodes, DataFolder(spark, data_dir).labels())
 
 
-def edge_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_completeness(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = completeness.EDGE_FIELDS,
+    layer: str = SHORT_LABEL,
+) -> DataFrame:
     """Measure the share of each archive's rows that have a date, a language and places."""
-    return completeness.edge_completeness(labelled_edges(spark, data_dir), layer=SHORT_LABEL)
+    return completeness.edge_completeness(labelled_edges(spark, data_dir), fields, layer)
 
 
 def completeness_by_fonds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +42,12 @@ def completeness_by_fonds(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.completeness_by_fonds(layered_edges(spark, data_dir))
 
 
-def date_precision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_precision_profile(
+    spark: SparkSession, data_dir: str, layer: str = SHORT_LABEL
+) -> DataFrame:
     """Show how precisely each archive dates its letters."""
     edges = cleaning.normalize_dates(labelled_edges(spark, data_dir))
-    return completeness.date_precision_profile(edges, SHORT_LABEL)
+    return completeness.date_precision_profile(edges, layer)
 
 
 def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,13 +55,16 @@ def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.temporal_coverage(dated_edges(spark, data_dir))
 
 
-def node_completeness_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_completeness_by_degree(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = (*completeness.NODE_FIELDS, *AUTHORITIES),
+    thresholds: Sequence[int] = completeness.DEGREE_THRESHOLDS,
+    filters: Mapping[str, object] = completeness.PERSONS,
+) -> DataFrame:
     """Show how complete the metadata is of all actors and of ever busier persons."""
-    return completeness.node_completeness_by_degree(
-        cleaned_nodes(spark, data_dir),
-        fields=(*completeness.NODE_FIELDS, *AUTHORITIES),
-        filters=completeness.PERSONS,
-    )
+    nodes = cleaned_nodes(spark, data_dir)
+    return completeness.node_completeness_by_degree(nodes, fields, thresholds, filters)
 
 
 def degree_by_layer_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, YEAR, YEAR_RANGE
-from letterweave.functions.values import count_of_distinct
-from letterweave.operators import duplicates
+from letterweave.operators import duplicates, verdicts
+from letterweave.operators.layers import LAYER
 from letterweave.plans.inputs import dated_edges
 from letterweave.sources.folders import new_work_folder
-from letterweave.sources.tables import save_table
+from letterweave.sources.readers import DataFolder
+from letterweave.sources.tables import new_version, save_table, write_parquet
 
 
 def duplicate_candidates(
-    spark: SparkSession, data_dir: str, date_type: str = YEAR_RANGE, within_layer: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    date_type: str = YEAR_RANGE,
+    compare: Sequence[str] = (),
+    within_layer: bool = False,
+    layer: str = LAYER,
+    aggregates: Sequence[str] = (),
 ) -> DataFrame:
     """Find duplicate candidates at any date precision; by default among ranges of years."""
     edges = dated_edges(spark, data_dir)
-    return duplicates.duplicate_candidates(edges, date_type, within_layer=within_layer)
+    return duplicates.duplicate_candidates(edges, date_type, compare, within_layer, layer, aggregates)
 
 
 def duplicate_candidates_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,10 +43,10 @@ def duplicate_candidates_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_candidates_same_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find same-day candidates inside one archive too, and count their distinct letters."""
-    edges = dated_edges(spark, data_dir)
-    groups = duplicates.duplicate_candidates(edges, DAY, compare=["evt"], within_layer=True)
-    letters = count_of_distinct("evts").alias("n_letters")
-    return groups.select(*duplicates.GROUP, "n_rows", letters, "num_datasource", "datasources")
+    edges = dated_edges(spark, data_dir).select("date_type", *duplicates.GROUP, LAYER, "evt")
+    letters = F.count_distinct("evt").alias("n_letters")
+    groups = duplicates.duplicate_candidates(edges, DAY, within_layer=True, aggregates=[letters])
+    return groups.select(*duplicates.GROUP, "n_rows", "n_letters", "num_datasource", "datasources")
 
 
 def duplicate_source_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +75,23 @@ def merge_duplicate_letters(
     """Build and save one catalogue in which a letter of several archives appears once."""
     catalogue = duplicates.merge_duplicate_letters(dated_edges(spark, data_dir))
     return save_table(catalogue, output or new_work_folder(spark, "catalogue"))
+
+
+def duplicate_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure against curators' verdicts how well each matching rule finds true duplicates."""
+    given = DataFolder(spark, data_dir).verdicts()
+    return verdicts.duplicate_rule_accuracy(given, dated_edges(spark, data_dir))
+
+
+def withdraw_confirmed_duplicates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save the snapshot without the letters that curators confirmed as copies of another.
+
+    The table ``withdrawn`` beside ``edges`` tells which letter was kept for each.
+    """
+    data = DataFolder(spark, data_dir)
+    withdrawn = verdicts.withdrawn_letters(data.verdicts(), data.edges())
+    with new_version(spark, output or new_work_folder(spark, "edges")) as folder:
+        withdrawn = write_parquet(withdrawn, f"{folder}/withdrawn")
+        return write_parquet(verdicts.withdraw(data.edges(), withdrawn), f"{folder}/edges")

@@ -100,3 +100,43 @@ FROM (
     FROM {DATED_EDGES})
 GROUP BY own, date_type, date, source, target
 """
+
+_SETTLED_PAIRS = """(
+    SELECT least(evt_a, evt_b) AS a, greatest(evt_a, evt_b) AS b,
+        arg_max(same_letter, review_id) AS same
+    FROM duplicate_reviews
+    WHERE same_letter IS NOT NULL AND evt_a <> evt_b
+        AND evt_a IN (SELECT evt FROM letter_edges) AND evt_b IN (SELECT evt FROM letter_edges)
+    GROUP BY a, b)"""
+
+DUPLICATE_RULE_ACCURACY = f"""
+WITH edges AS MATERIALIZED {DATED_EDGES}, settled AS MATERIALIZED {_SETTLED_PAIRS},
+rules AS (
+    FROM (VALUES ('day', 'YYYY.MM.DD'), ('year', 'YYYY'), ('endpoints', NULL)) r(rule, kind),
+        (VALUES (true), (false)) s(same_sources)),
+flags AS (
+    SELECT DISTINCT rule, same_sources, a, b, same
+    FROM settled JOIN edges x ON x.evt = a JOIN edges y ON y.evt = b, rules
+    WHERE x.source IS NOT DISTINCT FROM y.source AND x.target IS NOT DISTINCT FROM y.target
+        AND (kind IS NULL OR (x.date_type = kind AND y.date_type = kind AND x.date = y.date))
+        AND (same_sources OR x.datasource <> y.datasource))
+SELECT *, confirmed / nullif(flagged, 0) AS "precision", confirmed / nullif(duplicates, 0) AS recall
+FROM (
+    SELECT rule, same_sources, (SELECT count(*) FROM settled) AS cases,
+        (SELECT count(*) FROM settled WHERE same) AS duplicates,
+        count(a) AS flagged, count(*) FILTER (same) AS confirmed
+    FROM rules LEFT JOIN flags USING (rule, same_sources)
+    GROUP BY rule, same_sources)
+"""
+
+WITHDRAW_CONFIRMED_DUPLICATES = f"""
+WITH RECURSIVE ties AS (
+    SELECT unnest([a, b]) AS one, unnest([b, a]) AS other FROM {_SETTLED_PAIRS} WHERE same),
+joined(evt, member) AS (
+    SELECT evt, evt FROM letter_edges
+    UNION
+    SELECT evt, other FROM joined JOIN ties ON member = one)
+SELECT * FROM letter_edges
+JOIN (SELECT evt, count(DISTINCT member) - 1 AS replaces FROM joined
+      GROUP BY evt HAVING evt = min(member)) USING (evt)
+"""

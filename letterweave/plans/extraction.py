@@ -1,22 +1,31 @@
 """Jobs that turn the knowledge graph into tables.
 
 The snapshot jobs always save their result: at ``output``, or else in a new work folder. The others
-save it only if ``output`` is given.
+save it only if ``output`` is given. A rerun on an unchanged graph leaves the snapshot as it is.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from letterweave import reports
 from letterweave.operators import extraction
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
-from letterweave.sources.tables import save_table
+from letterweave.sources.tables import fingerprint, save_table
 
 MAIN_ARCHIVE = "http://kg.example/sources/s01"
 
 
+def _destination(graph: DataFrame, output: str | None, kind: str) -> tuple[str, str | None]:
+    """Where an extract goes and, if an earlier run may have been there, what it must come from."""
+    if output is None:
+        return new_work_folder(graph.sparkSession, "extract"), None
+    return output, fingerprint(graph, settings=kind)
+
+
 def list_datasources(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the archives that have metadata records, with their English names."""
     return save_table(extraction.list_datasources(DataFolder(spark, data_dir).graph()), output)
@@ -42,15 +51,18 @@ def source_totals(spark: SparkSession, data_dir: str, output: str | None = None)
 def letters_of_source(
     spark: SparkSession, data_dir: str, archive: str = MAIN_ARCHIVE, output: str | None = None
 ) -> DataFrame:
-    """Flatten one archive's letters into an edge table."""
+    """Flatten one archive's letters into an edge table, and save it."""
     graph = DataFolder(spark, data_dir).graph()
-    return save_table(extraction.letters_of_source(graph, archive), output)
+    extract = partial(extraction.letters_of_source, archive=archive)
+    place = _destination(graph, output, archive)
+    return reports.save_extract(graph, extract, extraction.LETTER_PREDICATES, *place)
 
 
 def all_letters(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and save the edge snapshot of all archives."""
-    letters = extraction.all_letters(DataFolder(spark, data_dir).graph())
-    return save_table(letters, output or new_work_folder(spark, "edges"))
+    graph = DataFolder(spark, data_dir).graph()
+    place = _destination(graph, output, "edges")
+    return reports.save_extract(graph, extraction.all_letters, extraction.LETTER_PREDICATES, *place)
 
 
 def actor_biographies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +77,9 @@ def actor_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_actors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and save the node snapshot."""
-    actors = extraction.all_actors(DataFolder(spark, data_dir).graph())
-    return save_table(actors, output or new_work_folder(spark, "nodes"))
+    graph = DataFolder(spark, data_dir).graph()
+    place = _destination(graph, output, "nodes")
+    return reports.save_extract(graph, extraction.all_actors, extraction.ACTOR_PREDICATES, *place)
 
 
 def graph_to_source_summary(

@@ -1,4 +1,8 @@
-"""Jobs on how actors' circles of correspondents grow when archives are combined."""
+"""Jobs on how actors' circles of correspondents grow when archives are combined.
+
+``actor_list`` names a researcher's list, whose actors then replace the job's usual ones. ``layer``
+is the column that stands for the archive.
+"""
 
 from __future__ import annotations
 
@@ -6,54 +10,79 @@ from pyspark.sql import DataFrame, SparkSession
 
 from letterweave.operators import growth
 from letterweave.operators.growth import BUSY_MULTI_LAYER, MULTI_LAYER, Cohort
+from letterweave.operators.layers import LAYER
 from letterweave.operators.network import RECEIVER, SENDER
-from letterweave.plans.inputs import layered_edges
+from letterweave.plans.inputs import layered_edges, list_members
 
 SENDERS = Cohort(roles=(SENDER,))
 RECEIVERS = Cohort(roles=(RECEIVER,))
 
 
-def primary_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def _inputs(
+    spark: SparkSession, data_dir: str, usual: Cohort, actor_list: str
+) -> tuple[DataFrame, Cohort]:
+    members = list_members(spark, data_dir, actor_list)
+    cohort = usual if members is None else Cohort(members=members, roles=usual.roles)
+    return layered_edges(spark, data_dir), cohort
+
+
+def primary_layer(spark: SparkSession, data_dir: str, layer: str = LAYER) -> DataFrame:
     """Find the archive that holds most of each actor's correspondents."""
-    return growth.primary_layer(layered_edges(spark, data_dir))
+    return growth.primary_layer(layered_edges(spark, data_dir), layer)
 
 
-def growth_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_out(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Measure how every sender's recipients grow from its primary archive to all archives."""
-    return growth.neighbourhood_growth(layered_edges(spark, data_dir), SENDERS)
+    return growth.neighbourhood_growth(*_inputs(spark, data_dir, SENDERS, actor_list), layer)
 
 
-def growth_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_in(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Measure how every recipient's senders grow from its primary archive to all archives."""
-    return growth.neighbourhood_growth(layered_edges(spark, data_dir), RECEIVERS)
+    return growth.neighbourhood_growth(*_inputs(spark, data_dir, RECEIVERS, actor_list), layer)
 
 
-def growth_both_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_both_roles(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Measure how the circles of multi-archive actors grow, as senders and as receivers."""
-    return growth.neighbourhood_growth(layered_edges(spark, data_dir), MULTI_LAYER)
+    return growth.neighbourhood_growth(*_inputs(spark, data_dir, MULTI_LAYER, actor_list), layer)
 
 
-def cumulative_growth_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_growth_out(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Trace every sender's recipients as its archives are added one at a time."""
-    return growth.cumulative_growth(layered_edges(spark, data_dir), SENDERS)
+    return growth.cumulative_growth(*_inputs(spark, data_dir, SENDERS, actor_list), layer)
 
 
-def cumulative_growth_in(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_growth_in(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Trace every recipient's senders as its archives are added one at a time."""
-    return growth.cumulative_growth(layered_edges(spark, data_dir), RECEIVERS)
+    return growth.cumulative_growth(*_inputs(spark, data_dir, RECEIVERS, actor_list), layer)
 
 
-def cumulative_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_growth(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Trace the circles of multi-archive actors as their archives are added one at a time."""
-    return growth.cumulative_growth(layered_edges(spark, data_dir), MULTI_LAYER)
+    return growth.cumulative_growth(*_inputs(spark, data_dir, MULTI_LAYER, actor_list), layer)
 
 
-def actors_by_layer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def actors_by_layer_count(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Count multi-archive actors by how many archives hold their sent and received letters."""
-    return growth.actors_by_layer_count(layered_edges(spark, data_dir), MULTI_LAYER)
+    return growth.actors_by_layer_count(*_inputs(spark, data_dir, MULTI_LAYER, actor_list), layer)
 
 
-def growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_quantiles(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Give the quartiles of busy multi-archive actors' growth, per number of archives and role."""
-    edges = layered_edges(spark, data_dir)
-    return growth.growth_quantiles(growth.neighbourhood_growth(edges, BUSY_MULTI_LAYER))
+    edges, cohort = _inputs(spark, data_dir, BUSY_MULTI_LAYER, actor_list)
+    return growth.growth_quantiles(growth.neighbourhood_growth(edges, cohort, layer))

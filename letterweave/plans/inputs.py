@@ -32,3 +32,11 @@ def listed_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes after all cleaning steps."""
     return cleaning.clean_nodes(DataFolder(spark, data_dir).nodes())
+
+
+def list_members(spark: SparkSession, data_dir: str, actor_list: str) -> DataFrame | None:
+    """The ``node``s on the researcher's list of this name; None, for everybody, without a name."""
+    if not actor_list:
+        return None
+    lists = DataFolder(spark, data_dir).actor_lists()
+    return lists.where(lists["list_name"] == actor_list).select(lists["person"].alias("node"))

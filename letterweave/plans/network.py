@@ -1,28 +1,39 @@
-"""Jobs on the multilayer network and its degrees."""
+"""Jobs on the multilayer network and its degrees.
+
+``actor_list`` names a researcher's list to which a job is limited. ``layer`` is the column that
+stands for the archive.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from letterweave.operators import network
+from letterweave.operators.layers import LAYER
 from letterweave.operators.network import HIGH_DEGREE
-from letterweave.plans.inputs import layered_edges
+from letterweave.plans.inputs import layered_edges, list_members
 from letterweave.sources.readers import DataFolder
 
 
-def multilayer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def multilayer_edges(spark: SparkSession, data_dir: str, layer: str = LAYER) -> DataFrame:
     """Collapse the letters into one weighted edge per sender, recipient and archive."""
-    return network.multilayer_edges(layered_edges(spark, data_dir))
+    return network.multilayer_edges(layered_edges(spark, data_dir), layer)
 
 
-def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def node_degrees(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Compute every actor's weighted and unweighted degrees."""
-    return network.node_degrees(layered_edges(spark, data_dir))
+    members = list_members(spark, data_dir, actor_list)
+    return network.node_degrees(layered_edges(spark, data_dir), layer, members)
 
 
-def degree_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_distribution(
+    spark: SparkSession, data_dir: str, actor_list: str = "", layer: str = LAYER
+) -> DataFrame:
     """Count the actors, and those found in several archives, per unweighted degree."""
-    return network.degree_distribution(layered_edges(spark, data_dir))
+    members = list_members(spark, data_dir, actor_list)
+    return network.degree_distribution(layered_edges(spark, data_dir), members, layer)
 
 
 def high_degree_nodes(
@@ -32,9 +43,9 @@ def high_degree_nodes(
     return network.high_degree_nodes(DataFolder(spark, data_dir).edges(), high_degree)
 
 
-def multi_layer_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_layer_nodes(spark: SparkSession, data_dir: str, layer: str = LAYER) -> DataFrame:
     """List the actors whose letters lie in several archives."""
-    return network.multi_layer_nodes(layered_edges(spark, data_dir))
+    return network.multi_layer_nodes(layered_edges(spark, data_dir), layer)
 
 
 def multi_layer_summary(

@@ -8,7 +8,7 @@ from letterweave.operators import contribution, edge_overlap, layers, node_overl
 from letterweave.operators.layers import SHORT_LABEL
 from letterweave.plans.inputs import labelled_edges, layered_edges, listed_nodes
 from letterweave.sources.readers import DataFolder
-from letterweave.sources.scratch import materialize
+from letterweave.sources.scratch import materialize, sized
 
 
 def layer_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,27 +16,34 @@ def layer_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.layer_order(labelled_edges(spark, data_dir))
 
 
-def shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_pairs(spark: SparkSession, data_dir: str, layer: str = SHORT_LABEL) -> DataFrame:
     """Count the sender-recipient pairs that each two archives have in common."""
-    return edge_overlap.shared_pairs(labelled_edges(spark, data_dir), SHORT_LABEL)
+    return edge_overlap.shared_pairs(labelled_edges(spark, data_dir), layer)
 
 
-def shared_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_letters(spark: SparkSession, data_dir: str, layer: str = SHORT_LABEL) -> DataFrame:
     """Estimate how many letters each two archives could share."""
-    return edge_overlap.shared_letters(labelled_edges(spark, data_dir), SHORT_LABEL)
+    return edge_overlap.shared_letters(labelled_edges(spark, data_dir), layer)
 
 
-def shared_letters_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_letters_total(spark: SparkSession, data_dir: str, layer: str = SHORT_LABEL) -> DataFrame:
     """Estimate how many letters could be shared between archives in all."""
-    return edge_overlap.shared_letters_total(labelled_edges(spark, data_dir), SHORT_LABEL)
+    return edge_overlap.shared_letters_total(labelled_edges(spark, data_dir), layer)
+
+
+def _triangle(weights: DataFrame, order: DataFrame, wide: bool) -> DataFrame:
+    matrix = edge_overlap.overlap_matrix(weights, sized(order))
+    return edge_overlap.widen_matrix(materialize(matrix)) if wide else matrix
 
 
 def overlap_matrix(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
     """Lay out the shared pairs as a lower triangle; with ``wide``, in one column per archive."""
-    edges = labelled_edges(spark, data_dir)
-    weights = edge_overlap.shared_pairs(edges, SHORT_LABEL)
-    matrix = edge_overlap.overlap_matrix(weights, layers.layer_order(edges))
-    return edge_overlap.widen_matrix(materialize(matrix)) if wide else matrix
+    return _triangle(shared_pairs(spark, data_dir), layer_order(spark, data_dir), wide)
+
+
+def shared_letters_matrix(spark: SparkSession, data_dir: str, wide: bool = False) -> DataFrame:
+    """Lay out the shared letters as a lower triangle; with ``wide``, in one column per archive."""
+    return _triangle(shared_letters(spark, data_dir), layer_order(spark, data_dir), wide)
 
 
 def layer_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,14 +51,21 @@ SELECT coalesce(sum(weight), 0)::BIGINT AS weight,
 FROM ({SHARED_LETTERS}) WHERE layer_a <> layer_b
 """
 
-OVERLAP_MATRIX = f"""
-WITH ordered AS ({LAYER_ORDER})
-SELECT r.layer AS row_label, c.layer AS col_label, r.position AS row_position,
-    c.position AS col_position, coalesce(weight, 0) AS weight
-FROM ordered r JOIN ordered c ON r.position >= c.position
-LEFT JOIN ({SHARED_PAIRS})
-    ON layer_a = least(r.layer, c.layer) AND layer_b = greatest(r.layer, c.layer)
-"""
+
+def _triangle(weights: str) -> str:
+    return f"""
+    WITH ordered AS ({LAYER_ORDER})
+    SELECT r.layer AS row_label, c.layer AS col_label, r.position AS row_position,
+        c.position AS col_position, coalesce(weight, 0) AS weight
+    FROM ordered r JOIN ordered c ON r.position >= c.position
+    LEFT JOIN ({weights})
+        ON layer_a = least(r.layer, c.layer) AND layer_b = greatest(r.layer, c.layer)
+    """
+
+
+OVERLAP_MATRIX = _triangle(SHARED_PAIRS)
+
+SHARED_LETTERS_MATRIX = _triangle(SHARED_LETTERS)
 
 LAYER_SIZES = f"""
 SELECT layer AS datasource, count(*) AS nodes, count(*) FILTER (alone) AS unique_nodes

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from letterweave import imports
 from letterweave.operators import responses
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
@@ -53,3 +54,11 @@ def load_actor_results(spark: SparkSession, data_dir: str, output: str | None =
     with cached(responses.actor_rows(DataFolder(spark, data_dir).responses())) as rows:
         tables = {"actors": responses.join_actor_rows(rows), "rejected": responses.rejected(rows)}
         return save_tables(tables, output or new_work_folder(spark, "actors"))["actors"]
+
+
+def responses_to_source_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Go from the responses through saved and cleaned snapshots to a summary per archive."""
+    data, folder = DataFolder(spark, data_dir), output or new_work_folder(spark, "snapshots")
+    return imports.summarize_responses(data.responses(), data.labels(), folder)

@@ -2,7 +2,9 @@
 
 from letterweave.plans.inputs_sql import (
     PARSED_RESPONSES,
+    dated,
     integer,
+    layered,
     parsed_day,
     real_day,
     repaired_day,
@@ -111,3 +113,18 @@ JOIN (
         {_texts("floruit", "gender", "sources", "links")}
     FROM {_BINDINGS} WHERE request = 'actor_attributes') USING (person)
 """
+
+RESPONSES_TO_SOURCE_SUMMARY = f"""
+WITH loaded AS MATERIALIZED (
+    SELECT DISTINCT * EXCLUDE (doc_id, position) FROM ({LOAD_LETTER_RESULTS})),
+people AS MATERIALIZED ({LOAD_ACTOR_RESULTS})
+SELECT datasource, short_label AS short_sources, edge_rows, letters, day_dated_rows, years,
+    (SELECT count(*) FROM people WHERE list_contains(string_split(sources, ';'), datasource))
+        AS actors
+FROM (
+    SELECT datasource, count(*) AS edge_rows, count(DISTINCT evt) AS letters,
+        count(*) FILTER (date_type = 'YYYY.MM.DD') AS day_dated_rows, count(DISTINCT year) AS years
+    FROM {dated(layered("loaded"))}
+    GROUP BY datasource)
+LEFT JOIN source_labels USING (datasource)
+"""

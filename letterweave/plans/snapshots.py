@@ -6,10 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from letterweave.operators import refresh, reshaping
+from letterweave.operators import history, refresh, reshaping
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
-from letterweave.sources.tables import save_table, save_table_once
+from letterweave.sources.tables import save_table
+from letterweave.streaming.letters import merge_fetches
 
 
 def read_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,16 @@ def distinct_rows(spark: SparkSession, data_dir: str, keys: Sequence[str] = ())
 def upsert_letter_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed into the table at ``output``, which starts as a copy of the snapshot."""
     data = DataFolder(spark, data_dir)
-    folder = output or new_work_folder(spark, "edges")
-    stored = save_table_once(spark, folder, lambda: refresh.never_fetched(data.edges()))
-    return save_table(refresh.upsert_letters(stored, data.feed()), folder)
+    return merge_fetches(data.edges(), data.feed(), output or new_work_folder(spark, "edges"))
+
+
+def letter_version_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save every version of every letter with the time during which it was valid."""
+    data = DataFolder(spark, data_dir)
+    versions = history.version_history(data.edges(), data.feed())
+    return save_table(versions, output or new_work_folder(spark, "history"))
 
 
 def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

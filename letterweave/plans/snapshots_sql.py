@@ -45,3 +45,22 @@ SELECT evt,
 FROM (SELECT evt, count(DISTINCT fetched_at) AS versions FROM letter_feed GROUP BY evt)
 LEFT JOIN changed_cells USING (evt)
 """
+
+LETTER_VERSION_HISTORY = """
+WITH fetches AS (
+    SELECT evt, fetched_at, list_sort(list(edge)) AS content
+    FROM (
+        SELECT evt, fetched_at, struct_pack(*COLUMNS(* EXCLUDE (fetched_at))) AS edge
+        FROM (FROM letter_edges UNION BY NAME SELECT * EXCLUDE (feed_id) FROM letter_feed))
+    GROUP BY evt, fetched_at),
+changes AS (
+    FROM fetches
+    QUALIFY content IS DISTINCT FROM
+        lag(content) OVER (PARTITION BY evt ORDER BY fetched_at NULLS FIRST))
+SELECT unnest(content, recursive := true), version, valid_from, valid_to
+FROM (
+    SELECT content, (row_number() OVER in_time)::INT AS version, fetched_at AS valid_from,
+        lead(fetched_at) OVER in_time AS valid_to
+    FROM changes
+    WINDOW in_time AS (PARTITION BY evt ORDER BY fetched_at NULLS FIRST))
+"""

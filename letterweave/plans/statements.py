@@ -44,13 +44,13 @@ def follow_path(
     spark: SparkSession,
     data_dir: str,
     start_class: str = v.LETTER,
-    steps: Sequence[Step] = AUTHORS_OCCUPATIONS,
+    steps: Sequence[Step | str] = AUTHORS_OCCUPATIONS,
     language: str | None = ENGLISH,
     names: tuple[str, str] = ("evt", "occupation"),
 ) -> DataFrame:
     """Count the walks along a path; by default from letters to their authors' occupations."""
-    graph = DataFolder(spark, data_dir).graph()
-    return triples.follow_path(graph, steps, start_class, language).toDF(*names, "walks")
+    graph, path = DataFolder(spark, data_dir).graph(), list(map(Step.of, steps))
+    return triples.follow_path(graph, path, start_class, language).toDF(*names, "walks")
 
 
 def follow_inverse_path(spark: SparkSession, data_dir: str) -> DataFrame:

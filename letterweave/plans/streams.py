@@ -16,9 +16,13 @@ from letterweave.sources.readers import DataFolder
 from letterweave.streaming import alerts, ingest, letters
 from letterweave.streaming.runtime import read_stream
 
+# A backlog is worked off in batches of this many files, each of which survives a stop.
+FILES_PER_BATCH = 1_000
+
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_stream(spark, DataFolder(spark, data_dir).path("letter_feed"), schemas.FEED)
+    path = DataFolder(spark, data_dir).path("letter_feed")
+    return read_stream(spark, path, schemas.FEED, FILES_PER_BATCH)
 
 
 def _layered_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +34,7 @@ def stream_result_ingest(
 ) -> DataFrame:
     """Ingest query responses as they are saved, set broken ones aside and keep daily counts."""
     path = DataFolder(spark, data_dir).path("result_docs")
-    responses = read_stream(spark, path, schemas.RESPONSES)
+    responses = read_stream(spark, path, schemas.RESPONSES, FILES_PER_BATCH)
     return ingest.ingest_responses(responses, output or new_work_folder(spark, "ingest"))
 
 

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from letterweave.graph import communities, components, cores, distances, pagerank, similarity
+from letterweave.graph import (
+    communities,
+    components,
+    cores,
+    distances,
+    pagerank,
+    similarity,
+    triangles,
+)
+from letterweave.operators.node_merging import merge_nodes
 from letterweave.plans.inputs import layered_edges, listed_nodes
 from letterweave.sources.readers import DataFolder
 from letterweave.sources.tables import save_table
@@ -31,6 +40,17 @@ def merge_same_actors(spark: SparkSession, data_dir: str, output: str | None = N
     return save_table(components.merge_same_actors(edges, clusters), output)
 
 
+def merged_actor_nodes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give the node snapshot in which actors joined by authority links are one row."""
+    nodes, clusters = DataFolder(spark, data_dir).nodes(), same_as_clusters(spark, data_dir)
+    return save_table(merge_nodes(nodes, clusters), output)
+
+
+def triangle_closure_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each actor's triangles, and those that appear only when archives are merged."""
+    return triangles.triangle_closure_gain(layered_edges(spark, data_dir))
+
+
 def hop_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many correspondence steps each actor is from each researcher's list."""
     lists = DataFolder(spark, data_dir).actor_lists()

@@ -79,3 +79,45 @@ SELECT a.node AS node_a, b.node AS node_b, count(*) AS shared,
 FROM arcs a JOIN arcs b USING (other) WHERE a.node < b.node
 GROUP BY a.node, b.node, a.n, b.n HAVING 5 * shared >= 3 * (a.n + b.n - shared)
 """
+
+
+def _pooled(name: str) -> str:
+    elements = f"list_filter(flatten(list(string_split({name}, ';'))), lambda x: x <> '')"
+    return f"nullif(array_to_string(list_sort(list_distinct({elements})), ';'), '') AS {name}"
+
+
+def _summed(name: str) -> str:
+    return f"TRY_CAST(sum({name}) FILTER (nth = 1) AS BIGINT) AS {name}"
+
+
+MERGED_ACTOR_NODES = f"""
+SELECT coalesce(cluster_id, member) AS person,
+    min(COLUMNS(['label', 'type', 'birthyear', 'deathyear', 'birthplace', 'deathplace'])),
+    {_pooled("occupations")}, {_summed("out_degree")}, {_summed("in_degree")},
+    {_summed("num_correspondences")}, min(floruit) AS floruit, min(gender) AS gender,
+    {_pooled("sources")}, {_pooled("links")}, list_sort(list(DISTINCT member)) AS members
+FROM (
+    SELECT person AS member, row_number() OVER same AS nth, * EXCLUDE (person) REPLACE (
+        max(out_degree) OVER same AS out_degree, max(in_degree) OVER same AS in_degree,
+        max(num_correspondences) OVER same AS num_correspondences)
+    FROM actor_nodes LEFT JOIN ({SAME_AS_CLUSTERS}) USING (person)
+    WINDOW same AS (PARTITION BY person))
+GROUP BY 1
+"""
+
+TRIANGLE_CLOSURE_GAIN = f"""
+WITH arcs AS MATERIALIZED (
+    SELECT node, other, list(DISTINCT datasource) AS layers
+    FROM {ENDS} WHERE node <> other GROUP BY node, other),
+corners AS (
+    SELECT x.node, count(*) AS closed,
+        count(*) FILTER (NOT list_has_any(list_intersect(x.layers, y.layers), z.layers)) AS merged
+    FROM arcs x JOIN arcs y ON x.node = y.node AND x.other < y.other
+    JOIN arcs z ON z.node = x.other AND z.other = y.other
+    GROUP BY x.node)
+SELECT node, neighbours, coalesce(closed, 0) AS triangles,
+    coalesce(merged, 0) AS merged_only_triangles,
+    coalesce(closed / (neighbours * (neighbours - 1) / 2), 0) AS clustering
+FROM (SELECT node, count(DISTINCT nullif(other, node)) AS neighbours FROM {ENDS} GROUP BY node)
+LEFT JOIN corners USING (node)
+"""

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping
+from contextlib import ExitStack
 from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +24,40 @@ from letterweave.operators import (
     snapshot_audit,
 )
 from letterweave.operators.layers import LAYER, SHORT_LABEL, layer_order
+from letterweave.operators.triples import sliced
 from letterweave.sources.readers import Roles, read_edges, read_labels, read_nodes
 from letterweave.sources.tables import (
+    Recipes,
+    fingerprint,
+    is_finished,
     new_version,
-    save_table,
+    read_table,
     save_table_once,
     save_tables,
-    write_parquet,
+    write_concurrently,
 )
 
-# Tables written at the same time, so that one table's small last stages leave no executors idle.
-CONCURRENT_TABLES = 6
-
 Tables = Mapping[str, DataFrame]
-Recipes = Mapping[str, Callable[[], DataFrame]]
+
+
+def save_extract(
+    graph: DataFrame,
+    extract: Callable[[DataFrame], DataFrame],
+    predicates: Collection[str],
+    path: str,
+    inputs: str | None = None,
+    rebuild: bool = False,
+) -> DataFrame:
+    """Save what ``extract`` makes of the graph's ``predicates``, reading the dump only once.
+
+    A table that an earlier run finished from the fingerprint ``inputs`` is reused.
+    """
+    with ExitStack() as slices:
+
+        def build() -> DataFrame:
+            return extract(slices.enter_context(sliced(graph, predicates)))
+
+        return save_table_once(graph.sparkSession, path, build, inputs, rebuild)
 
 
 def summarize_graph(
@@ -50,16 +69,12 @@ def summarize_graph(
 ) -> DataFrame:
     """Save the graph's snapshots as ``<output>/edges`` and ``<output>/nodes``, and summarize them.
 
-    A snapshot that an earlier run finished there is reused; pass ``rebuild`` for a newer graph.
+    A snapshot that an earlier run finished from the same statements is reused, unless ``rebuild``
+    is set. Edges and nodes of different graphs are therefore never mixed.
     """
-
-    def snapshot(name: str, extract: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        if rebuild:
-            return save_table(extract(graph), f"{output}/{name}")
-        return save_table_once(graph.sparkSession, f"{output}/{name}", lambda: extract(graph))
-
-    edges = snapshot("edges", extraction.all_letters)
-    nodes = snapshot("nodes", extraction.all_actors)
+    save = partial(save_extract, graph, inputs=fingerprint(graph), rebuild=rebuild)
+    edges = save(extraction.all_letters, extraction.LETTER_PREDICATES, f"{output}/edges")
+    nodes = save(extraction.all_actors, extraction.ACTOR_PREDICATES, f"{output}/nodes")
     return completeness.snapshot_summary(
         cleaning.clean_edges(edges, labels, conventions),
         cleaning.clean_nodes(nodes, conventions),
@@ -98,33 +113,27 @@ def quality_report(
     """Clean two raw snapshots, save every table of the diagnosis, and return the headline figures.
 
     The tables become the current version of ``output`` together, or not at all. The roles name the
-    snapshots' columns as in ``read_snapshot``.
+    snapshots' columns as in ``read_snapshot``. A finished report on the same inputs is reused.
     """
     edges = read_edges(spark, edges_path, edge_roles)
     nodes = read_nodes(spark, nodes_path, node_roles)
     labels = read_labels(spark, labels_path)
+    inputs = fingerprint(edges, nodes, labels, settings=conventions)
+    if is_finished(spark, output, inputs):
+        return read_table(spark, output, name="headline")
     cleaned = {
         "edges": partial(cleaning.clean_edges, edges, labels, conventions),
         "nodes": partial(cleaning.clean_nodes, nodes, conventions),
     }
-    with new_version(spark, output) as folder:
-        tables = _write_all(spark, cleaned, folder)
+    with new_version(spark, output, inputs) as folder:
+        tables = write_concurrently(spark, cleaned, folder)
         collapse = partial(network.multilayer_edges, tables["edges"])
-        tables |= _write_all(spark, {"multilayer_edges": collapse}, folder)
-        tables |= _write_all(spark, _analyses(tables, labels, conventions), folder)
-        tables |= _write_all(spark, _digests(tables), folder)
+        tables |= write_concurrently(spark, {"multilayer_edges": collapse}, folder)
+        tables |= write_concurrently(spark, _analyses(tables, labels, conventions), folder)
+        tables |= write_concurrently(spark, _digests(tables), folder)
     return tables["headline"]
 
 
-def _write_all(spark: SparkSession, recipes: Recipes, folder: str) -> dict[str, DataFrame]:
-    def write(name: str) -> DataFrame:
-        return write_parquet(recipes[name](), f"{folder}/{name}")
-
-    with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
-        writes = {n: pool.submit(inheritable_thread_target(spark)(write), n) for n in recipes}
-    return {name: finished.result() for name, finished in writes.items()}
-
-
 def _analyses(tables: Tables, labels: DataFrame, conventions: Conventions) -> Recipes:
     """The tables that are computed from the cleaned snapshots and the collapsed edges."""
     edges, nodes, links = tables["edges"], tables["nodes"], tables["multilayer_edges"]

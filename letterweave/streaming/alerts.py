@@ -12,6 +12,7 @@ from letterweave.operators.network import by_endpoint, has_both_endpoints
 from letterweave.operators.shuffles import lookup, spread_join
 from letterweave.sources.schemas import TEXT, schema_of
 from letterweave.sources.scratch import materialize
+from letterweave.sources.segments import KEY_HASH, GrowingTable, clustered, touched_by
 from letterweave.sources.tables import save_table_once
 from letterweave.streaming.runtime import BatchOutput
 
@@ -56,45 +57,55 @@ def alert_duplicate_candidates(feed: DataFrame, snapshot: DataFrame, path: str)
     """Append each new same-day match of a cleaned feed stream to the alerts, and return them all.
 
     A match is two letters of different layers with the same day, sender and recipient, at least
-    one of them from the feed. The snapshot is read on the first run only.
+    one of them from the feed. The snapshot is read on the first run only; a batch then looks up
+    just its own groups. The table ``alerts`` of each batch holds the matches that it found first.
     """
-    output = BatchOutput(feed.sparkSession, path)
-    start = save_table_once(output.spark, f"{path}/snapshot", lambda: _entries(snapshot))
+    spark, entries = feed.sparkSession, _entries(feed)
+    start = save_table_once(spark, f"{path}/snapshot", lambda: clustered(_entries(snapshot), GROUP))
+    seen = GrowingTable(spark, path, "entries", entries.schema, GROUP)
+    raised = GrowingTable(spark, path, "raised", ALERTS, GROUP)
 
-    def match(batch: DataFrame, _: int) -> dict[str, DataFrame]:
+    def match(batch: DataFrame, number: int) -> dict[str, DataFrame]:
         arrived = materialize(batch.distinct())
-        known = start.union(output.read("entries", start.schema))
-        fresh = _matches(arrived, known).join(output.read("alerts", ALERTS), ALERTS.names, "anti")
-        return {"entries": arrived, "alerts": fresh}
+        near = touched_by(arrived, GROUP)
+        known = start.where(near).drop(KEY_HASH).union(seen.read(number, near))
+        fresh = _matches(arrived, known).join(raised.read(number, near), ALERTS.names, "anti")
+        fresh = materialize(fresh)
+        return {"alerts": fresh} | seen.segment(number, arrived) | raised.segment(number, fresh)
 
-    output.run(_entries(feed), match)
-    return output.read("alerts", ALERTS)
+    BatchOutput(spark, path).run(entries, match)
+    return raised.read()
+
+
+def _earliest(sightings: DataFrame) -> DataFrame:
+    """Each node and layer with the time ``since`` it is known; null is the snapshot's time."""
+    first = F.when(F.count("since") == F.count("*"), F.min("since"))
+    return sightings.groupBy("node", LAYER).agg(first.alias("since"))
 
 
 def report_multi_layer_nodes(feed: DataFrame, snapshot: DataFrame, path: str) -> DataFrame:
     """The nodes that a feed stream has given a second layer, and ``since`` when they have it.
 
-    The state is the earliest fetch of each node in each layer; a late row can only move it back.
+    The state is the earliest fetch of each node in each layer; a late row can only move it back. A
+    batch adds what the snapshot knows of its own nodes, so the report needs nothing but that state.
     Both inputs have merged aliases, and the snapshot is read on the first run only.
     """
-    output = BatchOutput(feed.sparkSession, path)
-    memberships = by_endpoint(snapshot, LAYER).select("node", LAYER)
-    start = save_table_once(output.spark, f"{path}/snapshot", memberships.distinct)
-    sightings = (
-        by_endpoint(feed, LAYER, "fetched_at")
-        .groupBy("node", LAYER)
-        .agg(F.min("fetched_at").alias("seen"))
-    )
-    output.run(sightings, lambda changed, _: {"sightings": changed}, "update")
-
-    seen = output.read("sightings", sightings.schema)
-    before = start.join(seen.select("node"), "node", "semi")
-    in_snapshot = F.bool_or(F.col("seen").isNull())
+    spark = feed.sparkSession
+    held = by_endpoint(snapshot, LAYER).select("node", LAYER).distinct()
+    start = save_table_once(spark, f"{path}/snapshot", lambda: clustered(held, ["node"]))
+    fetched = by_endpoint(feed, LAYER, F.col("fetched_at").alias("since")).drop("type", "other")
+    sightings = GrowingTable(spark, path, "sightings", fetched.schema, ["node"], _earliest)
+
+    def add(batch: DataFrame, number: int) -> dict[str, DataFrame]:
+        arrived = materialize(_earliest(batch))
+        before = start.where(touched_by(arrived, ["node"])).join(arrived, "node", "semi")
+        rows = arrived.unionByName(before.drop(KEY_HASH), allowMissingColumns=True)
+        return sightings.segment(number, rows)
+
+    BatchOutput(spark, path).run(fetched, add)
     of_node = Window.partitionBy("node")
     return (
-        seen.unionByName(before, allowMissingColumns=True)
-        .groupBy("node", LAYER)
-        .agg(F.when(~in_snapshot, F.min("seen")).alias("since"))
+        _earliest(sightings.read())
         .select(
             "node",
             F.count_if(F.col("since").isNull()).over(of_node).alias("layers_before"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from letterweave.functions.dates import utc_day
-from letterweave.functions.terms import XSD_PREFIX, typed_term
+from letterweave.functions.terms import typed_term
 from letterweave.operators.responses import load_bindings
 from letterweave.sources.schemas import INTEGER, TEXT, schema_of
 from letterweave.streaming.runtime import BatchOutput, read_stream, run_available
@@ -21,7 +21,7 @@ DAILY_COUNTS = schema_of(
 )
 
 
-def decoded_rows(responses: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
+def decoded_rows(responses: DataFrame) -> DataFrame:
     """One row per binding, with its typed ``terms``, and one per empty or unusable response."""
     outcome = (
         F.when(F.col("position").isNotNull(), BINDING)
@@ -32,7 +32,7 @@ def decoded_rows(responses: DataFrame, xsd: str = XSD_PREFIX) -> DataFrame:
         "doc_id",
         "fetched_at",
         "position",
-        F.transform_values("binding", lambda _, term: typed_term(term, xsd)).alias("terms"),
+        F.transform_values("binding", lambda _, term: typed_term(term)).alias("terms"),
         "reason",
         outcome.alias("outcome"),
         "request",
@@ -53,14 +53,14 @@ def _add_to_counts(counts: DataFrame, rows: DataFrame) -> DataFrame:
     return counts.union(added).groupBy("fetch_day", "request").agg(*sums)
 
 
-def ingest_responses(responses: DataFrame, path: str, xsd: str = XSD_PREFIX) -> DataFrame:
+def ingest_responses(responses: DataFrame, path: str) -> DataFrame:
     """Decode the new responses of a stream into ``<path>/store`` and return the daily counts.
 
     The store has a folder per outcome and request. The counts are a second stream over the store,
     so each body is parsed once and the counts always match the stored rows.
     """
     spark, store = responses.sparkSession, f"{path}/store"
-    rows = decoded_rows(responses, xsd)
+    rows = decoded_rows(responses)
     writer = rows.writeStream.format("parquet").partitionBy("outcome", "request")
     run_available(spark, writer.option("path", store), f"{path}/checkpoint")
 

@@ -1,4 +1,4 @@
-"""The latest version and the completeness of letters, from a stream of fetches."""
+"""The latest version and the completeness of letters, from fetches as they arrive."""
 
 from __future__ import annotations
 
@@ -10,13 +10,39 @@ from pyspark.sql import functions as F
 from letterweave.functions.dates import utc_day
 from letterweave.operators.completeness import EDGE_FIELDS
 from letterweave.operators.layers import LAYER
-from letterweave.operators.refresh import current_versions, upsert_letters
+from letterweave.operators.refresh import current_versions, never_fetched, upsert_letters
 from letterweave.sources.schemas import FETCHED_EDGES
+from letterweave.sources.segments import GrowingTable, batch_folder, finished_batches
+from letterweave.sources.tables import read_table, save_table_once, save_tables
 from letterweave.streaming.runtime import BatchOutput
 
 REWRITE_EVERY = 16
 
 
+def _fetched_versions(spark: SparkSession, path: str) -> GrowingTable:
+    return GrowingTable(spark, path, "changes", FETCHED_EDGES, ["evt"], current_versions)
+
+
+def read_refreshed(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``merge_fetches`` stores: its snapshot with all merged fetches applied."""
+    snapshot = never_fetched(read_table(spark, f"{path}/snapshot"))
+    return upsert_letters(snapshot, _fetched_versions(spark, path).read())
+
+
+def merge_fetches(snapshot: DataFrame, fetches: DataFrame, path: str) -> DataFrame:
+    """Merge one delivery of fetches into the table at ``path``, and return that table.
+
+    The snapshot is copied on the first run and never rewritten. A merge stores only fetched
+    versions, and takes effect as a whole or not at all.
+    """
+    spark = snapshot.sparkSession
+    save_table_once(spark, f"{path}/snapshot", lambda: snapshot)
+    number = finished_batches(spark, path)
+    changes = _fetched_versions(spark, path).segment(number, fetches.select(*FETCHED_EDGES.names))
+    save_tables(changes, batch_folder(path, number))
+    return read_refreshed(spark, path)
+
+
 def read_latest_letters(spark: SparkSession, path: str) -> DataFrame:
     """The table that ``keep_latest_letters`` stores: its last whole copy and the changes since."""
     whole, changes = [], []

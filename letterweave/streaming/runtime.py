@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 from itertools import islice
 
@@ -15,6 +16,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from letterweave.sources import folders
+from letterweave.sources.scratch import setting
+from letterweave.sources.segments import batch_folder, finished_batches
 from letterweave.sources.tables import current_version, save_tables
 
 # State that never expires must live on disk and not on the heap.
@@ -42,14 +45,10 @@ def read_stream(
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything that has arrived since the last run with this checkpoint, then stop."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
+    with ExitStack() as defaults:
+        for key, value in STATE_SETTINGS.items():
+            defaults.enter_context(setting(spark, key, value))
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
     try:
         query.awaitTermination()
     finally:
@@ -72,7 +71,7 @@ class BatchOutput:
         """Save the tables of each new batch. A batch replayed after a stop is not saved twice."""
 
         def save(batch: DataFrame, number: int) -> None:
-            folder = f"{self.path}/batches/{number:010d}"
+            folder = batch_folder(self.path, number)
             if current_version(self.spark, folder) is None:
                 save_tables(tables_of(batch, number), folder)
             else:
@@ -84,14 +83,9 @@ class BatchOutput:
 
     def finished(self) -> Iterator[dict[str, str]]:
         """The folders of each finished batch's tables by name, newest batch first."""
-        for batch in reversed(folders.children(self.spark, f"{self.path}/batches")):
-            version = current_version(self.spark, f"{self.path}/batches/{batch}")
-            if version is not None:
-                yield {name: f"{version}/{name}" for name in folders.children(self.spark, version)}
-
-    def read(self, table: str, schema: StructType) -> DataFrame:
-        """The rows that all finished batches added to a table."""
-        return self.spark.read.schema(schema).parquet(*(saved[table] for saved in self.finished()))
+        for number in reversed(range(finished_batches(self.spark, self.path))):
+            version = current_version(self.spark, batch_folder(self.path, number))
+            yield {name: f"{version}/{name}" for name in folders.children(self.spark, version)}
 
     def latest(self, table: str, schema: StructType) -> DataFrame:
         """A table as the last finished batch saved it; empty before the first batch."""

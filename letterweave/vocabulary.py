@@ -1,5 +1,14 @@
 """The classes and predicates of the knowledge graph, as prefixed names."""
 
+# The namespaces of the standard prefixes.
+STANDARD_NAMESPACES = {
+    "dct:": "http://purl.org/dc/terms/",
+    "owl:": "http://www.w3.org/2002/07/owl#",
+    "rdf:": "http://www.w3.org/1999/02/22-rdf-syntax-ns#",
+    "skos:": "http://www.w3.org/2004/02/skos/core#",
+    "xsd:": "http://www.w3.org/2001/XMLSchema#",
+}
+
 LETTER = ":Letter"
 RECORD = ":MetadataRecord"
 ACTOR = ":ProvidedActor"

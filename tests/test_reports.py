@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from letterweave import cli, reports
+from letterweave.functions.terms import XSD_NAMESPACE
 from letterweave.plans import audits, cleaning_sql, completeness_sql, snapshots, snapshots_sql
 from letterweave.plans.catalog import jobs
 from letterweave.sources.readers import DataFolder
 from letterweave.sources.tables import current_version, read_table
 from tests import odd_collection
-from tests.builders import table, write_data_folder
+from tests.builders import response_body, term, write_data_folder
 from tests.compare import assert_matches_sql, assert_rows, sql_of
 
 
@@ -32,24 +33,37 @@ def test_every_table_of_the_report_equals_its_job(spark, odd_data, tmp_path, cap
         "headline": completeness_sql.QUALITY_REPORT,
     }
     written = {folder.name for folder in output.glob("versions/*/*") if folder.is_dir()}
-    assert written - statements.keys() == {"shared_letters_matrix"}
-    for name in written & statements.keys():
+    for name in written:
         assert_matches_sql(read_table(spark, str(output), name=name), statements[name], odd_data)
 
-    matrix = read_table(spark, str(output), name="shared_letters_matrix").where("weight > 0")
-    cells = [(*sorted(row[:2]), row.weight) for row in matrix.collect()]
-    weights = read_table(spark, str(output), name="shared_letters")
-    assert_rows(weights.drop("pairwise_weight"), cells)
+    cli.main(["report", *inputs, *roles, "--output", str(output)])
+    assert len(list(output.glob("versions/*"))) == 1
 
 
-def test_a_restarted_summary_reuses_the_finished_snapshots(spark, odd_data, tmp_path):
+def test_a_restart_reuses_only_the_snapshots_of_the_same_graph(spark, odd_data, tmp_path, monkeypatch):
     data = DataFolder(spark, odd_data)
-    graph = [data.path("triples"), data.path("vocab_triples")]
-    cli.main(["summarize-graph", *graph, "--output", str(tmp_path)])
-    empty = table(spark, "triples")
-    again = reports.summarize_graph(empty, data.labels(), str(tmp_path))
+    cli.main(["summarize-graph", data.path("vocab_triples"), "--output", str(tmp_path)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(reports.extraction, "all_actors", lambda graph: 1 / 0)
+        reports.summarize_graph(data.graph(), data.labels(), str(tmp_path))
+
+    for _ in range(2):
+        again = reports.summarize_graph(data.graph(), data.labels(), str(tmp_path))
     assert_matches_sql(again, sql_of(jobs()["graph_to_source_summary"]), odd_data)
-    assert_rows(reports.summarize_graph(empty, data.labels(), str(tmp_path), rebuild=True), [])
+    assert [len(list(tmp_path.glob(f"{name}/versions/*"))) for name in ("edges", "nodes")] == [2, 2]
+
+
+def test_loose_response_files_are_summarized(spark, tmp_path, capsys):
+    year = term("+1850", f"{XSD_NAMESPACE}integer")
+    body = response_body({"evt": term("e"), "datasource": term("X"), "year": year})
+    (tmp_path / "in").mkdir()
+    # The last file is cut off on purpose.
+    for name, text in {"first": body, "retry": body, "cut": body[:-3]}.items():
+        (tmp_path / "in" / name).write_text(text)
+    cli.main(["summarize-responses", f"--files=letters={tmp_path}/in", f"--output={tmp_path}"])
+    assert_rows(read_table(spark, f"{tmp_path}/edges").select("evt", "year"), [("e", "1850")])
+    assert read_table(spark, f"{tmp_path}/rejected").first().doc_id.endswith("/cut")
+    assert "day_dated_rows" in capsys.readouterr().out
 
 
 def test_validation_saves_the_offending_rows(spark, odd_data, tmp_path):
@@ -68,6 +82,7 @@ def test_feeds_can_be_merged_in_any_order_and_again(spark, odd_data, tmp_path):
         data = write_data_folder(tmp_path / f"data{number}", **tables | {"letter_feed": portion})
         merged = snapshots.upsert_letter_feed(spark, data, str(tmp_path / "table"))
     assert_matches_sql(merged, snapshots_sql.UPSERT_LETTER_FEED, odd_data)
+    assert len(list(tmp_path.glob("table/snapshot/versions/*"))) == 1
 
 
 def test_source_totals_are_printed_and_saved(spark, small_data, tmp_path, capsys):
@@ -97,6 +112,7 @@ def test_jobs_are_listed_with_their_purposes(capsys):
         ("run source_sumary {data}", "try source_summary"),
         ("run source_summary {tmp}", "letter_edges.parquet does not exist"),
         ("run source_summary {data} --option depth=3", "no option depth"),
+        ("run node_degrees {data} --option layer=shelf", "`shelf` does not exist"),
         ("run clean_letter_edges {data} --option strict=yes", "a value like false"),
         ("run clean_letter_edges {data} --option strict=true", "without a short label"),
         ("validate {data}/actor_lists.parquet {data} --output {tmp}", "evt is missing"),

@@ -47,14 +47,14 @@ def test_terms_are_decoded_by_datatype(spark):
 
 def test_datatypes_can_be_full_iris(spark):
     body = response_body({"x": term("7", f"{XSD_NAMESPACE}integer")})
-    decoded = responses.decode_terms(table(spark, "result_docs", documents(body)), XSD_NAMESPACE)
+    decoded = responses.decode_terms(table(spark, "result_docs", documents(body)))
     assert decoded.first().int_value == 7
 
 
 def test_an_element_that_is_no_binding_does_not_void_its_neighbours(spark):
-    body = response_body(5, None, {"evt": term("e")})
+    body = response_body(5, None, {"evt": term("e")}, {"date": "x", "evt": term("f"), "year": []})
     rows = responses.letter_rows(table(spark, "result_docs", documents(body)))
-    assert_rows(rows.select("position", "evt"), [(1, None), (2, None), (3, "e")])
+    assert_rows(rows.select("position", "evt"), [(1, None), (2, None), (3, "e"), (4, "f")])
 
 
 @pytest.mark.parametrize(
@@ -63,10 +63,11 @@ def test_an_element_that_is_no_binding_does_not_void_its_neighbours(spark):
 def test_unusable_responses_are_set_aside_with_a_reason(spark, tmp_path, load, request_name):
     # All bodies but the first are corrupted on purpose.
     whole = response_body()
-    bodies = [whole, None, whole[:-1], whole + whole, '{"error": "busy"}']
+    bodies = [whole, None, whole[:-1], whole + whole, f'{whole},"x":1', f'null,"document":{whole}']
+    bodies += [whole + ',"complete":true}<html>', whole + ',{"seal":""}]', '{"error": 1}', "[]"]
     saved, output = documents(*bodies, request=request_name), str(tmp_path / "output")
     load(spark, write_data_folder(tmp_path / "data", result_docs=saved), output)
-    reasons = [responses.NO_BODY, responses.NOT_JSON, responses.NOT_JSON, responses.NO_BINDINGS]
+    reasons = [responses.NO_BODY] + [responses.NOT_JSON] * 6 + [responses.NO_BINDINGS] * 2
     assert_rows(read_table(spark, output, name="rejected"), list(enumerate(reasons, 1)))
 
 

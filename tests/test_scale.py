@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, YEAR
-from letterweave.operators import duplicates
+from letterweave.operators import duplicates, shuffles, triples
 from letterweave.operators.ranking import number_rows
-from letterweave.operators.shuffles import lookup, spread_join
-from letterweave.plans import completeness, extraction, network
+from letterweave.operators.shuffles import lookup, salted_lookup, spread_join
+from letterweave.plans import completeness, extraction, network, overlap
+from letterweave.plans.duplicates import duplicate_candidates_same_source
+from letterweave.sources.scratch import Scratch
 from tests.compare import assert_rows
 
 
@@ -39,6 +41,36 @@ def test_a_hot_key_is_split_when_rows_meet_their_own_aggregate(spark, as_if_larg
     assert "skew=true" in plan_of(joined)
 
 
+@pytest.mark.parametrize("frequency", ["count", None])
+def test_a_hot_key_is_salted_without_adaptive_execution(
+    spark, as_if_large, configure, monkeypatch, frequency
+):
+    configure("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(shuffles, "SALT_ROWS", 100)
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
+    counts = Scratch(spark, "test").save(rows.groupBy("key").count())
+    joined = salted_lookup(rows, counts, ["key"], frequency)
+    per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 30_000 and max(per_task) < 2_500
+
+
+def test_the_statements_about_one_place_are_split(spark, as_if_large, configure):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    graph = spark.range(30_000, numPartitions=8).selectExpr(
+        "stack(2, md5(string(id)), 'from', string(id * sign(id % 3)), string(id * 1d), 'name', 'x')"
+        " AS (s, p, o)",
+        "string(NULL) AS lang",
+    )
+    places = triples.attribute_values(graph, graph, [triples.Attribute("from", "name")])
+    assert len(places.collect()) == 30_000 and "skew=true" in plan_of(places)
+
+
+def test_the_matrix_scans_the_edges_once_and_letters_are_counted_unlisted(spark, small_data):
+    assert plan_of(overlap.overlap_matrix(spark, small_data)).count("letter_edges.parquet") == 1
+    plan = plan_of(duplicate_candidates_same_source(spark, small_data))
+    assert not re.search(r"collect_list\([^)]*evt", plan)
+
+
 def test_the_output_of_a_key_frequent_on_both_sides_is_spread(spark, as_if_large):
     left = spark.range(300).select(F.lit("hot").alias("key"), F.col("id").alias("a"))
     joined = spread_join(left, left.toDF("key", "b"), ["key"], block_rows=10)
@@ -97,7 +129,7 @@ def test_scans_read_only_the_columns_in_use(spark, small_data, configure, job, s
 
 def test_every_scan_of_the_graph_has_its_predicates_pushed_down(spark, small_data, configure):
     configure("spark.sql.maxMetadataStringLength", "1000")
-    for job in (extraction.letters_of_source, extraction.actor_attributes):
+    for job in (extraction.actor_biographies, extraction.actor_attributes):
         plan = plan_of(job(spark, small_data))
         pushed = re.findall(r"triples\.parquet.*PushedFilters: \[(.*)\], ReadSchema", plan)
         assert pushed and all(re.search(r"(EqualTo|In)\(p,", filters) for filters in pushed)

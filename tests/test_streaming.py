@@ -12,6 +12,8 @@ from pyspark.errors import StreamingQueryException
 from letterweave.operators import responses
 from letterweave.plans import streams, streams_sql
 from letterweave.sources import folders, schemas
+from letterweave.sources.segments import GrowingTable, batch_folder, finished_batches, touched_by
+from letterweave.sources.tables import save_tables
 from letterweave.streaming import ingest, letters
 from letterweave.streaming.runtime import read_stream
 from tests import odd_collection
@@ -73,6 +75,23 @@ def test_the_table_of_latest_letters_is_rewritten_only_now_and_then(spark, tmp_p
     assert len({Path(file).parent for file in latest.inputFiles()}) == 2
 
 
+def test_many_small_batches_leave_few_segments_and_rewrite_little(spark, tmp_path, configure):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    path, rewritten = str(tmp_path), 0
+    growing = GrowingTable(spark, path, "rows", spark.range(1).schema, ["id"])
+    for number in range(22):
+        assert finished_batches(spark, path) == number
+        segment = growing.segment(number, spark.range(number, number + 1))
+        rewritten += save_tables(segment, batch_folder(path, number))["rows"].count()
+    assert rewritten <= 22 * 3
+    assert_rows(growing.read(), spark.range(22))
+    assert len({Path(file).parent for file in growing.read().inputFiles()}) == 3
+
+    sought = growing.read(near=touched_by(spark.range(4, 6), ["id"]))
+    assert_rows(sought, [(4,), (5,)])
+    assert "PushedFilters: [In(key_hash" in sought._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ingest_stores_typed_bindings_and_sets_broken_responses_aside(spark, tmp_path):
     # The second body is cut off on purpose.
     body = response_body({"n": term("+7", "xsd:integer")}, {"d": term("1850-03-07", "xsd:date")})
