@@ -28,6 +28,7 @@ from letterweave.sources.readers import (
     read_responses,
 )
 from letterweave.sources.schemas import ACTOR_LISTS, SchemaError
+from letterweave.sources.scratch import temporary_tables
 from letterweave.sources.tables import current_version, read_table, save_table
 from letterweave.vocabulary import STANDARD_NAMESPACES
 
@@ -87,8 +88,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _graph(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    graph = read_graph(spark, *args.graph)
-    return abbreviate(graph, STANDARD_NAMESPACES | dict(args.namespace)) if args.namespace else graph
+    graph, namespaces = read_graph(spark, *args.graph), dict(args.namespace)
+    return abbreviate(graph, STANDARD_NAMESPACES | namespaces) if namespaces else graph
 
 
 def _import_dump(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -232,7 +233,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("letterweave").setLevel(logging.INFO if args.verbose else logging.WARNING)
     spark = build_session(args.master)
     try:
-        args.action(spark, args).show(args.rows, truncate=False)
+        with temporary_tables():
+            args.action(spark, args).show(args.rows, truncate=False)
     except (UsageError, SchemaError, UnlabelledLayerError, FileNotFoundError) as error:
         parser.exit(1, f"letterweave: {error}\n")
     except AnalysisException as error:

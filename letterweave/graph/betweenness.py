@@ -53,7 +53,7 @@ def _random_pairs(network: Network, pairs: int) -> DataFrame:
 
 
 def _hubs(network: Network, degree: DataFrame, pairs: int) -> DataFrame:
-    """The vertices for which one search of the whole graph costs less than their part in the pairs'.
+    """The vertices for which one search of the whole graph costs less than searching by pair.
 
     About ``pairs * degree / vertices`` searches start beside a vertex, and each would list all its
     neighbours. Any choice of hubs gives the same expected result.
@@ -178,9 +178,9 @@ def broker_betweenness(edges: DataFrame, pairs: int = PAIRS) -> DataFrame:
         meetings = _search_around_hubs(adjacency, starts.join(ordinary.rows, "id", "left"), scratch)
         routes = by_hub.unionByName(_routes_around_hubs(meetings), allowMissingColumns=True)
         routes = scratch.save(_shortest(routes)).rows
-        credits = routes.select(F.explode("inner").alias("id"), F.col("share").alias("inside")).union(
-            hub_routes.credit_inner_vertices(adjacency, levels, routes.dropna(subset="hub"), scratch)
-        )
+        via_hubs = routes.dropna(subset="hub")
+        credits = hub_routes.credit_inner_vertices(adjacency, levels, via_hubs, scratch)
+        credits = credits.union(routes.select(F.explode("inner"), "share"))
 
     as_end = ends.groupBy("id").agg(F.count("*").alias("as_end"))
     share = F.round(F.col("inside") / (pairs - zero_if_null("as_end")), 12)

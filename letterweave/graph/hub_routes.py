@@ -17,7 +17,7 @@ from letterweave.sources.scratch import Saved, Scratch
 
 
 def search_from_hubs(adjacency: Adjacency, hubs: DataFrame, scratch: Scratch) -> list[Saved]:
-    """Level by level, each ``id``'s numbers of shortest ``paths`` and ``clear`` ones from a ``hub``.
+    """Per level, each ``id``'s numbers of shortest ``paths`` and ``clear`` ones from a ``hub``.
 
     Arcs that lead to a hub have a null ``dst_degree``.
     """

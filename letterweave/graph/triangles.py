@@ -34,11 +34,12 @@ def triangle_closure_gain(edges: DataFrame) -> DataFrame:
         .select("corner", "a", "b", F.array_intersect("a_layers", "b_layers").alias("common"))
     )
     closing = arcs.reshaped(arcs.rows.drop("rank").toDF("a", "b", "layers"))
+    needs_merging = ~F.arrays_overlap("common", "layers")
     counts = (
         salted_lookup(wedges, closing, ["a", "b"], spread=["corner"])
         .withColumn("id", F.explode(F.array("corner", "a", "b")))
         .groupBy("id")
-        .agg(F.count("*").alias("n"), F.count_if(~F.arrays_overlap("common", "layers")).alias("new"))
+        .agg(F.count("*").alias("n"), F.count_if(needs_merging).alias("new"))
     )
     return scratch.finish(
         network.vertices.join(degree.rows, "id", "left")

@@ -17,7 +17,7 @@ from letterweave.sources.scratch import Scratch
 
 
 def _agreement(letters: Column, equal_pairs: Column) -> Column:
-    """Of a context's letters: how many have another to be ``compared`` with, and would ``agree``."""
+    """Of a context's letters: how many can be ``compared`` with another, and would ``agree``."""
     return record(
         compared=zero_if_null(F.when(letters > 1, letters)),
         agree=zero_if_null(F.when(letters > 1, equal_pairs / (letters - 1))),
@@ -53,12 +53,16 @@ def _votes(members: DataFrame) -> DataFrame:
 
 def _weighted(ballots: DataFrame, votes: DataFrame) -> DataFrame:
     """Per letter, kind of context and language: the mean share and stake, times the kind's say."""
+
+    def own_part(measure: str) -> Column:
+        return F.col("with_own")[measure] - F.col("without_own")[measure]
+
     measures = ("compared", "agree")
     kinds = votes.where("is_leader").groupBy("context")
     kinds = kinds.agg(*(F.sum(F.col("with_own")[name]).alias(name) for name in measures))
     summed = ballots.groupBy("evt", "known", "context", "language").agg(
         *(F.sum(name).alias(name) for name in ("share", "stake")),
-        *(F.sum(F.col("with_own")[m] - F.col("without_own")[m]).alias(f"own_{m}") for m in measures),
+        *(F.sum(own_part(name)).alias(f"own_{name}") for name in measures),
         F.count("*").alias("keys"),
     )
     of_kind = Window.partitionBy("evt", "context")

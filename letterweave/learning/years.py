@@ -52,7 +52,7 @@ def _clues(members: DataFrame, primes: Saved) -> DataFrame:
 
 
 def _readings(clues: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the ``year`` that each clue suggests, judging by its other letters, and its ``weight``."""
+    """Add the ``year`` that the other letters of each clue suggest, and its ``weight``."""
     offset = F.col("known").cast("double") - F.col("anchor")
     sums = clues.groupBy("context", "key").agg(
         F.count("*").alias("letters"),

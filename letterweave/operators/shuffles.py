@@ -37,7 +37,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def _hottest(counts: DataFrame, parts: Column) -> DataFrame:
-    """Broadcast the ``MAX_HOT_KEYS`` keys with the most ``parts``; no other can hold a large share."""
+    """Broadcast the ``MAX_HOT_KEYS`` keys with most ``parts``; no other can be a large share."""
     return F.broadcast(counts.where(parts > 1).orderBy(parts.desc(), "_key").limit(MAX_HOT_KEYS))
 
 
@@ -72,7 +72,8 @@ def salted_lookup(
     counted, weight = (rows, F.lit(1)) if frequency is None else (table.rows, F.col(frequency))
     salts = F.ceil(F.sum(weight) / SALT_ROWS).alias("_salt")
     hot = _hottest(counted.groupBy(F.xxhash64(*keys).alias("_key")).agg(salts), F.col("_salt"))
-    salted = _marked(rows, keys, hot).withColumn("_salt", _one_salt("_salt", spread or rows.columns))
+    salt = _one_salt("_salt", spread or rows.columns)
+    salted = _marked(rows, keys, hot).withColumn("_salt", salt)
     copied = _marked(table.rows, keys, hot).withColumn("_salt", _every_salt("_salt"))
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -6,8 +6,7 @@ A graph may repeat statements; no result here depends on how often.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,22 +63,16 @@ def abbreviate(graph: DataFrame, namespaces: Mapping[str, str]) -> DataFrame:
     return graph.withColumns({"o": iri_object, **{c: short(c) for c in ("s", "p", "datatype")}})
 
 
-@contextmanager
-def sliced(graph: DataFrame, predicates: Collection[str]) -> Iterator[DataFrame]:
-    """The graph's statements of these predicates, stored by predicate for the length of the block.
+def sliced(graph: DataFrame, predicates: Collection[str]) -> DataFrame:
+    """The graph's statements of these predicates, from an intermediate table stored by predicate.
 
     A plan that picks many predicates then reads the dump once, and each slice as often as it needs
     it. A graph that is already stored by predicate is used as it is.
     """
     if any(map(PREDICATE_FOLDER.search, graph.inputFiles())):
-        yield graph
-        return
-    scratch = Scratch(graph.sparkSession, "slices")
+        return graph
     wanted = graph.where(F.col("p").isin(*sorted(predicates))).select("s", "p", "o", "lang")
-    try:
-        yield scratch.save(wanted, partition_by=["p"]).rows
-    finally:
-        scratch.keep_only()
+    return Scratch(graph.sparkSession, "slices").save(wanted, partition_by=["p"]).rows
 
 
 def predicates_of(*attributes: Attribute) -> set[str]:

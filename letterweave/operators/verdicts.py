@@ -28,7 +28,7 @@ def settled_pairs(verdicts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def withdrawn_letters(verdicts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``evt`` that a chain of true verdicts joins to an earlier one, with the first of them."""
+    """Each ``evt`` that true verdicts chain to an earlier one, with the first of the chain."""
     confirmed = settled_pairs(verdicts, edges).where("same_letter").select("evt_a", "evt_b")
     scratch = Scratch(edges.sparkSession, "verdicts")
     groups = connected_components(scratch.save(confirmed.toDF("source", "target")).rows)

@@ -13,6 +13,7 @@ from letterweave.operators.layers import LAYER
 from letterweave.plans.inputs import dated_edges
 from letterweave.sources.folders import new_work_folder
 from letterweave.sources.readers import DataFolder
+from letterweave.sources.scratch import temporary_tables
 from letterweave.sources.tables import new_version, save_table, write_parquet
 
 
@@ -27,7 +28,9 @@ def duplicate_candidates(
 ) -> DataFrame:
     """Find duplicate candidates at any date precision; by default among ranges of years."""
     edges = dated_edges(spark, data_dir)
-    return duplicates.duplicate_candidates(edges, date_type, compare, within_layer, layer, aggregates)
+    return duplicates.duplicate_candidates(
+        edges, date_type, compare, within_layer, layer, aggregates
+    )
 
 
 def duplicate_candidates_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +76,9 @@ def merge_duplicate_letters(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Build and save one catalogue in which a letter of several archives appears once."""
-    catalogue = duplicates.merge_duplicate_letters(dated_edges(spark, data_dir))
-    return save_table(catalogue, output or new_work_folder(spark, "catalogue"))
+    with temporary_tables():
+        catalogue = duplicates.merge_duplicate_letters(dated_edges(spark, data_dir))
+        return save_table(catalogue, output or new_work_folder(spark, "catalogue"))
 
 
 def duplicate_rule_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +94,8 @@ def withdraw_confirmed_duplicates(
 
     The table ``withdrawn`` beside ``edges`` tells which letter was kept for each.
     """
-    data = DataFolder(spark, data_dir)
-    withdrawn = verdicts.withdrawn_letters(data.verdicts(), data.edges())
-    with new_version(spark, output or new_work_folder(spark, "edges")) as folder:
+    data, path = DataFolder(spark, data_dir), output or new_work_folder(spark, "edges")
+    with temporary_tables(), new_version(spark, path) as folder:
+        withdrawn = verdicts.withdrawn_letters(data.verdicts(), data.edges())
         withdrawn = write_parquet(withdrawn, f"{folder}/withdrawn")
         return write_parquet(verdicts.withdraw(data.edges(), withdrawn), f"{folder}/edges")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping
-from contextlib import ExitStack
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from letterweave.operators import (
 from letterweave.operators.layers import LAYER, SHORT_LABEL, layer_order
 from letterweave.operators.triples import sliced
 from letterweave.sources.readers import Roles, read_edges, read_labels, read_nodes
+from letterweave.sources.scratch import temporary_tables
 from letterweave.sources.tables import (
     Recipes,
     fingerprint,
@@ -52,12 +52,10 @@ def save_extract(
 
     A table that an earlier run finished from the fingerprint ``inputs`` is reused.
     """
-    with ExitStack() as slices:
-
-        def build() -> DataFrame:
-            return extract(slices.enter_context(sliced(graph, predicates)))
-
-        return save_table_once(graph.sparkSession, path, build, inputs, rebuild)
+    with temporary_tables():
+        return save_table_once(
+            graph.sparkSession, path, lambda: extract(sliced(graph, predicates)), inputs, rebuild
+        )
 
 
 def summarize_graph(
@@ -125,7 +123,7 @@ def quality_report(
         "edges": partial(cleaning.clean_edges, edges, labels, conventions),
         "nodes": partial(cleaning.clean_nodes, nodes, conventions),
     }
-    with new_version(spark, output, inputs) as folder:
+    with temporary_tables(), new_version(spark, output, inputs) as folder:
         tables = write_concurrently(spark, cleaned, folder)
         collapse = partial(network.multilayer_edges, tables["edges"])
         tables |= write_concurrently(spark, {"multilayer_edges": collapse}, folder)

@@ -1,4 +1,4 @@
-"""Reading N-Triples dumps. Every line is parsed by itself, so files split over any number of tasks."""
+"""Reading N-Triples dumps. Every line is parsed by itself, so a file can go to many tasks."""
 
 from __future__ import annotations
 
@@ -32,9 +32,10 @@ NEXT_TERM = rf"\G[ \t^]*+({_IRI}|{_BLANK_NODE}|{_STRING}|{_LANGUAGE})"
 def _unescaped(text: Column) -> Column:
     def plain(piece: Column) -> Column:
         digits = F.translate(piece, "\\uU", "")
+        after_byte_order_mark = F.concat(F.lit("0000FEFF"), digits)
         return (
             F.when(piece.startswith("\\u"), F.decode(F.unhex(digits), "UTF-16BE"))
-            .when(piece.startswith("\\U"), F.decode(F.unhex(F.lpad(digits, 16, "0000FEFF")), "UTF-32"))
+            .when(piece.startswith("\\U"), F.decode(F.unhex(after_byte_order_mark), "UTF-32"))
             .when(piece.startswith("\\"), F.translate(piece.substr(2, 1), "tbnrf", "\t\b\n\r\f"))
             .otherwise(piece)
         )

@@ -6,6 +6,7 @@ import itertools
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -22,6 +23,8 @@ BROADCAST_ROWS = 500_000
 BROADCAST_FILE_BYTES = 16 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_opened_in_block: ContextVar[list[Scratch]] = ContextVar("opened_in_block")
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -65,6 +68,7 @@ class Scratch:
         self._folder = folders.new_work_folder(spark, purpose)
         self._numbers = itertools.count()
         self._written: set[str] = set()
+        _opened_in_block.get([]).append(self)
 
     def save(self, rows: DataFrame, partition_by: Sequence[str] = (), **metrics: Column) -> Saved:
         """Write and count ``rows``, and evaluate the aggregate ``metrics`` in the same pass.
@@ -106,6 +110,22 @@ class Scratch:
             self._written.remove(path)
 
 
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, remove the intermediate tables of the computations begun in it.
+
+    An operator's result may go on reading such tables, so it must be written or shown in the block.
+    """
+    opened: list[Scratch] = []
+    token = _opened_in_block.set(opened)
+    try:
+        yield
+    finally:
+        _opened_in_block.reset(token)
+        for scratch in opened:
+            scratch.keep_only()
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Give a session setting a value for the length of the block, unless the user has set it."""

@@ -1,9 +1,9 @@
 """Keyed tables that grow batch by batch, at a cost that follows what arrives.
 
 Each batch writes one segment, which absorbs earlier ones the way a binary counter carries. After
-``n`` batches the table is at most ``log2(n) + 1`` segments, and no row was rewritten more often than
-that. Segments are sorted by a hash of the key, so that looking up the keys of a small batch skips
-most Parquet pages.
+``n`` batches the table is at most ``log2(n) + 1`` segments, and no row was rewritten more often
+than that. Segments are sorted by a hash of the key, so that looking up the keys of a small batch
+skips most Parquet pages.
 """
 
 from __future__ import annotations

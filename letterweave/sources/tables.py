@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -101,7 +102,10 @@ def write_concurrently(spark: SparkSession, recipes: Recipes, folder: str) -> di
         return write_parquet(recipes[name](), f"{folder}/{name}")
 
     with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
-        writes = {n: pool.submit(inheritable_thread_target(spark)(write), n) for n in recipes}
+        writes = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(write), name)
+            for name in recipes
+        }
     return {name: finished.result() for name, finished in writes.items()}
 
 
@@ -123,7 +127,7 @@ def save_table_once(
     inputs: str | None = None,
     rebuild: bool = False,
 ) -> DataFrame:
-    """Read the table that an earlier run finished from the same ``inputs``, or build and save it."""
+    """Read the table that an earlier run finished from these ``inputs``, or build and save it."""
     if not rebuild and is_finished(spark, path, inputs):
         log.info("reusing %s", path)
         return read_table(spark, path)

@@ -95,7 +95,8 @@ def custom_layer_report(
     dated = dated.withColumn("layer", F.col(diagnosis.layer))
     with new_version(spark, output) as folder:
         edges = write_parquet(dated, f"{folder}/edges")
-        links = write_parquet(network.multilayer_edges(edges, "layer"), f"{folder}/multilayer_edges")
+        collapsed = network.multilayer_edges(edges, "layer")
+        links = write_parquet(collapsed, f"{folder}/multilayer_edges")
         analyses = {
             "edge_completeness": lambda: completeness.field_shares(
                 edges, diagnosis.edge_fields, "layer"

@@ -177,14 +177,16 @@ def test_betweenness_between_two_hubs_writes_links_plus_pairs(spark, written):
     letters = letters_between(links + [(hub, f"bridge{i}") for hub in "AB" for i in range(4)])
     estimates = betweenness.broker_betweenness(table(spark, "letter_edges", letters)).collect()
     exact = brute_force.betweenness(brute_force.neighbours_of(letters))
-    assert all(abs(row.betweenness - exact[row.node]) <= 0.02 + exact[row.node] / 10 for row in estimates)
+    for node, _, estimate in estimates:
+        assert abs(estimate - exact[node]) <= 0.02 + exact[node] / 10
     assert max(saved.count for saved in written) <= 4 * (len(letters) + betweenness.PAIRS)
 
 
 def test_pairs_are_drawn_from_all_vertices(edges):
     network = build_network(edges)
     ids = sorted(row.id for row in network.vertices.collect())
-    assert max(row.id for row in betweenness._random_pairs(network, 5).collect()) > ids[len(ids) // 2]
+    drawn = betweenness._random_pairs(network, 5).collect()
+    assert max(row.id for row in drawn) > ids[len(ids) // 2]
 
 
 def test_two_step_reach(spark, medium_data, sharded_hubs):

@@ -82,7 +82,8 @@ def test_a_circular_agrees_with_the_copy_to_each_of_its_recipients(spark):
     pairs += [(f"x{n}", f"y{n + shift}", not shift) for n in range(59) for shift in (0, 1)]
     verdicts = [dict(zip(VERDICTS.names, (n, *pair))) for n, pair in enumerate(pairs)]
     edges = normalize_dates(table(spark, "letter_edges", rows))
-    scores = duplicate_pairs.score_duplicate_pairs(table(spark, "duplicate_reviews", verdicts), edges)
+    given = table(spark, "duplicate_reviews", verdicts)
+    scores = duplicate_pairs.score_duplicate_pairs(given, edges)
     assert scores.where("evt_a = 'circular' AND probability > 0.9").count() == 5
 
 

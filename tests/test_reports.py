@@ -40,7 +40,7 @@ def test_every_table_of_the_report_equals_its_job(spark, odd_data, tmp_path, cap
     assert len(list(output.glob("versions/*"))) == 1
 
 
-def test_a_restart_reuses_only_the_snapshots_of_the_same_graph(spark, odd_data, tmp_path, monkeypatch):
+def test_a_restart_reuses_only_snapshots_of_the_same_graph(spark, odd_data, tmp_path, monkeypatch):
     data = DataFolder(spark, odd_data)
     cli.main(["summarize-graph", data.path("vocab_triples"), "--output", str(tmp_path)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):

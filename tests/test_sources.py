@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from letterweave.sources import folders, schemas
 from letterweave.sources.readers import DataFolder, read_edges, read_graph, read_nodes
 from letterweave.sources.schemas import SchemaError
-from letterweave.sources.scratch import Scratch
+from letterweave.sources.scratch import Scratch, sized, temporary_tables
 from letterweave.sources.tables import read_table, save_table, save_table_once, save_tables
 from tests.compare import assert_rows
 
@@ -111,6 +111,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_are_discarded_singly(spark)
     assert (kept.metrics, kept.rows.count()) == ({"count": 3, "total": 3}, 3)
 
 
+def test_a_block_removes_only_the_intermediate_tables_begun_in_it(spark):
+    outer = Scratch(spark, "test")
+    with temporary_tables():
+        inner = sized(spark.range(3))
+        result, file = outer.save(inner), inner.inputFiles()[0]
+    assert not folders.exists(spark, file) and result.rows.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///work"}, sparkContext=cluster)

@@ -102,7 +102,7 @@ def test_history_keeps_a_return_to_older_content(spark, data):
             "min_degree n_nodes share",
             [(0, 3, 2 / 3), (2, 1, 0.0)],
         ),
-        ('duplicate_candidates|date_type=YYYY.MM.DD|aggregates=["max(evt) last"]', "last", [("2",)]),
+        ('duplicate_candidates|date_type=YYYY.MM.DD|aggregates=["max(evt) e"]', "e", [("2",)]),
     ],
 )
 def test_options_on_the_command_line(spark, data, tmp_path, arguments, columns, expected):
