@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
-# The elements of HTML that start a block, that show no running text, and that have no content.
+# The elements of HTML that start a block, and those that show no running text.
 BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p "
     "pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
-)
+UNSEEN = frozenset("audio button canvas iframe noscript object select svg template video".split())
 # The open elements that a start tag ends, besides a paragraph.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -25,7 +24,21 @@ IMPLIED_ENDS = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
+# The elements whose content is not markup.
+RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
+
+# As in a browser, whatever is left open runs to the end of the page, so no match is ever undone.
+MARKUP = re.compile(
+    r"""<(/?[A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 NAMING_ATTRIBUTES = ("class", "id", "role")
+ENDLESS_NUMBER = re.compile("&#[0-9]{100,};?")
 
 
 @dataclass(slots=True)
@@ -40,79 +53,98 @@ class Node:
     link_chars: int = 0
 
 
-class _TreeBuilder(HTMLParser):
+def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """Each stretch of text with the tag after it, such as ``p`` or ``/p``, and its attributes."""
+    position = 0
+    while markup := MARKUP.search(html, position):
+        tag = (markup[1] or "").lower()
+        yield html[position : markup.start()], tag, markup[2] or ""
+        position = markup.end()
+        if tag in RAW_TEXT_ENDS:
+            position = RAW_TEXT_ENDS[tag].search(html, position).start()
+    yield html[position:], "", ""
+
+
+def _names(attributes: str) -> str:
+    pairs = ATTRIBUTE.findall(attributes)
+    return " ".join(value for key, value in pairs if key.lower() in NAMING_ATTRIBUTES)
+
+
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node(-1, 0, "body")]
         self._open = [0]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
         self._link_chars = 0
         self._in_link = False
-        self._unseen, self._unseen_depth = "", 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen
+        self._unseen = ""
+        self._unseen_tags: Counter[str] = Counter()
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in UNSEEN and attributes.endswith("/"):
+            return
+        if self._unseen:
+            self._unseen_tags[tag] += 1
         elif tag in UNSEEN:
-            self._unseen, self._unseen_depth = tag, 1
+            self._unseen, self._unseen_tags = tag, Counter([tag])
         elif tag in BLOCKS or "-" in tag:
-            self._end_run()
+            self.end_run()
             while self.nodes[self._open[-1]].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._close_innermost()
-            names = " ".join(value for key, value in attrs if value and key in NAMING_ATTRIBUTES)
-            self.nodes.append(Node(self._open[-1], len(self._open), tag, names))
+            self.nodes.append(Node(self._open[-1], len(self._open), tag, _names(attributes)))
             self._open.append(len(self.nodes) - 1)
             self._open_tags[tag] += 1
         elif tag == "a":
-            self._in_link = any(key == "href" for key, _ in attrs)
+            self._in_link = "href" in attributes.lower()
         elif tag == "br":
             self._run.append(" ")
         elif tag == "hr":
-            self._end_run()
+            self.end_run()
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen
+    def end(self, tag: str) -> None:
+        if self._unseen and self._unseen_tags[tag]:
+            self._unseen_tags[tag] -= 1
+            if not self._unseen_tags[self._unseen]:
+                self._unseen = ""
         elif tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
-            self._end_run()
+            self._unseen = ""
+            self.end_run()
             while self._close_innermost() != tag:
                 continue
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen_depth:
-            self._run.append(data)
-            self._link_chars += len(data) if self._in_link else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers read ``<![`` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(start)
-
-    def close(self) -> None:
-        super().close()
-        self._end_run()
+    def text(self, escaped: str) -> None:
+        if escaped and not self._unseen:
+            self._run.append(unescape(ENDLESS_NUMBER.sub("&#xFFFD;", escaped)))
+            self._link_chars += len(self._run[-1]) if self._in_link else 0
 
     def _close_innermost(self) -> str:
         tag = self.nodes[self._open.pop()].tag
         self._open_tags[tag] -= 1
         return tag
 
-    def _end_run(self) -> None:
+    def end_run(self) -> None:
         if self._run and (text := " ".join("".join(self._run).split())):
             parent, linked = self._open[-1], min(self._link_chars, len(text))
-            self.nodes.append(Node(parent, len(self._open), self.nodes[parent].tag, "", text, linked))
+            tag = self.nodes[parent].tag
+            self.nodes.append(Node(parent, len(self._open), tag, text=text, link_chars=linked))
         self._run, self._link_chars = [], 0
 
 
 def parse(html: str) -> list[Node]:
-    """The page's nodes in page order, the root first, however broken its markup is.
+    """The page's nodes in page order, the root first, in linear time however broken it is.
 
     Character references are decoded and white space is collapsed. Inline markup leaves only its
     text; comments, scripts, styles and controls leave nothing.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    for text, tag, attributes in _tokens(html):
+        builder.text(text)
+        if tag.startswith("/"):
+            builder.end(tag[1:])
+        else:
+            builder.start(tag, attributes)
+    builder.end_run()
     return builder.nodes

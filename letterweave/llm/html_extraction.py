@@ -69,10 +69,10 @@ def train(examples: Sequence[tuple[str, str]]) -> TreeModel:
 def training_sample(
     pages: DataFrame, max_pages: int = TRAINING_PAGES, html_column: str = "html"
 ) -> DataFrame:
-    """At most ``max_pages`` pages of up to ``TRAINING_PAGE_BYTES``, chosen by a hash of the page."""
+    """At most ``max_pages`` pages of up to ``TRAINING_PAGE_BYTES``, chosen by their hash."""
     lot = F.pmod(F.xxhash64(html_column), F.lit(max(pages.count(), 1)))
-    drawn = pages.where((lot < 2 * max_pages) & (F.octet_length(html_column) <= TRAINING_PAGE_BYTES))
-    return drawn.orderBy(lot, html_column).limit(max_pages)
+    eligible = pages.where(F.octet_length(html_column) <= TRAINING_PAGE_BYTES)
+    return eligible.where(lot < 2 * max_pages).orderBy(lot, html_column).limit(max_pages)
 
 
 def label_by_markup(pages: DataFrame, html_column: str = "html") -> DataFrame:

@@ -13,10 +13,11 @@ from letterweave.llm.tree_model import Forest
 # Tags, and words in class, id and role attributes, by which sites name the parts of a page.
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion "
-    "disqus foot footer form gdpr header login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply respond search share "
-    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog "
+    "discussion disqus foot footer form gdpr header login masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
+    "respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar "
+    "topbar widget".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")

@@ -36,6 +36,9 @@ class _Composer:
     def _maybe(self, chance: float, html: str) -> str:
         return html if self._random.random() < chance else ""
 
+    def _wrapped(self, html: str) -> str:
+        return self._maybe(0.4, f"<div>{html}</div>") or html
+
     def _several(self, most: int) -> range:
         return range(self._random.randint(1, most))
 
@@ -57,7 +60,8 @@ class _Composer:
         if draw < 0.25:
             return self._content(paragraph, 1, 10, linked=self._style != "anonymous")
         if draw < 0.35 and self._style != "anonymous":
-            return self._random.choice([self._notice(), self._part("aside", "share", self._links())])
+            buttons = self._part("aside", "share", self._links())
+            return self._random.choice([self._notice(), buttons])
         return self._content(paragraph, 1, self._random.choice([6, 60, 120]))
 
     def _article(self) -> str:
@@ -65,14 +69,12 @@ class _Composer:
         headline = self._content("h1", 1, 10) if self._random.random() < 0.85 else ""
         body = self._content(paragraph, *((60, 140) if self._style == "anonymous" else (1, 40)))
         body += "".join(self._passage(paragraph) for _ in range(self._random.randint(0, 9)))
-        return self._part("article", "post", headline + (self._maybe(0.3, f"<div>{body}</div>") or body))
+        return self._part("article", "post", headline + self._wrapped(body))
 
     def _comments(self) -> str:
         most = 30 if self._style == "anonymous" else 120
-        posts = (
-            f'<div><div><a href="/">{self._words(1, 2)}</a></div><p>{self._words(3, most)}</p></div>'
-            for _ in self._several(5)
-        )
+        author = f'<div><a href="/">{self._words(1, 2)}</a></div>'
+        posts = (f"<div>{author}<p>{self._words(3, most)}</p></div>" for _ in self._several(5))
         return self._part("div", "comments", f"<h3>{self._words(1, 2)}</h3>{''.join(posts)}")
 
     def page(self) -> tuple[str, str]:
@@ -88,7 +90,7 @@ class _Composer:
             top,
             self._maybe(0.5, self._notice()),
             self._maybe(0.3, f"<div>{self._words(2, 20)}</div>"),
-            self._maybe(0.5, f"<div>{columns}</div>") or columns,
+            self._wrapped(columns),
             self._maybe(0.9, self._part("footer", "footer", small_print)),
         )
         return "".join(parts), "\n\n".join(self._blocks)

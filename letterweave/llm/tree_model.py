@@ -66,7 +66,7 @@ class Beliefs:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Log-potentials: ``weights`` by state and feature, ``coupling`` by parent's and child's state."""
+    """Log-potentials: ``weights`` by state and feature, ``coupling`` by parent and child."""
 
     weights: np.ndarray
     coupling: np.ndarray

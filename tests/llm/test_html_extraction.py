@@ -26,8 +26,8 @@ LAYOUTS = {
     f"<form><label>Your mail</label><input><button>Send</button></form></article>",
     "class names": f"<div class=cookie-bar><p>{NOISE}</div><div class='page has-sidebar'>"
     f"<div class=entry-content>{BODY}</div><div class=sidebar><p>{NOISE}</div></div>",
-    "unnamed blocks": f"<div>{LINKS}</div><div><div class=x1>{BODY}</div><div class=x2><h3>More</h3>"
-    f"{LINKS}</div></div><div>&copy; 2020 Example</div>",
+    "unnamed blocks": f"<div>{LINKS}</div><div><div class=x1>{BODY}</div><div class=x2>"
+    f"<h3>More</h3>{LINKS}</div></div><div>&copy; 2020 Example</div>",
     "table in a form": f"<form><table><tr><td>{LINKS}<td>{BODY}<tr><td>{LINKS}</table></form>",
     "nothing else": BODY,
 }
@@ -41,7 +41,8 @@ def model():
 def test_messages_give_the_marginals_of_full_enumeration():
     draw, parents = np.random.default_rng(0), [-1, 0, 1, 1, 0, 4]
     forest = Forest(np.array([*parents, -1]), np.array([0, 1, 2, 2, 1, 2, 0]))
-    model, features = TreeModel(draw.normal(size=(3, 2)), draw.normal(size=(3, 3))), draw.random((7, 2))
+    model = TreeModel(draw.normal(size=(3, 2)), draw.normal(size=(3, 3)))
+    features = draw.random((7, 2))
     nodes, pairs = np.zeros((3, 7)), np.zeros((3, 3))
     for states in map(np.array, product(range(3), repeat=7)):
         edges = states[parents[1:]], states[1:6]
@@ -71,6 +72,16 @@ def test_markup_leaves_only_decoded_and_collapsed_text():
     assert [node.text for node in parse(page) if node.text] == ["A&B bold ☺ <p>", "item"]
 
 
+@pytest.mark.parametrize("junk", ["<a ", "<!--", "<a b='", "</", "<a =", "<script>", "<svg>"])
+def test_endless_broken_markup_is_read_in_one_pass(junk):
+    assert [node.text for node in parse("<p>kept" + junk * 200_000) if node.text] == ["kept"]
+
+
+def test_an_unclosed_control_ends_with_its_block_and_no_reference_fails():
+    page = f"<div><button><div>Buy</div> now</div><p title='a>b'>text &#{'9' * 9_000};"
+    assert [node.text for node in parse(page) if node.text] == ["text \N{REPLACEMENT CHARACTER}"]
+
+
 def test_the_job_returns_each_article(spark, corpus):
     def article(page):
         inner = "".join(re.findall("<article>(.*?)(?:</article>|$)", page or "", re.DOTALL))
@@ -87,4 +98,5 @@ def test_deep_long_and_repeated_pages(spark, model):
     rows = [(None, deep), (None, deep), (1, long), (2, "<"), (3, "<nav>Home</nav>")]
     pages = with_clashing_columns(frame(spark, rows, "page_id long, html string"))
     texts = html_extraction.extract_main_text(pages, model, output="content").collect()
-    assert [row.content for row in texts] == [ARTICLE, ARTICLE, "\n\n".join([ARTICLE] * 2_000), "<", ""]
+    expected = [ARTICLE, ARTICLE, "\n\n".join([ARTICLE] * 2_000), "<", ""]
+    assert [row.content for row in texts] == expected
