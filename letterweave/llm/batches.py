@@ -52,8 +52,9 @@ def apply_to_pairs(
 
 
 def strings(texts: pa.Array) -> list[str]:
-    """The texts in Python, with null as the empty text."""
-    return texts.fill_null("").to_pylist()
+    """The texts in Python, with null as the empty text and U+FFFD for bytes that are no UTF-8."""
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_pylist()
+    return [raw.decode(errors="replace") for raw in encoded]
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

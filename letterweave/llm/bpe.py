@@ -24,7 +24,7 @@ from letterweave.llm.vocabulary import Memo, Vocabulary, pre_tokenizer, to_symbo
 
 
 class MergeTree:
-    """The tokens that BPE can produce, each with the ``rank`` and the ``parts`` of its last merge."""
+    """The tokens that BPE can produce, each with its last merge's ``rank`` and ``parts``."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         ids = vocabulary.ids

@@ -138,7 +138,7 @@ def drop_exact_duplicates(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows that ``mark_exact_duplicates`` keeps, with exactly the columns that they came with."""
+    """The rows that ``mark_exact_duplicates`` keeps, with the columns that they came with."""
     others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != text_column))
     wrapped = docs.select(id_column, text_column, others, F.struct(F.lit(0), *prefer))
     marked = mark_exact_duplicates(

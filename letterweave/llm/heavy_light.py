@@ -6,7 +6,7 @@ enough to find the prefixes that overlap in two shingles, as Deng, Tao and Li (S
 
 - a light set, with a short prefix, enumerates its two-element subsets and meets the light sets
   that have one of them;
-- a heavy set scans the inverted list of each shingle in its prefix and meets whatever it sees twice.
+- a heavy set scans the inverted list of each shingle in its prefix and meets what it sees twice.
 
 The boundary between light and heavy is the one of least estimated cost.
 

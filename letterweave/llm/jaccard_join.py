@@ -237,9 +237,14 @@ def drop_near_duplicates(
     stays = F.col("key") == F.col("component_id")
     exceptions = linked.groupBy("key", stays.alias("stays")).count()
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    exceptions = scratch.save(exceptions.where(~F.col("stays") | (F.col("count") > 1)))
+    exceptions = scratch.save(
+        exceptions.where(~F.col("stays") | (F.col("count") > 1)), repeated=F.count_if("stays")
+    )
 
     marked = lookup(rows.drop("text"), exceptions.for_join(), ["key"], "left")
+    kept = marked.where(F.col("stays").isNull()).select("row.*")
+    if not exceptions.metrics["repeated"]:
+        return kept
     turn = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     once = marked.where("stays").withColumn("turn", turn).where(F.col("turn") == 1)
-    return marked.where(F.col("stays").isNull()).select("row.*").union(once.select("row.*"))
+    return kept.union(once.select("row.*"))

@@ -136,7 +136,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus in which the sources weigh 5, 2 and 1 in turn."""
     docs = table(spark, data_dir, "documents")
-    planned = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
+    planned = mixing.plan_mix(docs, mixing.Mix(mixing.cycled_weights(docs, SOURCE_WEIGHTS)))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 

@@ -1,8 +1,8 @@
 """DuckDB SQL that states the results of the corpus jobs, or the part of them that SQL can."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
-_LOWER_TEXT = f"translate(coalesce(text, ''), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+_LOWER_TEXT = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 TOP_K_SEARCH = """
 WITH vectors AS (
@@ -70,8 +70,7 @@ WITH RECURSIVE texts AS (
 ), shingles AS (
     SELECT DISTINCT doc_id,
            unnest(list_transform(range(greatest(len(words) - 2, 1)),
-                                 lambda i: concat_ws(' ', words[i + 1], words[i + 2], words[i + 3])))
-               AS shingle
+                                 lambda i: [words[i + 1], words[i + 2], words[i + 3]])) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -94,7 +94,7 @@ def _marks_toxicity(documents: np.ndarray) -> np.ndarray:
 
 
 class ClassModels:
-    """Built from sorted n-grams with their ``occurrences`` and ``documents``, a column per class."""
+    """From sorted n-grams with their ``occurrences`` and ``documents``, a column per class."""
 
     def __init__(self, ngrams: np.ndarray, occurrences: np.ndarray, documents: np.ndarray) -> None:
         kept = np.maximum(occurrences - DISCOUNT, 0) * _marks_toxicity(documents)[:, None]

@@ -38,7 +38,8 @@ def _with_grams(rows: DataFrame, position: str, gram: str) -> DataFrame:
     """One row for each run of ``GRAM_WORDS`` in the column ``words``."""
     count = F.greatest(F.size("words") - GRAM_WORDS + 1, F.lit(0))
     shifted = (F.slice("words", n + 1, count).alias(f"word_{n}") for n in range(GRAM_WORDS))
-    return rows.select("*", F.posexplode(F.arrays_zip(*shifted)).alias(position, gram)).drop("words")
+    runs = F.posexplode(F.arrays_zip(*shifted)).alias(position, gram)
+    return rows.select("*", runs).drop("words")
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:

@@ -9,6 +9,7 @@ reruns agree and a larger budget takes all that a smaller one took.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,11 +19,28 @@ from letterweave.operators.ranking import number_rows
 from letterweave.operators.shuffles import lookup, salted_lookup
 from letterweave.sources.scratch import Scratch
 
-MAX_REPEATS = 3
 HASH_BITS = 60
 BUCKET_BITS = 10
 
 
+@dataclass(frozen=True)
+class Mix:
+    """The mix to make: ``weights`` has a ``source`` and a ``weight``.
+
+    The sources share ``share`` times the corpus's size by weight, and none gives more than
+    ``max_repeats`` times its own. ``size`` is an expression such as a token count; by default it
+    counts the words of ``text``.
+    """
+
+    weights: DataFrame
+    size: Column | None = None
+    share: float = 1.0
+    max_repeats: int = 3
+    seed: int = 0
+    id_column: str = "doc_id"
+    source_column: str = "source"
+
+
 def cycled_weights(
     docs: DataFrame, pattern: Sequence[float], source_column: str = "source"
 ) -> DataFrame:
@@ -78,34 +96,25 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame, scratch: Scratch) -> DataF
     return boundaries.rows.select("source", (F.col("lowest") + takes_last).alias("threshold"))
 
 
-def _planned(
-    docs: DataFrame,
-    weights: DataFrame,
-    size: Column | None = None,
-    share: float = 1.0,
-    max_repeats: int = MAX_REPEATS,
-    seed: int = 0,
-    id_column: str = "doc_id",
-    source_column: str = "source",
-) -> DataFrame:
+def _planned(docs: DataFrame, mix: Mix) -> DataFrame:
     """Each input row as the struct ``row``, beside the columns of its place in the mix."""
     scratch = Scratch(docs.sparkSession, "mixing")
-    size = word_count("text") if size is None else F.greatest(size.cast("bigint"), F.lit(0))
-    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), id_column), 64 - HASH_BITS)
-    rows = docs.select(F.struct("*"), source_column, size, drawn)
+    size = F.greatest((word_count("text") if mix.size is None else mix.size).cast("long"), F.lit(0))
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), mix.id_column), 64 - HASH_BITS)
+    rows = docs.select(F.struct("*"), mix.source_column, size, drawn)
     rows = rows.toDF("row", "source", "size", "hash")
     sizes = scratch.save(rows.drop("row"), total=F.sum("size"))
 
     totals = sizes.rows.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("rows")
     )
-    summed = weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
+    summed = mix.weights.groupBy("source").agg(F.sum("weight").cast("double").alias("weight"))
     weighted = lookup(totals, summed, ["source"], "left")
     sources = scratch.save(weighted.withColumn("weight", F.greatest("weight", F.lit(0.0)))).rows
-    target = _target(sources, share * (sizes.metrics["total"] or 0), max_repeats)
+    target = _target(sources, mix.share * (sizes.metrics["total"] or 0), mix.max_repeats)
     wanted, available = F.round(target).cast("bigint"), F.greatest("source_size", F.lit(1))
-    passes = F.call_function("div", wanted, available)
-    sources = sources.withColumns({"target": target, "passes": passes, "budget": wanted % available})
+    passes, budget = F.call_function("div", wanted, available), wanted % available
+    sources = sources.withColumns({"target": target, "passes": passes, "budget": budget})
 
     budgets = sources.where(F.col("budget") > 0).select("source", "budget", "rows")
     thresholds = _thresholds(sizes.rows, budgets, scratch)
@@ -116,14 +125,10 @@ def _planned(
     return planned.withColumn("copies", F.col("passes") + once_more)
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     """Every row with ``size``, its source's ``source_size`` and ``target``, and its ``copies``.
 
-    ``weights`` has a ``source`` and a ``weight``. The sources share ``share`` (1.0) times the total
-    size by weight, and none gives more than ``max_repeats`` (3) times its own. What a source gives
-    misses its target by at most half a document. ``size`` is an expression such as a token count,
-    by default the words of ``text``. Further options are ``seed``, ``id_column`` and
-    ``source_column``.
+    What a source gives misses its target by at most half a document.
 
     Null is a source like any other; a source without a positive weight gives nothing. A null size
     is 0. Rows with equal ids, null included, all count and are taken together. Other columns are
@@ -132,10 +137,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     row = F.col("row")
     for name in ("size", "source_size", "target", "copies"):
         row = row.withField(name, F.col(name))
-    return _planned(docs, weights, **options).select(row.alias("row")).select("row.*")
+    return _planned(docs, mix).select(row.alias("row")).select("row.*")
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The mixed corpus: every row, unchanged, as often as ``plan_mix`` takes it."""
     repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return _planned(docs, weights, **options).select("row", repeats).select("row.*")
+    return _planned(docs, mix).select("row", repeats).select("row.*")

@@ -144,8 +144,8 @@ def fit_toxicity(
     scratch = Scratch(docs.sparkSession, "toxicity")
     given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("y"))
     verdicts = scratch.save(given.where("y IN (0, 1)").groupBy("id").agg(F.max("y").alias("toxic")))
-    labelled = docs.select(id_column, text_column).toDF("id", "text").join(verdicts.for_join(), "id")
-    examples = scratch.save(_families(labelled)).rows
+    texts = docs.select(id_column, text_column).toDF("id", "text")
+    examples = scratch.save(_families(texts.join(verdicts.for_join(), "id"))).rows
     counts = _count_table(examples, max_ngrams, scratch)
     model = ToxicityModel(_class_models(counts), *_calibrate(examples, counts))
     scratch.keep_only()

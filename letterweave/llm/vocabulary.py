@@ -100,7 +100,7 @@ class Vocabulary:
             and splitter.get("use_regex", True)
             and not (splitter["add_prefix_space"] or config.get("normalizer"))
             and not any(map(model.get, variants))
-            and not any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
+            and not any(each["single_word"] or each["lstrip"] or each["rstrip"] for each in added)
             and all(to_symbols(bytes([byte])) in model["vocab"] for byte in range(256))
         )
         if not is_plain:

@@ -45,7 +45,7 @@ def test_overlapping_quotations_are_all_listed(spark):
 
 
 def test_every_notice_is_found_in_a_comment(spark):
-    texts = [f"{prose(1, 20)}\n# {notice.text.upper().replace(', ', ',\n# ')}" for notice in NOTICES]
+    texts = [f"{prose(1, 20)}, {n.text.upper()}".replace(", ", ",\n# ") for n in NOTICES]
     rows = sorted(scan_licenses(frame(spark, list(enumerate(texts)))).collect())
     for notice, row in zip(NOTICES, rows):
         assert (notice.label, 20, 1.0) in [(s.label, s.first_word, s.score) for s in row.spans]

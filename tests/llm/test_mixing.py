@@ -48,7 +48,7 @@ def test_a_hot_source_is_refined_exactly_and_budgets_nest(spark, as_if_large, mo
     weights = frame(spark, [("hot", 3.0), ("cold", 2.0)], WEIGHTS)
 
     def taken(rows, share):
-        return Counter(mixing.mix_sources(rows, weights, size=F.lit(1), share=share).collect())
+        return Counter(mixing.mix_sources(rows, mixing.Mix(weights, F.lit(1), share)).collect())
 
     smaller, larger = taken(docs, 0.25), taken(docs.repartition(3), 1.0)
     assert Counter(row.source for row in smaller.elements()) == {"hot": 3_000, "cold": 2_000}
@@ -60,6 +60,6 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [(1, None, 5), (1, None, 5), (None, None, None), (2, "unlisted", 90), (3, "blank", 0)]
     docs = with_clashing_columns(frame(spark, rows, DOCS))
     weights = frame(spark, [(None, 1.0), ("blank", 1.0), ("absent", 1.0)], WEIGHTS)
-    mixed = mixing.mix_sources(docs, weights, size=F.col("tokens"))
+    mixed = mixing.mix_sources(docs, mixing.Mix(weights, size=F.col("tokens")))
     assert mixed.dtypes == docs.dtypes
     assert Counter(row.doc_id for row in mixed.collect()) == {1: 6, None: 3}

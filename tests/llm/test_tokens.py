@@ -44,7 +44,8 @@ def test_jobs_agree_with_the_library(spark, corpus, library):
     for row in jobs.table(spark, corpus, "documents").fillna("", "text").collect():
         ids = library.encode(row.text, add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False).encode()
-        both = [hashlib.sha256(x).hexdigest() for x in (struct.pack(f"<{len(ids)}I", *ids), decoded)]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        both = [hashlib.sha256(raw).hexdigest() for raw in (packed, decoded)]
         counts.append((row.doc_id, len(row.text.encode()), len(ids), len(ids) > 512))
         digests.append((row.doc_id, len(ids), *both))
     assert_rows(jobs.token_counts(spark, corpus), counts)

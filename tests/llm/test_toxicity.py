@@ -33,7 +33,7 @@ def test_both_models_are_distributions_after_any_context(model):
 
 
 def test_unseen_inflections_are_caught_and_clean_texts_stay(spark, model):
-    clean = [(1, text(500)), (1, text(500)), (None, text(0)), (2, None), (3, "?!"), (4, "новое слово")]
+    clean = [(1, text(500)), (1, text(500)), (None, text(0)), (2, None), (3, "?!"), (4, "слово")]
     toxic = [(5, text(501, "Grubx!")), (6, text(502, "grubxes, grubxing"))]
     toxic += [(7, prose(503, 20_000) + " grubx" * 500)]
     docs = with_clashing_columns(frame(spark, clean + toxic))
