@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from letterweave.llm import jobs
 from letterweave.llm.exact_dedup import drop_exact_duplicates
 from letterweave.llm.jaccard_join import drop_near_duplicates
-from letterweave.llm.mixing import cycled_weights, mix_sources
+from letterweave.llm.mixing import Mix, cycled_weights, mix_sources
 from letterweave.llm.toxicity import drop_toxic
-from letterweave.sources.scratch import Scratch
+from letterweave.sources.scratch import Scratch, temporary_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document up to three times, so that the sources weigh 5, 2 and 1 in turn."""
-    return mix_sources(docs, cycled_weights(docs, jobs.SOURCE_WEIGHTS))
+    return mix_sources(docs, Mix(cycled_weights(docs, jobs.SOURCE_WEIGHTS)))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,5 +56,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark, "corpus-pipeline")
     docs = jobs.table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = scratch.finish(stage(spark, docs, sf_dir))
+        with temporary_tables():
+            docs = scratch.finish(stage(spark, docs, sf_dir))
     return docs
