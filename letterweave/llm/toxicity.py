@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from letterweave.llm.batches import sliced_udf, slices
 from letterweave.llm.fitting import minimise
-from letterweave.llm.kneser_ney import ClassModels, SpeltTexts
+from letterweave.llm.kneser_ney import MIN_LIFT, ClassModels, SpeltTexts
 from letterweave.llm.shingles import shingle_set
 from letterweave.sources.schemas import INTEGER, schema_of
 from letterweave.sources.scratch import Scratch
 
 THRESHOLD = 0.7
 MAX_NGRAMS = 500_000
+RESERVED = 0.25
 FOLDS = 3
 # Training texts lie in one cell per fold and class.
 CELLS = 2 * FOLDS
@@ -72,10 +73,20 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(columns, COUNTS.names).filter(documents > 0)
 
 
+def _commonest(histogram: list[tuple[int, int]], room: int) -> tuple[int, int]:
+    """The magnitude above which the (magnitude, size) classes fit into ``room``, and their size."""
+    remaining, cut = sum(size for _, size in histogram), -1
+    for magnitude, size in sorted(histogram):
+        if remaining > room:
+            remaining, cut = remaining - size, magnitude
+    return cut, remaining
+
+
 def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> pa.Table:
     """Sorted n-grams with their occurrences and documents in each cell, counted over all examples.
 
-    If there are more than ``max_ngrams``, the rarest are left to the back-off.
+    If there are more than ``max_ngrams``, the rarest are left to the back-off. A part of the room
+    is reserved for n-grams that lean toxic, so that common words never crowd out a rare insult.
     """
     sums = [
         F.sum(F.when(F.col("cell") == cell, F.col(name)).otherwise(0)).alias(f"{name}_{cell}")
@@ -84,12 +95,17 @@ def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> pa.T
     ]
     parts = examples.mapInArrow(_count_ngrams, COUNTS)
     magnitude = F.floor(F.log2(F.sum("documents"))).alias("magnitude")
-    counts = scratch.save(parts.groupBy("ngram").agg(magnitude, *sums))
-    remaining, cut = counts.count, -1
-    for level, size in sorted(counts.rows.groupBy("magnitude").count().collect()):
-        if remaining > max_ngrams:
-            remaining, cut = remaining - size, level
-    return counts.rows.where(F.col("magnitude") > cut).drop("magnitude").toArrow().sort_by("ngram")
+    ordinary, toxic = (sum(F.col(f"documents_{n}") for n in range(y, CELLS, 2)) for y in (0, 1))
+    odds = F.try_divide(F.sum(toxic), F.sum(ordinary))
+    counts = scratch.save(parts.groupBy("ngram").agg(magnitude, *sums), odds=odds)
+    table = counts.rows
+    if counts.count > max_ngrams:
+        leans = toxic > MIN_LIFT * (counts.metrics["odds"] or 0.0) * ordinary
+        classes = table.groupBy(leans, "magnitude").count().collect()
+        toxic_cut, used = _commonest([c[1:] for c in classes if c[0]], int(RESERVED * max_ngrams))
+        other_cut, _ = _commonest([c[1:] for c in classes if not c[0]], max_ngrams - used)
+        table = table.where(F.col("magnitude") > F.when(leans, toxic_cut).otherwise(other_cut))
+    return table.drop("magnitude").toArrow().sort_by("ngram")
 
 
 def _class_models(counts: pa.Table, without_fold: int | None = None) -> ClassModels:

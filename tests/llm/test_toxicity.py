@@ -42,8 +42,8 @@ def test_unseen_inflections_are_caught_and_clean_texts_stay(spark, model):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
-def test_a_bounded_model_leaves_rare_ngrams_to_the_backoff(spark, examples):
-    small = toxicity.fit_toxicity(examples, examples, max_ngrams=1_200)
+def test_a_small_model_keeps_the_insult_and_leaves_rare_words_to_the_backoff(spark, examples):
+    small = toxicity.fit_toxicity(examples, examples, max_ngrams=300)
     docs = frame(spark, [(1, text(500)), (2, text(501, "grubx"))])
     assert [row.doc_id for row in toxicity.drop_toxic(docs, small).collect()] == [1]
 
