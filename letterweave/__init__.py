@@ -1,3 +1,3 @@
 """Metadata quality and source overlap of correspondence networks, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

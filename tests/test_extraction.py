@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from letterweave import cli
-from letterweave.plans import extraction, statements
+from letterweave.plans import audits, extraction, statements
 from letterweave.sources import ntriples
 from letterweave.sources.readers import DataFolder
 from letterweave.sources.tables import read_table
@@ -37,6 +37,7 @@ DUMP = r"""
 <y> <ns#proxy_for> <bo> .
 <x1> <dct#source> <arc> .
 <x1> <skos#prefLabel> "Berg, Anna" .
+<x2> <skos#prefLabel> "Bergh, A." .
 <x2> <ns#birthDate> _:span.
 _:span <crm#P82a_begin_of_the_begin> "1801-02-03"^^<xsd#date> .
 <anna> <rdf#type> <ns#ProvidedActor> .
@@ -68,7 +69,7 @@ def imported(spark, tmp_path_factory) -> str:
 
 def test_terms_are_shortened_and_bad_lines_set_aside(spark, imported):
     graph = DataFolder(spark, imported).graph()
-    assert graph.count() == 25
+    assert graph.count() == 26
     assert_rows(
         graph.where("'_:span' IN (s, o) OR lang != 'en'"),
         [
@@ -87,6 +88,16 @@ def test_jobs_run_on_the_imported_folder(spark, imported):
     assert_rows(walks, [("anna", "x1", 1), ("anna", "x2", 1)])
 
 
+def test_the_audits_of_the_graph(spark, imported):
+    issues = [("unresolved_proxy", "unlinked"), ("untyped_actor", "bo")]
+    assert_rows(audits.graph_integrity_audit(spark, imported), issues)
+    conflict = ("anna", "label", ["Berg, Anna", "Bergh, A."], 2)
+    assert_rows(audits.conflicting_actor_facts(spark, imported), [conflict])
+    several = audits.predicate_coverage(spark, imported).where("multi_valued > 0")
+    expected = [(":was_authored_by", 2), (":was_addressed_to", 3), ("dct:language", 2)]
+    assert_rows(several.select("predicate", "max_values"), expected)
+
+
 @pytest.mark.parametrize(
     ("job", "options", "expected"),
     [

@@ -70,6 +70,8 @@ def data(tmp_path_factory) -> str:
             "row_label col_label weight",
             [("Y", "Y", 3), ("X", "Y", 1), ("X", "X", 2)],
         ),
+        (overlap.source_removal_impact, "*", [("X", 3, 2, 0, 1, 2), ("Y", 3, 3, 0, 2, 3)]),
+        (overlap.reciprocity_gain, "*", [("X", 2, 0, 1, 1, 0.5), ("Y", 3, 2, 0, 1, 0.0)]),
         (snapshots.refresh_change_report, "*", [("4", "unchanged", [], 3), ("6", "new", [], 1)]),
     ],
 )
