@@ -56,10 +56,10 @@ def adjacency_of(arcs: DataFrame, n_arcs: int) -> Iterator[Adjacency]:
     spark = arcs.sparkSession
     arcs = arcs.withColumnRenamed("src", "id")
     shard_arcs = max(SHARD_ARCS, math.ceil(n_arcs / MAX_HUBS))
-    keys, hubs = ["id"], None
+    keys, hubs, scratch = ["id"], None, Scratch(spark, "hubs")
     if n_arcs > shard_arcs:
         shards = arcs.groupBy("id").agg(F.ceil(F.count("*") / shard_arcs).alias("shards"))
-        found = Scratch(spark, "hubs").save(shards.where(F.col("shards") > 1))
+        found = scratch.save(shards.where(F.col("shards") > 1))
         hubs = found.rows if found.count else None
     if hubs is not None:
         keys.append("shard")
@@ -73,3 +73,4 @@ def adjacency_of(arcs: DataFrame, n_arcs: int) -> Iterator[Adjacency]:
         # Spark only plans with the partitioning of a cache that is already filled.
         laid_out.write.format("noop").mode("append").save()
         yield Adjacency(laid_out, hubs, n_arcs)
+    scratch.keep_only()
