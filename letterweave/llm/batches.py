@@ -8,10 +8,21 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about ``BATCH_BYTES`` at a time, unless the session names a size.
+
+    Its default suits narrow rows; with texts, the buffers of every worker stay many times as large.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
@@ -33,6 +44,7 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callab
     def by_slices(values: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(part) for part in slices(values)])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, returns).asNondeterministic()
 
 

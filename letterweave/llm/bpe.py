@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 from array import array
+from collections.abc import Callable
+from hashlib import sha256
 from itertools import pairwise
 
 import ahocorasick
@@ -125,15 +127,7 @@ class OffsetTable:
         return pa.array(texts, pa.string())
 
 
-def encode(
-    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids"
-) -> DataFrame:
-    """Add the token ids of each whole text, in one pass without a shuffle.
-
-    The string of a special token becomes that token, and none is added. Null and empty texts give
-    no ids. Rows are independent, so repeats and nulls elsewhere pass through; a column named like
-    ``output`` is replaced, and an empty table gives no rows.
-    """
+def _text_encoder(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     split, encoder = pre_tokenizer(vocabulary.special), BacktrackingEncoder(vocabulary)
     packed = Memo(
         lambda piece: array("i", encoder(piece.encode())).tobytes(),
@@ -145,7 +139,19 @@ def encode(
         ids = np.frombuffer(b"".join(encoded), np.int32)
         return list_array(ids, [len(each) // ids.itemsize for each in encoded])
 
-    return docs.withColumn(output, sliced_udf(token_ids, "array<int>")(text_column))
+    return token_ids
+
+
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "token_ids"
+) -> DataFrame:
+    """Add the token ids of each whole text, in one pass without a shuffle.
+
+    The string of a special token becomes that token, and none is added. Null and empty texts give
+    no ids. Rows are independent, so repeats and nulls elsewhere pass through; a column named like
+    ``output`` is replaced, and an empty table gives no rows.
+    """
+    return docs.withColumn(output, sliced_udf(_text_encoder(vocabulary), "array<int>")(text_column))
 
 
 def decode(
@@ -158,3 +164,25 @@ def decode(
     """
     to_text = sliced_udf(OffsetTable(vocabulary).decode, "string")
     return rows.withColumn(output, to_text(F.array_compact(ids_column)))
+
+
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", output: str = "encoding"
+) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker, for token ids that can be checked later.
+
+    The struct ``output`` has the ``token_ids``, the ``ids_sha256`` of their little-endian 32-bit
+    form, and the ``decoded_sha256`` of the text that they give back.
+    """
+    to_ids, table = _text_encoder(vocabulary), OffsetTable(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        sequences = to_ids(texts)
+        ids, bounds = flattened(sequences)
+        of_ids = [sha256(ids[a:b].astype("<u4")).hexdigest() for a, b in pairwise(bounds)]
+        of_texts = [sha256(text.encode()).hexdigest() for text in strings(table.decode(sequences))]
+        names = ["token_ids", "ids_sha256", "decoded_sha256"]
+        return pa.StructArray.from_arrays([sequences, of_ids, of_texts], names)
+
+    returns = "struct<token_ids: array<int>, ids_sha256: string, decoded_sha256: string>"
+    return docs.withColumn(output, sliced_udf(there_and_back, returns)(text_column))

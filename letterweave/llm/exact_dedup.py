@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from letterweave.llm.batches import use_small_batches
 from letterweave.llm.text import or_empty, without_white_space
 from letterweave.operators.shuffles import lookup, salted_lookup
 from letterweave.sources.scratch import Scratch
@@ -96,6 +97,7 @@ def mark_exact_duplicates(
     name. An empty table gives no rows.
     """
     scratch = Scratch(docs.sparkSession, "exact-dedup")
+    use_small_batches(docs.sparkSession)
     criteria = (value.alias(f"by_{n}") for n, value in enumerate(prefer))
     rank = F.struct(*criteria, F.col(id_column).alias("id"))
     rows = docs.select(F.struct("*").alias("row"), rank.alias("rank"))

@@ -6,17 +6,13 @@ A folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-import hashlib
 import math
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterweave.llm import bpe, html_extraction, mixing, toxicity
-from letterweave.llm.batches import flattened, sliced_udf
 from letterweave.llm.exact_dedup import mark_exact_duplicates
 from letterweave.llm.jaccard_join import jaccard_components
 from letterweave.llm.license_templates import BASE_PHRASES
@@ -61,22 +57,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
     return toxicity.fit_toxicity(table(spark, data_dir, "documents"), labels)
 
 
-def _ids_sha256(sequences: pa.Array) -> pa.Array:
-    ids, offsets = flattened(sequences)
-    packed = ids.astype("<u4")
-    return pa.array([hashlib.sha256(packed[a:b]).hexdigest() for a, b in pairwise(offsets)])
-
-
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each document's token ids, with digests of the ids and of the text that they decode to."""
-    encoded = bpe.encode(docs.select("doc_id", "text"), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary, output="decoded").select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(_ids_sha256, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    n_tokens = F.size("encoding.token_ids").cast("bigint").alias("n_tokens")
+    return bpe.round_trip(docs, vocabulary).select("doc_id", n_tokens, "encoding.*")
 
 
 def top_k_search(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -18,7 +18,7 @@ from letterweave.sources.schemas import INTEGER, schema_of
 from letterweave.sources.scratch import Scratch
 
 THRESHOLD = 0.7
-MAX_NGRAMS = 500_000
+MAX_NGRAMS = 250_000
 RESERVED = 0.25
 FOLDS = 3
 # Training texts lie in one cell per fold and class.
@@ -82,8 +82,8 @@ def _commonest(histogram: list[tuple[int, int]], room: int) -> tuple[int, int]:
     return cut, remaining
 
 
-def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> pa.Table:
-    """Sorted n-grams with their occurrences and documents in each cell, counted over all examples.
+def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> DataFrame:
+    """N-grams with their occurrences and documents in each cell, counted over all examples.
 
     If there are more than ``max_ngrams``, the rarest are left to the back-off. A part of the room
     is reserved for n-grams that lean toxic, so that common words never crowd out a rare insult.
@@ -104,22 +104,23 @@ def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> pa.T
         classes = table.groupBy(leans, "magnitude").count().collect()
         toxic_cut, used = _commonest([c[1:] for c in classes if c[0]], int(RESERVED * max_ngrams))
         other_cut, _ = _commonest([c[1:] for c in classes if not c[0]], max_ngrams - used)
-        table = table.where(F.col("magnitude") > F.when(leans, toxic_cut).otherwise(other_cut))
-    return table.drop("magnitude").toArrow().sort_by("ngram")
+        cut = F.when(leans, toxic_cut).otherwise(other_cut)
+        table = scratch.save(table.where(F.col("magnitude") > cut)).rows
+    return table
 
 
-def _class_models(counts: pa.Table, without_fold: int | None = None) -> ClassModels:
-    def per_class(name: str) -> np.ndarray:
-        summed = np.zeros((len(counts), 2))
-        for cell in range(CELLS):
-            if cell // 2 != without_fold:
-                summed[:, cell % 2] += counts[f"{name}_{cell}"].to_numpy()
-        return summed
-
-    return ClassModels(counts["ngram"].to_numpy(), per_class("occurrences"), per_class("documents"))
+def _class_models(counts: DataFrame, without_fold: int | None = None) -> ClassModels:
+    cells = [cell for cell in range(CELLS) if cell // 2 != without_fold]
+    sums = (
+        sum(F.col(f"{name}_{cell}") for cell in cells[label::2]).alias(f"{name}_of_{label}")
+        for name in ("occurrences", "documents")
+        for label in (0, 1)
+    )
+    ngrams, *columns = counts.select("ngram", *sums).toArrow().sort_by("ngram").columns
+    return ClassModels(ngrams.to_numpy(), *np.hsplit(np.column_stack(columns), 2))
 
 
-def _calibrate(examples: DataFrame, counts: pa.Table) -> tuple[float, float, float]:
+def _calibrate(examples: DataFrame, counts: DataFrame) -> tuple[float, float, float]:
     """Intercept, slope and prior, from each example's evidence under models that never saw it.
 
     Only a histogram of the evidence, which has a bounded range, is collected.
