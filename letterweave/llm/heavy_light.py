@@ -62,22 +62,20 @@ def arrange(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def cheapest_boundary(sets: DataFrame, n_sets: int) -> int:
+def cheapest_boundary(sets: DataFrame) -> int:
     """The longest prefix that should enumerate subsets.
 
-    Cost is counted in index entries. A scan reads the lists of its shingles. A subset writes one
-    entry and reads those of the sets with both its shingles, taken to occur independently.
+    Cost is counted in the sets that are met. A scan meets the holders of each shingle. A subset is
+    taken to meet all holders of its rarer shingle, because similar texts share their shingles in
+    runs and not independently.
     """
-
-    def summed(power: int) -> Column:
-        return F.aggregate("prefix.frequency", F.lit(0.0), lambda total, n: total + n**power)
-
     length = F.size("prefix")
-    subsets = length * (length - 1) / 2 + (summed(1) ** 2 - summed(2)) / (2 * max(n_sets, 1))
+    saved = F.transform("prefix.frequency", lambda holders, place: holders * (place + 2 - length))
+    saving = F.aggregate(saved, F.lit(0.0), lambda total, part: total + part)
     savings = sorted(
         sets.where(length <= LONGEST_LIGHT_PREFIX)
         .groupBy(length.alias("length"))
-        .agg(F.sum(summed(1) - subsets).alias("saving"))
+        .agg(F.sum(saving).alias("saving"))
         .collect()
     )
     totals = accumulate(row.saving for row in savings)

@@ -140,7 +140,7 @@ def _link_sets(
     """Per ``set_id`` that links with other sets: ``links`` to their documents, ``component_id``."""
     arranged = scratch.save(heavy_light.arrange(_rank_shingles(sets, scratch), threshold))
     if boundary is None:
-        boundary = heavy_light.cheapest_boundary(arranged.rows, arranged.count)
+        boundary = heavy_light.cheapest_boundary(arranged.rows)
     visits = scratch.save(heavy_light.candidates(arranged.rows, boundary, threshold))
     found = scratch.save(_verify(visits.rows, arranged.rows, threshold, scratch)).rows
 

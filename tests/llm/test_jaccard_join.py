@@ -60,13 +60,12 @@ def test_salting_and_sharding_change_nothing(spark, as_if_large, monkeypatch):
     assert_rows(found, brute_force(rows, 3, 0.9))
 
 
-def test_subsets_are_enumerated_only_while_they_cost_less_than_scans(spark):
-    def prefix(length, frequency):
-        return F.array_repeat(F.struct(F.lit(frequency).alias("frequency")), length)
-
-    prefixes = F.array(prefix(3, 2), prefix(10, 500), prefix(40, 2), prefix(400, 50))
-    sets = spark.range(1).select(F.explode(prefixes).alias("prefix"))
-    assert heavy_light.cheapest_boundary(sets, n_sets=1_000_000) == 10
+@pytest.mark.parametrize(("commonest", "boundary"), [(2, 3), (900, 5)])
+def test_subsets_are_enumerated_only_while_they_cost_less_than_scans(spark, commonest, boundary):
+    frequencies = F.lit([[2, 9], [2, 2, 7], [2, 2, 2, 2, commonest], [500] * 40])
+    prefix = F.transform("counts", lambda count: F.struct(count.alias("frequency")))
+    sets = spark.range(1).select(F.explode(frequencies).alias("counts"))
+    assert heavy_light.cheapest_boundary(sets.withColumn("prefix", prefix)) == boundary
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
