@@ -19,10 +19,11 @@ from __future__ import annotations
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from letterweave.operators.shuffles import spread_join
+from letterweave.sources.scratch import Scratch
 
 SLOT_BITS = 6
 BLOCK_SLOTS = 1 << SLOT_BITS
@@ -38,7 +39,22 @@ def needed_overlap(size: Column, threshold: Fraction) -> Column:
     return F.call_function("div", rounded_up, F.lit(threshold.denominator)).cast("int")
 
 
-def arrange(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _packed(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """Close the gaps between the positions of the sorted ranges, so that blocks are full."""
+    ranges = sets.groupBy("range").agg(
+        F.min("position").alias("start"), F.max(F.col("position") + F.col("slots")).alias("stop")
+    )
+    filled = F.sum(F.col("stop") - F.col("start")).over(Window.orderBy("range"))
+    shifts = scratch.save(ranges.select("range", (filled - F.col("stop")).alias("shift")))
+    return (
+        sets.join(shifts.for_join(), "range")
+        .withColumn("position", F.col("position") + F.col("shift"))
+        .withColumn("block", F.shiftright("position", SLOT_BITS))
+        .drop("range", "slots", "shift")
+    )
+
+
+def arrange(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFrame:
     """Give a ``position``, ``block`` and ``prefix`` to each set that shares enough to link.
 
     ``ranked`` lists the (frequency, shingle) that a set shares with others, rarest first. Sets are
@@ -48,18 +64,19 @@ def arrange(sets: DataFrame, threshold: Fraction) -> DataFrame:
     needed, n_shared = needed_overlap(F.col("size"), threshold), F.size("ranked")
     commonest = F.slice("ranked.shingle", -needed, needed)
     slots = F.least(F.ceil(n_shared / SLOT_SHINGLES), F.lit(BLOCK_SLOTS))
-    return (
+    ordered = (
         sets.where(n_shared >= needed)
         .withColumn("signature", F.slice(F.sort_array(commonest), 1, SIGNATURE_SHINGLES))
         .orderBy("signature", "set_id")
         .withColumn("slot", F.explode(F.sequence(F.lit(1), slots)))
         .withColumn("position", F.monotonically_increasing_id())
         .where(F.col("slot") == 1)
-        .withColumn("block", F.shiftright("position", SLOT_BITS))
+        .withColumns({"range": F.spark_partition_id(), "slots": slots})
         .withColumn("prefix", F.slice("ranked", 1, n_shared - needed + 2))
         .withColumn("shared", F.col("ranked.shingle"))
         .drop("ranked", "signature", "slot")
     )
+    return _packed(scratch.save(ordered).rows, scratch)
 
 
 def cheapest_boundary(sets: DataFrame) -> int:

@@ -138,16 +138,16 @@ def _link_sets(
     sets: DataFrame, threshold: Fraction, boundary: int | None, scratch: Scratch
 ) -> Saved:
     """Per ``set_id`` that links with other sets: ``links`` to their documents, ``component_id``."""
-    arranged = scratch.save(heavy_light.arrange(_rank_shingles(sets, scratch), threshold))
+    arranged = heavy_light.arrange(_rank_shingles(sets, scratch), threshold, scratch)
     if boundary is None:
-        boundary = heavy_light.cheapest_boundary(arranged.rows)
-    visits = scratch.save(heavy_light.candidates(arranged.rows, boundary, threshold))
-    found = scratch.save(_verify(visits.rows, arranged.rows, threshold, scratch)).rows
+        boundary = heavy_light.cheapest_boundary(arranged)
+    visits = scratch.save(heavy_light.candidates(arranged, boundary, threshold))
+    found = scratch.save(_verify(visits.rows, arranged, threshold, scratch)).rows
 
     vertices = (
         found.groupBy("position")
         .agg(F.sum("links").alias("links"))
-        .join(arranged.rows.select("position", "set_id"), "position")
+        .join(arranged.select("position", "set_id"), "position")
         .join(sets.select("set_id", "first_id"), "set_id")
         .withColumnRenamed("position", "id")
     )
