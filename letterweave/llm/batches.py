@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 SLICE_SIZE = 1 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
@@ -25,6 +27,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, or a reused worker would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
     """Cut texts or lists into runs of about ``size`` bytes or elements. Values stay whole."""
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -42,7 +51,9 @@ def sliced_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callab
     """
 
     def by_slices(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(part) for part in slices(values)])
+        results = pa.concat_arrays([function(part) for part in slices(values)])
+        release_memory()
+        return results
 
     use_small_batches(SparkSession.active())
     return F.arrow_udf(by_slices, returns).asNondeterministic()

@@ -13,6 +13,7 @@ import math
 from array import array
 from collections.abc import Callable
 from hashlib import sha256
+from io import BytesIO
 from itertools import pairwise
 
 import ahocorasick
@@ -24,59 +25,98 @@ from pyspark.sql import functions as F
 from letterweave.llm.batches import flattened, list_array, ranges, sliced_udf, strings
 from letterweave.llm.vocabulary import Memo, Vocabulary, pre_tokenizer, to_symbols
 
+NO_TOKEN = -1
+# A prime, so that both tokens of a pair decide its slot.
+PAIR_SLOTS = 262_139
+
 
 class MergeTree:
-    """The tokens that BPE can produce, each with its last merge's ``rank`` and ``parts``."""
+    """The ``tokens`` that BPE can produce, each with the rank and the parts of its last merge.
+
+    Every task holds a copy, so tables by token are flat arrays and a pair is one integer.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         ids = vocabulary.ids
-        self.rank = {ids[to_symbols(bytes([byte]))]: -1 for byte in range(256)}
-        self.parts: dict[int, tuple[int, int]] = {}
-        self._merge_rank: dict[tuple[int, int], int] = {}
-        last_made = {ids[left + right]: n for n, (left, right) in enumerate(vocabulary.merges)}
-        for rank, (left, right) in enumerate(vocabulary.merges):
-            pair, token = (ids[left], ids[right]), ids[left + right]
-            missing = [part for part in pair if part not in self.rank]
+        self.n_ids = max(ids.values()) + 1
+        self._rank, self._left, self._right = (array("i", [-1]) * self.n_ids for _ in range(3))
+        self._merge_rank: dict[int, int] = {}
+        made = {ids[to_symbols(bytes([byte]))] for byte in range(256)}
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in vocabulary.merges]
+        last_made = {token: rank for rank, (_, _, token) in enumerate(merges)}
+        for rank, (left, right, token) in enumerate(merges):
+            missing = [part for part in (left, right) if part not in made]
             if any(last_made.get(part, -1) > rank for part in missing):
                 raise ValueError(f"merge {rank} uses a token that only a later merge makes")
-            if not missing and self.compatible(pair):
-                self.rank[token], self.parts[token], self._merge_rank[pair] = rank, pair, rank
+            if not missing and self.compatible(left, right):
+                made.add(token)
+                self._rank[token], self._left[token], self._right[token] = rank, left, right
+                self._merge_rank[left * self.n_ids + right] = rank
+        self.tokens = array("i", sorted(made))
 
-    def compatible(self, pair: tuple[int, int]) -> bool:
+    def compatible(self, left: int, right: int) -> bool:
         """Whether no merge would cross the border between two tokens.
 
         Their merges are undone, latest first. A merge of the two parts that then touch wins if it
         ranks before the merge just undone; between equal merges, the left one wins.
         """
-        left, right = pair
         limit = math.inf
-        while self._merge_rank.get((left, right), math.inf) >= limit:
-            left_rank, right_rank = self.rank[left], self.rank[right]
+        while self._merge_rank.get(left * self.n_ids + right, math.inf) >= limit:
+            left_rank, right_rank = self._rank[left], self._rank[right]
             if left_rank > right_rank:
-                limit, left = left_rank, self.parts[left][1]
+                limit, left = left_rank, self._right[left]
             elif right_rank >= 0:
-                limit, right = right_rank + 1, self.parts[right][0]
+                limit, right = right_rank + 1, self._left[right]
             else:
                 return True
         return False
 
 
+class PairTable:
+    """A table of fixed size that says which pairs are compatible, filled as pairs are met.
+
+    A slot holds the last pair that fell into it, with the answer in its lowest bit.
+    """
+
+    def __init__(self, tree: MergeTree) -> None:
+        self._tree, self._slots = tree, array("q", [-1]) * PAIR_SLOTS
+
+    def compatible(self, left: int, right: int) -> bool:
+        pair = left * self._tree.n_ids + right
+        entry = self._slots[pair % PAIR_SLOTS]
+        if entry >> 1 != pair:
+            entry = self._slots[pair % PAIR_SLOTS] = pair << 1 | self._tree.compatible(left, right)
+        return entry & 1 == 1
+
+
 class BacktrackingEncoder:
-    """Encodes the bytes of one pre-token."""
+    """Encodes the bytes of one pre-token.
+
+    The automaton and the pair table are built on first use, so tasks are sent only flat tables.
+    """
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        tree, spelling = MergeTree(vocabulary), vocabulary.token_bytes()
-        tokens = {spelling[token]: token for token in tree.rank}
-        self._compatible = Memo(tree.compatible)
-        self._length = {token: len(raw) for raw, token in tokens.items()}
-        self._next_shorter: dict[int, int | None] = {}
-        # Tokens are entered backwards, so one scan of a reversed text finds them by their start.
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for raw, token in tokens.items():
+        self._tree, spelling = MergeTree(vocabulary), vocabulary.token_bytes()
+        self._spellings = b"".join(spelling[token] for token in self._tree.tokens)
+        self._length = array("i", [0]) * self._tree.n_ids
+        self._next_shorter = array("i", [NO_TOKEN]) * self._tree.n_ids
+        tokens = {spelling[token]: token for token in self._tree.tokens}
+        for token in self._tree.tokens:
+            raw = spelling[token]
             prefixes = (raw[:end] for end in range(len(raw) - 1, 0, -1))
-            self._next_shorter[token] = next((tokens[p] for p in prefixes if p in tokens), None)
-            self._automaton.add_word(raw[::-1].decode("latin-1"), token)
-        self._automaton.make_automaton()
+            self._length[token] = len(raw)
+            self._next_shorter[token] = next((tokens[p] for p in prefixes if p in tokens), NO_TOKEN)
+        self._automaton: ahocorasick.Automaton | None = None
+        self._pairs: PairTable | None = None
+
+    def _build_automaton(self) -> ahocorasick.Automaton:
+        """Tokens go in backwards, so one scan of a reversed text finds them by their start."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        spellings = BytesIO(self._spellings)
+        for token in self._tree.tokens:
+            automaton.add_word(spellings.read(self._length[token])[::-1].decode("latin-1"), token)
+        automaton.make_automaton()
+        return automaton
 
     def _longest_matches(self, raw: bytes) -> list[int]:
         """The longest token that starts at each byte, which the automaton reports first."""
@@ -87,19 +127,22 @@ class BacktrackingEncoder:
         return longest[::-1]
 
     def __call__(self, raw: bytes) -> list[int]:
-        longest, length, compatible = self._longest_matches(raw), self._length, self._compatible
+        if self._automaton is None:
+            self._automaton, self._pairs = self._build_automaton(), PairTable(self._tree)
+        longest, length = self._longest_matches(raw), self._length
+        compatible = self._pairs.compatible
         is_dead_end = bytearray(len(raw) + 1)
         tokens: list[int] = []
         position, token = 0, longest[0]
         while True:
             end = position + length[token]
-            if not is_dead_end[end] and (not tokens or compatible[tokens[-1], token]):
+            if not is_dead_end[end] and (not tokens or compatible(tokens[-1], token)):
                 tokens.append(token)
                 if end == len(raw):
                     return tokens
                 position, token = end, longest[end]
                 continue
-            while self._next_shorter[token] is None:
+            while self._next_shorter[token] == NO_TOKEN:
                 is_dead_end[position] = True
                 token = tokens.pop()
                 position -= length[token]

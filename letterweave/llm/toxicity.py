@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.llm.batches import sliced_udf, slices
+from letterweave.llm.batches import release_memory, sliced_udf, slices
 from letterweave.llm.fitting import minimise
 from letterweave.llm.kneser_ney import MIN_LIFT, ClassModels, SpeltTexts
 from letterweave.llm.shingles import shingle_set
@@ -71,6 +71,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 cells, documents = np.full(len(spelt.ngrams), cell), spelt.documents()
                 columns = [spelt.ngrams, cells, spelt.occurrences(), documents]
                 yield pa.record_batch(columns, COUNTS.names).filter(documents > 0)
+        release_memory()
 
 
 def _commonest(histogram: list[tuple[int, int]], room: int) -> tuple[int, int]:

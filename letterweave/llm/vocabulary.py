@@ -15,7 +15,7 @@ from pathlib import Path
 import regex
 from tokenizers.pre_tokenizers import ByteLevel
 
-MEMO_ENTRIES = 250_000
+MEMO_ENTRIES = 80_000
 MEMO_KEY_LENGTH = 48
 LAST_BASIC_CHARACTER = chr(0xFFFF)
 BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")

@@ -80,6 +80,16 @@ def test_backtracking_handles_tokens_that_merges_never_reach(seed):
         assert encoder(text.encode()) == [token.id for token in library.tokenize(text)]
 
 
+def test_pairs_that_share_a_slot_keep_their_own_answers(monkeypatch, vocabulary):
+    monkeypatch.setattr(bpe, "PAIR_SLOTS", 7)
+    tree = bpe.MergeTree(vocabulary)
+    table = bpe.PairTable(tree)
+    pairs = [(left, right) for left in range(60, 300, 3) for right in range(60, 300, 5)]
+    for pair in pairs:
+        assert table.compatible(*pair) == table.compatible(*pair) == tree.compatible(*pair)
+    assert {tree.compatible(*pair) for pair in pairs} == {False, True}
+
+
 def test_an_entry_of_the_vocabulary_need_not_be_a_whole_token():
     whole = whole_tokens(toy_vocabulary([("b", "c"), ("a", "b"), ("ab", "c")]))
     assert {"ab", "bc"} <= whole and "abc" not in whole
