@@ -9,6 +9,8 @@ for its unseen inflections, in any script.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,12 +18,15 @@ from letterweave.llm.batches import ranges, split_words, strings
 
 # An n-gram is packed into one 64-bit integer, with zeros before the start of its word.
 ORDER = 8
+# The highest and lowest order of each tier. N-grams that agree in the context of a tier's lowest
+# order hold all that the tier knows about them, so it can be worked out in separate shards.
+TIERS = {2: 1, 4: 3, ORDER: 5}
 DISCOUNT = 0.75
 # The G statistic from which classes differ; chance reaches it for one n-gram in 15,000.
 SIGNIFICANCE = 16.0
 MIN_LIFT = 5.0
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256))
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 1)], np.uint64).view(np.int64)
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(ORDER + 1)], np.uint64).view(np.int64)
 
 
 def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -30,20 +35,36 @@ def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray,
     return packed >> 32, packed & 0xFFFFFFFF
 
 
-class SpeltTexts:
-    """Texts as lower-case words, and each distinct word as ``ngrams``: one per byte and its end."""
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``split_words`` of the texts in lower case and without ASCII punctuation."""
+    plain = [text.lower().encode().translate(_BLANK_PUNCTUATION) for text in strings(texts)]
+    return split_words(pa.array(plain, pa.string()))
 
-    def __init__(self, texts: pa.Array) -> None:
-        plain = [text.lower().encode().translate(_BLANK_PUNCTUATION) for text in strings(texts)]
-        spellings, self._word, self._text = split_words(pa.array(plain, pa.string()))
-        self._n_texts = len(texts)
+
+class SpeltWords:
+    """Words as ``ngrams``: one per byte and one for the word's end."""
+
+    def __init__(self, spellings: Sequence[bytes]) -> None:
         self._lengths = np.fromiter(map(len, spellings), np.int64) + 1
         place = ranges(np.zeros_like(self._lengths), self._lengths)
         joined = bytes(ORDER - 1) + b" ".join(spellings) + b" "
         windows = np.ndarray(len(place), ">i8", joined, strides=1).astype(np.int64)
-        within_word = windows & _LOW_BYTES[np.minimum(place + 1, ORDER)]
+        within_word = windows & LOW_BYTES[np.minimum(place + 1, ORDER)]
         self.ngrams, self._ngram = np.unique(within_word, return_inverse=True)
 
+    def totals(self, values: np.ndarray) -> np.ndarray:
+        """Per word, the sum of its n-grams' values."""
+        word = np.repeat(np.arange(len(self._lengths)), self._lengths)
+        return np.bincount(word, values[self._ngram])
+
+
+class SpeltTexts(SpeltWords):
+    """The distinct ``plain_words`` of texts as ``ngrams``."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        spellings, self._word, self._text = plain_words(texts)
+        super().__init__(spellings)
+
     def occurrences(self) -> np.ndarray:
         """How often each n-gram occurs."""
         of_words = np.bincount(self._word, minlength=len(self._lengths))
@@ -56,12 +77,6 @@ class SpeltTexts:
         _, ngram = _distinct_pairs(np.repeat(text, lengths), self._ngram[ranges(starts, lengths)])
         return np.bincount(ngram, minlength=len(self.ngrams))
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Per text, the sum of the n-grams' values over all their occurrences."""
-        word = np.repeat(np.arange(len(self._lengths)), self._lengths)
-        of_words = np.bincount(word, values[self._ngram])
-        return np.bincount(self._text, of_words[self._word], self._n_texts)
-
 
 def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
     if not len(keys):
@@ -70,58 +85,58 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: flo
     return np.where(keys[index] == wanted, values[index], default)
 
 
-class Level:
-    """One step of interpolation: what each context ``kept`` of its ``counts``, and what it left."""
-
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, kept: np.ndarray) -> None:
-        contexts, index = np.unique(ngrams >> 8, return_inverse=True)
-        share = kept / np.maximum(np.bincount(index, counts), 1)[index]
-        left = 1.0 - np.bincount(index, share)
-        self._ngrams, self._share = ngrams[kept > 0], share[kept > 0]
-        self._contexts, self._left = contexts[left < 1], left[left < 1]
-
-    def interpolate(self, ngrams: np.ndarray, backoff: np.ndarray) -> np.ndarray:
-        own = _find(self._ngrams, self._share, ngrams, 0.0)
-        return own + _find(self._contexts, self._left, ngrams >> 8, 1.0) * backoff
+def _step(
+    ngrams: np.ndarray, counts: np.ndarray, kept: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """The share of its context's ``counts`` that each wanted n-gram ``kept``, and what is left."""
+    contexts, index = np.unique(ngrams >> 8, return_inverse=True)
+    share = kept / np.maximum(np.bincount(index, counts), 1)[index]
+    left = 1.0 - np.bincount(index, share)
+    return np.array([_find(ngrams, share, wanted, 0.0), _find(contexts, left, wanted >> 8, 1.0)])
 
 
-def _marks_toxicity(documents: np.ndarray) -> np.ndarray:
+def _marks_toxicity(documents: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Whether an n-gram is ``MIN_LIFT`` times as common in toxic documents, and not by chance."""
-    expected = np.outer(documents.sum(axis=1), documents.sum(axis=0) / max(documents.sum(), 1))
+    expected = np.outer(documents.sum(axis=1), totals / max(totals.sum(), 1))
     ratio = np.divide(documents, expected, out=np.zeros(documents.shape), where=documents > 0)
     statistic = 2 * (documents * np.log(np.where(documents > 0, ratio, 1))).sum(axis=1)
     return (statistic >= SIGNIFICANCE) & (ratio[:, 1] >= MIN_LIFT * ratio[:, 0])
 
 
-class ClassModels:
-    """From sorted n-grams with their ``occurrences`` and ``documents``, a column per class."""
-
-    def __init__(self, ngrams: np.ndarray, occurrences: np.ndarray, documents: np.ndarray) -> None:
-        kept = np.maximum(occurrences - DISCOUNT, 0) * _marks_toxicity(documents)[:, None]
-        self._classes = [Level(ngrams, *columns) for columns in zip(occurrences.T, kept.T)]
-        self._shared: list[Level] = []
-        counts = (occurrences - kept).sum(axis=1)
-        for order in range(ORDER, 0, -1):
-            self._shared.insert(0, Level(ngrams, counts, np.maximum(counts - DISCOUNT, 0)))
-            # A shorter n-gram counts the different bytes that precede it.
-            shorter = ngrams[counts > 0] & _LOW_BYTES[order - 1]
-            ngrams, counts = np.unique(shorter, return_counts=True)
-
-    def _backoff(self, ngrams: np.ndarray, order: int = ORDER) -> np.ndarray:
-        if not order:
-            return np.full(len(ngrams), 1 / 256)
-        shorter, index = np.unique(ngrams & _LOW_BYTES[order - 1], return_inverse=True)
-        return self._shared[order - 1].interpolate(ngrams, self._backoff(shorter, order - 1)[index])
-
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """Per class, the probability of each n-gram's last byte after the bytes before it."""
-        shared = self._backoff(ngrams)
-        return np.array([level.interpolate(ngrams, shared) for level in self._classes])
-
-    def log_likelihoods(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``ordinary`` and ``toxic`` log-likelihood per byte; null without words."""
-        spelt = SpeltTexts(texts)
-        lengths = spelt.totals(np.ones(len(spelt.ngrams)))
-        sums = map(spelt.totals, np.log(self.probabilities(spelt.ngrams)))
-        means = [total / np.maximum(lengths, 1) for total in sums]
-        return pa.StructArray.from_arrays(means, ["ordinary", "toxic"], mask=pa.array(lengths == 0))
+def shared_step(
+    ngrams: np.ndarray, counts: np.ndarray, tier: int, wanted: np.ndarray
+) -> np.ndarray:
+    """All orders of a tier as one step of interpolation, from a shard's sorted n-grams."""
+    own, left = np.zeros(len(wanted)), np.ones(len(wanted))
+    for order in range(tier, TIERS[tier] - 1, -1):
+        kept = np.maximum(counts - DISCOUNT, 0)
+        share, rest = _step(ngrams, counts, kept, wanted & LOW_BYTES[order])
+        own, left = own + left * share, left * rest
+        # A shorter n-gram counts the different bytes that precede it.
+        ngrams, counts = np.unique(ngrams[counts > 0] & LOW_BYTES[order - 1], return_counts=True)
+    return np.array([own, left])
+
+
+def top_steps(
+    ngrams: np.ndarray,
+    occurrences: np.ndarray,
+    documents: np.ndarray,
+    totals: np.ndarray,
+    wanted: np.ndarray,
+) -> np.ndarray:
+    """The highest tier's shared step, and then each class's own.
+
+    The counts have a column per class, and ``totals`` sums ``documents`` over all shards.
+    """
+    kept = np.maximum(occurrences - DISCOUNT, 0) * _marks_toxicity(documents, totals)[:, None]
+    classes = (_step(ngrams, *columns, wanted) for columns in zip(occurrences.T, kept.T))
+    shared = shared_step(ngrams, (occurrences - kept).sum(axis=1), ORDER, wanted)
+    return np.vstack([shared, *classes])
+
+
+def interpolate(steps: dict[int, np.ndarray]) -> np.ndarray:
+    """Per class, the probabilities that the steps of all tiers lead to."""
+    shared = 1 / 256
+    for tier in sorted(TIERS):
+        shared = steps[tier][0] + steps[tier][1] * shared
+    return steps[ORDER][2::2] + steps[ORDER][3::2] * shared

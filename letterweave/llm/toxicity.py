@@ -2,32 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from letterweave.llm.batches import release_memory, sliced_udf, slices
+from letterweave.llm.class_models import CLASSES, FOLDS, NO_FOLD, ClassModels
 from letterweave.llm.fitting import minimise
-from letterweave.llm.kneser_ney import MIN_LIFT, ClassModels, SpeltTexts
 from letterweave.llm.shingles import shingle_set
-from letterweave.sources.schemas import INTEGER, schema_of
+from letterweave.llm.text import or_empty
+from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import Scratch
 
 THRESHOLD = 0.7
-MAX_NGRAMS = 250_000
-RESERVED = 0.25
-FOLDS = 3
-# Training texts lie in one cell per fold and class.
-CELLS = 2 * FOLDS
 FAMILY_SHINGLE_WORDS = 5
 # Log-likelihood ratios are calibrated in hundredths of a nat per byte.
 RATIO_SCALE = 100
 RIDGE = 0.01
-COUNTS = schema_of(ngram=INTEGER, cell=INTEGER, occurrences=INTEGER, documents=INTEGER)
 
 
 @dataclass(frozen=True)
@@ -40,8 +32,9 @@ class ToxicityModel:
     prior: float
 
 
-def _likelihoods(text: Column | str, classes: ClassModels) -> Column:
-    return sliced_udf(classes.log_likelihoods, "struct<ordinary: double, toxic: double>")(text)
+def _digest(text: Column | str) -> list[Column]:
+    """128 bits that stand for a text."""
+    return [F.xxhash64(text).alias("low"), F.xxhash64(F.lit(1), text).alias("high")]
 
 
 def _evidence(likelihoods: Column) -> Column:
@@ -63,75 +56,18 @@ def _families(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for cell in range(CELLS):
-            for texts in slices(batch["text"].filter(batch["cell"].to_numpy() == cell)):
-                spelt = SpeltTexts(texts)
-                cells, documents = np.full(len(spelt.ngrams), cell), spelt.documents()
-                columns = [spelt.ngrams, cells, spelt.occurrences(), documents]
-                yield pa.record_batch(columns, COUNTS.names).filter(documents > 0)
-        release_memory()
-
-
-def _commonest(histogram: list[tuple[int, int]], room: int) -> tuple[int, int]:
-    """The magnitude above which the (magnitude, size) classes fit into ``room``, and their size."""
-    remaining, cut = sum(size for _, size in histogram), -1
-    for magnitude, size in sorted(histogram):
-        if remaining > room:
-            remaining, cut = remaining - size, magnitude
-    return cut, remaining
-
-
-def _count_table(examples: DataFrame, max_ngrams: int, scratch: Scratch) -> DataFrame:
-    """N-grams with their occurrences and documents in each cell, counted over all examples.
-
-    If there are more than ``max_ngrams``, the rarest are left to the back-off. A part of the room
-    is reserved for n-grams that lean toxic, so that common words never crowd out a rare insult.
-    """
-    sums = [
-        F.sum(F.when(F.col("cell") == cell, F.col(name)).otherwise(0)).alias(f"{name}_{cell}")
-        for name in ("occurrences", "documents")
-        for cell in range(CELLS)
-    ]
-    parts = examples.mapInArrow(_count_ngrams, COUNTS)
-    magnitude = F.floor(F.log2(F.sum("documents"))).alias("magnitude")
-    ordinary, toxic = (sum(F.col(f"documents_{n}") for n in range(y, CELLS, 2)) for y in (0, 1))
-    odds = F.try_divide(F.sum(toxic), F.sum(ordinary))
-    counts = scratch.save(parts.groupBy("ngram").agg(magnitude, *sums), odds=odds)
-    table = counts.rows
-    if counts.count > max_ngrams:
-        leans = toxic > MIN_LIFT * (counts.metrics["odds"] or 0.0) * ordinary
-        classes = table.groupBy(leans, "magnitude").count().collect()
-        toxic_cut, used = _commonest([c[1:] for c in classes if c[0]], int(RESERVED * max_ngrams))
-        other_cut, _ = _commonest([c[1:] for c in classes if not c[0]], max_ngrams - used)
-        cut = F.when(leans, toxic_cut).otherwise(other_cut)
-        table = scratch.save(table.where(F.col("magnitude") > cut)).rows
-    return table
-
-
-def _class_models(counts: DataFrame, without_fold: int | None = None) -> ClassModels:
-    cells = [cell for cell in range(CELLS) if cell // 2 != without_fold]
-    sums = (
-        sum(F.col(f"{name}_{cell}") for cell in cells[label::2]).alias(f"{name}_of_{label}")
-        for name in ("occurrences", "documents")
-        for label in (0, 1)
-    )
-    ngrams, *columns = counts.select("ngram", *sums).toArrow().sort_by("ngram").columns
-    return ClassModels(ngrams.to_numpy(), *np.hsplit(np.column_stack(columns), 2))
-
-
-def _calibrate(examples: DataFrame, counts: DataFrame) -> tuple[float, float, float]:
+def _calibrate(
+    examples: DataFrame, classes: ClassModels, scratch: Scratch
+) -> tuple[float, float, float]:
     """Intercept, slope and prior, from each example's evidence under models that never saw it.
 
     Only a histogram of the evidence, which has a bounded range, is collected.
     """
-    histogram = []
-    for fold in range(FOLDS):
-        unseen = examples.where(F.shiftright("cell", 1) == fold)
-        scored = unseen.withColumn("both", _likelihoods("text", _class_models(counts, fold)))
-        bins = scored.groupBy(F.round(_evidence(F.col("both")), 2), F.col("cell") % 2).count()
-        histogram += bins.toDF("evidence", "toxic", "count").dropna().collect()
+    key = F.struct(*_digest("text"), (F.col("cell") % 2).alias("label"))
+    texts = examples.select(key, F.shiftright("cell", 1), "text").toDF("key", "fold", "text")
+    scored = classes.log_likelihoods(texts, scratch).rows
+    bins = scored.select(F.round(_evidence(F.struct(*CLASSES)), 2).alias("evidence"), "key.label")
+    histogram = bins.dropna().groupBy("evidence", "label").count().collect()
     evidence, toxic, weight = np.array(sorted(histogram), float).reshape(-1, 3).T
     design = np.column_stack([np.ones_like(evidence), evidence])
 
@@ -148,15 +84,14 @@ def _calibrate(examples: DataFrame, counts: DataFrame) -> tuple[float, float, fl
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_ngrams: int = MAX_NGRAMS,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> ToxicityModel:
     """Train on every document that ``labels`` marks as toxic (1) or ordinary (0).
 
-    N-grams are counted on the executors over all of them. ``max_ngrams`` bounds the model that is
-    sent to the tasks. Null labels and ids teach nothing, and an id with both labels is toxic.
+    The model keeps every n-gram, in intermediate tables: one fitted inside ``temporary_tables``
+    must be used there. Null labels and ids teach nothing, and an id with both labels is toxic.
     Without any labelled text, every score is 0.5.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
@@ -164,9 +99,9 @@ def fit_toxicity(
     verdicts = scratch.save(given.where("y IN (0, 1)").groupBy("id").agg(F.max("y").alias("toxic")))
     texts = docs.select(id_column, text_column).toDF("id", "text")
     examples = scratch.save(_families(texts.join(verdicts.for_join(), "id"))).rows
-    counts = _count_table(examples, max_ngrams, scratch)
-    model = ToxicityModel(_class_models(counts), *_calibrate(examples, counts))
-    scratch.keep_only()
+    classes = ClassModels.fit(examples, scratch)
+    model = ToxicityModel(classes, *_calibrate(examples, classes, scratch))
+    scratch.keep_only(classes.counts, classes.continuations)
     return model
 
 
@@ -175,20 +110,25 @@ def score_toxicity(
 ) -> DataFrame:
     """Add the struct ``output``: the ``ordinary`` and ``toxic`` log-likelihoods and the ``score``.
 
-    The score estimates the probability that the whole text is toxic, from nothing but that text,
-    in one pass without a shuffle. A null text, or one without words, has no likelihoods and scores
+    The score estimates the probability that the whole text is toxic, from nothing but that text.
+    ``docs`` is read three times. A null text, or one without words, has no likelihoods and scores
     the prior, 0.5 at most. Repeated rows and nulls elsewhere pass through; a column named like
     ``output`` is replaced, and an empty table gives no rows.
     """
-    both = F.col(output)
+    text = or_empty(text_column)
+    key = F.struct(*_digest(text))
+    texts = docs.select(key, F.lit(NO_FOLD), text).toDF("key", "fold", "text")
+    likelihoods = model.classes.log_likelihoods(texts, Scratch(docs.sparkSession, "toxicity"))
+    both = F.struct(*CLASSES)
     score = 1 / (1 + F.exp(-model.intercept - model.slope * _evidence(both)))
     result = F.struct(
         both["ordinary"].alias("ordinary"),
         both["toxic"].alias("toxic"),
         F.coalesce(score, F.lit(min(model.prior, 0.5))).alias("score"),
     )
-    compared = docs.withColumn(output, _likelihoods(text_column, model.classes))
-    return compared.withColumn(output, result)
+    rows = docs.select(F.struct("*"), key).toDF("row", "key")
+    compared = lookup(rows, likelihoods.for_join(), ["key"], "left")
+    return compared.select(F.col("row").withField(output, result).alias("row")).select("row.*")
 
 
 def drop_toxic(

@@ -1,9 +1,15 @@
+import math
+import random
+from collections import Counter
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from letterweave.llm import jobs, toxicity
-from letterweave.llm.kneser_ney import SpeltTexts
+from letterweave.llm import class_models, jobs, toxicity
+from letterweave.llm.kneser_ney import DISCOUNT, ORDER, SpeltTexts
+from letterweave.sources.scratch import Scratch
 from tests.compare import assert_rows
 from tests.llm import corpora
 from tests.llm.corpora import frame, prose, with_clashing_columns
@@ -42,10 +48,68 @@ def test_unseen_inflections_are_caught_and_clean_texts_stay(spark, model):
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
-def test_a_small_model_keeps_the_insult_and_leaves_rare_words_to_the_backoff(spark, examples):
-    small = toxicity.fit_toxicity(examples, examples, max_ngrams=300)
+def plain_kneser_ney(training: list[str], texts: list[str]) -> list[float]:
+    """Log-likelihoods per byte under one interpolated model, worked out from the definition."""
+
+    def ngrams(text: str) -> list[str]:
+        words = ["^" * (ORDER - 1) + word + " " for word in text.split()]
+        return [word[n : n + ORDER] for word in words for n in range(len(word) - ORDER + 1)]
+
+    levels, counts = [], Counter(ngrams(" ".join(training)))
+    for _ in range(ORDER):
+        totals = Counter(ngram[:-1] for ngram in counts.elements())
+        levels.insert(0, (counts, totals, Counter(ngram[:-1] for ngram in counts)))
+        counts = Counter(ngram[1:] for ngram in counts)
+
+    def probability(ngram: str) -> float:
+        value = 1 / 256
+        for order, (counts, totals, kinds) in enumerate(levels, 1):
+            ending, context = ngram[-order:], ngram[-order:-1]
+            if totals[context]:
+                kept = max(counts[ending] - DISCOUNT, 0)
+                value = (kept + DISCOUNT * kinds[context] * value) / totals[context]
+        return value
+
+    return [np.mean([math.log(probability(ngram)) for ngram in ngrams(text)]) for text in texts]
+
+
+def gibberish(seed: int, words: int, letters: str = ascii_lowercase) -> str:
+    """Words made up at random, so that nearly all their n-grams are rare."""
+    choose = random.Random(seed).choices
+    return " ".join("".join(choose(letters, k=11)) for _ in range(words))
+
+
+def test_a_large_model_keeps_its_rarest_ngrams(spark):
+    training = [gibberish(n, 1_000) for n in range(30)]
+    assert len(SpeltTexts(pa.array(training)).ngrams) > 250_000
+    rows = [(n, each, 0) for n, each in enumerate(training)]
+    labelled = frame(spark, rows, "doc_id long, text string, toxic int")
+    texts = [training[0], training[0], training[1][:11], gibberish(99, 20)]
+    large = toxicity.fit_toxicity(labelled, labelled)
+    scored = toxicity.score_toxicity(frame(spark, list(enumerate(texts))), large)
+    found = [row.toxicity.ordinary for row in sorted(scored.collect())]
+    assert found == pytest.approx(plain_kneser_ney(training, texts))
+
+
+def test_a_fold_is_scored_by_all_counts_of_the_other_folds(spark):
+    texts = [gibberish(n, 200, "abcde") for n in range(4)]
+    scratch = Scratch(spark, "folds")
+    cells = frame(spark, [(texts[n], 2 * n) for n in range(3)], "text string, cell int")
+    asked = frame(spark, [(n, n, texts[n]) for n in range(4)], "key int, fold int, text string")
+    scored = class_models.ClassModels.fit(cells, scratch).log_likelihoods(asked, scratch)
+    expected = [plain_kneser_ney(texts[:n] + texts[n + 1 : 3], [texts[n]])[0] for n in range(4)]
+    assert [row.ordinary for row in sorted(scored.rows.collect())] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("sent_bytes", [0, 3_000])
+def test_shards_and_joined_words_change_no_score(spark, model, monkeypatch, sent_bytes):
     docs = frame(spark, [(1, text(500)), (2, text(501, "grubx"))])
-    assert [row.doc_id for row in toxicity.drop_toxic(docs, small).collect()] == [1]
+    expected = sorted(toxicity.score_toxicity(docs, model).collect())
+    monkeypatch.setattr(class_models, "GROUP_NGRAMS", 200)
+    monkeypatch.setattr(class_models, "BLOCKS_PER_COPY", 2)
+    monkeypatch.setattr(class_models, "SENT_WORDS_BYTES", sent_bytes)
+    assert sorted(toxicity.score_toxicity(docs, model).collect()) == expected
+    assert [row.doc_id for row in toxicity.drop_toxic(docs, model).collect()] == [1]
 
 
 def test_held_out_accuracy(spark, medium_data):
