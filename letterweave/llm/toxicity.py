@@ -16,7 +16,7 @@ from letterweave.operators.shuffles import lookup
 from letterweave.sources.scratch import Scratch
 
 THRESHOLD = 0.7
-FAMILY_SHINGLE_WORDS = 5
+FOLD_SHINGLE_WORDS = 5
 # Log-likelihood ratios are calibrated in hundredths of a nat per byte.
 RATIO_SCALE = 100
 RIDGE = 0.01
@@ -42,18 +42,15 @@ def _evidence(likelihoods: Column) -> Column:
     return F.asinh((likelihoods["toxic"] - likelihoods["ordinary"]) * RATIO_SCALE)
 
 
-def _families(labelled: DataFrame) -> DataFrame:
-    """One ``text`` per label and family of near copies, in the ``cell`` of its fold and class.
+def _examples(labelled: DataFrame) -> DataFrame:
+    """Every different ``text`` of each label, in the ``cell`` of its fold and class.
 
-    A family is the texts with the same smallest shingle hash. Counted one by one, copies would make
-    chance wordings look typical of a class, and would leak between the folds.
+    Exact copies count once, or they would make chance wordings look typical of a class. The
+    smallest shingle hash picks the fold, so that near copies seldom leak between the folds.
     """
-    shingled = labelled.select("*", shingle_set("text", FAMILY_SHINGLE_WORDS).alias("set"))
-    return (
-        shingled.groupBy(F.array_min("set").alias("family"), "toxic")
-        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-        .select("text", (F.pmod(F.hash("family"), F.lit(FOLDS)) * 2 + F.col("toxic")).alias("cell"))
-    )
+    smallest = F.array_min(shingle_set("text", FOLD_SHINGLE_WORDS))
+    cell = F.pmod(F.hash(smallest), F.lit(FOLDS)) * 2 + F.col("toxic")
+    return labelled.select("text", "toxic").distinct().select("text", cell.alias("cell"))
 
 
 def _calibrate(
@@ -92,13 +89,13 @@ def fit_toxicity(
 
     The model keeps every n-gram, in intermediate tables: one fitted inside ``temporary_tables``
     must be used there. Null labels and ids teach nothing, and an id with both labels is toxic.
-    Without any labelled text, every score is 0.5.
+    Exact copies with the same label count once. Without any labelled text, every score is 0.5.
     """
     scratch = Scratch(docs.sparkSession, "toxicity")
     given = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("y"))
     verdicts = scratch.save(given.where("y IN (0, 1)").groupBy("id").agg(F.max("y").alias("toxic")))
     texts = docs.select(id_column, text_column).toDF("id", "text")
-    examples = scratch.save(_families(texts.join(verdicts.for_join(), "id"))).rows
+    examples = scratch.save(_examples(texts.join(verdicts.for_join(), "id"))).rows
     classes = ClassModels.fit(examples, scratch)
     model = ToxicityModel(classes, *_calibrate(examples, classes, scratch))
     scratch.keep_only(classes.counts, classes.continuations)

@@ -91,6 +91,15 @@ def test_a_large_model_keeps_its_rarest_ngrams(spark):
     assert found == pytest.approx(plain_kneser_ney(training, texts))
 
 
+def test_texts_that_share_a_passage_are_all_counted_and_copies_once(spark):
+    training = [f"{gibberish(0, 30)} {gibberish(n, 30)}" for n in range(1, 21)]
+    rows = [(n, each, 0) for n, each in enumerate(training + training[:5])]
+    labelled = frame(spark, rows, "doc_id long, text string, toxic int")
+    scored = toxicity.score_toxicity(labelled, toxicity.fit_toxicity(labelled, labelled))
+    found = [row.toxicity.ordinary for row in sorted(scored.collect())]
+    assert found == pytest.approx(plain_kneser_ney(training, training + training[:5]))
+
+
 def test_a_fold_is_scored_by_all_counts_of_the_other_folds(spark):
     texts = [gibberish(n, 200, "abcde") for n in range(4)]
     scratch = Scratch(spark, "folds")
