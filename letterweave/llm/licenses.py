@@ -3,8 +3,8 @@
 Every run of three words is hashed and joined to the templates. A hit at word ``position`` of a text
 and word ``offset`` of a template votes for the diagonal ``position - offset``. An unchanged wording
 puts all its votes on one diagonal; each inserted or deleted word moves the rest to a neighbouring
-one. Neighbouring diagonals are merged into a span, which is verified by its edit distance in words.
-The templates are broadcast, so only hits are shuffled.
+one. Every run of diagonals within the template's edit budget is merged into a span, and the edit
+distance in words decides between them. The templates are broadcast, so only hits are shuffled.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from letterweave.operators.shuffles import lookup
 # Digits, ASCII letters and everything beyond ASCII.
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 GRAM_WORDS = 3
-MAX_DRIFT = 4
 MAX_TEMPLATE_WORDS = 20_000
 MAX_BROADCAST_WORDS = 500_000
 # Each distinct word of a template is spelt as one character from here on.
@@ -68,6 +67,8 @@ def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataF
 
 def _diagonals(texts: DataFrame, wordings: DataFrame) -> DataFrame:
     """Per text, template and diagonal: the votes, and the matched words as (position, symbol)."""
+    # Each word of drift costs an edit, so a span that drifts further cannot reach ``min_score``.
+    budget = F.try_divide(F.length("spelling") * (1 - F.col("min_score")), F.col("min_score"))
     known = _with_grams(wordings, "offset", "expected").select(
         F.xxhash64("expected").alias("hash"),
         "template",
@@ -75,6 +76,7 @@ def _diagonals(texts: DataFrame, wordings: DataFrame) -> DataFrame:
         "expected",
         F.substring("spelling", F.col("offset") + 1, GRAM_WORDS).alias("symbols"),
         (F.length("spelling") - GRAM_WORDS + 1).alias("possible"),
+        F.least(F.ceil(budget), F.lit(2**31 - 1)).alias("drift"),
     )
     grams = _with_grams(texts.select("key", _words("text").alias("words")), "position", "gram")
     hits = grams.withColumn("hash", F.xxhash64("gram")).join(F.broadcast(known), "hash")
@@ -84,24 +86,42 @@ def _diagonals(texts: DataFrame, wordings: DataFrame) -> DataFrame:
         for n in range(GRAM_WORDS)
     )
     diagonal = (F.col("position") - F.col("offset")).alias("diagonal")
-    return hits.groupBy("key", "template", "possible", diagonal).agg(
+    return hits.groupBy("key", "template", "possible", "drift", diagonal).agg(
         F.count_if(is_genuine).alias("votes"),
         F.flatten(F.collect_set(F.when(is_genuine, F.array(*matched)))).alias("matched"),
     )
 
 
-def _merged(diagonals: DataFrame, max_drift: int) -> DataFrame:
-    """Join diagonals up to ``max_drift`` apart. One with all possible votes is a span by itself."""
+def _merged(diagonals: DataFrame) -> DataFrame:
+    """Each run of diagonals, ``low`` to ``high``, that stays within the template's ``drift``.
+
+    A diagonal with all possible votes is a span by itself.
+    """
     along = Window.partitionBy("key", "template").orderBy("diagonal")
     is_whole = F.size("matched") == F.col("possible") * GRAM_WORDS
-    is_near = F.col("diagonal") - F.lag("diagonal").over(along) <= max_drift
+    is_near = F.col("diagonal") - F.lag("diagonal").over(along) <= F.col("drift")
     continues = is_near & ~is_whole & ~F.lag(is_whole).over(along)
+    chain, run = F.col("chain"), F.slice("reach", 1, F.col("size"))
+
+    def reach(first: Column, index: Column) -> Column:
+        following = F.slice(chain, index + 1, F.least(F.col("drift") + 1, F.size(chain) - index))
+        return F.filter(following, lambda last: last.diagonal - first.diagonal <= F.col("drift"))
+
     return (
         diagonals.where(F.col("votes") > 0)
         .withColumn("opens", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("span", F.count_if("opens").over(along))
-        .groupBy("key", "template", "span")
-        .agg(F.sort_array(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("matched"))
+        .withColumn("number", F.count_if("opens").over(along))
+        .groupBy("key", "template", "drift", "number")
+        .agg(F.sort_array(F.collect_list(F.struct("diagonal", "matched"))).alias("chain"))
+        .select("key", "template", F.explode(F.transform(chain, reach)).alias("reach"))
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.size("reach"))))
+        .select(
+            "key",
+            "template",
+            F.element_at(run, 1)["diagonal"].alias("low"),
+            F.element_at(run, -1)["diagonal"].alias("high"),
+            F.sort_array(F.array_distinct(F.flatten(run["matched"]))).alias("matched"),
+        )
     )
 
 
@@ -125,10 +145,26 @@ def _verified(spans: DataFrame, wordings: DataFrame) -> DataFrame:
     )
 
 
+def _best(spans: DataFrame) -> DataFrame:
+    """Per text, its ``spans`` in order. Of those that share a diagonal, the best one stays."""
+    span = F.struct("first_word", "last_word", "template", "label", "score").alias("span")
+    rank = F.struct(-F.col("score"), F.col("high") - F.col("low")).alias("rank")
+    ranked = F.sort_array(F.collect_list(F.struct(rank, "template", "low", "high", span)))
+
+    def add(kept: Column, new: Column) -> Column:
+        def competes(old: Column) -> Column:
+            return (old.template == new.template) & (old.low <= new.high) & (new.low <= old.high)
+
+        return F.when(F.exists(kept, competes), kept).otherwise(F.concat(kept, F.array(new)))
+
+    best = F.aggregate("ranked", F.slice("ranked", 1, 0), add)["span"]
+    listed = spans.groupBy("key").agg(ranked.alias("ranked"))
+    return listed.select("key", F.sort_array(F.array_distinct(best)).alias("spans"))
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,
-    max_drift: int = MAX_DRIFT,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
@@ -144,9 +180,7 @@ def scan_licenses(
     wordings = _template_table(docs.sparkSession, templates)
     key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("content"))
     texts = docs.select(key.alias("key"), or_empty(text_column).alias("text"))
-    spans = _verified(_merged(_diagonals(texts, wordings), max_drift), wordings)
-    span = F.struct("first_word", "last_word", "template", "label", "score")
-    listed = spans.groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    listed = _best(_verified(_merged(_diagonals(texts, wordings)), wordings))
     counted = texts.select("key", F.regexp_count("text", F.lit(WORD)).cast("bigint").alias("n"))
     return lookup(counted, listed, ["key"], "left").select(
         F.col("key.id").alias(id_column),

@@ -39,6 +39,25 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
     ]
 
 
+def test_an_insertion_may_use_the_whole_edit_budget(spark):
+    passages = [[*WORDS[:10], *["extra"] * count, *WORDS[10:]] for count in (5, 8, 9)]
+    texts = [" ".join(passage) for passage in passages]
+    assert spans_of(spark, texts) == [[(0, 24, 0.8)], [(0, 27, 0.714)], []]
+    lenient = [Template("made-up", " ".join(WORDS), 0.0)]
+    assert spans_of(spark, texts[2:], lenient) == [[(0, 28, 0.69)]]
+
+
+def test_the_clear_bsd_wording_is_found(spark):
+    bsd = next(notice for notice in NOTICES if notice.label == "bsd")
+    clause = "permitted (subject to the limitations in the disclaimer below)"
+    assert spans_of(spark, [bsd.text.replace("permitted", clause)], [bsd]) == [[(0, 28, 0.724)]]
+
+
+def test_a_stray_hit_within_the_budget_does_not_spoil_a_quotation(spark):
+    passage = [*WORDS[:3], *["extra"] * 5, *WORDS[:9], "other", *WORDS[10:]]
+    assert spans_of(spark, [" ".join(passage)]) == [[(8, 27, 0.95)]]
+
+
 def test_overlapping_quotations_are_all_listed(spark):
     spans = spans_of(spark, ["no no no no no"], [Template("echo", "no no no no", 1.0)])
     assert spans == [[(0, 3, 1.0), (1, 4, 1.0)]]
