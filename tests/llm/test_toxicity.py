@@ -92,7 +92,7 @@ def test_a_large_model_keeps_its_rarest_ngrams(spark):
 
 
 def test_texts_that_share_a_passage_are_all_counted_and_copies_once(spark):
-    training = [f"{gibberish(0, 30)} {gibberish(n, 30)}" for n in range(1, 21)]
+    training = [f"{gibberish(100 + n % 4, 50)} {gibberish(n, 30)}" for n in range(20)]
     rows = [(n, each, 0) for n, each in enumerate(training + training[:5])]
     labelled = frame(spark, rows, "doc_id long, text string, toxic int")
     scored = toxicity.score_toxicity(labelled, toxicity.fit_toxicity(labelled, labelled))
