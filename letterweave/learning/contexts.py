@@ -7,14 +7,15 @@ predictions for known letters measure the model's accuracy.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.functions.values import record
 from letterweave.operators.layers import LAYER
-from letterweave.operators.shuffles import gather, lookup
+from letterweave.operators.shuffles import gather, lookup, task_count
+from letterweave.sources.scratch import Saved, Scratch
 
 # The columns on which the letters of each context agree.
 CONTEXTS = {
@@ -36,12 +37,45 @@ def context_key(*columns: str) -> Column:
     return key
 
 
-def memberships(edges: DataFrame, known: Column, contexts: Iterable[str]) -> DataFrame:
+def _agreed(name: str) -> Column:
+    return F.when(F.min(name) == F.max(name), F.min(name)).alias(name)
+
+
+def memberships(
+    edges: DataFrame, known: Column, contexts: Collection[str], scratch: Scratch
+) -> Saved:
     """Each distinct ``evt``, ``context`` and ``key``, with ``known`` if the letter's rows agree.
 
-    A letter with several senders or recipients belongs to the contexts of all of them.
+    A letter whose rows differ in their keys, such as one with several senders or recipients,
+    ``is_joint`` and belongs to the contexts of all of them.
+    """
+
+    def listed(rows: DataFrame, is_joint: bool) -> DataFrame:
+        each = (record(context=F.lit(c), key=F.col("keys")[i]) for i, c in enumerate(contexts))
+        members = rows.select("evt", "known", F.inline(F.array(*each))).dropna(subset="key")
+        return members.withColumn("is_joint", F.lit(is_joint))
+
+    keys = F.array(*(context_key(*CONTEXTS[name]) for name in contexts))
+    rows = edges.select("evt", known.alias("known"), keys.alias("keys"))
+    letters = scratch.save(gather(rows, ["evt"], _agreed("known"), _agreed("keys")))
+    plain = listed(letters.rows.dropna(subset="keys"), False)
+    # Both sides grow with the letters, however small their compressed files look to Spark.
+    differing = letters.rows.where(F.isnull("keys")).drop("keys").hint("merge")
+    joint = listed(lookup(rows.drop("known"), differing, ["evt"]), True).distinct()
+    members = scratch.save(plain.union(joint))
+    scratch.discard(letters)
+    return members
+
+
+def by_letter(
+    rows: DataFrame, keys: Sequence[str], combine: Callable[[str], Column], n_rows: int
+) -> DataFrame:
+    """Of ``n_rows`` memberships, one row per letter and ``keys``, partitioned by letter.
+
+    ``keys`` include the context, so only a joint letter has values to ``combine``. That comes
+    first, because a circular can have any number of recipients.
     """
-    agreed = F.when(F.min(known) == F.max(known), F.min(known))
-    keys = (record(context=F.lit(name), key=context_key(*CONTEXTS[name])) for name in contexts)
-    members = edges.select("evt", F.inline(F.array(*keys))).dropna(subset="key").distinct()
-    return lookup(members, gather(edges, ["evt"], agreed.alias("known")), ["evt"])
+    values = [name for name in rows.columns if name not in ("evt", "is_joint", *keys)]
+    plain = rows.where(~F.col("is_joint")).select("evt", *keys, *values)
+    joint = rows.where("is_joint").groupBy("evt", *keys).agg(*map(combine, values))
+    return plain.union(joint).repartition(task_count(rows.sparkSession, n_rows), "evt")

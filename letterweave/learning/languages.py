@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from letterweave.conventions import SENTINELS
 from letterweave.functions.values import record, split_list, zero_if_null
-from letterweave.learning.contexts import CONTEXTS, memberships
+from letterweave.learning.contexts import CONTEXTS, by_letter, memberships
 from letterweave.operators.shuffles import salted_lookup
 from letterweave.sources.scratch import Scratch
 
@@ -51,7 +51,7 @@ def _votes(members: DataFrame) -> DataFrame:
     )
 
 
-def _weighted(ballots: DataFrame, votes: DataFrame) -> DataFrame:
+def _weighted(ballots: DataFrame, votes: DataFrame, n_ballots: int) -> DataFrame:
     """Per letter, kind of context and language: the mean share and stake, times the kind's say."""
 
     def own_part(measure: str) -> Column:
@@ -60,20 +60,16 @@ def _weighted(ballots: DataFrame, votes: DataFrame) -> DataFrame:
     measures = ("compared", "agree")
     kinds = votes.where("is_leader").groupBy("context")
     kinds = kinds.agg(*(F.sum(F.col("with_own")[name]).alias(name) for name in measures))
-    summed = ballots.groupBy("evt", "known", "context", "language").agg(
-        *(F.sum(name).alias(name) for name in ("share", "stake")),
-        *(F.sum(own_part(name)).alias(f"own_{name}") for name in measures),
-        F.count("*").alias("keys"),
-    )
+    keys = ["known", "context", "language"]
+    own = (own_part(name).alias(f"own_{name}") for name in measures)
+    parts = ballots.select("evt", "is_joint", *keys, "share", "stake", *own, F.lit(1).alias("keys"))
+    summed = by_letter(parts, keys, F.sum, n_ballots)
     of_kind = Window.partitionBy("evt", "context")
     compared, agree = (F.col(name) - F.sum(f"own_{name}").over(of_kind) for name in measures)
     # Contexts overlap, so squaring the odds keeps many vague ones from outvoting a sharp one.
     say = ((agree + 1) / (compared - agree + 1)) ** 2 / F.sum("keys").over(of_kind)
-    return (
-        summed.join(F.broadcast(kinds), "context")
-        .repartition("evt")
-        .withColumns({"share": say * F.col("share"), "stake": say * F.col("stake")})
-    )
+    weighted = {"share": say * F.col("share"), "stake": say * F.col("stake")}
+    return summed.join(F.broadcast(kinds), "context").withColumns(weighted)
 
 
 def impute_letter_language(edges: DataFrame, sentinel: str = SENTINELS["language"]) -> DataFrame:
@@ -81,12 +77,12 @@ def impute_letter_language(edges: DataFrame, sentinel: str = SENTINELS["language
     scratch = Scratch(edges.sparkSession, "languages")
     languages = F.array_remove(F.array_remove(split_list("language"), ""), sentinel)
     rows = edges.withColumn("language", F.explode_outer(languages))
-    members = scratch.save(memberships(rows, F.col("language"), CONTEXTS)).rows
-    votes = scratch.save(_votes(members))
-    ballots = salted_lookup(members, votes, ["context", "key", "known"], "count", spread=["evt"])
+    members = memberships(rows, F.col("language"), CONTEXTS, scratch)
+    votes, keys = scratch.save(_votes(members.rows)), ["context", "key", "known"]
+    ballots = salted_lookup(members.rows, votes, keys, "count", spread=["evt"], merge=True)
     best = F.max(F.struct(F.round("share", 9).alias("share"), "language"))
     return scratch.finish(
-        _weighted(ballots, votes.rows)
+        _weighted(ballots, votes.rows, members.count)
         .groupBy("evt", "known", "language")
         .agg(F.sum("share").alias("share"), F.sum("stake").alias("stake"))
         .groupBy("evt", F.col("known").alias("known_language"))

@@ -90,7 +90,7 @@ def estimate_letter_year(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per letter of cleaned edges: the year of its exact dates, if they agree, and a prediction."""
     year = F.when(F.col("date_type") == DAY, year_span(F.col("date_type"), F.col("date"))[0])
     scratch = Scratch(edges.sparkSession, "years")
-    members = scratch.save(memberships(edges, year, SPREADS)).rows
+    members = memberships(edges, year, SPREADS, scratch).rows.drop("is_joint")
     readings = _readings(_clues(members, scratch.save(_prime_years(nodes))), scratch)
     # The clues of one kind are averaged, so that many recipients have no more say than one sender.
     kinds = readings.groupBy("evt", "known", "context").agg(

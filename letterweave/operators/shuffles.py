@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from letterweave.sources.scratch import Saved
@@ -12,6 +13,17 @@ from letterweave.sources.scratch import Saved
 BLOCK_ROWS = 500
 SALT_ROWS = 200_000
 MAX_HOT_KEYS = 100_000
+TASK_ROWS = 500_000
+MIN_TASK_ROWS = 30_000
+
+
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks to keep the cores busy and to give each at most about ``TASK_ROWS`` rows.
+
+    Spark sizes tasks by compressed bytes, and IRIs take many times as much in a sort or a hash map.
+    """
+    busy = min(spark.sparkContext.defaultParallelism, 1 + n_rows // MIN_TASK_ROWS)
+    return max(busy, math.ceil(n_rows / TASK_ROWS))
 
 
 def gather(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -60,12 +72,14 @@ def salted_lookup(
     frequency: str | None = None,
     spread: Sequence[str] | None = None,
     how: str = "inner",
+    merge: bool = False,
 ) -> DataFrame:
     """``lookup`` in a written table, safe under hot keys without adaptive execution.
 
     A small table is broadcast. Otherwise the rows of a frequent key are salted by a hash of their
     ``spread`` columns, so that a task gets about ``SALT_ROWS`` of them. The table's column
-    ``frequency`` tells how many rows a key has; without it, they are counted.
+    ``frequency`` tells how many rows a key has; without it, they are counted. ``merge`` keeps Spark
+    from broadcasting a side of the salted join because its compressed files look small.
     """
     if table.is_small:
         return lookup(rows, table.for_join(), keys, how)
@@ -75,6 +89,8 @@ def salted_lookup(
     salt = _one_salt("_salt", spread or rows.columns)
     salted = _marked(rows, keys, hot).withColumn("_salt", salt)
     copied = _marked(table.rows, keys, hot).withColumn("_salt", _every_salt("_salt"))
+    if merge:
+        copied = copied.hint("merge")
     return lookup(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 

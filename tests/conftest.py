@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 from hypothesis import HealthCheck, settings
+from pyspark.sql import DataFrameWriter
 
 from letterweave.session import build_session
 from tests import builders, odd_collection
@@ -58,6 +60,33 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def moved(configure, monkeypatch):
+    """How many rows are ``broadcast`` and ``shuffled`` for the tables that a test's jobs write."""
+    configure("spark.sql.adaptive.enabled", "false")
+    rows, write = Counter(), DataFrameWriter.parquet
+    exchanges = {
+        "BroadcastExchange": ("broadcast", "numOutputRows"),
+        "Exchange": ("shuffled", "shuffleRecordsWritten"),
+    }
+
+    def count(node) -> None:
+        if node.nodeName() in exchanges:
+            kind, metric = exchanges[node.nodeName()]
+            rows[kind] += node.longMetric(metric).value()
+        for place in range(node.children().size()):
+            count(node.children().apply(place))
+
+    def measured(writer, path: str) -> None:
+        write(writer, path)
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        count(plan)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    return rows
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

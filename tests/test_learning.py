@@ -64,6 +64,14 @@ def test_a_fonds_tells_the_language_of_strangers(spark):
     assert all(row.predicted_language == row.known_language for row in predicted)
 
 
+def test_the_letters_are_never_broadcast(spark, moved):
+    rows = [letter(f"e{n}", f"a{n % 2}", "b", language=("fi", "sv")[n % 2]) for n in range(1_000)]
+    rows += [{**row, "target": "c"} for row in rows[:500]]
+    predicted = by_key(languages.impute_letter_language(table(spark, "letter_edges", rows)))
+    assert all(predicted[row["evt"]].predicted_language == row["language"] for row in rows)
+    assert moved["broadcast"] < 100
+
+
 def test_every_co_author_informs_a_prediction(spark):
     rows = [letter(f"s{n}", "a", f"r{n}", language="sv", date="1.1.1810") for n in range(20)]
     rows += [letter(f"f{n}", "b", f"q{n}", language="fi", date="1.1.1880") for n in range(80)]
