@@ -34,7 +34,7 @@ class Adjacency:
     def send(self, state: DataFrame, dense: bool = False) -> DataFrame:
         """Join rows keyed by ``id`` to the arcs that leave it. Only ``state`` is shuffled.
 
-        A ``dense`` state covers most vertices, and so is not worth broadcasting.
+        A ``dense`` state may cover most vertices, and so is not worth broadcasting.
         """
         keys = ["id"]
         if self.hubs is not None:

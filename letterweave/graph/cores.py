@@ -2,6 +2,8 @@
 
 See Lü, Zhou, Zhang and Stanley, "The H-index of a network node and its relation to degree and
 coreness" (2016).
+
+The joins are merge joins: left to choose, Spark would broadcast the estimates in every step.
 """
 
 from __future__ import annotations
@@ -40,26 +42,27 @@ def _heard_by_all(adjacency: Adjacency, state: DataFrame) -> DataFrame:
     return adjacency.send(state, dense=True).select(F.col("dst").alias("id"), "core")
 
 
-def _heard_by_affected(adjacency: Adjacency, state: DataFrame) -> DataFrame:
-    """Only for vertices with a neighbour whose estimate just fell below their own."""
-    estimates = state.select(F.col("id").alias("dst"), F.col("core").alias("dst_core"))
+def _heard_by_affected(adjacency: Adjacency, state: DataFrame, fallen: DataFrame) -> DataFrame:
+    """Only for vertices with a neighbour whose estimate has just ``fallen`` below their own."""
+    estimates = state.select("id", "core").toDF("dst", "dst_core").hint("merge")
     affected = (
-        adjacency.send(state.where(F.col("core") < F.col("before")))
+        adjacency.send(fallen, dense=True)
         .join(estimates, "dst")
         .where((F.col("core") < F.col("dst_core")) & (F.col("dst_core") <= F.col("before")))
         .select(F.col("dst").alias("id"))
         .distinct()
     )
-    return adjacency.send(affected).join(estimates, "dst").withColumnRenamed("dst_core", "core")
+    heard = adjacency.send(affected, dense=True).join(estimates, "dst")
+    return heard.withColumnRenamed("dst_core", "core")
 
 
 def _patched(base: Saved, patch: Saved | None) -> DataFrame:
     """The current estimates. Only a vertex of the patch can have fallen in the last step."""
     if patch is None:
         return base.rows.withColumn("is_patched", F.lit(False))
-    unchanged = base.rows.join(patch.for_join(), "id", "anti")
-    unchanged = unchanged.withColumns({"before": F.col("core"), "is_patched": F.lit(False)})
-    return unchanged.unionByName(patch.rows.withColumn("is_patched", F.lit(True)))
+    newer = patch.rows.select("id", F.col("core").alias("newer")).hint("merge")
+    current = {"core": F.coalesce("newer", "core"), "is_patched": F.col("newer").isNotNull()}
+    return base.rows.join(newer, "id", "left").withColumns(current).drop("newer", "before")
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -71,10 +74,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     with adjacency_of(both_ways(network.links), 2 * network.n_links) as adjacency:
         while changed:
             state, spent = _patched(base, patch), [patch] if patch else []
-            widespread = changed > FULL_SWEEP_SHARE * network.n_vertices
-            heard = (_heard_by_all if widespread else _heard_by_affected)(adjacency, state)
+            if changed > FULL_SWEEP_SHARE * network.n_vertices:
+                heard = _heard_by_all(adjacency, state)
+            else:
+                heard = _heard_by_affected(adjacency, state, (patch or base).rows.where(fell))
             revised = (
-                state.join(_h_index(heard), "id", "left")
+                state.join(_h_index(heard).hint("merge"), "id", "left")
                 .withColumns({"before": F.col("core"), "core": F.coalesce("revised", "core")})
                 .drop("revised")
             )
@@ -86,7 +91,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 patch = scratch.save(touched, changed=F.count_if(fell))
             scratch.discard(*spent)
             changed = (patch or base).metrics["changed"]
-    cores = network.vertices.join(_patched(base, patch), "id", "left").select(
+    cores = network.vertices.join(_patched(base, patch).hint("merge"), "id", "left").select(
         "node", zero_if_null("degree").alias("neighbours"), zero_if_null("core").alias("core")
     )
     return scratch.finish(cores)

@@ -141,6 +141,17 @@ def test_core_numbers(edges, sharded_hubs, monkeypatch, written, share):
     assert sum(folders.exists(edges.sparkSession, saved.path) for saved in written) == 1
 
 
+@pytest.mark.parametrize("share", [0.0, 0.99])
+def test_core_estimates_are_never_broadcast(spark, monkeypatch, moved, share):
+    monkeypatch.setattr(adjacency, "SMALL_GRAPH_ARCS", 0)
+    monkeypatch.setattr(cores, "FULL_SWEEP_SHARE", share)
+    monkeypatch.setattr(cores, "PATCH_SHARE", share)
+    edges = table(spark, "letter_edges", letters_between(["ab", "bc", "ca", "cd", "de"]))
+    expected = [("a", 2, 2), ("b", 2, 2), ("c", 3, 2), ("d", 2, 1), ("e", 1, 1)]
+    assert_rows(cores.core_numbers(edges), expected)
+    assert moved["broadcast"] == 0
+
+
 def test_pagerank(edges, sharded_hubs):
     scores = dict(pagerank.actor_pagerank(edges).collect())
     assert scores == pytest.approx(brute_force.pagerank(LETTERS), rel=1e-3)
