@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from letterweave.conventions import DEFAULT_CONVENTIONS, Conventions
 from letterweave.operators import cleaning, completeness, responses
+from letterweave.operators.shuffles import task_count
 from letterweave.operators.triples import abbreviate
 from letterweave.sources import schemas
 from letterweave.sources.ntriples import read_ntriples
@@ -27,12 +28,14 @@ def import_graph_dump(
     """
     scratch, is_read = Scratch(spark, "dump"), F.col("reason").isNull()
     parsed = read_ntriples(spark, *paths).withColumn("line", F.when(~is_read, F.col("line")))
-    lines = scratch.save(abbreviate(parsed, {**STANDARD_NAMESPACES, **namespaces})).rows
-    graph = lines.where(is_read).select(*schemas.TRIPLES.names)
-    save_table(lines.where(~is_read).select("file", "line", "reason"), f"{output}/rejected")
+    lines = scratch.save(abbreviate(parsed, {**STANDARD_NAMESPACES, **namespaces}))
+    graph = lines.rows.where(is_read).select(*schemas.TRIPLES.names)
+    save_table(lines.rows.where(~is_read).select("file", "line", "reason"), f"{output}/rejected")
     # A dump has no separate vocabulary; its labels are among the statements.
     save_table(graph.limit(0), f"{output}/vocab_triples.parquet")
-    stored = save_table(graph.distinct(), f"{output}/triples.parquet", partition_by=["p"])
+    # Ranges split a frequent predicate over many tasks, and leave each task few files to write.
+    ranges = graph.repartitionByRange(task_count(spark, lines.count), "p", "s", "o")
+    stored = save_table(ranges.distinct(), f"{output}/triples.parquet", partition_by=["p"])
     scratch.keep_only()
     return stored
 
