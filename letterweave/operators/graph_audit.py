@@ -15,7 +15,7 @@ from letterweave.functions.terms import leading_year
 from letterweave.functions.values import names_that_hold, record, sorted_set
 from letterweave.operators.extraction import list_datasources
 from letterweave.operators.layers import LAYER
-from letterweave.operators.shuffles import gather
+from letterweave.operators.shuffles import gather, task_count
 from letterweave.operators.triples import (
     Attribute,
     attribute_values,
@@ -108,10 +108,20 @@ def graph_integrity_audit(graph: DataFrame) -> DataFrame:
 
 def predicate_coverage(graph: DataFrame) -> DataFrame:
     """Per class and predicate, how many entities have a value and how many have several."""
-    values = graph.groupBy("s", F.col("p").alias("predicate")).agg(F.count_distinct("o").alias("n"))
-    classes = statements(graph, v.TYPE, "s", "entity_class").distinct()
+    tasks = task_count(graph.sparkSession, graph.count())
+    # Equal objects share a salt, so a hub's distinct objects are counted in parts and added up.
+    values = (
+        graph.select("s", "p", "o", F.pmod(F.xxhash64("o"), F.lit(tasks)).alias("salt"))
+        .repartition(tasks, "s", "salt")
+        .groupBy("s", "salt", "p")
+        .agg(F.count_distinct("o").alias("n"))
+        .repartition(tasks, "s")
+        .groupBy("s", F.col("p").alias("predicate"))
+        .agg(F.sum("n").alias("n"))
+    )
+    classes = statements(graph, v.TYPE, "s", "entity_class").repartition(tasks, "s").distinct()
     coverage = (
-        values.join(classes, "s")
+        values.join(classes.hint("merge"), "s")
         .groupBy("entity_class", "predicate")
         .agg(
             F.count("*").alias("with_value"),

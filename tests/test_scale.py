@@ -7,8 +7,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from letterweave import vocabulary as v
 from letterweave.functions.dates import DAY, YEAR
-from letterweave.operators import duplicates, shuffles, triples
+from letterweave.operators import duplicates, graph_audit, shuffles, triples
 from letterweave.operators.ranking import number_rows
 from letterweave.operators.shuffles import lookup, salted_lookup, spread_join
 from letterweave.plans import completeness, extraction, network, overlap
@@ -65,6 +66,21 @@ def test_the_statements_about_one_place_are_split(spark, as_if_large, configure)
     assert len(places.collect()) == 30_000 and "skew=true" in plan_of(places)
 
 
+@pytest.mark.parametrize("letters", [300, 900])
+def test_coverage_takes_more_tasks_for_more_statements(spark, monkeypatch, letters):
+    monkeypatch.setattr(shuffles, "TASK_ROWS", 100)
+    graph = spark.range(letters).selectExpr(
+        f"stack(2, string(id), '{v.TYPE}', 'Letter', '0', 'to', string(id % 200)) AS (s, p, o)"
+    )
+    coverage = graph_audit.predicate_coverage(graph)
+    tasks = re.findall(r"Exchange hashpartitioning\(s#.*?(\d+)\)", plan_of(coverage))
+    assert set(map(int, tasks)) == {2 * letters // 100}
+    assert_rows(
+        coverage.drop("entity_class", "share"),
+        [(v.TYPE, letters, letters, 0, 1), ("to", letters, 1, 1, 200)],
+    )
+
+
 def test_the_matrix_scans_the_edges_once_and_letters_are_counted_unlisted(spark, small_data):
     assert plan_of(overlap.overlap_matrix(spark, small_data)).count("letter_edges.parquet") == 1
     plan = plan_of(duplicate_candidates_same_source(spark, small_data))
