@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from letterweave.functions.dates import DAY, year_span
-from letterweave.functions.values import zero_if_null
-from letterweave.learning.contexts import context_key, memberships
+from letterweave.functions.values import record, zero_if_null
+from letterweave.learning.contexts import by_letter, context_key, memberships
 from letterweave.operators.shuffles import salted_lookup
 from letterweave.sources.scratch import Saved, Scratch
 
@@ -22,6 +22,7 @@ PRIOR_LETTERS = 3
 # The years by which the letters of a context are assumed to scatter, until they show otherwise.
 SPREADS = {"pair": 5, "sender": 12, "recipient": 15, "all": 30}
 LIFE_SPREAD = 15
+ROLES = ("sender", "recipient")
 
 
 def _prime_years(nodes: DataFrame) -> DataFrame:
@@ -37,41 +38,68 @@ def _prime_years(nodes: DataFrame) -> DataFrame:
     return actors.toDF("key", "prime").dropna()
 
 
-def _clues(members: DataFrame, primes: Saved) -> DataFrame:
-    """Each letter's contexts with an ``anchor`` of 0, and a clue from the lives in each role.
+def _offset(anchor: Column) -> Column:
+    return F.col("known").cast("double") - anchor
 
-    That clue is anchored at the mean prime year of the letter's senders, or of its recipients.
-    """
-    actors = members.where(F.col("context").isin("sender", "recipient"))
-    lives = (
-        salted_lookup(actors, primes, ["key"], spread=["evt"])
-        .groupBy("evt", "known", F.concat("context", F.lit("'s life")).alias("context"))
-        .agg(F.avg("prime").cast("int").alias("anchor"))
-    )
-    return members.withColumn("anchor", F.lit(0)).unionByName(lives.withColumn("key", F.lit(0)))
 
+def _sums(anchor: Column) -> Column:
+    """Aggregate: the ``dated`` letters, and the sums of their ``offsets`` and ``squares``."""
+    offset = _offset(anchor)
+    dated = F.count(offset).cast("double")
+    return record(dated=dated, offsets=F.sum(offset), squares=F.sum(offset * offset))
 
-def _readings(clues: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add the ``year`` that the other letters of each clue suggest, and its ``weight``."""
-    offset = F.col("known").cast("double") - F.col("anchor")
-    sums = clues.groupBy("context", "key").agg(
-        F.count("*").alias("letters"),
-        F.count(offset).cast("double").alias("dated"),
-        F.sum(offset).alias("offsets"),
-        F.sum(offset * offset).alias("squares"),
-    )
-    assumed = (F.when(F.col("context") == name, years) for name, years in SPREADS.items())
-    spread = F.coalesce(*assumed, F.lit(LIFE_SPREAD))
-    own, n, mean = zero_if_null(offset), F.col("n"), F.col("mean")
-    scatter = F.col("squares") - own * own - n * mean * mean + PRIOR_LETTERS * spread * spread
+
+def _reading(sums: Column, anchor: Column, spread: Column) -> dict[str, Column]:
+    """A clue's ``weight``, and as ``years`` that times the year that its other letters suggest."""
+    own = zero_if_null(_offset(anchor))
+    n = F.when(anchor.isNotNull(), sums["dated"] - F.col("known").isNotNull().cast("double"))
+    mean = F.try_divide(sums["offsets"] - own, n)
+    scatter = sums["squares"] - own * own - n * mean * mean + PRIOR_LETTERS * spread * spread
     # Clues overlap, so squaring the precision keeps many vague ones from outvoting a sharp one.
     weight = F.pow(n * (n + (PRIOR_LETTERS - 1)) / ((n + 1) * scatter), 2)
-    return (
-        salted_lookup(clues, scratch.save(sums), ["context", "key"], "letters", spread=["evt"])
-        .withColumn("n", F.col("dated") - F.col("known").isNotNull().cast("double"))
-        .withColumn("mean", F.try_divide(F.col("offsets") - own, n))
-        .withColumns({"year": F.col("anchor") + mean, "weight": weight})
+    return {"years": weight * (anchor + mean), "weight": weight}
+
+
+def _from_correspondents(members: Saved, primes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per letter: the summed readings of its correspondents, and each role's mean prime year."""
+    context = F.col("context")
+    clues = members.rows.where(context != "all")
+    contexts = scratch.save(
+        clues.groupBy("context", "key")
+        .agg(F.count("*").alias("letters"), _sums(F.lit(0)).alias("sums"))
+        .join(primes.hint("merge"), "key", "left")
     )
+    spread = F.coalesce(*(F.when(context == name, years) for name, years in SPREADS.items()))
+    readings = (
+        salted_lookup(clues, contexts, ["context", "key"], "letters", spread=["evt"], merge=True)
+        .withColumns(_reading(F.col("sums"), F.lit(0), spread))
+        # These rows keep the letters that have no known correspondent.
+        .unionByName(members.rows.where(context == "all"), allowMissingColumns=True)
+        .select("evt", "is_joint", "known", "context", "years", "weight", "prime")
+    )
+    # The clues of one kind are averaged, so that many recipients have no more say than one sender.
+    kinds = by_letter(readings, ["known", "context"], F.avg, members.count)
+    return kinds.groupBy("evt", "known").agg(
+        *(F.sum(name).alias(name) for name in ("years", "weight")),
+        *(F.max(F.when(context == role, F.col("prime"))).cast("int").alias(role) for role in ROLES),
+    )
+
+
+def _with_common_clues(letters: DataFrame) -> DataFrame:
+    """Add the readings of all letters together and of the lives in each role.
+
+    A life's clue is anchored at the role's mean prime year. Each of these clues has one set of sums
+    for the whole collection, so the letters need no shuffle to meet them.
+    """
+    clues = {"all": (F.lit(0), SPREADS["all"])}
+    clues |= {f"{role}_life": (F.col(role), LIFE_SPREAD) for role in ROLES}
+    sums = letters.agg(*(_sums(anchor).alias(name) for name, (anchor, _) in clues.items()))
+    letters = letters.crossJoin(F.broadcast(sums))
+    for name, (anchor, spread) in clues.items():
+        reading = _reading(F.col(name), anchor, F.lit(spread))
+        added = {part: zero_if_null(part) + zero_if_null(reading[part]) for part in reading}
+        letters = letters.withColumns(added)
+    return letters
 
 
 def _within_other_years(year: Column, dated: DataFrame) -> Column:
@@ -90,16 +118,11 @@ def estimate_letter_year(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Per letter of cleaned edges: the year of its exact dates, if they agree, and a prediction."""
     year = F.when(F.col("date_type") == DAY, year_span(F.col("date_type"), F.col("date"))[0])
     scratch = Scratch(edges.sparkSession, "years")
-    members = memberships(edges, year, SPREADS, scratch).rows.drop("is_joint")
-    readings = _readings(_clues(members, scratch.save(_prime_years(nodes))), scratch)
-    # The clues of one kind are averaged, so that many recipients have no more say than one sender.
-    kinds = readings.groupBy("evt", "known", "context").agg(
-        F.avg(F.col("weight") * F.col("year")).alias("years"), F.avg("weight").alias("weight")
-    )
-    estimate = F.rint(F.try_divide(F.sum("years"), F.sum("weight")))
-    letters = kinds.groupBy("evt", "known").agg(estimate.alias("year"))
-    dated = members.where((F.col("context") == "all") & F.col("known").isNotNull())
-    predicted = _within_other_years(F.col("year"), dated).cast("int")
+    members = memberships(edges, year, SPREADS, scratch)
+    summed = scratch.save(_from_correspondents(members, _prime_years(nodes), scratch))
+    scratch.keep_only(summed)
+    letters, estimate = _with_common_clues(summed.rows), F.rint(F.try_divide("years", "weight"))
+    predicted = _within_other_years(estimate, summed.rows.dropna(subset="known")).cast("int")
     return scratch.finish(
         letters.select("evt", F.col("known").alias("known_year"), predicted.alias("predicted_year"))
     )

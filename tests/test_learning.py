@@ -106,6 +106,16 @@ def test_years_beat_the_median(spark, medium_data):
     assert error <= 0.5 * fmean(abs(year - middle) for year in truth)
 
 
+def test_a_letter_is_shuffled_only_a_few_times_to_be_dated(spark, configure, moved):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [letter(f"e{n}", f"a{n % 2}", "b", date=f"1.1.18{n % 2}0") for n in range(1_000)]
+    edges = normalize_dates(table(spark, "letter_edges", rows))
+    nodes = table(spark, "actor_nodes", [{"person": p, "birthyear": 1770} for p in ("a0", "b")])
+    predicted = years.estimate_letter_year(edges, nodes).select("evt", "predicted_year")
+    assert_rows(predicted, [(f"e{n}", 1800 + 10 * (n % 2)) for n in range(1_000)])
+    assert moved["shuffled"] < 12 * len(rows)
+
+
 def test_a_letters_own_date_does_not_sway_its_prediction(spark):
     others = [
         *(letter(f"early {n}", "a", "b", date=f"1.1.{1820 + n}") for n in range(3)),
