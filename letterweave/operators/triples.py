@@ -16,10 +16,11 @@ from letterweave import vocabulary as v
 from letterweave.conventions import ENGLISH
 from letterweave.functions.terms import exact_day, is_xsd, repaired_day
 from letterweave.operators.shuffles import lookup
-from letterweave.sources.scratch import Scratch, sized
+from letterweave.sources.scratch import Scratch, setting, sized
 from letterweave.sources.tables import FOLDER_SUFFIX
 
 PREDICATE_FOLDER = re.compile(f"/p(?:{FOLDER_SUFFIX})?=")
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,9 @@ def sliced(graph: DataFrame, predicates: Collection[str]) -> DataFrame:
     if any(map(PREDICATE_FOLDER.search, graph.inputFiles())):
         return graph
     wanted = graph.where(F.col("p").isin(*sorted(predicates))).select("s", "p", "o", "lang")
-    return Scratch(graph.sparkSession, "slices").save(wanted, partition_by=["p"]).rows
+    # With a file open for every predicate, a task writes its rows as they come and sorts none.
+    with setting(graph.sparkSession, OPEN_FILES, str(len(predicates) + 1)):
+        return Scratch(graph.sparkSession, "slices").save(wanted, partition_by=["p"]).rows
 
 
 def predicates_of(*attributes: Attribute) -> set[str]:
@@ -198,7 +201,8 @@ def statements_of_proxies(graph: DataFrame, predicates: Sequence[str]) -> DataFr
     """The proxies' statements with these predicates, as ``(person, proxy, p, o)``."""
     links = statements(graph, v.PROXY_FOR, "proxy", "person").distinct()
     said = graph.where(F.col("p").isin(*predicates)).select(F.col("s").alias("proxy"), "p", "o")
-    return lookup(said, links, ["proxy"]).select("person", "proxy", "p", "o")
+    # Most of these statements are about letters, so they stream past the links without a sort.
+    return lookup(said, links.hint("shuffle_hash"), ["proxy"]).select("person", "proxy", "p", "o")
 
 
 def repair_datetimes(graph: DataFrame) -> DataFrame:
