@@ -93,10 +93,10 @@ def _with_common_clues(letters: DataFrame) -> DataFrame:
     """
     clues = {"all": (F.lit(0), SPREADS["all"])}
     clues |= {f"{role}_life": (F.col(role), LIFE_SPREAD) for role in ROLES}
-    sums = letters.agg(*(_sums(anchor).alias(name) for name, (anchor, _) in clues.items()))
-    letters = letters.crossJoin(F.broadcast(sums))
-    for name, (anchor, spread) in clues.items():
-        reading = _reading(F.col(name), anchor, F.lit(spread))
+    totals = letters.agg(*(_sums(anchor) for anchor, _ in clues.values())).first()
+    for total, (anchor, spread) in zip(totals, clues.values()):
+        sums = record(**{name: F.lit(x).cast("double") for name, x in total.asDict().items()})
+        reading = _reading(sums, anchor, F.lit(spread))
         added = {part: zero_if_null(part) + zero_if_null(reading[part]) for part in reading}
         letters = letters.withColumns(added)
     return letters
